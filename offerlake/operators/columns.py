@@ -1,0 +1,15 @@
+"""Adding columns that are costly to compute."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+
+def with_costly_columns(rows: DataFrame, **columns: Column) -> DataFrame:
+    """Like ``withColumns``, but each expression runs once per row.
+
+    Spark copies a projected expression into every later filter that mentions it. It does not do so
+    with the output of a generator, here one that yields exactly one row.
+    """
+    fields = F.struct(*(value.alias(name) for name, value in columns.items()))
+    kept = [name for name in rows.columns if name not in columns]
+    return rows.select(*kept, F.inline(F.array(fields)))
