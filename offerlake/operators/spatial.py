@@ -3,11 +3,12 @@
 The grid divides the space about the unit sphere into cubes. Unlike a latitude and longitude grid it
 needs no special case for the poles, the 180th meridian or angles outside their usual range.
 
-Points carry the numeric columns ``lat`` and ``lon``; stores carry ``store_lat`` and ``store_lon``.
+Points have an ``event_id`` and the numbers ``lat`` and ``lon``. Stores have a ``store_id``,
+``store_lat`` and ``store_lon``.
 """
 
 import math
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 from offerlake.functions.geo import chord, haversine_km, is_finite, on_the_map, unit_vector
 from offerlake.functions.text import parse_double
 from offerlake.operators.columns import with_costly_columns
-from offerlake.operators.joins import HotKeys, row_bytes
+from offerlake.operators.joins import join_skewed, row_bytes
 from offerlake.session import BROADCAST_BYTES, setting
 from offerlake.workspace import materialize
 
@@ -59,6 +60,7 @@ class Coverage:
     """
 
     cells: DataFrame
+    radius_km: Column
     cell_size: float
     size: int
 
@@ -78,35 +80,30 @@ class Coverage:
         cell_size = max(((volume or 0) / _COVER_CELLS) ** (1 / 3), _SMALLEST_CELL)
         most_cells = _COVER_CELLS + _CELLS_PER_STORE * count
         cells = _cells_touched(circles, cell_size).select("cell", *stores.columns)
-        return cls(cells, cell_size, most_cells * (widest_row or 0))
+        return cls(cells, radius_km, cell_size, most_cells * (widest_row or 0))
+
+    def frozen(self) -> "Coverage":
+        """A copy that later changes to the stores do not reach."""
+        return replace(self, cells=materialize(self.cells))
 
     def cell(self) -> Column:
         """The cell of each point."""
         return _cell_key(_cell_indexes(self.cell_size))
 
+    def join(self, points: DataFrame, condition: Column | None = None) -> DataFrame:
+        """Every point with every store whose circle holds it, and their ``distance_km``.
 
-def join_within(
-    points: DataFrame,
-    stores: DataFrame,
-    radius_km: Column,
-    *,
-    spread_by: str,
-    condition: Column | None = None,
-) -> DataFrame:
-    """Every point with every store at most ``radius_km`` away, and that ``distance_km``.
-
-    A further ``condition`` on the pair is tested first, which saves computing most distances.
-    """
-    coverage = Coverage.of(stores, radius_km)
-    points = points.withColumn("cell", coverage.cell())
-    if coverage.size <= setting(points.sparkSession, BROADCAST_BYTES):
-        near = points.join(F.broadcast(coverage.cells), "cell")
-    else:
-        near = HotKeys.of(points, ["cell"]).join(points, coverage.cells, "inner", spread_by)
-    if condition is not None:
-        near = near.where(condition)
-    near = near.drop("cell").withColumn("distance_km", store_distance_km())
-    return near.where(F.col("distance_km") <= radius_km)
+        A further ``condition`` on the pair is tested first, which saves computing most distances.
+        """
+        points = points.withColumn("cell", self.cell())
+        if self.size <= setting(points.sparkSession, BROADCAST_BYTES):
+            near = points.join(F.broadcast(self.cells), "cell")
+        else:
+            near = join_skewed(points, self.cells, ["cell"], "inner", spread_by="event_id")
+        if condition is not None:
+            near = near.where(condition)
+        near = near.drop("cell").withColumn("distance_km", store_distance_km())
+        return near.where(F.col("distance_km") <= self.radius_km)
 
 
 def join_nearest(points: DataFrame, stores: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from offerlake.operators.joins import broadcast_if_small
 from offerlake.operators.sequences import assign_ids, next_id
-from offerlake.operators.spatial import join_within, store_distance_km, store_positions
+from offerlake.operators.spatial import Coverage, store_distance_km, store_positions
 from offerlake.plans.rankings import TOP_RANKS, access_counts, rank_domains
 from offerlake.sources.lake import append_rows, copy_tables, read_table, replace_table, table_path
 from offerlake.targeting.campaigns import target_pairs
@@ -37,13 +37,9 @@ def match_by_location(
 ) -> DataFrame:
     """Every event and store for which the location rule holds, with the divided distance."""
     campaigns = read_table(spark, data_dir, "ads_config")
-    near = join_within(
-        read_eligible_events(spark, data_dir),
-        store_positions(campaigns, "target_radius", "min_age", "max_age"),
-        F.col("target_radius") * distance_divisor,
-        spread_by="event_id",
-        condition=within_age_band(),
-    )
+    stores = store_positions(campaigns, "target_radius", "min_age", "max_age")
+    circles = Coverage.of(stores, F.col("target_radius") * distance_divisor)
+    near = circles.join(read_eligible_events(spark, data_dir), within_age_band())
     distance = F.col("distance_km") / distance_divisor
     return near.select("event_id", "store_id", "age", distance.alias("distance"))
 

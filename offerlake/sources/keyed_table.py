@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offerlake.operators.ranking import first_row_per_key
-from offerlake.sources.lake import read_or_empty, replace_partitions
+from offerlake.sources.lake import empty_table, exists, read_or_empty, replace_partitions
 
 
 class VersionedTable:
@@ -22,6 +22,11 @@ class VersionedTable:
         self.columns = columns
         self.version = version
 
+    def create(self) -> None:
+        """Make the table exist, without touching stored versions."""
+        if not exists(self.spark, self.path):
+            self.write(empty_table(self.spark, self.columns), 0)
+
     def write(self, rows: DataFrame, version: int) -> None:
         """Store ``rows`` as this version."""
         stamped = rows.select(*self.columns, F.lit(version).alias(self.version))
@@ -31,14 +36,21 @@ class VersionedTable:
         """Every row ever written, with its version. Filters on the version skip whole folders."""
         return read_or_empty(self.spark, self.path, {**self.columns, self.version: "int"})
 
+    def has_version(self, version: int) -> bool:
+        """Whether this version is stored."""
+        return exists(self.spark, self._folder(version))
+
     def read_version(self, version: int) -> DataFrame:
         """The rows of one version, found without listing the others."""
-        return read_or_empty(self.spark, f"{self.path}/{self.version}={version}", self.columns)
+        return read_or_empty(self.spark, self._folder(version), self.columns)
 
     def list_versions(self) -> list[int]:
         """The stored version numbers, ascending."""
         return _numbers(self.history(), self.version)
 
+    def _folder(self, version: int) -> str:
+        return f"{self.path}/{self.version}={version}"
+
 
 class KeyedTable(VersionedTable):
     """A table in which each key's latest row counts. Null is a key value like any other.

@@ -60,6 +60,7 @@ class Rulebook:
     event_cell: Column
     distance_divisor: float
     fits_broadcast: bool
+    is_frozen: bool = False
 
     @classmethod
     def of(
@@ -89,8 +90,11 @@ class Rulebook:
 
     def frozen(self) -> "Rulebook":
         """A copy that later changes to the campaign tables do not reach."""
-        tables = ("stores", "by_cell", "by_domain", "by_category")
-        return replace(self, **{name: materialize(getattr(self, name)) for name in tables})
+        if self.is_frozen:
+            return self
+        names = ("stores", "by_cell", "by_domain", "by_category")
+        tables = {name: materialize(getattr(self, name)) for name in names}
+        return replace(self, is_frozen=True, **tables)
 
     def first_matches(self, events: DataFrame) -> DataFrame:
         """Add ``first_location``, ``first_domain`` and ``first_category``: each rule's lowest slot."""

@@ -28,3 +28,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a reliable checkpoint, cutting their lineage."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def materialize_as_table(rows: DataFrame) -> DataFrame:
+    """Like ``materialize``, but into Parquet, from which Spark learns the real size.
+
+    A checkpoint inherits the estimate of the plan behind it. In a loop that joins a table with
+    itself that estimate grows so fast that merely computing it stalls the job.
+    """
+    path = output_folder(rows.sparkSession)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
