@@ -10,6 +10,8 @@ from offerlake.schemas import ddl
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+_MAY_HOLD_NUMBER = r":\s*+[-\d]"
+
 # A bare number in value position (group 2), after everything since the previous one (group 1).
 _BARE_NUMBER = (
     r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"\d-]++)*+)'
@@ -31,7 +33,9 @@ def decode_object(payload: Column | str, fields: Sequence[str]) -> Column:
     """
     payload = as_column(payload)
     checksum = F.xxhash64(payload).cast("string")
-    quoted = F.regexp_replace(payload, _BARE_NUMBER, '$1"$2"')
+    quoted = F.when(
+        payload.rlike(_MAY_HOLD_NUMBER), F.regexp_replace(payload, _BARE_NUMBER, '$1"$2"')
+    ).otherwise(payload)
     listed = F.concat(F.lit("["), quoted, F.lit(',{"_checksum":"'), checksum, F.lit('"}]'))
     schema = ddl(dict.fromkeys([*fields, "_checksum"], "string"))
     parsed = F.from_json(listed, f"array<struct<{schema}>>", _STRICT)

@@ -29,9 +29,10 @@ def recommend_domains(
 ) -> DataFrame:
     """The domains that each subscriber has not visited yet but is most likely to.
 
-    A score is the chance of the domain's category for that subscriber, smoothed toward everyone's,
-    times the domain's share of the category's visitors. The report counts the recommendations that
-    were visited later, beside those of recommending the most popular domains.
+    A subscriber is taken to choose either one of their own categories, and then a domain by its
+    share of that category's visitors, or any domain by overall popularity. The latter weighs less
+    the more they have browsed, and a score is the chance of the likelier way. The report counts the
+    recommendations that were visited later, beside those of popularity alone.
     """
     events = read_table(spark, data_dir, "dpi_events")
     events = events.where(is_filled("msisdn") & is_filled("domain"))
@@ -124,7 +125,10 @@ def lookalike_audiences(
     stored = replace_table(best, table_path(folder, "lookalike_audiences"))
 
     later = log.where(~past).select("owner", "item").distinct()
-    won = materialize(later.join(seen, seen.columns, "left_anti").toDF("store_id", "msisdn"))
+    won = later.join(seen, seen.columns, "left_anti")
+    for side in seen.columns:
+        won = won.join(seen.select(side).distinct(), side, "left_semi")
+    won = materialize(won.select("owner", "item").toDF("store_id", "msisdn"))
     pairs = F.count_distinct("owner") * F.count_distinct("item") - F.count("*")
     baseline = F.try_divide(F.lit(won.count()), F.lit(seen.agg(pairs).first()[0]))
     quality = stored.join(won.withColumn("hit", F.lit(1)), won.columns, "left").agg(

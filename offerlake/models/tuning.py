@@ -13,6 +13,7 @@ by really targeting the events again, has risen.
 import logging
 from dataclasses import dataclass
 from datetime import datetime
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,10 +24,11 @@ from offerlake.operators.joins import broadcast_if_small, join_skewed
 from offerlake.operators.ranking import first_row_per_key, top_rows
 from offerlake.operators.spatial import store_distance_km
 from offerlake.plans.geography import store_sightings, with_minutes_to_visit
+from offerlake.session import shuffle_partitions
 from offerlake.sources.lake import read_table, replace_table, table_path
 from offerlake.targeting.campaigns import project_campaigns, target_pairs
 from offerlake.targeting.inputs import read_eligible_events
-from offerlake.targeting.rules import SERVICE_DIVISOR, Rulebook, within_age_band
+from offerlake.targeting.rules import RULE_INPUTS, SERVICE_DIVISOR, Rulebook, within_age_band
 from offerlake.workspace import materialize, materialize_as_table, output_folder
 
 logger = logging.getLogger(__name__)
@@ -45,7 +47,8 @@ class Settings:
     stores: DataFrame
     targets: DataFrame
 
-    def rulebook(self) -> Rulebook:
+    @cached_property
+    def rules(self) -> Rulebook:
         """The rules that these settings amount to."""
         return Rulebook.of(self.stores, self.targets)
 
@@ -74,9 +77,10 @@ class Search:
 
     def _outcome(self, settings: Settings) -> DataFrame:
         """The events with their ``winner``, and their worth to it and to the next in line."""
-        matched = settings.rulebook().all_matches(self.events)
-        places = (F.get("slots", at).alias(name) for at, name in enumerate(("winner", "second")))
-        outcome = materialize(matched.select(*self.events.columns, *places))
+        rules, columns = settings.rules, self.events.columns
+        decided = rules.decide(self.events).select(*columns, F.col("slot").alias("winner"))
+        passed_on = rules.decide(decided, among=lambda slot: slot > F.col("winner"))
+        outcome = materialize(passed_on.select(*decided.columns, F.col("slot").alias("second")))
         return materialize(self._with_worth(self._with_worth(outcome, "winner"), "second"))
 
     def _total(self, outcome: DataFrame) -> float:
@@ -92,7 +96,7 @@ class Search:
         widest = _moved(settings.stores, _RADIUS_FACTORS[0], _YEARS_WIDER[0], _YEARS_WIDER[0])
         reachable = Rulebook.of(widest, settings.targets).all_matches(outcome)
         store = F.col("store_id")
-        chances = reachable.select(*outcome.columns, F.explode("slots").alias("store_id"))
+        chances = reachable.select(*outcome.columns, F.col("slot").alias("store_id"))
         chances = materialize(chances.where(store <= F.coalesce("winner", store)))
         otherwise = F.when(store == F.col("winner"), F.col("second_worth"))
         gain = F.col("store_id_worth") - F.coalesce(otherwise, "winner_worth")
@@ -101,6 +105,7 @@ class Search:
             self._with_worth(chances, "store_id")
             .join(broadcast_if_small(settings.stores), "store_id")
             .join(broadcast_if_small(listed), ["store_id", "domain"], "left")
+            .withColumn("distance", store_distance_km() / SERVICE_DIVISOR)
             .select("store_id", "domain", "listed", gain.alias("gain"), *_margins())
         )
         kept = settings.targets.join(_harmful_domains(stakes), ["store_id", "domain"], "left_anti")
@@ -152,8 +157,8 @@ def tune_campaign_settings(
     campaigns = read_table(spark, data_dir, "ads_config")
     targets = target_pairs(read_table(spark, data_dir, "store_target_domains"))
     today = Settings(project_campaigns(campaigns), targets)
-    columns = ["event_id", "msisdn", "age", "lat", "lon", "domain", "new_category", "received_at"]
-    events = materialize(read_eligible_events(spark, data_dir).select(*columns))
+    events = read_eligible_events(spark, data_dir).select(*RULE_INPUTS, "msisdn", "received_at")
+    events = materialize(events.repartition(shuffle_partitions(spark), "event_id"))
     sightings = materialize(store_sightings(read_table(spark, data_dir, "dpi_events"), campaigns))
     log = read_table(spark, data_dir, "log_voucher").where(F.col("created_at") < hold_out_from)
 
@@ -188,7 +193,7 @@ def _likely_visitors(sightings: DataFrame, log: DataFrame) -> DataFrame:
 
 
 def _deliveries(settings: Settings, events: DataFrame, seen: DataFrame, name: str) -> DataFrame:
-    received = settings.rulebook().award(events).groupBy("msisdn", "store_id").count()
+    received = settings.rules.award(events).groupBy("msisdn", "store_id").count()
     visitors = seen.select("msisdn", "store_id", F.lit(1).alias("visitor")).distinct()
     return (
         received.join(visitors, ["msisdn", "store_id"], "left")
@@ -218,7 +223,7 @@ def _margins() -> list[Column]:
     def including(tests: list[Column]) -> Column:
         return sum((F.when(test, 1).otherwise(0) for test in tests), F.lit(0))
 
-    distance, age = store_distance_km() / SERVICE_DIVISOR, F.col("age").cast("long")
+    distance, age = F.col("distance"), F.col("age").cast("long")
     radius = F.nanvl("target_radius", F.lit(None))
     same_category = F.col("new_category").eqNullSafe(F.col("target_category"))
     by_other_rule = within_age_band() & (same_category | (distance <= radius))

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offerlake.session import BROADCAST_BYTES, HOT_KEY_ROWS, setting, shuffle_partitions
@@ -24,13 +24,18 @@ def row_bytes(rows: DataFrame) -> Column:
     return size
 
 
+def fits_broadcast(spark: SparkSession, size: int) -> bool:
+    """Whether so many bytes are within the ``BROADCAST_BYTES`` setting."""
+    return size <= setting(spark, BROADCAST_BYTES)
+
+
 def broadcast_if_small(table: DataFrame) -> DataFrame:
-    """Measure ``table`` and mark it for broadcast if it fits the ``BROADCAST_BYTES`` setting.
+    """Measure ``table`` and mark it for broadcast if it fits.
 
     A larger table is left to a shuffle join, whose skewed partitions adaptive execution splits.
     """
     size = table.agg(F.sum(row_bytes(table))).first()[0] or 0
-    return F.broadcast(table) if size <= setting(table.sparkSession, BROADCAST_BYTES) else table
+    return F.broadcast(table) if fits_broadcast(table.sparkSession, size) else table
 
 
 @dataclass(frozen=True)

@@ -18,7 +18,10 @@ _ROW_INDEX_BITS = 33
 
 
 def assign_ids(rows: DataFrame, order: Sequence[str], name: str, first: int = 1) -> DataFrame:
-    """Number all rows consecutively from ``first``. The ``order`` must not have ties."""
+    """Number all rows consecutively from ``first``. The ``order`` must not have ties.
+
+    Like any global sort this reads ``rows`` twice, so materialize them first if they are costly.
+    """
     in_slice = F.monotonically_increasing_id() % (1 << _ROW_INDEX_BITS)
     sliced = materialize(_slices(rows, order).withColumn(name, in_slice))
     sizes = dict(sliced.groupBy("_slice").count().collect())

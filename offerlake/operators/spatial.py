@@ -15,9 +15,8 @@ from pyspark.sql import functions as F
 
 from offerlake.functions.geo import chord, haversine_km, is_finite, on_the_map, unit_vector
 from offerlake.functions.text import parse_double
-from offerlake.operators.columns import with_costly_columns
-from offerlake.operators.joins import join_skewed, row_bytes
-from offerlake.session import BROADCAST_BYTES, setting
+from offerlake.operators.costly import with_costly_columns
+from offerlake.operators.joins import fits_broadcast, join_skewed, row_bytes
 from offerlake.workspace import materialize
 
 _AXES = ("_x", "_y", "_z")
@@ -56,7 +55,8 @@ def store_distance_km() -> Column:
 class Coverage:
     """The cells that each store's circle touches.
 
-    ``cells`` has one row per store and ``cell``; ``size`` is an upper estimate of its bytes.
+    ``cells`` has one row per store and ``cell``, where ``covers_cell`` tells if the circle holds the
+    whole cell. ``size`` is an upper estimate of its bytes.
     """
 
     cells: DataFrame
@@ -79,7 +79,7 @@ class Coverage:
         ).first()
         cell_size = max(((volume or 0) / _COVER_CELLS) ** (1 / 3), _SMALLEST_CELL)
         most_cells = _COVER_CELLS + _CELLS_PER_STORE * count
-        cells = _cells_touched(circles, cell_size).select("cell", *stores.columns)
+        cells = _cells_touched(circles, cell_size).select("cell", "covers_cell", *stores.columns)
         return cls(cells, radius_km, cell_size, most_cells * (widest_row or 0))
 
     def frozen(self) -> "Coverage":
@@ -95,14 +95,10 @@ class Coverage:
 
         A further ``condition`` on the pair is tested first, which saves computing most distances.
         """
-        points = points.withColumn("cell", self.cell())
-        if self.size <= setting(points.sparkSession, BROADCAST_BYTES):
-            near = points.join(F.broadcast(self.cells), "cell")
-        else:
-            near = join_skewed(points, self.cells, ["cell"], "inner", spread_by="event_id")
+        near = _join_on_cell(points.withColumn("cell", self.cell()), self.cells, self.size)
         if condition is not None:
             near = near.where(condition)
-        near = near.drop("cell").withColumn("distance_km", store_distance_km())
+        near = near.drop("cell", "covers_cell").withColumn("distance_km", store_distance_km())
         return near.where(F.col("distance_km") <= self.radius_km)
 
 
@@ -132,24 +128,29 @@ def join_nearest(points: DataFrame, stores: DataFrame) -> DataFrame:
         candidates.groupBy("cell").agg(F.collect_list(F.struct(*sites.columns)).alias("sites"))
     )
     entries = shortlists.agg(F.sum(F.size("sites"))).first()[0] or 0
-    if entries * _SITE_BYTES <= setting(points.sparkSession, BROADCAST_BYTES):
-        shortlists = F.broadcast(shortlists)
 
     def measured(site: Column) -> Column:
         distance = haversine_km("lat", "lon", site["store_lat"], site["store_lon"])
         return F.struct(distance.alias("distance_km"), site["store_id"].alias("store_id"))
 
     nearest = F.array_min(F.transform("sites", measured))
-    listed = points.withColumn("cell", _cell_key(indexes)).join(shortlists, "cell")
+    placed = points.withColumn("cell", _cell_key(indexes))
+    listed = _join_on_cell(placed, shortlists, entries * _SITE_BYTES)
     return listed.select(*points.columns, F.inline(F.array(nearest)))
 
 
+def _join_on_cell(points: DataFrame, cells: DataFrame, size: int) -> DataFrame:
+    if fits_broadcast(points.sparkSession, size):
+        return points.join(F.broadcast(cells), "cell")
+    return join_skewed(points, cells, ["cell"], "inner", spread_by="event_id")
+
+
 def _possibly_nearest(pairs: DataFrame, size: float) -> DataFrame:
     """Drop a cell's stores that lie over a diagonal farther from its centre than its best one."""
     pairs = pairs.withColumns(
         {
             "cell": _cell_key([F.col(index) for index in _INDEXES]),
-            "_gap": _distance_to_centre(unit_vector("store_lat", "store_lon"), size),
+            "_gap": _length(_gaps_to_centre(unit_vector("store_lat", "store_lon"), size)),
         }
     )
     best = F.min("_gap").over(Window.partitionBy("cell"))
@@ -163,16 +164,25 @@ def _cells_touched(circles: DataFrame, size: float) -> DataFrame:
     for axis, index in zip(_AXES, _INDEXES):
         low, high = (F.floor((F.col(axis) + step) / size) for step in (-reach, reach))
         cubes = cubes.withColumn(index, F.explode(F.sequence(low, high)))
-    half_diagonal = math.sqrt(3) * size / 2 + _SLACK
-    on_surface = F.abs(_distance_to_centre([0.0, 0.0, 0.0], size) - 1) <= half_diagonal
-    in_reach = _distance_to_centre([F.col(axis) for axis in _AXES], size) <= reach + half_diagonal
-    return cubes.where(on_surface & in_reach).withColumn(
-        "cell", _cell_key([F.col(index) for index in _INDEXES])
+    gaps = _gaps_to_centre([F.col(axis) for axis in _AXES], size)
+    nearest = _length([F.greatest(gap - size / 2, F.lit(0.0)) for gap in gaps])
+    farthest = _length([gap + size / 2 for gap in gaps])
+    altitude = F.abs(_length(_gaps_to_centre([0.0, 0.0, 0.0], size)) - 1)
+    on_surface = altitude <= math.sqrt(3) * size / 2 + _SLACK
+    return cubes.where(on_surface & (nearest <= reach)).withColumns(
+        {
+            "cell": _cell_key([F.col(index) for index in _INDEXES]),
+            "covers_cell": farthest <= reach - 2 * _SLACK,
+        }
     )
 
 
-def _distance_to_centre(vector: list, size: float) -> Column:
-    x, y, z = (F.pow((F.col(i) + 0.5) * size - axis, 2) for i, axis in zip(_INDEXES, vector))
+def _gaps_to_centre(vector: list, size: float) -> list[Column]:
+    return [F.abs((F.col(index) + 0.5) * size - axis) for index, axis in zip(_INDEXES, vector)]
+
+
+def _length(vector: list[Column]) -> Column:
+    x, y, z = (F.pow(axis, 2) for axis in vector)
     return F.sqrt(x + y + z)
 
 

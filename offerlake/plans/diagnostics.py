@@ -10,16 +10,15 @@ from offerlake.operators.spatial import with_position
 from offerlake.sources.lake import read_table
 from offerlake.targeting.campaigns import target_pairs
 from offerlake.targeting.eligibility import position_is_readable
-from offerlake.targeting.inputs import read_eligible_events, read_rulebook
+from offerlake.targeting.inputs import read_eligible_events, read_events, read_rulebook
 from offerlake.targeting.rules import CATEGORY, DOMAIN, LOCATION, within_age_band
-from offerlake.workspace import materialize
 
 
 def targeting_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account for every event per day: why it earned no voucher, or by which rule it did."""
     profiles = read_table(spark, data_dir, "crm_data")
     profiles = profiles.select("msisdn", "age", F.lit(True).alias("known"))
-    events = read_table(spark, data_dir, "dpi_events")
+    events = read_events(spark, data_dir)
     events = with_position(join_skewed(events, profiles, ["msisdn"], "left", spread_by="event_id"))
     rule = F.col("type_ad")
     outcome = (
@@ -41,29 +40,25 @@ def targeting_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def campaign_win_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per store, the events and subscribers it matches, the events it wins, and its top rival."""
-    events = read_eligible_events(spark, data_dir)
-    matched = read_rulebook(spark, data_dir).all_matches(events)
-    alike = materialize(matched.groupBy("msisdn", "slots").count())
-    matches = alike.select(
-        F.explode("slots").alias("store_id"), F.get("slots", 0).alias("winner"), "msisdn", "count"
-    )
-    audiences = matches.groupBy("store_id").agg(F.count_distinct("msisdn").alias("audience"))
-    lost = F.col("winner") != F.col("store_id")
-    strongest_first = F.when(lost, F.struct(-F.col("events"), "winner"))
-    contests = (
-        matches.groupBy("store_id", "winner")
-        .agg(F.sum("count").alias("events"))
-        .groupBy("store_id")
-        .agg(
-            F.sum("events").alias("matched"),
-            F.sum(F.when(~lost, F.col("events"))).alias("won"),
-            F.min_by("winner", strongest_first).alias("top_rival"),
-        )
+    rules = read_rulebook(spark, data_dir)
+    decided = rules.decide(read_eligible_events(spark, data_dir))
+    matches = rules.all_matches(decided.withColumnRenamed("slot", "winner"))
+    # One pass over the matches gives each store a row per winner and a row per subscriber.
+    tallies = matches.groupingSets(
+        [["slot", "winner"], ["slot", "msisdn"]], "slot", "winner", "msisdn"
+    ).count()
+    winner, events = F.col("winner"), F.col("count")
+    strongest_first = F.when(winner != F.col("slot"), F.struct(-events, winner))
+    contests = tallies.groupBy(F.col("slot").alias("store_id")).agg(
+        F.sum(F.when(winner.isNotNull(), events)).alias("matched"),
+        F.count("msisdn").alias("audience"),
+        F.sum(F.when(winner == F.col("slot"), events)).alias("won"),
+        F.min_by(winner, strongest_first).alias("top_rival"),
     )
     counts = ["matched", "audience", "won"]
     return (
         read_table(spark, data_dir, "ads_config")
-        .join(contests.join(audiences, "store_id"), "store_id", "left")
+        .join(contests, "store_id", "left")
         .select("store_id", *counts, "top_rival")
         .fillna(0, counts)
     )

@@ -10,7 +10,7 @@ from offerlake.functions.clock import utc_date
 from offerlake.functions.geo import on_the_map
 from offerlake.functions.payloads import decode_object, encode_object
 from offerlake.functions.text import blank_to_null, is_filled
-from offerlake.operators.columns import with_costly_columns
+from offerlake.operators.costly import use_all_cores, with_costly_columns
 from offerlake.operators.joins import HotKeys, broadcast_if_small
 from offerlake.operators.ranking import first_row_per_key, head
 from offerlake.operators.spatial import with_position
@@ -19,7 +19,7 @@ from offerlake.sources.csv_files import parse_csv_lines, read_csv_lines
 from offerlake.sources.lake import read_table, replace_dates, replace_table, table_path
 from offerlake.sources.topics import Topic, open_topic
 from offerlake.targeting.eligibility import position_is_readable
-from offerlake.workspace import output_folder
+from offerlake.workspace import materialize, output_folder
 
 # A probe that sends an event again repeats these columns under a new id and arrival time.
 EVENT_CONTENT = ("event_time", *EVENT_FIELDS)
@@ -91,28 +91,31 @@ def decode_events(spark: SparkSession, data_dir: str, output_dir: str | None = N
 
     Messages with the status ``bad_json`` or ``bad_coordinates`` also go to ``quarantine``.
     """
-    messages = read_table(spark, data_dir, "dpi_messages")
+    messages = use_all_cores(read_table(spark, data_dir, "dpi_messages"), "message_id")
     status = (
         F.when(~F.col("is_event"), "bad_json")
         .when(~position_is_readable(), "bad_coordinates")
         .when(F.isnan("lat") | F.isnan("lon"), "nan_position")
         .otherwise("ok")
     )
-    decoded = with_position(unpack_messages(messages)).withColumn("status", status)
-    unusable = decoded.where(F.col("status").isin("bad_json", "bad_coordinates"))
-    path = table_path(output_folder(spark, output_dir), "quarantine")
-    replace_table(unusable.select(*messages.columns, "status"), path)
-
-    ok = F.col("status") == "ok"
+    ok, unusable = F.col("status") == "ok", F.col("status").isin("bad_json", "bad_coordinates")
     lacks_domain = F.col("is_event") & ~F.array_contains(F.json_object_keys("payload"), "domain")
-    return decoded.withColumn("domain", F.coalesce("domain", F.when(lacks_domain, ""))).select(
-        "message_id",
-        "status",
-        "msisdn",
-        F.when(ok, F.col("lat")).alias("latitude"),
-        F.when(ok, F.col("lon")).alias("longitude"),
-        *_DESCRIPTION,
+    decoded = materialize(
+        with_position(unpack_messages(messages))
+        .withColumn("status", status)
+        .withColumns(
+            {
+                "latitude": F.when(ok, F.col("lat")),
+                "longitude": F.when(ok, F.col("lon")),
+                "domain": F.coalesce("domain", F.when(lacks_domain, "")),
+                "payload": F.when(unusable, F.col("payload")),
+            }
+        )
+        .select(*messages.columns, "status", *EVENT_FIELDS)
     )
+    path = table_path(output_folder(spark, output_dir), "quarantine")
+    replace_table(decoded.where(unusable).select(*messages.columns, "status"), path)
+    return decoded.select("message_id", "status", *EVENT_FIELDS)
 
 
 def head_events(spark: SparkSession, data_dir: str, *, rows: int = 5) -> DataFrame:

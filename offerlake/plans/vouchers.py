@@ -12,7 +12,7 @@ from offerlake.plans.rankings import TOP_RANKS, access_counts, rank_domains
 from offerlake.sources.lake import append_rows, copy_tables, read_table, replace_table, table_path
 from offerlake.targeting.campaigns import target_pairs
 from offerlake.targeting.eligibility import split_by_position, with_profile
-from offerlake.targeting.inputs import read_eligible_events, read_rulebook
+from offerlake.targeting.inputs import read_eligible_events, read_events, read_rulebook
 from offerlake.targeting.quotas import serve_with_quotas
 from offerlake.targeting.rules import (
     LOCATION,
@@ -21,7 +21,7 @@ from offerlake.targeting.rules import (
     voucher_record,
     within_age_band,
 )
-from offerlake.workspace import output_folder
+from offerlake.workspace import materialize, output_folder
 
 
 def enrich_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,9 +71,8 @@ def assign_vouchers(
 
     Events that would be eligible but for their coordinates go to ``rejected_events``.
     """
-    events = read_table(spark, data_dir, "dpi_events")
     profiles = read_table(spark, data_dir, "crm_data")
-    eligible, rejected = split_by_position(with_profile(events, profiles))
+    eligible, rejected = split_by_position(with_profile(read_events(spark, data_dir), profiles))
     replace_table(rejected, table_path(output_folder(spark, output_dir), "rejected_events"))
     return voucher_record(read_rulebook(spark, data_dir, distance_divisor).award(eligible))
 
@@ -118,7 +117,7 @@ def append_voucher_log(
     folder = output_folder(spark, output_dir)
     copy_tables(spark, data_dir, folder, "log_voucher")
     log = read_table(spark, folder, "log_voucher")
-    vouchers = _vouchers(spark, data_dir).withColumnRenamed("id", "event_id")
+    vouchers = materialize(_vouchers(spark, data_dir).withColumnRenamed("id", "event_id"))
     numbered = assign_ids(vouchers, ["created_at", "event_id"], "id", next_id(log))
     append_rows(numbered.select(*log.columns), table_path(folder, "log_voucher"))
     return numbered.select("id", "event_id", "msisdn", "store_id", "type_ad", "created_at")

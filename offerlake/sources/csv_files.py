@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offerlake.functions.csv_cells import has_unclosed_quote, split_cells
-from offerlake.operators.columns import with_costly_columns
+from offerlake.operators.costly import with_costly_columns
 from offerlake.operators.joins import join_skewed
 from offerlake.operators.sequences import assign_ids
 

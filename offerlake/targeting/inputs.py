@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from offerlake.operators.costly import use_all_cores
 from offerlake.sources.lake import read_table
 from offerlake.targeting.campaigns import project_campaigns, shadow_campaigns
 from offerlake.targeting.eligibility import eligible_events
@@ -21,8 +22,11 @@ def read_rulebook(
     return Rulebook.of(shadow_campaigns(stores) if shadowed else stores, targets, distance_divisor)
 
 
+def read_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``dpi_events``, in enough partitions for matching them to use all cores."""
+    return use_all_cores(read_table(spark, data_dir, "dpi_events"), "event_id")
+
+
 def read_eligible_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of ``dpi_events`` that ``crm_data`` and their position make eligible."""
-    return eligible_events(
-        read_table(spark, data_dir, "dpi_events"), read_table(spark, data_dir, "crm_data")
-    )
+    return eligible_events(read_events(spark, data_dir), read_table(spark, data_dir, "crm_data"))

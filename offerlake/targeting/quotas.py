@@ -3,42 +3,45 @@
 The sequential process is fully described by each exhausted store's last turn: an event goes to its
 first matching store whose last turn has not passed. Those turns are found by deferred acceptance.
 All events choose at once, every oversubscribed store closes at its quota-th taker, and the events
-choose again. Closing turns only move earlier, and each pass settles at least the earliest unsettled
-store, so there are no more passes than stores that run out, plus one.
+that it turns away choose again. Closing turns only move earlier, and each pass settles at least the
+earliest unsettled store, so there are no more passes than stores that run out.
 """
 
 import math
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from offerlake.operators.sequences import assign_ids
-from offerlake.targeting.rules import Rulebook, rule_of
+from offerlake.targeting.rules import RULE_INPUTS, Rulebook, SlotFilter
+from offerlake.workspace import materialize_as_table
 
 
 def serve_with_quotas(events: DataFrame, rules: Rulebook, quota: int) -> DataFrame:
     """``event_id``, ``slot`` and ``type_ad`` of the eligible events that get a voucher."""
-    matched = rules.all_matches(events).where(F.size("slots") > 0)
-    waiting = matched.select("event_id", "received_at", "slots", "location_slots", "domain_slots")
-    queue = assign_ids(waiting.where(F.lit(quota > 0)), ["received_at", "event_id"], "turn")
+    rules = rules.frozen()
+    waiting = events.select(*RULE_INPUTS, "received_at").where(F.lit(quota > 0))
+    queue = assign_ids(waiting, ["received_at", "event_id"], "turn").drop("received_at")
     block_size = math.isqrt(queue.count()) + 1
 
+    def choose(choosers: DataFrame, among: SlotFilter | None = None) -> DataFrame:
+        decided = rules.decide(choosers.select(*queue.columns), among).dropna(subset="slot")
+        return materialize_as_table(decided.select(*queue.columns, "slot", "type_ad"))
+
     last_turns: dict[int, int] = {}
-    while True:
-        served = queue.withColumn("slot", F.explode(_first_open_slot(last_turns)))
-        closing = _closing_turns(served, quota, block_size)
-        if not closing:
-            return served.select("event_id", "slot", rule_of(F.col("slot")).alias("type_ad"))
-        last_turns.update(closing)
+    served = choices = choose(queue)
+    while closing := _closing_turns(served, quota, block_size):
+        last_turns |= closing
+        is_open = _open_at_turn(last_turns)
+        choices = choices.union(choose(served.where(~is_open(F.col("slot"))), is_open))
+        served = choices.where(is_open(F.col("slot")))
+    return served.select("event_id", "slot", "type_ad")
 
 
-def _first_open_slot(last_turns: dict[int, int]) -> Column:
-    """An array holding the event's choice, or nothing if all its stores have closed."""
-    if not last_turns:
-        return F.slice("slots", 1, 1)
+def _open_at_turn(last_turns: dict[int, int]) -> SlotFilter:
     entries = ", ".join(f"{slot}L, {turn}L" for slot, turn in last_turns.items())
     closes, turn = F.expr(f"map({entries})"), F.col("turn")
-    return F.slice(F.filter("slots", lambda slot: turn <= F.coalesce(closes[slot], turn)), 1, 1)
+    return lambda slot: turn <= F.coalesce(closes[slot], turn)
 
 
 def _closing_turns(served: DataFrame, quota: int, block_size: int) -> dict[int, int]:

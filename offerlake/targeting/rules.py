@@ -10,6 +10,7 @@ Stores are tried in slot order, and store order outranks rule order: an early st
 beats a later store's location match.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
@@ -17,11 +18,10 @@ from pyspark.sql import functions as F
 
 from offerlake.functions.geo import haversine_km
 from offerlake.functions.text import blank_to_null
-from offerlake.operators.columns import with_costly_columns
-from offerlake.operators.joins import join_skewed, row_bytes
+from offerlake.operators.costly import with_costly_columns
+from offerlake.operators.joins import fits_broadcast, join_skewed, row_bytes
 from offerlake.operators.spatial import Coverage
 from offerlake.schemas import TABLES
-from offerlake.session import BROADCAST_BYTES, setting
 from offerlake.targeting.campaigns import target_pairs
 from offerlake.workspace import materialize
 
@@ -32,6 +32,15 @@ LOCATION, CATEGORY, DOMAIN = 1, 2, 3
 SERVICE_DIVISOR = 100.0
 TRUE_KILOMETRES = 1.0
 
+# What the rules need to know of an eligible event.
+RULE_INPUTS = ("event_id", "age", "lat", "lon", "domain", "new_category")
+
+SlotFilter = Callable[[Column], Column]
+
+_CANDIDATE = ("slot", "min_age", "max_age", "store_lat", "store_lon", "target_radius")
+_CANDIDATE_BYTES = 96
+_LOOKED_UP = ("cell", "category_key", "nearby", "targeting", "interested")
+
 
 def within_age_band(store: Column | None = None) -> Column:
     """Whether ``age`` lies in the band, ends included, of a store struct or of the row itself."""
@@ -69,58 +78,53 @@ class Rulebook:
         """Index ``stores``, as ``project_campaigns`` gives them, and their target domains."""
         if not distance_divisor > 0:
             raise ValueError(f"The distance divisor must be positive, not {distance_divisor}.")
-        band = ["slot", "min_age", "max_age"]
-        circle = [*band, "store_lat", "store_lon", "target_radius"]
         banded = stores.where(F.col("min_age") <= F.col("max_age"))
-        coverage = Coverage.of(banded.select(*circle), F.col("target_radius") * distance_divisor)
-        targets = target_pairs(store_domains).join(stores.select("store_id", "slot"), "store_id")
+        radius_km = F.col("target_radius") * distance_divisor
+        coverage = Coverage.of(banded.select(*_CANDIDATE), radius_km)
+        targets = target_pairs(store_domains).join(stores, "store_id")
         categories = banded.withColumn("category_key", category_key("target_category"))
 
         sizes = [table.select(row_bytes(table).alias("size")) for table in (stores, store_domains)]
-        size = coverage.size + (sizes[0].union(sizes[1]).agg(F.sum("size")).first()[0] or 0)
+        size = sizes[0].union(sizes[1]).agg(F.sum(F.col("size") + _CANDIDATE_BYTES)).first()[0]
         return cls(
             stores=stores.select("slot", "store_id", "store_name", "store_lat", "store_lon"),
-            by_cell=_index(coverage.cells, "cell", F.struct(*circle), "nearby"),
-            by_domain=_index(targets, "domain", F.col("slot"), "domain_slots"),
-            by_category=_index(categories, "category_key", F.struct(*band), "interested"),
+            by_cell=_index(coverage.cells, "cell", LOCATION, "nearby"),
+            by_domain=_index(targets, "domain", DOMAIN, "targeting"),
+            by_category=_index(categories, "category_key", CATEGORY, "interested"),
             event_cell=coverage.cell(),
             distance_divisor=distance_divisor,
-            fits_broadcast=size <= setting(stores.sparkSession, BROADCAST_BYTES),
+            fits_broadcast=fits_broadcast(stores.sparkSession, coverage.size + (size or 0)),
         )
 
     def frozen(self) -> "Rulebook":
-        """A copy that later changes to the campaign tables do not reach."""
+        """A copy that is cheap to use often, and that later changes to campaigns do not reach."""
         if self.is_frozen:
             return self
         names = ("stores", "by_cell", "by_domain", "by_category")
         tables = {name: materialize(getattr(self, name)) for name in names}
         return replace(self, is_frozen=True, **tables)
 
-    def first_matches(self, events: DataFrame) -> DataFrame:
-        """Add ``first_location``, ``first_domain`` and ``first_category``: each rule's lowest slot."""
-        firsts = {
-            "first_location": _first_slot("nearby", self._location_holds),
-            "first_domain": F.get("domain_slots", 0),
-            "first_category": _first_slot("interested", within_age_band),
-        }
-        listed = self._with_candidates(events)
-        return with_costly_columns(listed, **firsts).select(*events.columns, *firsts)
+    def first_matches(self, events: DataFrame, among: SlotFilter | None = None) -> DataFrame:
+        """Add ``first_location``, ``first_domain`` and ``first_category``: each rule's lowest slot.
 
-    def all_matches(self, events: DataFrame) -> DataFrame:
-        """Add the sorted ``slots`` of all matching stores, and what ``rule_of`` needs."""
-        none = F.array().cast("array<bigint>")
-        by_rule = {
-            "location_slots": F.filter("nearby", lambda store: self._location_holds(store))["slot"],
-            "domain_slots": F.col("domain_slots"),
-            "category_slots": F.filter("interested", lambda store: within_age_band(store))["slot"],
+        With ``among``, only the stores whose slot passes that test take part.
+        """
+
+        def first(candidates: str, holds: Callable[[Column], Column]) -> Column:
+            def keep_first(found: Column, store: Column) -> Column:
+                wins = holds(store) & among(store["slot"]) if among else holds(store)
+                return F.coalesce(found, F.when(wins, store["slot"]))
+
+            return F.aggregate(candidates, F.lit(None).cast("bigint"), keep_first)
+
+        firsts = {
+            "first_location": first("nearby", self._location_holds),
+            "first_domain": first("targeting", lambda store: F.lit(True)),
+            "first_category": first("interested", within_age_band),
         }
-        matched = with_costly_columns(self._with_candidates(events), **by_rule)
-        slots = F.concat(*(F.coalesce(name, none) for name in by_rule))
-        return with_costly_columns(matched, slots=F.sort_array(F.array_distinct(slots))).select(
-            *events.columns, "slots", "location_slots", "domain_slots"
-        )
+        return with_costly_columns(self._with_candidates(events), **firsts).drop(*_LOOKED_UP)
 
-    def decide(self, events: DataFrame) -> DataFrame:
+    def decide(self, events: DataFrame, among: SlotFilter | None = None) -> DataFrame:
         """Add the winning ``slot`` and its ``type_ad``; both are null if no store matches."""
         slot = F.least("first_location", "first_domain", "first_category")
         rule = (
@@ -128,12 +132,32 @@ class Rulebook:
             .when(slot == F.col("first_domain"), DOMAIN)
             .when(slot == F.col("first_category"), CATEGORY)
         )
-        return self.first_matches(events).withColumns({"slot": slot, "type_ad": rule})
+        return self.first_matches(events, among).withColumns({"slot": slot, "type_ad": rule})
 
     def award(self, events: DataFrame) -> DataFrame:
         """The eligible events that win a voucher, each with its store and ``type_ad``."""
         return self._look_up(self.decide(events), self.stores, "slot", "inner")
 
+    def all_matches(self, events: DataFrame) -> DataFrame:
+        """One row per event and matching store, with that store's ``slot`` and ``type_ad``."""
+        store = F.col("candidate")
+        by_location = F.coalesce(self._location_holds(store), F.lit(False))
+        by_domain = F.array_contains(F.col("targeting")["slot"], store["slot"])
+        by_category_alone = within_age_band(store) & ~F.coalesce(by_domain, F.lit(False))
+        is_first_rule = (
+            F.when(store["rule"] == LOCATION, by_location)
+            .when(store["rule"] == DOMAIN, ~by_location)
+            .otherwise(by_category_alone & ~by_location)
+        )
+        return (
+            self._with_candidates(events)
+            .withColumn("candidates", F.explode(F.array("nearby", "targeting", "interested")))
+            .withColumn("candidate", F.explode("candidates"))
+            .where(is_first_rule)
+            .withColumns({"slot": store["slot"], "type_ad": store["rule"]})
+            .drop("candidates", "candidate", *_LOOKED_UP)
+        )
+
     def _with_candidates(self, events: DataFrame) -> DataFrame:
         keys = {"cell": self.event_cell, "category_key": category_key("new_category")}
         events = self._look_up(events.withColumns(keys), self.by_domain, "domain", "left")
@@ -147,16 +171,8 @@ class Rulebook:
 
     def _location_holds(self, store: Column) -> Column:
         distance = haversine_km("lat", "lon", store["store_lat"], store["store_lon"])
-        return within_age_band(store) & (distance / self.distance_divisor <= store["target_radius"])
-
-
-def rule_of(slot: Column) -> Column:
-    """The ``type_ad`` by which one of the ``slots`` from ``Rulebook.all_matches`` matches."""
-    return (
-        F.when(F.array_contains("location_slots", slot), LOCATION)
-        .when(F.array_contains("domain_slots", slot), DOMAIN)
-        .otherwise(CATEGORY)
-    )
+        in_radius = distance / self.distance_divisor <= store["target_radius"]
+        return within_age_band(store) & (store["covers_cell"] | in_radius)
 
 
 def voucher_record(winners: DataFrame) -> DataFrame:
@@ -173,14 +189,16 @@ def voucher_record(winners: DataFrame) -> DataFrame:
     )
 
 
-def _index(rows: DataFrame, key: str, entry: Column, name: str) -> DataFrame:
-    return rows.groupBy(key).agg(F.sort_array(F.collect_list(entry)).alias(name))
-
-
-def _first_slot(candidates: str, holds) -> Column:
-    """The first candidate that passes; later ones are not tested."""
-    return F.aggregate(
-        candidates,
-        F.lit(None).cast("bigint"),
-        lambda found, store: F.coalesce(found, F.when(holds(store), store["slot"])),
+def _index(stores: DataFrame, key: str, rule: int, name: str) -> DataFrame:
+    """For each key, the array of its stores in slot order."""
+    covers_cell = F.col("covers_cell") if rule == LOCATION else F.lit(False)
+    described = stores.withColumns(
+        {
+            "rule": F.lit(rule),
+            "covers_cell": covers_cell,
+            # NaN sorts above all numbers, so as a radius it would hold every distance.
+            "target_radius": F.nanvl("target_radius", F.lit(None)),
+        }
     )
+    candidate = F.struct(*_CANDIDATE, "rule", "covers_cell")
+    return described.groupBy(key).agg(F.sort_array(F.collect_list(candidate)).alias(name))
