@@ -6,6 +6,7 @@ from concurrent.futures import ThreadPoolExecutor
 from datetime import UTC, datetime
 from functools import reduce
 
+from pyspark import inheritable_thread_target
 from pyspark.ml import Model
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import Column, DataFrame
@@ -41,6 +42,7 @@ def cross_fit(
     fold = F.when(labelled, F.pmod(F.xxhash64(key), FOLDS)).otherwise(FOLDS)
     filled = {row[0] for row in rows.where(labelled).select(fold).distinct().collect()}
 
+    @inheritable_thread_target(rows.sparkSession)
     def predict(number: int) -> DataFrame:
         held_out = rows.where(fold == number)
         if not filled - {number}:

@@ -1,19 +1,25 @@
-"""Domains for subscribers, and subscribers for stores."""
+"""Domains for subscribers, and subscribers for stores.
+
+Both are posed for ``best_unseen``: whoever receives suggestions is an ``owner``, and what is
+suggested is an ``item``.
+"""
 
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from offerlake.functions.text import blank_to_null, is_filled
+from offerlake.functions.text import is_filled
 from offerlake.models.evaluation import HOLD_OUT_FROM, report
 from offerlake.operators.joins import join_skewed
 from offerlake.operators.shortlists import best_unseen
+from offerlake.plans.traffic import commonest_category
 from offerlake.sources.lake import read_table, replace_table, table_path
 from offerlake.workspace import materialize, output_folder
 
-# The list that holds every item. Lists of a category or situation have longer names.
+# The list that holds every item. No category or situation has an empty name.
 _EVERYTHING = ""
+_PAIR = ["owner", "item"]
 _PRIOR_DOMAINS = 10
 _AGE_STEP = 5
 _BACKGROUND_WEIGHT = 0.5
@@ -38,48 +44,23 @@ def recommend_domains(
     events = events.where(is_filled("msisdn") & is_filled("domain"))
     events = events.withColumnsRenamed({"msisdn": "owner", "domain": "item"})
     past = F.col("received_at") < hold_out_from
-    seen = materialize(events.where(past).select("owner", "item").distinct())
-
-    category = F.concat(F.lit("category "), blank_to_null("new_category")).alias("list")
-    labels = events.where(past).groupBy("item", category).count().dropna()
-    usual = labels.groupBy("item").agg(F.max_by("list", F.struct("count", "list")).alias("list"))
-    popularity = seen.groupBy("item").agg(F.count("*").alias("value"))
-    items = materialize(popularity.join(usual, "item", "left"))
-    everything = items.withColumn("list", F.lit(_EVERYTHING))
-
-    breadth = seen.groupBy("owner").agg(F.count("*").alias("breadth"))
-    evidence = F.col("breadth") + _PRIOR_DOMAINS
-    popular_readers = breadth.select(
-        "owner",
-        F.lit(_EVERYTHING).alias("list"),
-        (_PRIOR_DOMAINS / evidence / max(seen.count(), 1)).alias("weight"),
-        F.col("breadth").alias("seen_count"),
-    )
-    tastes = materialize(
-        join_skewed(seen, items.dropna(), ["item"], "inner", spread_by="owner")
-        .groupBy("owner", "list")
-        .agg(F.count("*").alias("seen_count"))
-        .join(breadth, "owner")
-    )
-    totals = items.groupBy("list").agg(F.sum("value").alias("total"))
-    weight = (F.col("seen_count") / evidence / F.col("total")).alias("weight")
-    readers = join_skewed(tastes, totals, ["list"], "inner", spread_by="owner")
-    readers = readers.select("owner", "list", weight, "seen_count").unionByName(popular_readers)
+    seen = materialize(events.where(past).select(*_PAIR).distinct())
+    lists = _domains_by_visitors(events.where(past), seen)
+    readers = _tastes(seen, lists)
 
     folder = output_folder(spark, output_dir)
-    best = best_unseen(items.dropna().unionByName(everything), readers, seen, domains)
-    best = best.toDF("msisdn", "position", "domain", "score")
+    best = best_unseen(lists, readers, seen, domains).toDF("msisdn", "position", "domain", "score")
     stored = replace_table(best, table_path(folder, "recommendations"))
 
-    baseline = best_unseen(everything, popular_readers, seen, domains)
-    offers = stored.select("msisdn", "domain", F.lit(True)).union(
-        baseline.select("owner", "item", F.lit(False))
+    overall = F.col("list") == _EVERYTHING
+    popular = best_unseen(lists.where(overall), readers.where(overall), seen, domains)
+    offers = popular.select(*_PAIR, F.lit(False).alias("learned")).union(
+        stored.select("msisdn", "domain", F.lit(True))
     )
-    later = events.where(~past).select("owner", "item").distinct()
-    hits = offers.toDF("owner", "item", "learned").join(later, ["owner", "item"], "left_semi")
-    learned = F.col("learned")
-    counts = F.count_if(learned).alias("hits"), F.count_if(~learned).alias("baseline_hits")
-    report(hits.agg(*counts), folder, "recommendations")
+    hits = offers.join(events.where(~past).select(*_PAIR).distinct(), _PAIR, "left_semi").agg(
+        F.count_if("learned").alias("hits"), F.count_if(~F.col("learned")).alias("baseline_hits")
+    )
+    report(hits, folder, "recommendations")
     return stored
 
 
@@ -101,38 +82,58 @@ def lookalike_audiences(
     log = read_table(spark, data_dir, "log_voucher").dropna(subset=["msisdn", "store_id"])
     log = log.withColumnsRenamed({"store_id": "owner", "msisdn": "item"})
     past = F.col("created_at") < hold_out_from
-    situation = F.to_json(F.struct("new_category", F.floor(F.col("age") / _AGE_STEP)))
+    situation = F.concat_ws("|", F.lit("age"), F.floor(F.col("age") / _AGE_STEP), "new_category")
     history = materialize(
         log.where(past)
-        .select("owner", "item", F.explode(F.array(situation, F.lit(_EVERYTHING))).alias("list"))
-        .groupBy("owner", "item", "list")
+        .select(*_PAIR, F.explode(F.array(situation, F.lit(_EVERYTHING))).alias("list"))
+        .groupBy(*_PAIR, "list")
         .count()
     )
     overall = F.col("list") == _EVERYTHING
-    seen = history.where(overall).select("owner", "item")
+    seen = history.where(overall).select(*_PAIR)
     lists = history.groupBy("list", "item").agg(F.sum("count").alias("value"))
-    totals = history.groupBy("list").agg(F.count("*").alias("total"))
-    share = F.col("seen_count") / F.col("total")
-    readers = (
-        history.groupBy("owner", "list")
-        .agg(F.count("*").alias("seen_count"))
-        .join(totals, "list")
-        .withColumn("weight", F.when(overall, share * _BACKGROUND_WEIGHT).otherwise(share))
-    )
+    recipients = materialize(history.groupBy("owner", "list").count())
+    totals = recipients.groupBy("list").agg(F.sum("count").alias("total"))
+    weight = F.col("count") / F.col("total") * F.when(overall, _BACKGROUND_WEIGHT).otherwise(1)
+    readers = recipients.join(totals, "list").select("owner", "list", weight.alias("weight"))
+
     folder = output_folder(spark, output_dir)
-    best = best_unseen(lists, materialize(readers), seen, size)
-    best = best.toDF("store_id", "position", "msisdn", "score")
+    best = best_unseen(lists, readers, seen, size).toDF("store_id", "position", "msisdn", "score")
     stored = replace_table(best, table_path(folder, "lookalike_audiences"))
+    chosen = stored.select("store_id", "msisdn").toDF(*_PAIR)
+    report(_hit_shares(chosen, seen, log.where(~past)), folder, "lookalike_audiences")
+    return stored
 
-    later = log.where(~past).select("owner", "item").distinct()
-    won = later.join(seen, seen.columns, "left_anti")
-    for side in seen.columns:
-        won = won.join(seen.select(side).distinct(), side, "left_semi")
-    won = materialize(won.select("owner", "item").toDF("store_id", "msisdn"))
-    pairs = F.count_distinct("owner") * F.count_distinct("item") - F.count("*")
-    baseline = F.try_divide(F.lit(won.count()), F.lit(seen.agg(pairs).first()[0]))
-    quality = stored.join(won.withColumn("hit", F.lit(1)), won.columns, "left").agg(
+
+def _domains_by_visitors(history: DataFrame, seen: DataFrame) -> DataFrame:
+    """Each domain with its visitors, in the list of everything and that of its usual category."""
+    labels = history.groupBy("item", "new_category").count()
+    usual = labels.groupBy("item").agg(commonest_category().alias("list"))
+    visitors = seen.groupBy("item").agg(F.count("*").alias("value"))
+    both = F.array_compact(F.array("list", F.lit(_EVERYTHING)))
+    return materialize(visitors.join(usual, "item").withColumn("list", F.explode(both)))
+
+
+def _tastes(seen: DataFrame, lists: DataFrame) -> DataFrame:
+    """Each subscriber's chance of choosing a list, divided by the sum of the list's values."""
+    known = join_skewed(seen, lists, ["item"], "inner", spread_by="owner")
+    known = materialize(known.groupBy("owner", "list").count())
+    overall = F.col("list") == _EVERYTHING
+    breadth = known.where(overall).select("owner", F.col("count").alias("breadth"))
+    totals = lists.groupBy("list").agg(F.sum("value").alias("total"))
+    evidence = F.when(overall, _PRIOR_DOMAINS).otherwise(F.col("count"))
+    weight = evidence / (F.col("breadth") + _PRIOR_DOMAINS) / F.col("total")
+    sized = join_skewed(known, totals, ["list"], "inner", spread_by="owner").join(breadth, "owner")
+    return materialize(sized.select("owner", "list", weight.alias("weight")))
+
+
+def _hit_shares(chosen: DataFrame, seen: DataFrame, later: DataFrame) -> DataFrame:
+    hits = later.select(*_PAIR).distinct().join(seen, _PAIR, "left_anti")
+    for side in _PAIR:
+        hits = hits.join(seen.select(side).distinct(), side, "left_semi")
+    hits = materialize(hits.withColumn("hit", F.lit(1)))
+    candidates = seen.agg(F.count_distinct("owner") * F.count_distinct("item") - F.count("*"))
+    baseline = F.try_divide(F.lit(hits.count()), F.lit(candidates.first()[0]))
+    return chosen.join(hits, _PAIR, "left").agg(
         F.avg(F.zeroifnull("hit")).alias("hit_share"), baseline.alias("baseline_hit_share")
     )
-    report(quality, folder, "lookalike_audiences")
-    return stored

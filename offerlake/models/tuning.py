@@ -184,7 +184,7 @@ def tune_campaign_settings(
 
 
 def _likely_visitors(sightings: DataFrame, log: DataFrame) -> DataFrame:
-    vouchers = log.select("msisdn", "store_id", "created_at")
+    vouchers = log.select("id", "msisdn", "store_id", "created_at")
     responded = with_minutes_to_visit(vouchers, sightings).where(F.col("minutes").isNotNull())
     evidence = sightings.select("msisdn", "store_id", F.lit(1.0).alias("worth")).union(
         responded.select("msisdn", "store_id", F.lit(2.0))

@@ -77,7 +77,7 @@ def _episode_windows(vouchers: DataFrame) -> DataFrame:
     timeline = vouchers.withColumn("is_control", F.lit(False)).unionByName(ends)
     last_voucher = {"previous": F.when(~F.col("is_control"), time)}
     controls = (
-        look_back(timeline, _RECIPIENT, ["time", "is_control"], latest=last_voucher)
+        look_back(timeline, _RECIPIENT, ["time", "is_control", "id"], latest=last_voucher)
         .where(F.col("is_control") & (previous.isNull() | (time - previous >= 2 * _WINDOW)))
         .withColumn("time", time - _WINDOW)
     )

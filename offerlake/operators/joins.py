@@ -5,6 +5,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 from offerlake.session import BROADCAST_BYTES, HOT_KEY_ROWS, setting, shuffle_partitions
 
@@ -45,7 +46,7 @@ class HotKeys:
     They decide only how work is spread. Results are the same whichever keys count as hot.
     """
 
-    keys: tuple[str, ...]
+    key_types: dict[str, DataType]
     hashes: tuple[int, ...]
 
     @classmethod
@@ -65,23 +66,25 @@ class HotKeys:
         )
         counts = dict(heaviest)
         fair_share = counts.pop(None, 0) / shuffle_partitions(spark)
-        return cls(tuple(keys), tuple(key for key, n in counts.items() if 2 * n >= fair_share))
+        hashes = tuple(key for key, count in counts.items() if 2 * count >= fair_share)
+        return cls({key: rows.schema[key].dataType for key in keys}, hashes)
 
     def __bool__(self) -> bool:
         return bool(self.hashes)
 
     def holds(self) -> Column:
-        """True on rows with a hot key; never null."""
-        return F.xxhash64(*self.keys).isin(*self.hashes)
+        """True on rows with a hot key, also in a table that stores it under a wider type."""
+        keys = (F.col(key).try_cast(kind) for key, kind in self.key_types.items())
+        return F.xxhash64(*keys).isin(*self.hashes)
 
     def join(self, facts: DataFrame, table: DataFrame, how: str, spread_by: str) -> DataFrame:
         """Join on the keys, salting hot ones: see ``join_skewed``."""
         if not self:
-            return facts.join(table, list(self.keys), how)
+            return facts.join(table, list(self.key_types), how)
         salts = F.when(self.holds(), 4 * shuffle_partitions(facts.sparkSession)).otherwise(1)
         salted = facts.withColumn("_salt", F.pmod(F.hash(spread_by), salts))
         repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-        return salted.join(repeated, [*self.keys, "_salt"], how).drop("_salt")
+        return salted.join(repeated, [*self.key_types, "_salt"], how).drop("_salt")
 
 
 def join_skewed(

@@ -48,7 +48,8 @@ def look_back(
 
     Each entry of ``latest`` becomes a column with the last non-null value of that expression, and
     each entry of ``totals`` one with its sum. With an expression that is never null the former is
-    a lag; over a union of two tables it is an as-of join.
+    a lag; over a union of two tables it is an as-of join. Rows that tie in ``order`` cannot be
+    split among tasks, so it should end with an id.
     """
     latest, totals = dict(latest or {}), dict(totals or {})
 

@@ -1,44 +1,62 @@
 """Each owner's best unseen items, without scoring every owner against every item."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from offerlake.operators.joins import join_skewed
 from offerlake.operators.ranking import top_rows
 from offerlake.operators.sequences import assign_ids
+from offerlake.session import shuffle_partitions
 from offerlake.workspace import materialize
 
+_DEEPENING = 16
 _PIECE = 10_000
 
 
 def best_unseen(lists: DataFrame, readers: DataFrame, seen: DataFrame, count: int) -> DataFrame:
     """``owner``, ``position``, ``item`` and ``score`` of each owner's ``count`` best new items.
 
-    ``lists`` gives items a ``value`` in each ``list``. ``readers`` gives owners a positive ``weight``
-    for some lists, and ``seen_count``, at least the number of that list's items they have ``seen``.
-    An item's score is its highest product of weight and value.
+    ``lists`` gives items a ``value`` in each ``list``, and ``readers`` gives owners a positive
+    ``weight`` for some lists. An item's score is its highest product of weight and value.
 
-    Reading each list ``count + seen_count`` items deep passes ``count`` unseen items that nothing
-    further down can beat, so the result is exact.
+    Owners read their lists from the top, ever deeper, until a list has ended or has shown them
+    ``count`` items that they have not ``seen``. Nothing further down can beat those, so the result
+    is exact.
     """
     numbered = assign_ids(lists.withColumn("lack", -F.col("value")), ["list", "lack", "item"], "at")
     extents = numbered.groupBy("list").agg(F.min("at").alias("start"), F.max("at").alias("end"))
-    start, end = F.col("start"), F.col("end")
-    # An owner who has seen nearly everything reads very deep, so the reading is shared in pieces.
-    pieces = materialize(
-        join_skewed(readers, extents, ["list"], "inner", spread_by="owner")
-        .withColumn("end", F.least(end, start + F.col("seen_count") + count - 1))
-        .select("owner", "weight", end, F.explode(F.sequence(start, end, F.lit(_PIECE))))
-        .withColumnRenamed("col", "start")
-        .repartition("owner", "start")
-    )
-    places = F.sequence(start, F.least(end, start + _PIECE - 1))
-    read = pieces.select("owner", "weight", F.explode(places).alias("at"))
-    scores = (
-        join_skewed(read, numbered, ["at"], "inner", spread_by="owner")
-        .groupBy("owner", "item")
-        .agg(F.max(F.col("weight") * F.col("value")).alias("score"))
-        .join(seen, ["owner", "item"], "left_anti")
-    )
+    reading = join_skewed(readers, extents, ["list"], "inner", spread_by="owner")
+    reading = materialize(reading.withColumn("wanted", F.lit(count)))
+    found, depth = [], 2 * count
+    while not found or not reading.isEmpty():
+        unseen = materialize(
+            join_skewed(_next_places(reading, depth), numbered, ["at"], "inner", spread_by="owner")
+            .join(seen, ["owner", "item"], "left_anti")
+            .select("owner", "list", "item", (F.col("weight") * F.col("value")).alias("score"))
+        )
+        found.append(unseen)
+        reading = materialize(
+            reading.join(unseen.groupBy("owner", "list").count(), ["owner", "list"], "left")
+            .withColumn("start", F.col("start") + depth)
+            .withColumn("wanted", F.col("wanted") - F.zeroifnull("count"))
+            .where((F.col("wanted") > 0) & (F.col("start") <= F.col("end")))
+            .drop("count")
+        )
+        depth *= _DEEPENING
+
+    candidates = reduce(DataFrame.union, found)
+    scores = candidates.groupBy("owner", "item").agg(F.max("score").alias("score"))
     best = top_rows(scores, ["owner"], [F.desc("score"), "item"], count)
     return best.select("owner", "position", "item", "score")
+
+
+def _next_places(reading: DataFrame, depth: int) -> DataFrame:
+    start, end = F.col("start"), F.col("end")
+    reading = reading.withColumn("end", F.least(end, start + (depth - 1)))
+    if depth > _PIECE:
+        pieces = reading.withColumn("start", F.explode(F.sequence(start, end, F.lit(_PIECE))))
+        pieces = pieces.repartition(shuffle_partitions(reading.sparkSession), "owner", "start")
+        reading = pieces.withColumn("end", F.least(end, start + (_PIECE - 1)))
+    return reading.select("owner", "weight", F.explode(F.sequence(start, end)).alias("at"))

@@ -27,7 +27,7 @@ _COVER_CELLS = 100_000
 _CELLS_PER_STORE = 32
 _SITE_BYTES = 96
 _SLACK = 1e-9
-_NEAREST_CELL_SIZES = (2.0**-4, 2.0**-9)
+_NEAREST_CELL_SIZES = (2.0**-4, 2.0**-8, 2.0**-12)
 
 
 def with_position(events: DataFrame) -> DataFrame:

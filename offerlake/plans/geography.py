@@ -73,14 +73,16 @@ def with_minutes_to_visit(vouchers: DataFrame, sightings: DataFrame) -> DataFram
     Time runs backwards on the shared timeline, so the latest sighting is the next one. A sighting
     at the very moment of a voucher sorts after it and does not count.
     """
-    seen = sightings.select("msisdn", "store_id", F.col("event_time").alias("seen_at"))
+    seen = sightings.select(
+        "msisdn", "store_id", F.col("event_id").alias("id"), F.col("event_time").alias("seen_at")
+    )
     timeline = vouchers.unionByName(seen, allowMissingColumns=True).withColumn(
         "countdown", -F.unix_micros(F.coalesce("seen_at", "created_at"))
     )
     followed = look_back(
         timeline,
         ["msisdn", "store_id"],
-        ["countdown", "seen_at"],
+        ["countdown", "seen_at", "id"],
         latest={"next_seen_at": F.col("seen_at")},
     )
     wait = micros_between("created_at", "next_seen_at")
@@ -92,7 +94,7 @@ def voucher_store_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per store and rule, how often and how soon recipients came to the store within a day."""
     campaigns = read_table(spark, data_dir, "ads_config")
     vouchers = of_running_campaigns(read_table(spark, data_dir, "log_voucher"), campaigns)
-    vouchers = vouchers.select("msisdn", "store_id", "type_ad", "created_at")
+    vouchers = vouchers.select("id", "msisdn", "store_id", "type_ad", "created_at")
     sightings = materialize(store_sightings(read_table(spark, data_dir, "dpi_events"), campaigns))
     return (
         with_minutes_to_visit(vouchers, sightings)

@@ -2,19 +2,21 @@
 
 An upsert never deletes, so a domain that leaves the top ranks keeps its last row.
 
-``GoldTable.refresh`` is what a scheduler calls. The jobs at the end of the module catch a new table
-up with a stored log, by one run before each of the ``cutoffs`` and a last one over all of it.
+``run_daily_gold`` is what a scheduler calls. The jobs that take ``cutoffs`` catch a new table up with
+a stored log, by one run before each cutoff and a last one over all of it.
 """
 
 import logging
 from collections.abc import Sequence
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime, time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from offerlake.functions.clock import DAY
 from offerlake.operators.joins import join_null_safe
 from offerlake.operators.ranking import head
+from offerlake.plans.extract import open_voucher_log
 from offerlake.plans.rankings import (
     COUNT_COLUMNS,
     PAIR,
@@ -67,6 +69,7 @@ class GoldTable(KeyedTable):
 
         Top lists cannot be merged, so each run stores all counts. It records how far it read as its
         last step and builds only on earlier runs that did, so a repeated run counts nothing twice.
+        ``log`` must be complete up to its newest row: cut a live log at a moment that has passed.
         """
         created = F.col("created_at")
         finished = self._marks.history().where(F.col("run_no") < run_no)
@@ -124,6 +127,33 @@ class GoldTable(KeyedTable):
         self.upsert(ranking.where(keyed), run_no, prefer=strongest)
 
 
+def run_daily_gold(
+    spark: SparkSession,
+    log: str,
+    output_dir: str,
+    run_date: date,
+    *,
+    by_pair: bool = False,
+    incrementally: bool = False,
+) -> DataFrame:
+    """Rank the log up to the end of a UTC date, upsert the result, and preview the gold table.
+
+    ``log`` is a Parquet table or a JDBC URL. The version is the date, written like 20240131, so
+    running a date again replaces its version.
+    """
+    gold = GoldTable(spark, output_dir, by_pair=by_pair)
+    midnight = datetime.combine(run_date + DAY, time.min, UTC)
+    rows = open_voucher_log(spark, log).where(F.col("created_at") < midnight)
+    refresh = gold.refresh_incrementally if incrementally else gold.refresh
+    refresh(rows, int(f"{run_date:%Y%m%d}"))
+    return gold.preview()
+
+
+def preview_gold(spark: SparkSession, output_dir: str, *, rows: int = PREVIEW_ROWS) -> DataFrame:
+    """The first rows of a stored gold table by category and rank."""
+    return GoldTable(spark, output_dir).preview(rows)
+
+
 def catch_up(
     spark: SparkSession,
     data_dir: str,

@@ -61,7 +61,7 @@ def enrich_events_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     timeline = (
         events.where(F.col("msisdn").isNotNull())
-        .unionByName(edits, allowMissingColumns=True)
+        .unionByName(edits.distinct(), allowMissingColumns=True)
         .unionByName(stored, allowMissingColumns=True)
     )
     is_event = F.col("event_id").isNotNull()

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from offerlake.functions.clock import utc_date
 from offerlake.functions.demographics import age_decade
+from offerlake.operators.joins import join_null_safe, join_skewed
 from offerlake.operators.ranking import top_ranks
 from offerlake.sources.lake import read_table, replace_dates, replace_table, table_path
 from offerlake.workspace import materialize, output_folder
@@ -30,17 +31,27 @@ def top_domains(
 ) -> DataFrame:
     """Publish the current top domains per category with their share, replacing earlier results."""
     counts = materialize(access_counts(read_table(spark, data_dir, "log_voucher")))
-    totals = counts.groupBy(F.col("new_category").alias("category")).agg(
-        F.sum("access_count").alias("total")
-    )
-    ranking = (
-        rank_domains(counts, ranks)
-        .join(totals, F.col("new_category").eqNullSafe(F.col("category")))
-        .select(*RANKING_COLUMNS, (F.col("access_count") / F.col("total")).alias("share"))
+    totals = counts.groupBy("new_category").agg(F.sum("access_count").alias("total"))
+    ranking = join_null_safe(rank_domains(counts, ranks), totals, ["new_category"], "inner").select(
+        *RANKING_COLUMNS, (F.col("access_count") / F.col("total")).alias("share")
     )
     return replace_table(ranking, table_path(output_folder(spark, output_dir), "top_domains"))
 
 
+def domain_access_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every category and domain with its vouchers and its rank, the long tail included.
+
+    Ranks come from how many domains have each count, so no category is sorted in one task.
+    """
+    counts = materialize(access_counts(read_table(spark, data_dir, "log_voucher")))
+    # As one struct the two columns also join where the category is null.
+    counts = counts.withColumn("tier", F.struct("new_category", "access_count"))
+    down_to_here = Window.partitionBy("tier.new_category").orderBy(F.desc("tier.access_count"))
+    rank = F.sum("count").over(down_to_here) - F.col("count") + 1
+    tiers = counts.groupBy("tier").count().select("tier", rank.cast("int").alias("rank"))
+    return join_skewed(counts, tiers, ["tier"], "inner", spread_by="domain").drop("tier")
+
+
 def backfill_daily_top_domains(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, ranks: int = TOP_RANKS
 ) -> DataFrame:

@@ -11,6 +11,13 @@ GROUP BY new_category, domain
 QUALIFY rank <= 5
 """
 
+DOMAIN_ACCESS_COUNTS = """
+SELECT new_category, domain, count(*) AS access_count,
+    rank() OVER (PARTITION BY new_category ORDER BY count(*) DESC)::INT AS rank
+FROM log_voucher
+GROUP BY new_category, domain
+"""
+
 BACKFILL_DAILY_TOP_DOMAINS = """
 WITH dated AS (SELECT *, timezone('UTC', created_at)::DATE AS log_date FROM log_voucher)
 SELECT run_date, new_category, domain, count(*) AS access_count,

@@ -43,7 +43,7 @@ def catalog_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("domain", "new_category")
         .count()
         .groupBy("domain")
-        .agg(F.sum("count").alias("visits"), _commonest_category().alias("usual_category"))
+        .agg(F.sum("count").alias("visits"), commonest_category().alias("usual_category"))
     )
     catalog = read_table(spark, data_dir, "domain_data").select(
         "domain", blank_to_null("category").alias("catalog_category"), F.lit(True).alias("listed")
@@ -67,7 +67,7 @@ def subscriber_interests(spark: SparkSession, data_dir: str, *, favourites: int
         .groupBy("msisdn")
         .agg(
             F.sum("count").alias("events"),
-            _commonest_category().alias("top_category"),
+            commonest_category().alias("top_category"),
             (F.max(labelled) / F.sum(labelled)).alias("top_share"),
             F.max("last_seen").alias("last_seen"),
         )
@@ -114,7 +114,7 @@ def browsing_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _commonest_category() -> Column:
+def commonest_category() -> Column:
     """The non-empty category with the highest ``count``, ties going to the smallest."""
     order = F.when(is_filled("new_category"), F.struct(-F.col("count"), "new_category"))
     return F.min_by("new_category", order)

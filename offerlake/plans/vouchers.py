@@ -130,7 +130,7 @@ def events_to_top_domains(
     folder = output_folder(spark, output_dir)
     log = replace_table(_vouchers(spark, data_dir), table_path(folder, "vouchers"))
     ranking = rank_domains(access_counts(log), ranks)
-    return replace_table(ranking, table_path(folder, "top_domains"))
+    return replace_table(ranking, table_path(folder, "voucher_ranking"))
 
 
 def _vouchers(spark: SparkSession, data_dir: str) -> DataFrame:

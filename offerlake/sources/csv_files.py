@@ -10,8 +10,6 @@ from offerlake.operators.costly import with_costly_columns
 from offerlake.operators.joins import join_skewed
 from offerlake.operators.sequences import assign_ids
 
-_BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
-
 
 def read_csv_cells(
     spark: SparkSession, path: str, columns: Sequence[str], *, multiline: bool = True
@@ -60,9 +58,8 @@ def parse_csv_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def _headers(lines: DataFrame) -> DataFrame:
-    header = F.regexp_replace(F.min_by("line_text", "line_id"), f"^{_BYTE_ORDER_MARK}", "")
     first_lines = lines.groupBy("file_name").agg(
-        F.min("line_id").alias("header_id"), header.alias("header")
+        F.min("line_id").alias("header_id"), F.min_by("line_text", "line_id").alias("header")
     )
     cells = F.col("header_cells")
     names = F.sort_array(F.array_distinct(cells))

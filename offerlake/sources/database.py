@@ -1,11 +1,21 @@
 """Relational tables over JDBC."""
 
+import os
 from dataclasses import dataclass, field
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-_ROWS_PER_FETCH = 10_000
-_QUANTILE_ERROR = 0.001
+_ROWS_PER_FETCH = "10000"
+_LARGEST_RANGE_SHARE = 1.5
+
+
+class KeyRange(NamedTuple):
+    """So many rows, whose keys run from ``lowest`` to ``highest``."""
+
+    rows: int
+    lowest: int
+    highest: int
 
 
 @dataclass(frozen=True)
@@ -15,54 +25,48 @@ class Database:
     url: str
     properties: dict[str, str] = field(default_factory=dict, repr=False)
 
+    @classmethod
+    def from_environment(cls, url: str) -> "Database":
+        """Log in as ``OFFERLAKE_DB_USER`` with ``OFFERLAKE_DB_PASSWORD``, where those are set."""
+        login = {name: os.getenv(f"OFFERLAKE_DB_{name.upper()}") for name in ("user", "password")}
+        return cls(url, {name: value for name, value in login.items() if value is not None})
+
     def quote(self, column: str) -> str:
         """A column name as this database's SQL quotes it."""
         mark = "`" if self.url.startswith(("jdbc:mysql", "jdbc:mariadb")) else '"'
         return f"{mark}{column.replace(mark, mark * 2)}{mark}"
 
-    def scan(self, spark: SparkSession, table: str, key: str, readers: int) -> DataFrame:
-        """The whole table, read by up to ``readers`` tasks, each over a range of the integer key.
+    def key_ranges(self, spark: SparkSession, table: str, key: str, readers: int) -> list[KeyRange]:
+        """Divide a table by its integer key, such that no range is far above a reader's share.
 
-        The ranges are quantiles of the key. Ranges of equal width would leave most readers idle
-        when ids have large gaps.
+        Ranges of equal width would leave one reader with most rows when ids have large gaps. So the
+        fullest range is halved again and again, with the database counting each half.
         """
         column = self.quote(key)
-        lowest, highest = self._query(spark, f"MIN({column}) AS lo, MAX({column}) AS hi", table)
-        if lowest is None or readers == 1:
-            return self._reader(spark).option("dbtable", table).load()
-        evenly = self._reader(spark).options(
-            dbtable=table,
-            partitionColumn=key,
-            lowerBound=lowest,
-            upperBound=highest,
-            numPartitions=readers,
-        )
-        shares = [index / readers for index in range(1, readers)]
-        quantiles = evenly.load().approxQuantile(key, shares, _QUANTILE_ERROR)
-        cuts = sorted({int(quantile) for quantile in quantiles})
-        ranges = [
-            f"{column} <= {cuts[0]}",
-            *(f"{column} > {low} AND {column} <= {high}" for low, high in zip(cuts, cuts[1:])),
-            f"{column} > {cuts[-1]}",
-        ]
-        return spark.read.jdbc(self.url, table, predicates=ranges, properties=self._options())
-
-    def size(self, spark: SparkSession, table: str, key: str) -> tuple[int, int | None]:
-        """The table's row count and highest key, taken by the database in one statement."""
-        count, highest = self._query(spark, f"COUNT(*) AS n, MAX({self.quote(key)}) AS hi", table)
-        return count, highest
+
+        def measure(condition: str) -> KeyRange:
+            totals = f"COUNT(*) AS n, MIN({column}) AS lo, MAX({column}) AS hi"
+            query = f"(SELECT {totals} FROM {table} WHERE {condition}) totals"
+            row = spark.read.jdbc(self.url, query, properties=self._options()).first()
+            return KeyRange(*(int(value or 0) for value in row))
+
+        ranges = [measure(f"{column} IS NOT NULL")]
+        most_rows = _LARGEST_RANGE_SHARE * ranges[0].rows / readers
+        while (fullest := max(ranges)).rows > most_rows and fullest.lowest < fullest.highest:
+            middle = (fullest.lowest + fullest.highest) // 2
+            ranges.remove(fullest)
+            ranges.append(measure(f"{column} BETWEEN {fullest.lowest} AND {middle}"))
+            ranges.append(measure(f"{column} BETWEEN {middle + 1} AND {fullest.highest}"))
+        return ranges
+
+    def scan(self, spark: SparkSession, table: str, key: str, ranges: list[KeyRange]) -> DataFrame:
+        """The rows within the ranges, each range read by a task of its own."""
+        conditions = [f"{self.quote(key)} BETWEEN {low} AND {high}" for _, low, high in ranges]
+        return spark.read.jdbc(self.url, table, predicates=conditions, properties=self._options())
 
     def append(self, rows: DataFrame, table: str) -> None:
         """Add rows to a table, creating it if absent. A task that is run again may repeat rows."""
         rows.write.jdbc(self.url, table, mode="append", properties=self._options())
 
-    def _query(self, spark: SparkSession, aggregates: str, table: str) -> tuple:
-        query = f"(SELECT {aggregates} FROM {table}) totals"
-        return tuple(self._reader(spark).option("dbtable", query).load().first())
-
-    def _reader(self, spark: SparkSession) -> DataFrameReader:
-        return spark.read.format("jdbc").options(url=self.url, **self._options())
-
     def _options(self) -> dict[str, str]:
-        rows = str(_ROWS_PER_FETCH)
-        return {"fetchsize": rows, "batchsize": rows, **self.properties}
+        return {"fetchsize": _ROWS_PER_FETCH, "batchsize": _ROWS_PER_FETCH, **self.properties}

@@ -96,12 +96,12 @@ class FrequencyCap(StreamJob):
         self.wait = wait
         decision = {"delivered": "boolean", "blocked_by": "bigint"}
         self.decisions = self.table("decisions", {**_VOUCHER_COLUMNS, **decision})
-        self.blocking = self.table("blocking", {**_VOUCHER_COLUMNS, "created_at": "timestamp"})
+        self.blocking = self.state("blocking", {**_VOUCHER_COLUMNS, "created_at": "timestamp"})
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         arrived = batch.select(*self.blocking.columns)
         hot = HotKeys.of(arrived, _RECIPIENT)
-        vouchers = arrived.dropna().unionByName(self.blocking.read_version(batch_id - 1))
+        vouchers = arrived.dropna().unionByName(self.blocking.left_by(batch_id - 1))
         chains = materialize(self._deliveries(self._thinned(vouchers, hot) if hot else vouchers))
 
         own = F.struct("created_at", "id")
@@ -112,7 +112,7 @@ class FrequencyCap(StreamJob):
 
         last = chains.select(*_RECIPIENT, F.inline(F.slice("deliveries", -1, 1)))
         now = last.agg(F.max("created_at")).scalar()
-        self.blocking.write(last.where(~self._has_waited("created_at", now)), batch_id)
+        self.blocking.save(last.where(~self._has_waited("created_at", now)), batch_id)
 
     def read(self) -> DataFrame:
         return self.decisions.history().drop("batch_id")
@@ -158,11 +158,11 @@ class GeofenceEntries(StreamJob):
         stores = store_positions(campaigns, "target_radius")
         self.fences = Coverage.of(stores, F.col("target_radius")).frozen()
         self.entries = self.table("entries", _ENTRY_COLUMNS)
-        self.inside = self.table("inside", _FIX_COLUMNS)
+        self.inside = self.state("inside", _FIX_COLUMNS)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         arrived = located(batch.where(is_filled("msisdn"))).select(*_FIX_COLUMNS)
-        earlier = self.inside.read_version(batch_id - 1).withColumn("is_new", F.lit(False))
+        earlier = self.inside.left_by(batch_id - 1).withColumn("is_new", F.lit(False))
         fixes = materialize(arrived.withColumn("is_new", F.lit(True)).unionByName(earlier))
 
         order = ["received_at", "event_id"]
@@ -172,7 +172,7 @@ class GeofenceEntries(StreamJob):
         self.entries.write(self.fences.join(moves.where("is_new")).where(was_outside), batch_id)
 
         last = first_row_per_key(fixes, ["msisdn"], [F.desc(column) for column in order])
-        self.inside.write(self.fences.join(last).select(*_FIX_COLUMNS).distinct(), batch_id)
+        self.inside.save(self.fences.join(last).select(*_FIX_COLUMNS).distinct(), batch_id)
 
     def read(self) -> DataFrame:
         return self.entries.history().drop("batch_id")

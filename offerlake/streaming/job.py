@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from offerlake.sources.keyed_table import VersionedTable
-from offerlake.sources.lake import table_path
+from offerlake.sources.lake import read_or_empty, replace_table, table_path
 from offerlake.workspace import output_folder
 
 INCREMENTS = 3
@@ -17,8 +17,6 @@ INCREMENTS = 3
 # How far out of arrival order a source may deliver rows before they count as late.
 ARRIVAL_DISORDER = timedelta(minutes=10)
 
-_QUANTILE_ACCURACY = 100
-
 
 class StreamJob(ABC):
     """A streaming query whose tables and saved progress all lie in one folder.
@@ -52,12 +50,12 @@ class StreamJob(ABC):
         writer = writer.option("checkpointLocation", f"{self.folder}/progress")
         return [writer.foreachBatch(self.write_batch).start()]
 
-    def drain(self, stream: DataFrame) -> None:
-        """Process everything that has arrived since the last run, then stop."""
-        queries = self.start(stream)
+    def run(self, stream: DataFrame, interval: str | None = None) -> None:
+        """Like ``start``, but wait for the end. If one query fails, the others are stopped."""
+        queries = running = self.start(stream, interval)
         try:
-            for query in queries:
-                query.awaitTermination()
+            while running:
+                running = [query for query in running if not query.awaitTermination(timeout=1)]
         finally:
             for query in queries:
                 query.stop()
@@ -67,13 +65,41 @@ class StreamJob(ABC):
         feed = Feed(table, self.folder)
         for number, part in enumerate(consecutive_parts(table, order, increments)):
             feed.deliver(part, number)
-            self.drain(feed.stream())
+            self.run(feed.stream())
         return self.read()
 
     def table(self, name: str, columns: dict[str, str]) -> VersionedTable:
         """One of the job's tables, with a version per micro-batch."""
         return VersionedTable(self.spark, table_path(self.folder, name), columns, "batch_id")
 
+    def state(self, name: str, columns: dict[str, str]) -> "CarriedState":
+        """State that the job keeps as a table, for work that the state store cannot spread."""
+        return CarriedState(self.spark, f"{self.folder}/state/{name}", columns)
+
+
+class CarriedState:
+    """Rows that each micro-batch hands to the next.
+
+    Batches write to two folders in turn. Storage does not grow, and a batch that is repeated still
+    finds what its predecessor left.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, columns: dict[str, str]):
+        self.spark = spark
+        self.path = path
+        self.columns = columns
+
+    def left_by(self, batch_id: int) -> DataFrame:
+        """What a batch saved, as long as no more than one later batch has run."""
+        return read_or_empty(self.spark, self._folder(batch_id), self.columns)
+
+    def save(self, rows: DataFrame, batch_id: int) -> None:
+        """Leave these rows for the next batch."""
+        replace_table(rows.select(*self.columns), self._folder(batch_id))
+
+    def _folder(self, batch_id: int) -> str:
+        return f"{self.path}/{'odd' if batch_id % 2 else 'even'}"
+
 
 class Feed:
     """A folder through which a stored table reaches a stream, one numbered part at a time."""
@@ -95,14 +121,13 @@ class Feed:
 
 
 def consecutive_parts(table: DataFrame, order: str, count: int) -> list[Column]:
-    """Conditions that cut a table into about equal ranges of an id or timestamp column."""
+    """Conditions that cut a table into equally wide ranges of an id or timestamp column."""
     is_time = dict(table.dtypes)[order] == "timestamp"
-    shares = [index / count for index in range(1, count + 1)]
     numbers = F.unix_micros(order) if is_time else F.col(order)
-    quantiles = table.agg(F.percentile_approx(numbers, shares, _QUANTILE_ACCURACY)).first()[0]
-    cuts = [F.lit(cut) for cut in sorted(set((quantiles or [])[:-1]))]
-    reached = [F.col(order) > (F.timestamp_micros(cut) if is_time else cut) for cut in cuts]
-    return [low & ~high for low, high in pairwise([F.lit(True), *reached, F.lit(False)])]
+    lowest, highest = table.agg(F.zeroifnull(F.min(numbers)), F.zeroifnull(F.max(numbers))).first()
+    cuts = [F.lit(lowest + (highest - lowest) * index // count) for index in range(1, count)]
+    passed = [F.col(order) > (F.timestamp_micros(cut) if is_time else cut) for cut in cuts]
+    return [low & ~high for low, high in pairwise([F.lit(True), *passed, F.lit(False)])]
 
 
 def duration(span: timedelta) -> str:

@@ -17,6 +17,7 @@ from offerlake.operators.sessions import SESSION_GAP, as_spans, merged_span, num
 from offerlake.schemas import TABLES
 from offerlake.sources.lake import read_table
 from offerlake.streaming.job import ARRIVAL_DISORDER, INCREMENTS, StreamJob, batch_time, duration
+from offerlake.workspace import materialize
 
 CLOCK_TOLERANCE = timedelta(hours=2)
 WINDOW_SLIDE = timedelta(minutes=15)
@@ -117,30 +118,33 @@ class LiveSessions(Monitor):
     """Browsing sessions, including those still open, which late events may extend or join.
 
     Spark's session windows show a session only once it has closed. Here each micro-batch merges its
-    events with the open sessions of the one before, and marks those that no event can reach now.
+    events with the open sessions of the one before, and closes those that no event can reach now.
     """
 
     def __init__(self, spark: SparkSession, output_dir: str | None = None):
         super().__init__(spark, output_dir)
-        self.sessions = self.table("sessions", {**_SESSION_COLUMNS, "is_open": "boolean"})
+        self.closed = self.table("closed_sessions", _SESSION_COLUMNS)
+        self.open = self.state("open_sessions", {**_SESSION_COLUMNS, "batch_id": "int"})
 
     def usable(self) -> Column:
         return super().usable() & is_filled("msisdn")
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        still_open = self.sessions.read_version(batch_id - 1).where("is_open").drop("is_open")
+        still_open = self.open.left_by(batch_id - 1).drop("batch_id")
         spans = as_spans(batch).select(*_SESSION_COLUMNS).unionByName(still_open)
         sessions = number_sessions(spans).groupBy("msisdn", "session_no").agg(*merged_span())
         idle = micros_between("session_end", batch.agg(F.max("received_at")).scalar())
         reachable = idle <= micros(SESSION_GAP + CLOCK_TOLERANCE + ARRIVAL_DISORDER)
-        is_open = F.coalesce(reachable, F.lit(True))
-        self.sessions.write(sessions.withColumn("is_open", is_open), batch_id)
+        sessions = materialize(sessions.withColumn("is_open", F.coalesce(reachable, F.lit(True))))
+        self.closed.write(sessions.where(~F.col("is_open")), batch_id)
+        self.open.save(sessions.where("is_open").withColumn("batch_id", F.lit(batch_id)), batch_id)
 
     def read(self) -> DataFrame:
-        latest = max(self.sessions.list_versions(), default=0)
-        current = ~F.col("is_open") | (F.col("batch_id") == latest)
-        history = self.sessions.history().where(F.col("batch_id") <= latest)
-        return history.where(current).select(*_SESSION_COLUMNS)
+        # The newest event's session is always open, so the state names the last finished batch.
+        saved = self.open.left_by(0).union(self.open.left_by(1))
+        latest = saved.agg(F.max("batch_id")).first()[0] or 0
+        closed = self.closed.history().where(F.col("batch_id") <= latest)
+        return closed.union(self.open.left_by(latest)).drop("batch_id")
 
 
 def stream_traffic_windows(

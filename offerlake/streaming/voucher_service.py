@@ -5,10 +5,12 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from offerlake.operators.costly import use_all_cores
 from offerlake.plans.events import unpack_messages
 from offerlake.plans.profiles import ProfileTable
 from offerlake.schemas import EVENT_FIELDS, TABLES
 from offerlake.sources.lake import copy_tables, read_table
+from offerlake.sources.topics import open_topic
 from offerlake.streaming.job import INCREMENTS, Feed, StreamJob
 from offerlake.targeting.eligibility import split_by_position, with_profile
 from offerlake.targeting.inputs import read_rulebook
@@ -47,17 +49,8 @@ class VoucherService(StreamJob):
         self.quarantine = self.table("quarantine", _QUARANTINE_COLUMNS)
         self.log.create()
 
-    def transform(self, stream: DataFrame) -> DataFrame:
-        if "payload" in stream.columns:
-            events = unpack_messages(stream).withColumnRenamed("message_id", "event_id")
-        else:
-            no_payload = F.lit(None).cast("string")
-            events = stream.withColumns({"payload": no_payload, "is_event": F.lit(True)})
-        unreadable = F.when(~F.col("is_event"), F.col("payload")).alias("payload")
-        return events.select("event_id", "received_at", *EVENT_FIELDS, "is_event", unreadable)
-
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        batch = materialize(batch)
+        batch = materialize(_as_events(batch))
         known = with_profile(batch.where("is_event"), self.profiles.read())
         eligible, misplaced = split_by_position(known)
         bad_json = batch.where(~F.col("is_event")).withColumn("reason", F.lit("bad_json"))
@@ -69,6 +62,36 @@ class VoucherService(StreamJob):
         return self.log.history().select(*TABLES["log_voucher"])
 
 
+def _as_events(batch: DataFrame) -> DataFrame:
+    """The event fields of each row, with the raw ``payload`` only where it is no event."""
+    batch = use_all_cores(batch.withColumnRenamed("message_id", "event_id"), "event_id")
+    if "payload" in batch.columns:
+        events = unpack_messages(batch)
+    else:
+        events = batch.withColumns({"payload": F.lit(None).cast("string"), "is_event": F.lit(True)})
+    unreadable = F.when(~F.col("is_event"), F.col("payload")).alias("payload")
+    return events.select("event_id", "received_at", *EVENT_FIELDS, "is_event", unreadable)
+
+
+def serve_vouchers(
+    spark: SparkSession,
+    topic: str,
+    data_dir: str,
+    output_dir: str,
+    *,
+    distance_divisor: float = SERVICE_DIVISOR,
+    interval: str | None = None,
+    run_no: int = 1,
+) -> None:
+    """Run the voucher service on a topic, from where it last stopped.
+
+    With an ``interval`` such as "30 seconds" it keeps running; without, it stops once caught up.
+    """
+    rules = read_rulebook(spark, data_dir, distance_divisor)
+    service = VoucherService(spark, rules, ProfileTable(spark, data_dir), output_dir, run_no)
+    service.run(open_topic(topic).stream(spark), interval)
+
+
 def stream_vouchers(
     spark: SparkSession,
     data_dir: str,
@@ -97,7 +120,7 @@ def resume_voucher_stream(
     for run_no, arrivals in enumerate([early, ~early, F.lit(False)], start=1):
         feed.deliver(arrivals, run_no)
         service = VoucherService(spark, rules, profiles, folder, run_no)
-        service.drain(feed.stream())
+        service.run(feed.stream())
     return service.log.history().select(
         F.col("id").alias("message_id"), "msisdn", "store_id", "type_ad", "run_no"
     )
