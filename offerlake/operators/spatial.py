@@ -87,8 +87,9 @@ class Coverage:
         return replace(self, cells=materialize(self.cells))
 
     def cell(self) -> Column:
-        """The cell of each point."""
-        return _cell_key(_cell_indexes(self.cell_size))
+        """The cell of each point; a point with a NaN coordinate has none."""
+        is_placed = is_finite("lat") & is_finite("lon")
+        return F.when(is_placed, _cell_key(_cell_indexes(self.cell_size)))
 
     def join(self, points: DataFrame, condition: Column | None = None) -> DataFrame:
         """Every point with every store whose circle holds it, and their ``distance_km``.

@@ -1,9 +1,10 @@
 """Building small tables and comparing results."""
 
+import io
 import math
 import os
-from collections.abc import Iterable, Iterator
-from contextlib import contextmanager
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager, redirect_stdout
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
@@ -11,6 +12,8 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from offerlake.schemas import TABLES
 from offerlake.session import BROADCAST_BYTES, HOT_KEY_ROWS
@@ -54,6 +57,36 @@ def write_tables(folder: Path, **tables: Iterable[dict]) -> str:
     return str(folder)
 
 
+def frame(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
+    """A DataFrame of these rows, which Spark can plan without starting Python workers."""
+    fields = StructType.fromDDL(schema)
+    named = [dict(zip(fields.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(named, to_arrow_schema(fields)), fields)
+
+
+def stored(spark: SparkSession, folder: Path, name: str) -> DataFrame:
+    """A table that a job wrote to its output folder."""
+    return spark.read.parquet(table_path(str(folder), name))
+
+
+def plan_of(result: DataFrame) -> str:
+    """The physical plan as ``explain`` prints it."""
+    with redirect_stdout(io.StringIO()) as text:
+        result.explain()
+    return text.getvalue()
+
+
+def kilometres(a: Sequence[float], b: Sequence[float]) -> float:
+    """The great-circle distance between two positions, by way of their straight-line distance."""
+
+    def point(latitude: float, longitude: float) -> tuple[float, float, float]:
+        ring = math.cos(latitude)
+        return ring * math.cos(longitude), ring * math.sin(longitude), math.sin(latitude)
+
+    straight = math.dist(point(*map(math.radians, a)), point(*map(math.radians, b)))
+    return 2 * 6371 * math.asin(straight / 2)
+
+
 def run_sql(sql: str, folder: str) -> pa.Table:
     """Run DuckDB SQL over a folder of tables."""
     with duckdb.connect() as connection:
