@@ -2,11 +2,12 @@
 
 import importlib
 import importlib.util
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from offerlake.cli import table_jobs
-from tests.support import assert_matches_sql
+from tests.support import LARGE_SCALE, assert_matches_sql
 
 
 def sql_of(job) -> str | None:
@@ -16,16 +17,25 @@ def sql_of(job) -> str | None:
     return getattr(importlib.import_module(sibling), job.__name__.upper(), None)
 
 
-each_job = pytest.mark.parametrize(
-    "job", [job for job in table_jobs() if sql_of(job)], ids=lambda job: job.__name__
-)
+@pytest.fixture(scope="module")
+def comparisons(request, spark, sample, awkward, empty):
+    """Run the selected comparisons side by side; on small tables a job mostly waits for planning."""
+    large_scale = spark.newSession()
+    for key, value in LARGE_SCALE.items():
+        large_scale.conf.set(key, value)
+    setups = {"sample": (spark, sample), "awkward": (large_scale, awkward), "empty": (spark, empty)}
 
+    def compare(job, tables):
+        session, folder = setups[tables]
+        assert_matches_sql(job(session, folder), sql_of(job), folder)
 
-@each_job
-def test_on_realistic_tables(spark, sample, job):
-    assert_matches_sql(job(spark, sample), sql_of(job), sample)
+    selected = [test for test in request.session.items if test.module is request.module]
+    pool = ThreadPoolExecutor(5)
+    yield {test: pool.submit(compare, **test.callspec.params) for test in selected}
+    pool.shutdown(cancel_futures=True)
 
 
-@each_job
-def test_on_awkward_rows_with_large_scale_plans(spark, awkward, large_scale, job):
-    assert_matches_sql(job(spark, awkward), sql_of(job), awkward)
+@pytest.mark.parametrize("job", list(filter(sql_of, table_jobs())), ids=lambda job: job.__name__)
+@pytest.mark.parametrize("tables", ["sample", "awkward", "empty"])
+def test_job_matches_sql(request, comparisons, tables, job):
+    comparisons[request.node].result()
