@@ -13,7 +13,7 @@ from offerlake import models, plans, streaming
 from offerlake.plans.dimensions import ingest_catalog_files, load_dimension_files
 from offerlake.plans.events import publish_event_files
 from offerlake.plans.extract import copy_voucher_log
-from offerlake.plans.gold import preview_gold, run_daily_gold
+from offerlake.plans.gold import count_gold_reads, preview_gold, run_daily_gold
 from offerlake.session import build_session
 from offerlake.sources.database import Database
 from offerlake.streaming.voucher_service import serve_vouchers
@@ -27,6 +27,7 @@ _OPERATIONS = (
     copy_voucher_log,
     run_daily_gold,
     preview_gold,
+    count_gold_reads,
 )
 
 

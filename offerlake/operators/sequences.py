@@ -1,16 +1,19 @@
 """Order-dependent columns, computed without sending a table or a hot key through one task.
 
 Rows are cut into consecutive slices by range partitioning. Each slice is worked on by itself, and
-one summary row per slice carries the result across the cuts.
+one summary row per slice carries the result across the cuts. Range boundaries are sampled, so the
+slices are materialized before they are used twice.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from offerlake.operators.joins import HotKeys
+from offerlake.operators.joins import HotKeys, join_null_safe
+from offerlake.session import shuffle_partitions
 from offerlake.workspace import materialize
 
 # monotonically_increasing_id counts a partition's rows in this many low bits.
@@ -22,8 +25,9 @@ def assign_ids(rows: DataFrame, order: Sequence[str], name: str, first: int = 1)
 
     Like any global sort this reads ``rows`` twice, so materialize them first if they are costly.
     """
+    ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
     in_slice = F.monotonically_increasing_id() % (1 << _ROW_INDEX_BITS)
-    sliced = materialize(_slices(rows, order).withColumn(name, in_slice))
+    sliced = materialize(ordered.withColumns({"_slice": F.spark_partition_id(), name: in_slice}))
     sizes = dict(sliced.groupBy("_slice").count().collect())
     earlier_sizes = (sizes.get(index, 0) for index in range(max(sizes, default=0)))
     starts = F.lit(list(accumulate(earlier_sizes, initial=first)))
@@ -52,47 +56,56 @@ def look_back(
     split among tasks, so it should end with an id.
     """
     latest, totals = dict(latest or {}), dict(totals or {})
-
-    def scan(part: DataFrame, window: WindowSpec, name: Callable[[str], str] = str) -> DataFrame:
-        earlier = window.rowsBetween(Window.unboundedPreceding, -1)
-        return part.withColumns(
-            {name(column): F.last(column, ignorenulls=True).over(earlier) for column in latest}
-            | {name(column): F.zeroifnull(F.sum(column).over(earlier)) for column in totals}
-        )
-
+    memory = _Memory(tuple(latest), tuple(totals))
     hot = HotKeys.of(rows, keys)
     rows = rows.withColumns(latest | totals)
-    by_key = Window.partitionBy(*keys)
     if not hot:
-        return scan(rows, by_key.orderBy(*order))
-
-    sliced = materialize(_slices(rows.where(hot.holds()), [*keys, *order]))
-    sliced = sliced.withColumn("_part", F.struct(*keys, "_slice"))
-    summaries = sliced.groupBy(*keys, "_slice", "_part").agg(
-        *(
-            F.max_by(column, F.when(F.col(column).isNotNull(), F.struct(*order))).alias(column)
-            for column in latest
-        ),
-        *(F.sum(column).alias(column) for column in totals),
-    )
-    carried = "_carried_{}".format
-    carry = scan(summaries, by_key.orderBy("_slice"), carried).select(
-        "_part", *map(carried, [*latest, *totals])
-    )
-    # There are at most as many summaries as slices and hot keys together.
-    stitched = (
-        scan(sliced, Window.partitionBy(*keys, "_slice").orderBy(*order))
-        .join(F.broadcast(carry), "_part")
-        .withColumns(
-            {column: F.coalesce(column, carried(column)) for column in latest}
-            | {column: F.col(column) + F.col(carried(column)) for column in totals}
-        )
-    )
-    cold = scan(rows.where(~hot.holds()), by_key.orderBy(*order))
-    return cold.unionByName(stitched.select(*cold.columns))
+        return memory.recall(rows, keys, order)
+    cold = memory.recall(rows.where(~hot.holds()), keys, order)
+    return cold.unionByName(memory.recall_in_slices(rows.where(hot.holds()), keys, order))
 
 
-def _slices(rows: DataFrame, order: Sequence[str]) -> DataFrame:
-    """Range boundaries are sampled, so callers materialize the result before they use it twice."""
-    ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    return ordered.withColumn("_slice", F.spark_partition_id())
+@dataclass(frozen=True)
+class _Memory:
+    """Replaces the values of these columns by what earlier rows held in them."""
+
+    latest: tuple[str, ...]
+    totals: tuple[str, ...]
+
+    def recall(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+        timeline = Window.partitionBy(*keys).orderBy(*order)
+        earlier = timeline.rowsBetween(Window.unboundedPreceding, -1)
+        return rows.withColumns(
+            {name: F.last(name, ignorenulls=True).over(earlier) for name in self.latest}
+            | {name: F.coalesce(F.sum(name).over(earlier), F.lit(0)) for name in self.totals}
+        )
+
+    def recall_in_slices(
+        self, rows: DataFrame, keys: Sequence[str], order: Sequence[str]
+    ) -> DataFrame:
+        # Fixed partition counts keep Spark from merging slices whose rows compress very well.
+        count = shuffle_partitions(rows.sparkSession)
+        ranges = rows.repartitionByRange(count, *keys, *order)
+        sliced = materialize(ranges.withColumn("_slice", F.spark_partition_id()))
+        part = [*keys, "_slice"]
+        summaries = sliced.groupBy(*part).agg(
+            *(
+                F.max_by(name, F.when(F.col(name).isNotNull(), F.struct(*order))).alias(name)
+                for name in self.latest
+            ),
+            *(F.sum(name).alias(name) for name in self.totals),
+        )
+        carried = self.recall(summaries, keys, ["_slice"]).select(
+            *part, F.struct(*self.latest, *self.totals).alias("_carried")
+        )
+        within_slices = self.recall(sliced.repartitionById(count, "_slice"), part, order)
+        before = F.col("_carried")
+        # There are at most as many summaries as slices and hot keys together.
+        return (
+            join_null_safe(within_slices, F.broadcast(carried), part, "inner")
+            .withColumns(
+                {name: F.coalesce(name, before[name]) for name in self.latest}
+                | {name: F.col(name) + before[name] for name in self.totals}
+            )
+            .drop("_slice", "_carried")
+        )

@@ -57,8 +57,7 @@ class GoldTable(KeyedTable):
             return VersionedTable(spark, table_path(folder, f"{name}_{suffix}"), columns, "run_no")
 
         self.rejected = beside("rejected", RANKING_COLUMNS)
-        self._counts = beside("counts", COUNT_COLUMNS)
-        self._marks = beside("marks", {"newest_micros": "bigint"})
+        self._counts = beside("counts", {**COUNT_COLUMNS, "newest": "timestamp"})
 
     def refresh(self, log: DataFrame, run_no: int) -> None:
         """Rank the whole log and upsert the leaders as version ``run_no``."""
@@ -67,28 +66,23 @@ class GoldTable(KeyedTable):
     def refresh_incrementally(self, log: DataFrame, run_no: int) -> None:
         """Like ``refresh``, but reading only rows created after those that earlier runs read.
 
-        Top lists cannot be merged, so each run stores all counts. It records how far it read as its
-        last step and builds only on earlier runs that did, so a repeated run counts nothing twice.
-        ``log`` must be complete up to its newest row: cut a live log at a moment that has passed.
+        Top lists cannot be merged, so each run stores all counts, with the time they reach up to.
+        It builds only on an earlier run's counts, so a repeated run counts nothing twice. ``log``
+        must be complete up to its newest row: cut a live log at a moment that has passed.
         """
-        created = F.col("created_at")
-        finished = self._marks.history().where(F.col("run_no") < run_no)
-        previous = finished.orderBy(F.desc("run_no")).first()
-        if previous:
-            log = log.where(created > F.timestamp_micros(F.lit(previous.newest_micros)))
-        fresh = materialize(
-            log.groupBy(*PAIR).agg(
-                F.count("*").alias("access_count"),
-                F.unix_micros(F.max(created)).alias("newest_micros"),
-            )
+        earlier_runs = [version for version in self._counts.list_versions() if version < run_no]
+        counted = empty_table(self.spark, self._counts.columns)
+        if earlier_runs:
+            counted = self._counts.read_version(earlier_runs[-1])
+            read_up_to = counted.agg(F.unix_micros(F.max("newest"))).first()[0]
+            log = log.where(F.col("created_at") > F.timestamp_micros(F.lit(read_up_to)))
+        counts = (
+            counted.union(log.select(*PAIR, F.lit(1), "created_at"))
+            .groupBy(*PAIR)
+            .agg(F.sum("access_count").alias("access_count"), F.max("newest").alias("newest"))
         )
-        counts = fresh.select(*COUNT_COLUMNS)
-        if previous:
-            both = counts.unionByName(self._counts.read_version(previous.run_no))
-            counts = both.groupBy(*PAIR).agg(F.sum("access_count").alias("access_count"))
         self._counts.write(counts, run_no)
-        self._publish(self._counts.read_version(run_no), run_no)
-        self._marks.write(fresh.orderBy(F.desc("newest_micros")).limit(1), run_no)
+        self._publish(self._counts.read_version(run_no).drop("newest"), run_no)
 
     def preview(self, rows: int = PREVIEW_ROWS) -> DataFrame:
         """The first current rows by category and rank."""
@@ -154,6 +148,11 @@ def preview_gold(spark: SparkSession, output_dir: str, *, rows: int = PREVIEW_RO
     return GoldTable(spark, output_dir).preview(rows)
 
 
+def count_gold_reads(spark: SparkSession, output_dir: str) -> DataFrame:
+    """Count a stored gold table in full and since its second latest version."""
+    return GoldTable(spark, output_dir).compare_reads()
+
+
 def catch_up(
     spark: SparkSession,
     data_dir: str,

@@ -10,7 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offerlake.operators.ranking import first_row_per_key
-from offerlake.sources.lake import empty_table, exists, read_or_empty, replace_partitions
+from offerlake.sources.lake import (
+    empty_table,
+    exists,
+    list_folder,
+    read_or_empty,
+    replace_partitions,
+)
 
 
 class VersionedTable:
@@ -46,7 +52,8 @@ class VersionedTable:
 
     def list_versions(self) -> list[int]:
         """The stored version numbers, ascending."""
-        return _numbers(self.history(), self.version)
+        folders = (name.partition("=") for name in list_folder(self.spark, self.path))
+        return sorted(int(number) for column, _, number in folders if column == self.version)
 
     def _folder(self, version: int) -> str:
         return f"{self.path}/{self.version}={version}"
@@ -102,9 +109,5 @@ class KeyedTable(VersionedTable):
 
 def deliveries(rows: DataFrame, column: str) -> Iterator[tuple[int, DataFrame]]:
     """Each batch number that ``column`` holds, ascending, with that batch's rows."""
-    for number in _numbers(rows, column):
+    for (number,) in sorted(rows.select(column).distinct().collect()):
         yield number, rows.where(F.col(column) == number)
-
-
-def _numbers(rows: DataFrame, column: str) -> list[int]:
-    return sorted(row[column] for row in rows.select(column).distinct().collect())

@@ -29,8 +29,15 @@ def empty_table(spark: SparkSession, columns: dict[str, str]) -> DataFrame:
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()).exists(location)
+    file_system, location = _locate(spark, path)
+    return file_system.exists(location)
+
+
+def list_folder(spark: SparkSession, path: str) -> list[str]:
+    """The names in a folder; none if it does not exist."""
+    file_system, location = _locate(spark, path)
+    entries = file_system.listStatus(location) if file_system.exists(location) else []
+    return [entry.getPath().getName() for entry in entries]
 
 
 def read_or_empty(spark: SparkSession, path: str, columns: dict[str, str]) -> DataFrame:
@@ -82,5 +89,10 @@ def replace_dates(rows: DataFrame, path: str, column: str) -> DataFrame:
     return _read_back(rows, path)
 
 
+def _locate(spark: SparkSession, path: str) -> tuple:
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
 def _read_back(rows: DataFrame, path: str) -> DataFrame:
     return read_parquet(rows.sparkSession, path, dict(rows.dtypes))

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from offerlake.functions.geo import haversine_km
 from offerlake.functions.text import blank_to_null
 from offerlake.operators.costly import with_costly_columns
-from offerlake.operators.joins import fits_broadcast, join_skewed, row_bytes
+from offerlake.operators.joins import HotKeys, fits_broadcast, row_bytes
 from offerlake.operators.spatial import Coverage
 from offerlake.schemas import TABLES
 from offerlake.targeting.campaigns import target_pairs
@@ -39,7 +39,8 @@ SlotFilter = Callable[[Column], Column]
 
 _CANDIDATE = ("slot", "min_age", "max_age", "store_lat", "store_lon", "target_radius")
 _CANDIDATE_BYTES = 96
-_LOOKED_UP = ("cell", "category_key", "nearby", "targeting", "interested")
+_LISTS = ("nearby", "targeting", "interested")
+_LOOKED_UP = ("cell", "category_key", *_LISTS, *(f"{name}_contenders" for name in _LISTS))
 
 
 def within_age_band(store: Column | None = None) -> Column:
@@ -115,7 +116,8 @@ class Rulebook:
                 wins = holds(store) & among(store["slot"]) if among else holds(store)
                 return F.coalesce(found, F.when(wins, store["slot"]))
 
-            return F.aggregate(candidates, F.lit(None).cast("bigint"), keep_first)
+            stores = candidates if among else f"{candidates}_contenders"
+            return F.aggregate(stores, F.lit(None).cast("bigint"), keep_first)
 
         firsts = {
             "first_location": first("nearby", self._location_holds),
@@ -136,7 +138,7 @@ class Rulebook:
 
     def award(self, events: DataFrame) -> DataFrame:
         """The eligible events that win a voucher, each with its store and ``type_ad``."""
-        return self._look_up(self.decide(events), self.stores, "slot", "inner")
+        return self._look_up(self.decide(events), {"slot": self.stores}, "inner")
 
     def all_matches(self, events: DataFrame) -> DataFrame:
         """One row per event and matching store, with that store's ``slot`` and ``type_ad``."""
@@ -151,7 +153,7 @@ class Rulebook:
         )
         return (
             self._with_candidates(events)
-            .withColumn("candidates", F.explode(F.array("nearby", "targeting", "interested")))
+            .withColumn("candidates", F.explode(F.array(*_LISTS)))
             .withColumn("candidate", F.explode("candidates"))
             .where(is_first_rule)
             .withColumns({"slot": store["slot"], "type_ad": store["rule"]})
@@ -160,14 +162,17 @@ class Rulebook:
 
     def _with_candidates(self, events: DataFrame) -> DataFrame:
         keys = {"cell": self.event_cell, "category_key": category_key("new_category")}
-        events = self._look_up(events.withColumns(keys), self.by_domain, "domain", "left")
-        events = self._look_up(events, self.by_category, "category_key", "left")
-        return self._look_up(events, self.by_cell, "cell", "left")
-
-    def _look_up(self, events: DataFrame, index: DataFrame, key: str, how: str) -> DataFrame:
-        if self.fits_broadcast:
-            return events.join(F.broadcast(index), key, how)
-        return join_skewed(materialize(events), index, [key], how, spread_by="event_id")
+        indexes = {"domain": self.by_domain, "category_key": self.by_category, "cell": self.by_cell}
+        return self._look_up(events.withColumns(keys), indexes, "left")
+
+    def _look_up(self, events: DataFrame, indexes: dict[str, DataFrame], how: str) -> DataFrame:
+        joined = events = events if self.fits_broadcast else materialize(events)
+        for key, index in indexes.items():
+            if self.fits_broadcast:
+                joined = joined.join(F.broadcast(index), key, how)
+            else:
+                joined = HotKeys.of(events, [key]).join(joined, index, how, "event_id")
+        return joined
 
     def _location_holds(self, store: Column) -> Column:
         distance = haversine_km("lat", "lon", store["store_lat"], store["store_lon"])
@@ -190,7 +195,7 @@ def voucher_record(winners: DataFrame) -> DataFrame:
 
 
 def _index(stores: DataFrame, key: str, rule: int, name: str) -> DataFrame:
-    """For each key, the array of its stores in slot order."""
+    """For each key, its stores in slot order, and those of them that can be the first match."""
     covers_cell = F.col("covers_cell") if rule == LOCATION else F.lit(False)
     described = stores.withColumns(
         {
@@ -201,4 +206,28 @@ def _index(stores: DataFrame, key: str, rule: int, name: str) -> DataFrame:
         }
     )
     candidate = F.struct(*_CANDIDATE, "rule", "covers_cell")
-    return described.groupBy(key).agg(F.sort_array(F.collect_list(candidate)).alias(name))
+    index = described.groupBy(key).agg(F.sort_array(F.collect_list(candidate)).alias(name))
+    contenders = F.slice(name, 1, 1) if rule == DOMAIN else _without_outrun(name)
+    return index.withColumn(f"{name}_contenders", contenders)
+
+
+def _without_outrun(stores: str) -> Column:
+    """Drop each store whose whole band lies in a stretch of ages that earlier stores surely take."""
+
+    def state(kept: Column, low: Column, high: Column) -> Column:
+        return F.struct(kept.alias("kept"), low.alias("low"), high.alias("high"))
+
+    def step(taken: Column, store: Column) -> Column:
+        low, high = store["min_age"], store["max_age"]
+        kept = F.array_append(taken["kept"], store)
+        sure = store["covers_cell"] | (store["rule"] == CATEGORY)
+        overlaps = taken["low"].isNull() | ((low <= taken["high"]) & (taken["low"] <= high))
+        widened = state(kept, F.least(low, taken["low"]), F.greatest(high, taken["high"]))
+        return (
+            F.when((taken["low"] <= low) & (high <= taken["high"]), taken)
+            .when(sure & overlaps, widened)
+            .otherwise(taken.withField("kept", kept))
+        )
+
+    no_age = F.lit(None).cast("int")
+    return F.aggregate(stores, state(F.slice(stores, 1, 0), no_age, no_age), step)["kept"]
