@@ -7,7 +7,7 @@ import logging
 import pkgutil
 from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime
-from typing import get_args, get_origin
+from typing import Literal, get_args, get_origin
 
 from offerlake import models, plans, streaming
 from offerlake.plans.dimensions import ingest_catalog_files, load_dimension_files
@@ -16,6 +16,7 @@ from offerlake.plans.extract import copy_voucher_log
 from offerlake.plans.gold import count_gold_reads, preview_gold, run_daily_gold
 from offerlake.session import build_session
 from offerlake.sources.database import Database
+from offerlake.streaming.live import follow_events, follow_vouchers
 from offerlake.streaming.voucher_service import serve_vouchers
 
 # The jobs that connect to the outside. All others need only a folder of tables.
@@ -24,6 +25,8 @@ _OPERATIONS = (
     ingest_catalog_files,
     publish_event_files,
     serve_vouchers,
+    follow_events,
+    follow_vouchers,
     copy_voucher_log,
     run_daily_gold,
     preview_gold,
@@ -87,7 +90,9 @@ def _required(function: Callable) -> list[str]:
 
 def _option(parameter: inspect.Parameter) -> dict:
     if parameter.annotation is bool:
-        return {"action": "store_true"}
+        return {"action": argparse.BooleanOptionalAction, "default": parameter.default}
+    if get_origin(parameter.annotation) is Literal:
+        return {"choices": get_args(parameter.annotation), "required": True}
     kind, *_ = get_args(parameter.annotation) or [parameter.annotation]
     readers = {date: date.fromisoformat, datetime: _moment, Database: Database.from_environment}
     option = {"type": readers.get(kind, kind)}

@@ -52,7 +52,7 @@ def infer_subscriber_age(
 def infer_subscriber_gender(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """The chance that a browsing subscriber is female, by logistic regression on category shares."""
+    """The chance that each subscriber is female, by logistic regression on category shares."""
     folder = output_folder(spark, output_dir)
     gender = known_gender("gender").alias("known_gender")
     female = F.col("known_gender") == "Female"

@@ -57,7 +57,7 @@ def cross_fit(
 
 
 def area_under_roc(rows: DataFrame, score: str, outcome: Column) -> float:
-    """How well ``score`` separates the rows where ``outcome`` is true from those where it is false."""
+    """How well ``score`` separates rows whose ``outcome`` is true from those where it is false."""
     pairs = rows.select(F.col(score).alias("rawPrediction"), outcome.cast("double").alias("label"))
     return BinaryClassificationEvaluator().evaluate(pairs.dropna())
 

@@ -16,8 +16,8 @@ def forecast_week(history: DataFrame, first_day: int) -> DataFrame:
     """A ``forecast`` per store for the seven days from ``first_day``, counted from the epoch.
 
     ``history`` has each earlier ``day``'s ``vouchers`` per store. One store's days are too noisy to
-    show a weekly rhythm, so the rhythm is the mean of all stores together on that weekday. The store
-    gets its share of that, with recent days weighing more.
+    show a weekly rhythm, so the rhythm is the mean of all stores together on that weekday. The
+    store gets its share of that, with recent days weighing more.
     """
     day = F.col("day")
     oldest, newest = history.agg(F.min(day), F.max(day)).fillna(first_day - 1).first()

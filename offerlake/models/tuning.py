@@ -2,8 +2,8 @@
 
 A voucher is worth 1 if it goes to someone who has been seen at the store, 2 if that person has also
 come after a voucher, and in any case it costs a little. Stores compete: an event that one store
-takes is lost to the next in line. So the gain from matching an event is its worth to this store less
-its worth to whoever would get it otherwise.
+takes is lost to the next in line. So the gain from matching an event is its worth to this store
+less its worth to whoever would get it otherwise.
 
 In each sweep every store picks the radius, age band and domains with the highest total gain against
 the others' present settings. All move at once, and the sweep is kept only if the total worth, found

@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from offerlake.operators.joins import HotKeys, join_skewed
 from offerlake.workspace import materialize, materialize_as_table
 
+_STEPS_PER_MERGE = 8
+
 
 def both_ways(edges: DataFrame) -> DataFrame:
     """Every edge together with its reverse."""
@@ -77,7 +79,7 @@ def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
 
     scores = senders.select("source", F.lit(even_share).alias("score"))
     for _ in range(iterations):
-        received = materialize(
+        received = materialize_as_table(
             hubs.join(shares, scores, "inner", "target")
             .groupBy("target")
             .agg(F.sum(F.col("score") * F.col("share") * damping).alias("received"))
@@ -106,7 +108,7 @@ def spread_labels(edges: DataFrame, seeds: DataFrame) -> DataFrame:
             .groupBy(F.col("target").alias("node"), "label")
             .agg(F.sum("weight").alias("weight"))
         )
-        frontier = materialize(
+        frontier = materialize_as_table(
             votes.groupBy("node")
             .agg(F.min_by("label", F.struct(-F.col("weight"), "label")).alias("label"))
             .join(labelled, "node", "left_anti")
@@ -115,3 +117,5 @@ def spread_labels(edges: DataFrame, seeds: DataFrame) -> DataFrame:
         if frontier.isEmpty():
             return nodes.join(labelled, "node", "left")
         labelled = labelled.unionByName(frontier)
+        if step % _STEPS_PER_MERGE == 0:
+            labelled = materialize(labelled.repartition("node"))

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from offerlake.operators.joins import join_skewed
+from offerlake.operators.joins import broadcast_if_small, join_skewed
 from offerlake.operators.sequences import assign_ids
 
 TILE_WIDTH = 1024
@@ -38,7 +38,7 @@ class Audiences:
         sizes = assign_ids(sizes.where(F.col("size") >= least_size), ["name"], "number", first=0)
         number = F.col("number")
         tiles = (
-            join_skewed(members, sizes, ["name"], "inner", spread_by="msisdn")
+            join_skewed(members, broadcast_if_small(sizes), ["name"], "inner", spread_by="msisdn")
             .groupBy("msisdn", F.floor(number / tile_width).alias("tile"))
             .agg(F.collect_list((number % tile_width).cast("short")).alias("places"))
         )
@@ -75,7 +75,11 @@ class Audiences:
 
 
 def _block_products(blocks: DataFrame, width: int) -> DataFrame:
-    """Each task's share of the counts. It holds one block of ``width`` squared counters at a time."""
+    """Each task's share of the counts. It holds one block of ``width`` squared counters at a time.
+
+    The helpers are nested so that they travel with the task, and executors need not have this
+    package installed.
+    """
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple, pa.RecordBatch]]:
         for batch in filter(len, batches):

@@ -23,9 +23,11 @@ _AXES = ("_x", "_y", "_z")
 _INDEXES = ("_i", "_j", "_k")
 _CELLS_PER_AXIS = 1 << 20
 _SMALLEST_CELL = 2.0**-16
-_COVER_CELLS = 100_000
-_CELLS_PER_STORE = 32
+# The cubes that enclose the circles hold this many cells per store on average. Only those on the
+# sphere's surface are kept, about a fifth, so it is also a bound on the size of the cover.
+_CELLS_PER_STORE = 400
 _SITE_BYTES = 96
+# Lengths are on the unit sphere. This one, six millimetres, outweighs any floating-point error.
 _SLACK = 1e-9
 _NEAREST_CELL_SIZES = (2.0**-4, 2.0**-8, 2.0**-12)
 
@@ -55,8 +57,8 @@ def store_distance_km() -> Column:
 class Coverage:
     """The cells that each store's circle touches.
 
-    ``cells`` has one row per store and ``cell``, where ``covers_cell`` tells if the circle holds the
-    whole cell. ``size`` is an upper estimate of its bytes.
+    ``cells`` has one row per store and ``cell``, where ``covers_cell`` tells if the circle holds
+    the whole cell. ``size`` is an upper estimate of its bytes.
     """
 
     cells: DataFrame
@@ -66,7 +68,7 @@ class Coverage:
 
     @classmethod
     def of(cls, stores: DataFrame, radius_km: Column) -> "Coverage":
-        """Cover the circles with cells as small as a fixed budget of cells allows.
+        """Cover the circles with cells about a quarter of a typical radius wide.
 
         A store without a finite position or with a null, NaN or negative radius covers nothing.
         """
@@ -75,12 +77,11 @@ class Coverage:
             "_reach", chord(radius_km) + _SLACK
         )
         count, widest_row, volume = circles.agg(
-            F.count("*"), F.max(row_bytes(circles)), F.sum(F.pow(F.col("_reach") * 2, 3))
+            F.count("*"), F.max(row_bytes(circles)), F.avg(F.pow(F.col("_reach") * 2, 3))
         ).first()
-        cell_size = max(((volume or 0) / _COVER_CELLS) ** (1 / 3), _SMALLEST_CELL)
-        most_cells = _COVER_CELLS + _CELLS_PER_STORE * count
+        cell_size = max(((volume or 0) / _CELLS_PER_STORE) ** (1 / 3), _SMALLEST_CELL)
         cells = _cells_touched(circles, cell_size).select("cell", "covers_cell", *stores.columns)
-        return cls(cells, radius_km, cell_size, most_cells * (widest_row or 0))
+        return cls(cells, radius_km, cell_size, _CELLS_PER_STORE * count * (widest_row or 0))
 
     def frozen(self) -> "Coverage":
         """A copy that later changes to the stores do not reach."""
@@ -111,7 +112,7 @@ def join_nearest(points: DataFrame, stores: DataFrame) -> DataFrame:
     """
     finest = _NEAREST_CELL_SIZES[-1]
     indexes = _cell_indexes(finest)
-    occupied = materialize(points.select(*map(Column.alias, indexes, _INDEXES)).distinct())
+    occupied = materialize(points.select(*indexes).toDF(*_INDEXES).distinct())
 
     sites = stores.groupBy("store_lat", "store_lon").agg(F.min("store_id").alias("store_id"))
     sides = (-1, 0)
@@ -160,6 +161,7 @@ def _possibly_nearest(pairs: DataFrame, size: float) -> DataFrame:
 
 
 def _cells_touched(circles: DataFrame, size: float) -> DataFrame:
+    """Of the cells in each circle's enclosing cube, those on the sphere and within its reach."""
     reach = F.col("_reach")
     cubes = circles.withColumns(dict(zip(_AXES, unit_vector("store_lat", "store_lon"))))
     for axis, index in zip(_AXES, _INDEXES):
@@ -178,7 +180,7 @@ def _cells_touched(circles: DataFrame, size: float) -> DataFrame:
     )
 
 
-def _gaps_to_centre(vector: list, size: float) -> list[Column]:
+def _gaps_to_centre(vector: list[Column] | list[float], size: float) -> list[Column]:
     return [F.abs((F.col(index) + 0.5) * size - axis) for index, axis in zip(_INDEXES, vector)]
 
 
@@ -195,6 +197,6 @@ def _scaled_indexes(factor: float) -> list[Column]:
     return [F.floor(F.col(index) * factor).alias(index) for index in _INDEXES]
 
 
-def _cell_key(indexes: list):
+def _cell_key(indexes: list[Column] | list[int]) -> Column | int:
     i, j, k = indexes
     return (i * _CELLS_PER_AXIS + j) * _CELLS_PER_AXIS + k

@@ -113,7 +113,7 @@ def load_catalog_ignoring_case(
 ) -> DataFrame:
     """Load the catalog first-wins, with keys that differ only in case or accents being one key.
 
-    The table in ``output_dir`` starts as a copy of ``domain_data``; new rows keep their ``row_seq``.
+    The table in ``output_dir`` starts as a copy of ``domain_data``; new rows keep ``row_seq``.
     """
     folder = output_folder(spark, output_dir)
     copy_tables(spark, data_dir, folder, "domain_data")

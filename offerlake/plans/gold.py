@@ -2,8 +2,8 @@
 
 An upsert never deletes, so a domain that leaves the top ranks keeps its last row.
 
-``run_daily_gold`` is what a scheduler calls. The jobs that take ``cutoffs`` catch a new table up with
-a stored log, by one run before each cutoff and a last one over all of it.
+``run_daily_gold`` is what a scheduler calls. The jobs that take ``cutoffs`` catch a new table up
+with a stored log, by one run before each cutoff and a last one over all of it.
 """
 
 import logging
@@ -47,7 +47,7 @@ class TooFewVersions(LookupError):
 
 
 class GoldTable(KeyedTable):
-    """The gold table in ``folder``, keyed by domain or, with ``by_pair``, by category and domain."""
+    """The gold table in ``folder``, keyed by domain, or ``by_pair`` of category and domain."""
 
     def __init__(self, spark: SparkSession, folder: str, *, by_pair: bool = False):
         name, keys = ("gold_by_pair", PAIR) if by_pair else ("gold", ["domain"])

@@ -38,14 +38,20 @@ class VersionedTable:
         stamped = rows.select(*self.columns, F.lit(version).alias(self.version))
         replace_partitions(stamped, self.path, self.version)
 
+    def write_once(self, rows: DataFrame, version: int) -> bool:
+        """Store ``rows`` unless this version exists, and tell whether they were stored.
+
+        A stream that follows the table would take rewritten files for new rows.
+        """
+        if exists(self.spark, self._folder(version)):
+            return False
+        self.write(rows, version)
+        return True
+
     def history(self) -> DataFrame:
         """Every row ever written, with its version. Filters on the version skip whole folders."""
         return read_or_empty(self.spark, self.path, {**self.columns, self.version: "int"})
 
-    def has_version(self, version: int) -> bool:
-        """Whether this version is stored."""
-        return exists(self.spark, self._folder(version))
-
     def read_version(self, version: int) -> DataFrame:
         """The rows of one version, found without listing the others."""
         return read_or_empty(self.spark, self._folder(version), self.columns)

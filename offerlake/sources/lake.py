@@ -1,7 +1,6 @@
 """Parquet tables in any file system that Spark can reach."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from offerlake.schemas import TABLES, ddl
 
@@ -21,6 +20,11 @@ def read_parquet(spark: SparkSession, path: str, columns: dict[str, str]) -> Dat
     return spark.read.schema(ddl(columns)).parquet(path).selectExpr(*columns)
 
 
+def stream_parquet(spark: SparkSession, path: str, columns: dict[str, str]) -> DataFrame:
+    """A Parquet table as a stream of the files that appear in it, in any subfolder."""
+    return spark.readStream.schema(ddl(columns)).parquet(path, recursiveFileLookup=True)
+
+
 def empty_table(spark: SparkSession, columns: dict[str, str]) -> DataFrame:
     """A table with these columns and types and no rows."""
     nulls = (f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in columns.items())

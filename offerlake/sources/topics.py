@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offerlake.operators.sequences import next_id
-from offerlake.schemas import TABLES, ddl
-from offerlake.sources.lake import append_rows, read_or_empty
+from offerlake.schemas import TABLES
+from offerlake.sources.lake import append_rows, read_or_empty, stream_parquet
 
 MESSAGE_COLUMNS = {**TABLES["dpi_messages"], "headers": "map<string,string>"}
 
@@ -42,7 +42,7 @@ class FolderTopic:
 
     def stream(self, spark: SparkSession) -> DataFrame:
         """The messages as a stream."""
-        return spark.readStream.schema(ddl(MESSAGE_COLUMNS)).parquet(self.path)
+        return stream_parquet(spark, self.path, MESSAGE_COLUMNS)
 
 
 @dataclass(frozen=True)

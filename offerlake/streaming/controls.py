@@ -77,7 +77,9 @@ class ResendFilter(StreamJob):
         )
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        self.passed.write(batch, batch_id)
+        if not self.passed.write_once(batch, batch_id):
+            # The state store advances only when the batch is computed.
+            batch.write.format("noop").mode("append").save()
 
     def read(self) -> DataFrame:
         return self.passed.history().drop("batch_id")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from offerlake.sources.keyed_table import VersionedTable
-from offerlake.sources.lake import read_or_empty, replace_table, table_path
+from offerlake.sources.lake import read_or_empty, replace_table, stream_parquet, table_path
 from offerlake.workspace import output_folder
 
 INCREMENTS = 3
@@ -22,7 +22,7 @@ class StreamJob(ABC):
     """A streaming query whose tables and saved progress all lie in one folder.
 
     Micro-batch n is stored as version n of each table. After a failure Spark repeats the batch with
-    the same rows, and it replaces its own version, so no row is lost or doubled.
+    the same rows and the same number, so no row is lost or doubled.
     """
 
     output_mode = "append"
@@ -111,13 +111,11 @@ class Feed:
 
     def deliver(self, part: Column, number: int) -> None:
         """Let the rows that meet a condition arrive, unless this part has arrived before."""
-        if not self._parts.has_version(number):
-            self._parts.write(self._table.where(part), number)
+        self._parts.write_once(self._table.where(part), number)
 
     def stream(self) -> DataFrame:
         """The delivered rows as a stream."""
-        reader = self._table.sparkSession.readStream.schema(self._table.schema)
-        return reader.parquet(self._parts.path, recursiveFileLookup=True)
+        return stream_parquet(self._parts.spark, self._parts.path, self._parts.columns)
 
 
 def consecutive_parts(table: DataFrame, order: str, count: int) -> list[Column]:

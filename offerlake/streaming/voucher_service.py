@@ -56,7 +56,7 @@ class VoucherService(StreamJob):
         bad_json = batch.where(~F.col("is_event")).withColumn("reason", F.lit("bad_json"))
         self.quarantine.write(bad_json.unionByName(misplaced.drop("age", "gender")), batch_id)
         vouchers = voucher_record(self.rules.award(eligible))
-        self.log.write(vouchers.withColumn("run_no", F.lit(self.run_no)), batch_id)
+        self.log.write_once(vouchers.withColumn("run_no", F.lit(self.run_no)), batch_id)
 
     def read(self) -> DataFrame:
         return self.log.history().select(*TABLES["log_voucher"])

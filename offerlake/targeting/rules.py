@@ -39,6 +39,9 @@ SlotFilter = Callable[[Column], Column]
 
 _CANDIDATE = ("slot", "min_age", "max_age", "store_lat", "store_lon", "target_radius")
 _CANDIDATE_BYTES = 96
+
+# The candidates of a cell, a domain and a category. Beside each list, its "contenders" leave out
+# the stores that can never be the first match.
 _LISTS = ("nearby", "targeting", "interested")
 _LOOKED_UP = ("cell", "category_key", *_LISTS, *(f"{name}_contenders" for name in _LISTS))
 
@@ -166,13 +169,15 @@ class Rulebook:
         return self._look_up(events.withColumns(keys), indexes, "left")
 
     def _look_up(self, events: DataFrame, indexes: dict[str, DataFrame], how: str) -> DataFrame:
-        joined = events = events if self.fits_broadcast else materialize(events)
+        if self.fits_broadcast:
+            for key, index in indexes.items():
+                events = events.join(F.broadcast(index), key, how)
+            return events
+        events = materialize(events)
+        hot = {key: HotKeys.of(events, [key]) for key in indexes}
         for key, index in indexes.items():
-            if self.fits_broadcast:
-                joined = joined.join(F.broadcast(index), key, how)
-            else:
-                joined = HotKeys.of(events, [key]).join(joined, index, how, "event_id")
-        return joined
+            events = hot[key].join(events, index, how, "event_id")
+        return events
 
     def _location_holds(self, store: Column) -> Column:
         distance = haversine_km("lat", "lon", store["store_lat"], store["store_lon"])
@@ -212,7 +217,7 @@ def _index(stores: DataFrame, key: str, rule: int, name: str) -> DataFrame:
 
 
 def _without_outrun(stores: str) -> Column:
-    """Drop each store whose whole band lies in a stretch of ages that earlier stores surely take."""
+    """Drop each store whose band lies within a stretch of ages that earlier stores surely take."""
 
     def state(kept: Column, low: Column, high: Column) -> Column:
         return F.struct(kept.alias("kept"), low.alias("low"), high.alias("high"))

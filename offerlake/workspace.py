@@ -33,8 +33,8 @@ def materialize(rows: DataFrame) -> DataFrame:
 def materialize_as_table(rows: DataFrame) -> DataFrame:
     """Like ``materialize``, but into Parquet, from which Spark learns the real size.
 
-    A checkpoint inherits the estimate of the plan behind it. In a loop that joins a table with
-    itself that estimate grows so fast that merely computing it stalls the job.
+    A checkpoint inherits the estimate of the plan behind it. In a loop that estimate multiplies
+    with every join, until small tables are no longer broadcast and computing it stalls the job.
     """
     path = output_folder(rows.sparkSession)
     rows.write.parquet(path)

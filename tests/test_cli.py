@@ -1,5 +1,6 @@
 """The command line, from CSV files to the gold table. The subscribers are made up."""
 
+import re
 from datetime import UTC, datetime
 
 from offerlake.cli import build_parser, main, table_jobs
@@ -21,6 +22,12 @@ def test_options_are_read_by_their_declared_type():
     assert (options.run_no, options.cutoffs, options.output_dir) == (1, [at(5), at(6)], None)
 
 
+def test_switches_keep_their_declared_default():
+    command = "ingest-catalog-files --catalog-csv domains.csv --output-dir lake".split()
+    assert build_parser().parse_args(command).multiline is True
+    assert build_parser().parse_args([*command, "--no-multiline"]).multiline is False
+
+
 def test_from_files_to_the_gold_table(spark, tmp_path, capsys):
     def run(command, **options):
         flags = [f"--{name.replace('_', '-')}={value}" for name, value in options.items()]
@@ -41,6 +48,9 @@ def test_from_files_to_the_gold_table(spark, tmp_path, capsys):
     for _ in range(2):
         run("publish-event-files", event_csv=probe, topic=topic, output_dir=lake)
         run("serve-vouchers", topic=topic, data_dir=lake, output_dir=service)
+        run("follow-vouchers", view="ranking", data_dir=service, output_dir=tmp_path / "live")
+    assert re.findall(r"a\.example *\|(\d+)", capsys.readouterr().out) == ["2", "4"]
+
     log, today = table_path(str(service), "log_voucher"), datetime.now(UTC).date()
     run("run-daily-gold", log=log, output_dir=gold, run_date=today)
     assert "a.example" in capsys.readouterr().out

@@ -19,7 +19,7 @@ def sql_of(job) -> str | None:
 
 @pytest.fixture(scope="module")
 def comparisons(request, spark, sample, awkward, empty):
-    """Run the selected comparisons side by side; on small tables a job mostly waits for planning."""
+    """Run the selected comparisons side by side, since small jobs spend their time planning."""
     large_scale = spark.newSession()
     for key, value in LARGE_SCALE.items():
         large_scale.conf.set(key, value)

@@ -87,7 +87,8 @@ def test_a_single_label_still_gives_everyone_a_value(spark, tmp_path):
 @pytest.mark.parametrize("tables", ["sample", "awkward"])
 def test_segments_are_tight_and_distances_exact(spark, request, tables):
     folder = request.getfixturevalue(tables)
-    events = run_sql("FROM dpi_events WHERE msisdn <> '' AND new_category <> ''", folder).to_pandas()
+    sql = "FROM dpi_events WHERE msisdn <> '' AND new_category <> ''"
+    events = run_sql(sql, folder).to_pandas()
     counts = pd.crosstab(events.msisdn, events.new_category)
     counts = counts[counts.sum(axis=1) >= 5]
     profiles = counts.div(counts.sum(axis=1), axis=0)
@@ -145,7 +146,8 @@ def test_recommendations_beat_popularity(spark, sample, tmp_path):
     )
     hits = len(offered & later)
     assert hits > baseline
-    assert report_of(spark, tmp_path, "recommendations") == {"hits": hits, "baseline_hits": baseline}
+    reported = report_of(spark, tmp_path, "recommendations")
+    assert reported == {"hits": hits, "baseline_hits": baseline}
 
 
 def test_lookalikes_are_twice_as_likely_to_be_served(spark, sample, tmp_path):
@@ -175,7 +177,8 @@ def test_store_visits_are_predicted(spark, sample, tmp_path):
     assert_matches_sql(result.drop("p_visit"), LATER_VISITS, sample)
     rows = pandas_of(result)
     assert area_under_roc(rows.p_visit, rows.visited) >= 0.75
-    tables = (read_table(spark, sample, name) for name in ("log_voucher", "dpi_events", "ads_config"))
+    names = ("log_voucher", "dpi_events", "ads_config")
+    tables = (read_table(spark, sample, name) for name in names)
     scored = visits.score_visits(visits.with_visit_features(*tables), str(tmp_path))
     assert np.allclose(rows.id.map(dict(tuples(scored, "id", "p_visit"))), rows.p_visit)
 
@@ -213,7 +216,7 @@ def test_a_steady_weekly_rhythm_is_forecast_exactly(spark, tmp_path):
     log += [{"store_id": None, "created_at": at(2)}, {"store_id": 9, "created_at": at(25)}]
     rows = pandas_of(forecast_store_vouchers(spark, write_tables(tmp_path, log_voucher=log)))
     assert len(rows) == 14
-    assert list(rows.actual) == [row.store_id * (row.forecast_date.day % 7) for row in rows.itertuples()]
+    assert (rows.actual == rows.store_id * (pd.to_datetime(rows.forecast_date).dt.day % 7)).all()
     assert np.allclose(rows.forecast, rows.actual) and rows.actual.equals(rows.week_before)
 
 

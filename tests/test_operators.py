@@ -160,7 +160,7 @@ def test_components_of_a_long_chain_and_a_star(spark):
 
 
 def test_page_rank_hands_on_the_score_of_dead_ends(spark):
-    edges = frame(spark, [("a", "b", 3), ("a", "c", 1)], "source string, target string, weight long")
+    edges = frame(spark, [("a", "b", 3), ("a", "c", 1)], "source string, target string, weight int")
     scores = dict(tuples(page_rank(edges, iterations=1, damping=0.9), "node", "score"))
     base = 0.1 / 3 + 0.9 * 2 / 9
     assert scores == pytest.approx({"a": base, "b": base + 0.9 / 4, "c": base + 0.9 / 12})

@@ -162,7 +162,8 @@ def test_a_folder_topic_numbers_later_messages_higher(spark, tmp_path):
 def test_messages_survive_the_kafka_record_layout(spark):
     assert open_topic("kafka://a:9092,b:9092/events") == KafkaTopic("a:9092,b:9092", "events")
     sent = to_kafka_records(spark.sql("SELECT 'Tỉnh' AS payload, map('line_id', '7') AS headers"))
-    assert sent.dtypes == [("value", "binary"), ("headers", "array<struct<key:string,value:binary>>")]
+    headers = "array<struct<key:string,value:binary>>"
+    assert sent.dtypes == [("value", "binary"), ("headers", headers)]
     stored = sent.withColumns(
         {
             "partition": F.lit(2),

@@ -7,11 +7,12 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from offerlake.plans.profiles import ProfileTable
-from offerlake.sources.lake import read_table
+from offerlake.sources.lake import append_rows, copy_tables, read_table, table_path
 from offerlake.streaming import controls_sql, dashboards_sql, monitors_sql, voucher_service_sql
 from offerlake.streaming.controls import FrequencyCap, GeofenceEntries, ResendFilter
 from offerlake.streaming.dashboards import HourlyVouchers, LiveTopDomains
 from offerlake.streaming.job import Feed
+from offerlake.streaming.live import follow_events
 from offerlake.streaming.monitors import LiveSessions, TrafficWindows
 from offerlake.streaming.voucher_service import VoucherService
 from offerlake.targeting.inputs import read_rulebook
@@ -58,25 +59,52 @@ def one_row_per_batch(job, table, key):
         yield job.read()
 
 
-@pytest.mark.parametrize("name", JOBS)
-def test_a_batch_repeated_after_a_crash_leaves_no_trace(spark, awkward, tmp_path, name):
-    build, source, order, sql = JOBS[name]
-    table = read_table(spark, awkward, source)
-    crashing = build(spark, awkward, str(tmp_path))
-    write_batch = crashing.write_batch
+def crash_after_batch(job, number):
+    """Make the job fail once a batch is written but before its progress is saved."""
+    write_batch = job.write_batch
 
     def write_then_crash(batch, batch_id):
         write_batch(batch, batch_id)
-        if batch_id == 1:
+        if batch_id == number:
             raise OSError("power cut")
 
-    crashing.write_batch = write_then_crash
+    job.write_batch = write_then_crash
+
+
+@pytest.mark.parametrize("name", JOBS)
+def test_a_batch_repeated_after_a_crash_leaves_no_trace(spark, awkward, tmp_path, name):
+    build, source, order, sql = JOBS[name]
+    table = read_table(spark, awkward, source)
+    crashing = build(spark, awkward, str(tmp_path))
+    crash_after_batch(crashing, 1)
     with pytest.raises(StreamingQueryException, match="power cut"):
         crashing.replay(table, order, increments=2)
     result = build(spark, awkward, str(tmp_path)).replay(table, order, increments=2)
     assert_matches_sql(result.select(*run_sql(sql, awkward).column_names), sql, awkward)
 
 
+@pytest.mark.parametrize("name, table", [("service", "log_voucher"), ("resends", "dpi_events")])
+def test_a_repeated_batch_shows_followers_no_new_files(spark, awkward, tmp_path, name, table):
+    build, source, order, _ = JOBS[name]
+    files = []
+    for _ in range(2):
+        job = build(spark, awkward, str(tmp_path))
+        crash_after_batch(job, 0)
+        with pytest.raises(StreamingQueryException, match="power cut"):
+            job.replay(read_table(spark, awkward, source), order, increments=1)
+        files.append(set(read_table(spark, str(tmp_path), table).inputFiles()))
+    assert files[0] == files[1] != set()
+
+
+def test_following_a_table_picks_up_only_new_files(spark, awkward, tmp_path):
+    copy_tables(spark, awkward, str(tmp_path), "ads_config")
+    events, early = read_table(spark, awkward, "dpi_events"), F.col("received_at") < at(15, hours=1)
+    for part in (early, ~early):
+        append_rows(events.where(part), table_path(str(tmp_path), "dpi_events"))
+        entries = follow_events(spark, "geofences", str(tmp_path), str(tmp_path / "view"))
+    assert_matches_sql(entries, controls_sql.STREAM_GEOFENCE_ENTRIES, awkward)
+
+
 def test_the_service_quarantines_bad_input_and_keeps_its_campaigns(spark, tmp_path):
     def message(msisdn, latitude):
         return json.dumps({"msisdn": msisdn, "latitude": latitude, "longitude": 0})
