@@ -1,5 +1,8 @@
 """Reading raw text cells."""
 
+import unicodedata
+from functools import cache
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -47,5 +50,19 @@ def split_domain_list(text: Column | str) -> Column:
 
 
 def ignoring_case_and_accents(text: Column | str) -> Column:
-    """Text that compares, groups and joins as keys do under a relational store's collation."""
-    return F.collate(text, "UNICODE_CI_AI")
+    """A key that is equal for texts that differ only in letter case or accents.
+
+    Spark's ``UNICODE_CI_AI`` collation also equates ligatures, kinds of spaces and more.
+    """
+    return F.regexp_replace(F.translate(F.lower(text), *_accented_letters()), r"\p{Mn}", "")
+
+
+@cache
+def _accented_letters() -> tuple[str, str]:
+    """All precomposed letters with accents, and the plain letter under each."""
+    plain = {}
+    for letter in filter(str.isalpha, map(chr, range(0x10000))):
+        base, *marks = unicodedata.normalize("NFD", letter)
+        if marks and all(unicodedata.category(mark) == "Mn" for mark in marks):
+            plain[letter] = base
+    return "".join(plain), "".join(plain.values())

@@ -50,7 +50,7 @@ class Settings:
     @cached_property
     def rules(self) -> Rulebook:
         """The rules that these settings amount to."""
-        return Rulebook.of(self.stores, self.targets)
+        return Rulebook.of(self.stores, self.targets).frozen()
 
 
 @dataclass(frozen=True)
@@ -76,12 +76,10 @@ class Search:
         return settings
 
     def _outcome(self, settings: Settings) -> DataFrame:
-        """The events with their ``winner``, and their worth to it and to the next in line."""
-        rules, columns = settings.rules, self.events.columns
-        decided = rules.decide(self.events).select(*columns, F.col("slot").alias("winner"))
-        passed_on = rules.decide(decided, among=lambda slot: slot > F.col("winner"))
-        outcome = materialize(passed_on.select(*decided.columns, F.col("slot").alias("second")))
-        return materialize(self._with_worth(self._with_worth(outcome, "winner"), "second"))
+        """The events with their ``winner`` and their ``winner_worth``."""
+        decided = settings.rules.decide(self.events).withColumnRenamed("slot", "winner")
+        decided = materialize(decided.select(*self.events.columns, "winner"))
+        return materialize(self._with_worth(decided, "winner"))
 
     def _total(self, outcome: DataFrame) -> float:
         return outcome.agg(F.sum("winner_worth")).first()[0] or 0.0
@@ -93,25 +91,32 @@ class Search:
         return joined.withColumn(f"{store}_worth", worth).drop("worth")
 
     def _best_responses(self, settings: Settings, outcome: DataFrame) -> Settings:
+        stakes = self._stakes(settings, outcome)
+        kept = settings.targets.join(_harmful_domains(stakes), ["store_id", "domain"], "left_anti")
+        targets = kept.unionByName(self._helpful_domains(outcome)).distinct()
+        stores = _best_reach(settings.stores, stakes.where(F.isnull("listed")))
+        return Settings(materialize_as_table(stores), materialize_as_table(targets))
+
+    def _stakes(self, settings: Settings, outcome: DataFrame) -> DataFrame:
+        """Each event that a store wins or could win by one move, with the ``gain`` from winning."""
+        slot, winner = F.col("slot"), F.col("winner")
+        passed_on = settings.rules.decide(outcome, among=lambda later: later > winner)
+        passed_on = materialize(passed_on.select(*outcome.columns, slot.alias("second")))
+        events = self._with_worth(passed_on, "second")
+
         widest = _moved(settings.stores, _RADIUS_FACTORS[0], _YEARS_WIDER[0], _YEARS_WIDER[0])
-        reachable = Rulebook.of(widest, settings.targets).all_matches(outcome)
-        store = F.col("store_id")
-        chances = reachable.select(*outcome.columns, F.col("slot").alias("store_id"))
-        chances = materialize(chances.where(store <= F.coalesce("winner", store)))
-        otherwise = F.when(store == F.col("winner"), F.col("second_worth"))
-        gain = F.col("store_id_worth") - F.coalesce(otherwise, "winner_worth")
+        chances = Rulebook.of(widest, settings.targets).all_matches(events)
+        chances = materialize(chances.where(slot <= F.coalesce(winner, slot)))
+        otherwise = F.when(slot == winner, F.col("second_worth")).otherwise(F.col("winner_worth"))
         listed = settings.targets.withColumn("listed", F.lit(True))
-        stakes = materialize(
-            self._with_worth(chances, "store_id")
-            .join(broadcast_if_small(settings.stores), "store_id")
+        return materialize(
+            self._with_worth(chances, "slot")
+            .join(broadcast_if_small(settings.stores), "slot")
             .join(broadcast_if_small(listed), ["store_id", "domain"], "left")
+            .withColumn("gain", F.col("slot_worth") - otherwise)
             .withColumn("distance", store_distance_km() / SERVICE_DIVISOR)
-            .select("store_id", "domain", "listed", gain.alias("gain"), *_margins())
+            .select("store_id", "domain", "listed", "gain", *_margins())
         )
-        kept = settings.targets.join(_harmful_domains(stakes), ["store_id", "domain"], "left_anti")
-        targets = kept.unionByName(self._helpful_domains(outcome)).distinct()
-        stores = _best_reach(settings.stores, stakes.where(F.isnull("listed")))
-        return Settings(materialize_as_table(stores), materialize_as_table(targets))
 
     def _helpful_domains(self, outcome: DataFrame) -> DataFrame:
         """Domains whose events a store would gain by taking. Only its visitors' domains can be."""

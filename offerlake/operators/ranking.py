@@ -32,6 +32,9 @@ def first_row_per_key(
 
 
 def head(rows: DataFrame, order: Sequence[Column | str], count: int) -> DataFrame:
-    """The first ``count`` rows of the whole table, numbered from 1 in a leading ``position``."""
-    position = F.row_number().over(Window.partitionBy(F.lit(0)).orderBy(*order))
+    """The first ``count`` rows of the whole table, numbered from 1 in a leading ``position``.
+
+    Each task keeps only its first rows, and the window sees no more than ``count``.
+    """
+    position = F.row_number().over(Window.orderBy(*order))
     return rows.orderBy(*order).limit(count).select(position.alias("position"), *rows.columns)

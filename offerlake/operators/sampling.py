@@ -6,7 +6,22 @@ from pyspark.sql import functions as F
 from offerlake.operators.sequences import assign_ids
 
 
-def draw_without_replacement(
+def draw_numbers(taker: str, below: Column, count: int, seed: int) -> Column:
+    """Up to ``count`` different numbers from 0 to ``below`` - 1, all sets being equally likely.
+
+    This is Floyd's algorithm, with a hash of the seed and the column ``taker`` for chance.
+    """
+
+    def step(drawn: Column, ceiling: Column) -> Column:
+        pick = F.pmod(F.xxhash64(F.lit(seed), taker, ceiling), ceiling + 1)
+        return F.array_append(drawn, F.when(F.array_contains(drawn, pick), ceiling).otherwise(pick))
+
+    below = below.cast("bigint")
+    ceilings = F.sequence(F.greatest(below - count, F.lit(0)), below - 1)
+    return F.aggregate(F.slice(ceilings, 1, count), F.array().cast("array<bigint>"), step)
+
+
+def draw_from_pools(
     takers: DataFrame, items: DataFrame, *, taker: str, pool: str, item: str, count: int, seed: int
 ) -> DataFrame:
     """For each taker, up to ``count`` different items of its pool, all with equal chances.
@@ -21,17 +36,10 @@ def draw_without_replacement(
         F.min("number").alias("first_number"), F.count("*").alias("candidate_count")
     )
     size = F.col("candidate_count")
-
-    def floyd_step(drawn: Column, ceiling: Column) -> Column:
-        pick = F.pmod(F.xxhash64(F.lit(seed), taker, ceiling), ceiling + 1)
-        return F.array_append(drawn, F.when(F.array_contains(drawn, pick), ceiling).otherwise(pick))
-
-    ceilings = F.sequence(F.greatest(size - count, F.lit(0)), size - 1)
-    offsets = F.aggregate(ceilings, F.array().cast("array<bigint>"), floyd_step)
     return (
         takers.select(taker, pool)
         .join(pools, pool, "left")
-        .withColumn("offset", F.explode_outer(offsets))
+        .withColumn("offset", F.explode_outer(draw_numbers(taker, size, count, seed)))
         .withColumn("number", F.col("first_number") + F.col("offset"))
         .join(numbered.drop(pool), "number", "left")
         .groupBy(taker, pool, F.zeroifnull(size).alias("candidate_count"))

@@ -7,10 +7,9 @@ from pyspark.sql import functions as F
 
 from offerlake.functions.text import is_filled, join_domain_list, split_domain_list
 from offerlake.operators.joins import broadcast_if_small, join_null_safe
-from offerlake.operators.sampling import draw_without_replacement
+from offerlake.operators.sampling import draw_from_pools, draw_numbers
 from offerlake.operators.sequences import assign_ids, next_id
 from offerlake.plans.traffic import domain_traffic
-from offerlake.schemas import TABLES
 from offerlake.sources.lake import append_rows, copy_tables, read_table, replace_table, table_path
 from offerlake.targeting.campaigns import RULE_COLUMNS, SHADOW_KEY, target_pairs
 from offerlake.workspace import materialize, output_folder
@@ -33,7 +32,7 @@ def assign_campaign_domains(
         .where(is_filled("domain") & is_filled("category"))
         .withColumnRenamed("category", "target_category")
     )
-    draws = draw_without_replacement(
+    draws = draw_from_pools(
         campaigns,
         listed,
         taker="store_id",
@@ -72,25 +71,19 @@ def assign_store_target_domains(
     """
     folder = output_folder(spark, output_dir)
     copy_tables(spark, data_dir, folder, "store_target_domains")
-    first_stores = read_table(spark, data_dir, "ads_config").orderBy("store_id").limit(stores)
+    stored = read_table(spark, folder, "store_target_domains")
     listed = read_table(spark, data_dir, "domain_rows").where(is_filled("domain"))
-    draws = draw_without_replacement(
-        first_stores.withColumn("pool", F.lit("catalog")),
-        listed.withColumn("pool", F.lit("catalog")),
-        taker="store_id",
-        pool="pool",
-        item="domain",
-        count=domains,
-        seed=seed,
-    )
-    full_draws = draws.where(F.col("candidate_count") >= domains)
-    pairs = full_draws.select("store_id", F.explode("chosen").alias("domain"))
-    first_id = next_id(read_table(spark, folder, "store_target_domains"))
-    added = assign_ids(pairs, pairs.columns, "id", first_id).select(*TABLES["store_target_domains"])
-    if added.isEmpty():
-        logger.warning("No target domains added: that takes a store and %d domains.", domains)
-    else:
-        append_rows(added, table_path(folder, "store_target_domains"))
+    candidates = assign_ids(listed.select("domain").distinct(), ["domain"], "number", first=0)
+    available = candidates.count()
+    if available < domains:
+        logger.warning("Nothing appended: the catalog has %d of %d domains.", available, domains)
+        return stored.limit(0)
+
+    first_stores = read_table(spark, data_dir, "ads_config").orderBy("store_id").limit(stores)
+    numbers = F.explode(draw_numbers("store_id", F.lit(available), domains, seed))
+    pairs = first_stores.select("store_id", numbers.alias("number")).join(candidates, "number")
+    added = assign_ids(pairs, ["store_id", "domain"], "id", next_id(stored)).select(*stored.columns)
+    append_rows(added, table_path(folder, "store_target_domains"))
     return added
 
 

@@ -48,7 +48,7 @@ class CatalogTable(KeyedTable):
             )
         )
         # This window sees one row per version.
-        versions = Window.partitionBy(F.lit(0)).orderBy("batch_no")
+        versions = Window.orderBy("batch_no")
         return counts.select(
             "batch_no",
             F.lag("batch_no").over(versions).alias("previous_batch_no"),

@@ -75,6 +75,14 @@ def publish_events(
     )
 
 
+def encode_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored events as messages in the layout of ``dpi_messages``, to replay them to a consumer."""
+    payload = encode_object(F.lit(list(EVENT_FIELDS)), F.array(*EVENT_FIELDS))
+    return read_table(spark, data_dir, "dpi_events").select(
+        F.col("event_id").alias("message_id"), "received_at", payload.alias("payload")
+    )
+
+
 def scan_event_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The probes' CSV files as one table of the event's text fields, taken by header name."""
     lines = read_table(spark, data_dir, "dpi_csv_lines")

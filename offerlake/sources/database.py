@@ -5,6 +5,9 @@ from dataclasses import dataclass, field
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from offerlake.workspace import materialize
 
 _ROWS_PER_FETCH = "10000"
 _LARGEST_RANGE_SHARE = 1.5
@@ -68,5 +71,13 @@ class Database:
         """Add rows to a table, creating it if absent. A task that is run again may repeat rows."""
         rows.write.jdbc(self.url, table, mode="append", properties=self._options())
 
+    def append_missing(self, rows: DataFrame, table: str, key: str) -> None:
+        """Finish an ``append`` that may have been cut short, adding only rows with a new key."""
+        self.append(rows.limit(0), table)
+        lowest, highest = rows.agg(F.min(key), F.max(key)).first()
+        stored = rows.sparkSession.read.jdbc(self.url, table, properties=self._options())
+        present = stored.where(F.col(key).between(F.lit(lowest), F.lit(highest)))
+        self.append(materialize(rows.join(present, key, "left_anti")), table)
+
     def _options(self) -> dict[str, str]:
         return {"fetchsize": _ROWS_PER_FETCH, "batchsize": _ROWS_PER_FETCH, **self.properties}

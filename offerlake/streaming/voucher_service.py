@@ -9,6 +9,7 @@ from offerlake.operators.costly import use_all_cores
 from offerlake.plans.events import unpack_messages
 from offerlake.plans.profiles import ProfileTable
 from offerlake.schemas import EVENT_FIELDS, TABLES
+from offerlake.sources.database import Database
 from offerlake.sources.lake import copy_tables, read_table
 from offerlake.sources.topics import open_topic
 from offerlake.streaming.job import INCREMENTS, Feed, StreamJob
@@ -30,7 +31,8 @@ class VoucherService(StreamJob):
     """Turns a stream of JSON messages, or of events already decoded, into the voucher log.
 
     Campaigns stay as they were at the start, while profiles are read anew for every micro-batch.
-    Unusable input goes to ``quarantine`` with a reason, and the stream goes on.
+    Unusable input goes to ``quarantine`` with a reason, and the stream goes on. With a ``mirror``,
+    vouchers are also appended to that database's ``log_voucher``.
     """
 
     def __init__(
@@ -40,11 +42,13 @@ class VoucherService(StreamJob):
         profiles: ProfileTable,
         output_dir: str | None = None,
         run_no: int = 1,
+        mirror: Database | None = None,
     ):
         super().__init__(spark, output_dir)
         self.rules = rules.frozen()
         self.profiles = profiles
         self.run_no = run_no
+        self.mirror = mirror
         self.log = self.table("log_voucher", {**TABLES["log_voucher"], "run_no": "int"})
         self.quarantine = self.table("quarantine", _QUARANTINE_COLUMNS)
         self.log.create()
@@ -56,7 +60,13 @@ class VoucherService(StreamJob):
         bad_json = batch.where(~F.col("is_event")).withColumn("reason", F.lit("bad_json"))
         self.quarantine.write(bad_json.unionByName(misplaced.drop("age", "gender")), batch_id)
         vouchers = voucher_record(self.rules.award(eligible))
-        self.log.write_once(vouchers.withColumn("run_no", F.lit(self.run_no)), batch_id)
+        is_new = self.log.write_once(vouchers.withColumn("run_no", F.lit(self.run_no)), batch_id)
+        if self.mirror:
+            logged = self.log.read_version(batch_id).drop("run_no")
+            if is_new:
+                self.mirror.append(logged, "log_voucher")
+            else:
+                self.mirror.append_missing(logged, "log_voucher", "id")
 
     def read(self) -> DataFrame:
         return self.log.history().select(*TABLES["log_voucher"])
@@ -82,13 +92,15 @@ def serve_vouchers(
     distance_divisor: float = SERVICE_DIVISOR,
     interval: str | None = None,
     run_no: int = 1,
+    mirror: Database | None = None,
 ) -> None:
     """Run the voucher service on a topic, from where it last stopped.
 
     With an ``interval`` such as "30 seconds" it keeps running; without, it stops once caught up.
     """
     rules = read_rulebook(spark, data_dir, distance_divisor)
-    service = VoucherService(spark, rules, ProfileTable(spark, data_dir), output_dir, run_no)
+    profiles = ProfileTable(spark, data_dir)
+    service = VoucherService(spark, rules, profiles, output_dir, run_no, mirror)
     service.run(open_topic(topic).stream(spark), interval)
 
 

@@ -1,11 +1,14 @@
 """Shared fixtures."""
 
+import uuid
 from collections.abc import Iterator
+from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
 from offerlake.session import build_session
+from offerlake.sources.database import Database
 from tests.awkward import awkward_tables
 from tests.support import LARGE_SCALE, data_dir, settings, write_tables
 
@@ -46,6 +49,13 @@ def any_scale(request: pytest.FixtureRequest) -> None:
         request.getfixturevalue("large_scale")
 
 
+@pytest.fixture
+def database(spark: SparkSession, tmp_path: Path) -> Database:
+    """An empty database inside the session's own process."""
+    spark._jvm.System.setProperty("derby.stream.error.file", str(tmp_path / "derby.log"))
+    return Database(f"jdbc:derby:memory:{uuid.uuid4().hex};create=true")
+
+
 @pytest.fixture(scope="session")
 def sample() -> str:
     """A folder of realistic tables."""

@@ -17,6 +17,7 @@ from offerlake.functions.geo import haversine_km
 from offerlake.functions.payloads import decode_object, encode_object
 from offerlake.functions.text import (
     blank_to_null,
+    ignoring_case_and_accents,
     parse_double,
     parse_whole_number,
     split_domain_list,
@@ -52,6 +53,12 @@ def test_only_empty_text_is_blank(spark):
     assert_maps(spark, blank_to_null, {"": None, None: None, " ": " ", "0": "0", "nan": "nan"})
 
 
+def test_only_case_and_accents_are_ignored(spark):
+    same = dict.fromkeys(["CAFÉ.vn", "cafe\u0301.vn", "Cậfệ.VN"], "cafe.vn")
+    different = {text: text for text in ["ca fe-1", "a\u00a0b", "straße", "đ", "한국", None]}
+    assert_maps(spark, ignoring_case_and_accents, same | different)
+
+
 def test_split_domain_list(spark):
     assert_maps(spark, split_domain_list, {"a, b,,a,": ["a", "b"], "": [], None: None})
 

@@ -8,6 +8,7 @@ from datetime import date
 import pytest
 
 from offerlake.plans import campaigns, catalog, dimensions, events
+from offerlake.schemas import EVENT_FIELDS
 from offerlake.sources.lake import read_table
 from offerlake.sources.topics import FolderTopic
 from tests.support import records, run_sql, stored, tuples, write_tables
@@ -126,6 +127,12 @@ def test_published_messages_agree_with_the_csv_module(spark, request, tables):
         assert list(zip(message["field_names"], message["field_values"])) == sorted(fields.items())
 
 
+def test_encoded_events_decode_to_the_same_fields(spark, awkward):
+    messages = tuples(events.encode_events(spark, awkward), "message_id", "payload")
+    fields = run_sql(f"SELECT {', '.join(EVENT_FIELDS)} FROM dpi_events ORDER BY event_id", awkward)
+    assert [json.loads(payload) for _, payload in messages] == records(fields)
+
+
 def test_a_trial_run_publishes_the_first_rows(spark, tmp_path):
     source = write_csv(tmp_path / "probe.csv", [["n"], *([n] for n in range(20))])
     topic = str(tmp_path / "topic")

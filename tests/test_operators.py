@@ -11,7 +11,7 @@ from offerlake.operators.graphs import connected_components, page_rank, spread_l
 from offerlake.operators.joins import HotKeys, broadcast_if_small, join_skewed
 from offerlake.operators.overlap import Audiences
 from offerlake.operators.ranking import top_ranks
-from offerlake.operators.sampling import draw_without_replacement
+from offerlake.operators.sampling import draw_from_pools
 from offerlake.operators.sequences import assign_ids, look_back
 from offerlake.operators.shortlists import best_unseen
 from offerlake.operators.spatial import Coverage, join_nearest
@@ -184,7 +184,7 @@ def test_draws_are_uniform_and_depend_only_on_the_seed(spark):
 
     def draw(items, seed):
         pool = frame(spark, [("p", item) for item in items], "pool string, item string")
-        drawn = draw_without_replacement(
+        drawn = draw_from_pools(
             takers, pool, taker="id", pool="pool", item="item", count=3, seed=seed
         )
         return [tuple(chosen) for _, chosen in tuples(drawn, "id", "chosen")]

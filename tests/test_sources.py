@@ -1,7 +1,5 @@
 """Files, databases, topics and keyed tables. Numbers and logins are made up for the tests."""
 
-import uuid
-
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
@@ -35,13 +33,6 @@ def upsert(table, version, *rows):
     table.upsert(batch, version, prefer=[F.desc("score")])
 
 
-@pytest.fixture
-def database(spark, tmp_path):
-    """A database inside the session's own process."""
-    spark._jvm.System.setProperty("derby.stream.error.file", str(tmp_path / "derby.log"))
-    return Database(f"jdbc:derby:memory:{uuid.uuid4().hex};create=true")
-
-
 def test_scratch_output_goes_to_the_shared_folder(spark):
     folder = output_folder(spark)
     assert folder.startswith(spark.conf.get("spark.checkpoint.dir"))

@@ -6,6 +6,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from offerlake.plans.extract import open_voucher_log
 from offerlake.plans.profiles import ProfileTable
 from offerlake.sources.lake import append_rows, copy_tables, read_table, table_path
 from offerlake.streaming import controls_sql, dashboards_sql, monitors_sql, voucher_service_sql
@@ -96,6 +97,20 @@ def test_a_repeated_batch_shows_followers_no_new_files(spark, awkward, tmp_path,
     assert files[0] == files[1] != set()
 
 
+def test_the_database_mirror_gets_each_voucher_once(spark, awkward, database, tmp_path):
+    def service():
+        rules, profiles = read_rulebook(spark, awkward), ProfileTable(spark, awkward)
+        return VoucherService(spark, rules, profiles, str(tmp_path), mirror=database)
+
+    messages, crashing = read_table(spark, awkward, "dpi_messages"), service()
+    crash_after_batch(crashing, 0)
+    with pytest.raises(StreamingQueryException, match="power cut"):
+        crashing.replay(messages, "message_id", increments=2)
+    service().replay(messages, "message_id", increments=2)
+    mirrored = open_voucher_log(spark, database.url)
+    assert_matches_sql(mirrored, voucher_service_sql.STREAM_VOUCHERS, awkward)
+
+
 def test_following_a_table_picks_up_only_new_files(spark, awkward, tmp_path):
     copy_tables(spark, awkward, str(tmp_path), "ads_config")
     events, early = read_table(spark, awkward, "dpi_events"), F.col("received_at") < at(15, hours=1)
