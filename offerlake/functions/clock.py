@@ -1,6 +1,9 @@
 """UTC time arithmetic that does not depend on the session's time zone."""
 
-from datetime import timedelta
+from collections.abc import Sequence
+from datetime import UTC, date, datetime, timedelta
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -32,3 +35,17 @@ def period_start(time: Column | str, length: timedelta) -> Column:
 def utc_date(time: Column | str) -> Column:
     """The calendar date of a timestamp in UTC."""
     return F.date_from_unix_date(period_number(time, DAY).cast("int"))
+
+
+def midnight(day: date) -> datetime:
+    """The moment at which a UTC date begins."""
+    return datetime(day.year, day.month, day.day, tzinfo=UTC)
+
+
+def on_dates(time: str, dates: Sequence[date]) -> Column:
+    """Whether a timestamp falls on one of the UTC dates, or true if none are given.
+
+    Unlike a test on ``utc_date``, ranges let a scan skip the other dates' files.
+    """
+    days = [(F.col(time) >= midnight(day)) & (F.col(time) < midnight(day + DAY)) for day in dates]
+    return reduce(or_, days) if days else F.lit(True)

@@ -6,7 +6,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from offerlake.functions.clock import HOUR, micros, period_number, utc_date
+from offerlake.functions.clock import HOUR, micros, on_dates, period_number, utc_date
 from offerlake.functions.demographics import age_decade
 from offerlake.sources.lake import read_table, replace_dates, table_path
 from offerlake.workspace import output_folder
@@ -23,11 +23,9 @@ def voucher_summary(
 
     A store that was renamed appears under the last name logged for it in the group.
     """
-    log = read_table(spark, data_dir, "log_voucher").withColumn("log_date", utc_date("created_at"))
-    if dates:
-        log = log.where(F.col("log_date").isin(*dates))
+    log = read_table(spark, data_dir, "log_voucher").where(on_dates("created_at", dates))
     named_id = F.when(F.col("store_name").isNotNull(), F.col("id"))
-    summary = log.groupBy("log_date", "store_id", "type_ad").agg(
+    summary = log.groupBy(utc_date("created_at").alias("log_date"), "store_id", "type_ad").agg(
         F.max_by("store_name", named_id).alias("store_name"),
         F.count("*").alias("vouchers"),
         F.count_distinct("msisdn").alias("subscribers"),

@@ -68,17 +68,17 @@ def insert_if_absent(rows: DataFrame, key: str, folder: str, table: str) -> None
 
 
 def load_dimension_files(
-    spark: SparkSession, crm_csv: str, catalog_csv: str, data_dir: str, *, multiline: bool = True
+    spark: SparkSession, crm_csv: str, catalog_csv: str, data_dir: str
 ) -> DataFrame:
     """Load CRM and catalog CSV files into the tables of ``data_dir``, creating missing tables.
 
     Returns both tables in one, told apart by ``table_name``.
     """
     ensure_tables(spark, data_dir, *_DIMENSION_TABLES)
-    crm = read_csv_cells(spark, crm_csv, list(TABLES["crm_data"]), multiline=multiline)
+    crm = read_csv_cells(spark, crm_csv, list(TABLES["crm_data"]))
     crm = set_aside_keyless(crm, "msisdn", data_dir, "crm_data")
     insert_if_absent(typed_profiles(crm), "msisdn", data_dir, "crm_data")
-    catalog = read_csv_cells(spark, catalog_csv, list(TABLES["domain_data"]), multiline=multiline)
+    catalog = read_csv_cells(spark, catalog_csv, list(TABLES["domain_data"]))
     catalog = set_aside_keyless(catalog, "domain", data_dir, "domain_data")
     insert_if_absent(catalog, "domain", data_dir, "domain_data")
 
@@ -91,14 +91,12 @@ def load_dimension_files(
     )
 
 
-def ingest_catalog_files(
-    spark: SparkSession, catalog_csv: str, output_dir: str, *, multiline: bool = True
-) -> DataFrame:
+def ingest_catalog_files(spark: SparkSession, catalog_csv: str, output_dir: str) -> DataFrame:
     """Replace the bronze catalog with CSV files: one row per domain, stamped with the load time.
 
     Of a repeated domain the smallest category stays, so the result does not depend on file order.
     """
-    rows = read_csv_cells(spark, catalog_csv, list(TABLES["domain_data"]), multiline=multiline)
+    rows = read_csv_cells(spark, catalog_csv, list(TABLES["domain_data"]))
     bronze = (
         set_aside_keyless(rows, "domain", output_dir, "bronze_domains")
         .groupBy("domain")

@@ -6,7 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from offerlake.functions.clock import micros_between, utc_date
+from offerlake.functions.clock import micros_between, on_dates, utc_date
 from offerlake.functions.text import blank_to_null, is_filled
 from offerlake.operators.sequences import assign_ids
 from offerlake.sources.lake import read_table, replace_dates, replace_table, table_path
@@ -46,9 +46,7 @@ def approx_store_reach(
     With ``dates``, only their sketches are rebuilt from the log.
     """
     log = read_table(spark, data_dir, "log_voucher").dropna(subset=["store_id", "msisdn"])
-    log = log.withColumn("log_date", utc_date("created_at"))
-    if dates:
-        log = log.where(F.col("log_date").isin(*dates))
+    log = log.where(on_dates("created_at", dates)).withColumn("log_date", utc_date("created_at"))
     # The sketch would skip an empty string, but not its hash.
     summaries = log.groupBy("store_id", "log_date").agg(
         F.count("*").alias("vouchers"),
@@ -97,7 +95,10 @@ def approx_arrival_delay(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_category_overlap(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """The combined and shared audience of any two categories, from one stored sketch of each."""
+    """The combined and shared audience of any two categories, from one stored sketch of each.
+
+    Only the sketches are paired, one row per category, never subscribers or events.
+    """
     sketches = (
         read_table(spark, data_dir, "dpi_events")
         .where(is_filled("msisdn") & is_filled("new_category"))

@@ -6,7 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from offerlake.functions.clock import utc_date
+from offerlake.functions.clock import on_dates, utc_date
 from offerlake.functions.geo import on_the_map
 from offerlake.functions.payloads import decode_object, encode_object
 from offerlake.functions.text import blank_to_null, is_filled
@@ -169,10 +169,8 @@ def build_silver_events(
     accepted = is_filled("msisdn") & F.col("event_time").isNotNull()
     rejected = events.where(~accepted).withColumn("reason", reason)
     replace_table(rejected, table_path(folder, "silver_rejected"))
-    if dates:
-        accepted &= utc_date("event_time").isin(*dates)
     silver = silver_events(
-        events.where(accepted),
+        events.where(accepted & on_dates("event_time", dates)),
         read_table(spark, data_dir, "crm_data"),
         read_table(spark, data_dir, "domain_data"),
     )

@@ -8,12 +8,12 @@ with a stored log, by one run before each cutoff and a last one over all of it.
 
 import logging
 from collections.abc import Sequence
-from datetime import UTC, date, datetime, time
+from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from offerlake.functions.clock import DAY
+from offerlake.functions.clock import DAY, midnight
 from offerlake.operators.joins import join_null_safe
 from offerlake.operators.ranking import head
 from offerlake.plans.extract import open_voucher_log
@@ -136,8 +136,7 @@ def run_daily_gold(
     running a date again replaces its version.
     """
     gold = GoldTable(spark, output_dir, by_pair=by_pair)
-    midnight = datetime.combine(run_date + DAY, time.min, UTC)
-    rows = open_voucher_log(spark, log).where(F.col("created_at") < midnight)
+    rows = open_voucher_log(spark, log).where(F.col("created_at") < midnight(run_date + DAY))
     refresh = gold.refresh_incrementally if incrementally else gold.refresh
     refresh(rows, int(f"{run_date:%Y%m%d}"))
     return gold.preview()

@@ -1,9 +1,11 @@
 """Which domains earn the most vouchers."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from datetime import date
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from offerlake.functions.clock import utc_date
+from offerlake.functions.clock import DAY, midnight, utc_date
 from offerlake.functions.demographics import age_decade
 from offerlake.operators.joins import join_null_safe, join_skewed
 from offerlake.operators.ranking import top_ranks
@@ -98,10 +100,10 @@ def top_domains_by_audience(
 def trending_domains(spark: SparkSession, data_dir: str, *, ranks: int = TOP_RANKS) -> DataFrame:
     """The domains of each category that gained most vouchers in the log's last week."""
     log = read_table(spark, data_dir, "log_voucher")
-    last_day = log.agg(F.unix_date(utc_date(F.max("created_at")))).first()[0] or 0
+    last_date = log.agg(utc_date(F.max("created_at"))).first()[0] or date.today()
 
-    def in_last(days: int):
-        return F.col("created_at") >= F.timestamp_seconds(F.lit((last_day + 1 - days) * 86_400))
+    def in_last(days: int) -> Column:
+        return F.col("created_at") >= midnight(last_date - (days - 1) * DAY)
 
     weeks = (
         log.where(in_last(14) & F.col("domain").isNotNull())

@@ -11,15 +11,16 @@ from offerlake.operators.joins import join_skewed
 from offerlake.operators.sequences import assign_ids
 
 
-def read_csv_cells(
-    spark: SparkSession, path: str, columns: Sequence[str], *, multiline: bool = True
-) -> DataFrame:
+def read_csv_cells(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
     """The named columns of CSV files as text, with ``row_seq``, which sorts in file order.
 
-    Empty cells are null. All files must share one header, or the read fails. Without ``multiline``
-    cells cannot hold line breaks, but a large file is split among many tasks.
+    Empty cells are null. All files must share one header, or the read fails. Large files are split
+    among tasks, unless some cell holds a line break: then a record's start cannot be recognized
+    from the middle of a file.
     """
-    rows = spark.read.csv(path, header=True, enforceSchema=False, escape='"', multiLine=multiline)
+    splittable = spark.read.text(path).where(has_unclosed_quote("value")).isEmpty()
+    reader = spark.read.options(header=True, enforceSchema=False, escape='"')
+    rows = reader.csv(path, multiLine=not splittable)
     return rows.select(_file_order().alias("row_seq"), *columns)
 
 

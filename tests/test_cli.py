@@ -22,10 +22,10 @@ def test_options_are_read_by_their_declared_type():
     assert (options.run_no, options.cutoffs, options.output_dir) == (1, [at(5), at(6)], None)
 
 
-def test_switches_keep_their_declared_default():
-    command = "ingest-catalog-files --catalog-csv domains.csv --output-dir lake".split()
-    assert build_parser().parse_args(command).multiline is True
-    assert build_parser().parse_args([*command, "--no-multiline"]).multiline is False
+def test_switches_are_off_unless_given():
+    command = "run-daily-gold --log log --output-dir lake --run-date 2024-01-31 --by-pair"
+    options = build_parser().parse_args(command.split())
+    assert (options.by_pair, options.incrementally) == (True, False)
 
 
 def test_from_files_to_the_gold_table(spark, tmp_path, capsys):

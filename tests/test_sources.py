@@ -79,7 +79,7 @@ def test_file_order_survives_splitting(spark, tmp_path):
     for name, part in {"a.csv": numbers[:200], "b.csv": numbers[200:]}.items():
         (tmp_path / name).write_text("\n".join(["other,msisdn", *(f"x,{n}" for n in part)]))
     with settings(spark, SMALL_SPLITS):
-        cells = read_csv_cells(spark, str(tmp_path), ["msisdn"], multiline=False)
+        cells = read_csv_cells(spark, str(tmp_path), ["msisdn"])
         assert cells.rdd.getNumPartitions() > 5
         assert [row.msisdn for row in cells.orderBy("row_seq").collect()] == numbers
         parsed, _ = parse_csv_lines(read_csv_lines(spark, str(tmp_path)))
