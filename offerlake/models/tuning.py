@@ -35,7 +35,9 @@ logger = logging.getLogger(__name__)
 
 # The moves open to a store in one sweep, each from the most to the least inclusive.
 _RADIUS_FACTORS = (2.0, 1.0, 1 / 2, 1 / 4, 1 / 16, 1 / 64)
-_YEARS_WIDER = (5, 0, -5, -10)
+_YEARS_WIDER = (20, 10, 5, 0, -5, -10, -20)
+_LARGEST_RADIUS = 5.0
+_ADULT_AGE = 18
 _NEW_DOMAINS_PER_SWEEP = 3
 _LEAST_DOMAIN_VISITORS = 2
 
@@ -262,7 +264,18 @@ def _best_reach(stores: DataFrame, stakes: DataFrame) -> DataFrame:
     )
     gain = F.sum(F.when(matches, F.col("gain")).otherwise(0.0)).alias("gain")
     change = F.abs(F.log2("factor")) + F.abs("younger") + F.abs("older")
-    gains = options.groupBy("store_id", *moves).agg(gain)
+    gains = options.groupBy("store_id", *moves).agg(gain).join(stores, "store_id")
+    gains = gains.where(_is_allowed()).select("store_id", "gain", *moves)
     best = first_row_per_key(gains, ["store_id"], [F.desc("gain"), change, *moves])
     chosen = stores.join(best, "store_id", "left").fillna({"factor": 1.0, "younger": 0, "older": 0})
     return _moved(chosen, *map(F.col, moves)).select(*stores.columns)
+
+
+def _is_allowed() -> Column:
+    """No move may exceed the largest radius, widen a band to minors, or narrow it to nothing."""
+    factor, younger, older = F.col("factor"), F.col("younger"), F.col("older")
+    low, high = F.col("min_age").cast("long") - younger, F.col("max_age").cast("long") + older
+    too_far = (factor > 1) & (F.col("target_radius") * factor > _LARGEST_RADIUS)
+    too_young = (younger > 0) & (low < _ADULT_AGE)
+    emptied = (F.least(younger, older) < 0) & (low > high)
+    return ~F.coalesce(too_far | too_young | emptied, F.lit(False))

@@ -60,7 +60,10 @@ def ensure_tables(spark: SparkSession, folder: str, *names: str) -> None:
 def copy_tables(spark: SparkSession, source: str, destination: str, *names: str) -> None:
     """Give ``destination`` its own copy of the named tables, unless it has them already."""
     for name in names:
-        read_table(spark, source, name).write.mode("ignore").parquet(table_path(destination, name))
+        path = table_path(destination, name)
+        # A copy that failed leaves its folder behind, but no data files.
+        if not read_or_empty(spark, path, TABLES[name]).inputFiles():
+            append_rows(read_table(spark, source, name), path)
 
 
 def append_rows(rows: DataFrame, path: str) -> None:

@@ -1,5 +1,6 @@
 """What all streaming jobs share: saved progress, repeatable writes, and replaying a table."""
 
+import logging
 from abc import ABC, abstractmethod
 from datetime import timedelta
 from itertools import pairwise
@@ -12,6 +13,8 @@ from offerlake.sources.keyed_table import VersionedTable
 from offerlake.sources.lake import read_or_empty, replace_table, stream_parquet, table_path
 from offerlake.workspace import output_folder
 
+logger = logging.getLogger(__name__)
+
 INCREMENTS = 3
 
 # How far out of arrival order a source may deliver rows before they count as late.
@@ -59,6 +62,7 @@ class StreamJob(ABC):
         finally:
             for query in queries:
                 query.stop()
+                _report_late_rows(query)
 
     def replay(self, table: DataFrame, order: str, increments: int = INCREMENTS) -> DataFrame:
         """Backfill the job from a stored table, restarting it for each increment."""
@@ -139,3 +143,9 @@ def batch_time() -> Column:
     Kept in an aggregate, it tells a row that is new in this batch from one that is only updated.
     """
     return F.current_timestamp()
+
+
+def _report_late_rows(query: StreamingQuery) -> None:
+    for batch in query.recentProgress:
+        if any(operator.numRowsDroppedByWatermark for operator in batch.stateOperators):
+            logger.error("Batch %d dropped rows that came out of arrival order.", batch.batchId)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offerlake.operators.costly import use_all_cores
+from offerlake.operators.joins import broadcast_if_small
 from offerlake.plans.events import unpack_messages
 from offerlake.plans.profiles import ProfileTable
 from offerlake.schemas import EVENT_FIELDS, TABLES
@@ -55,8 +56,10 @@ class VoucherService(StreamJob):
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         batch = materialize(_as_events(batch))
-        known = with_profile(batch.where("is_event"), self.profiles.read())
-        eligible, misplaced = split_by_position(known)
+        # Picking out the batch's subscribers spares a short batch from shuffling all profiles.
+        numbers = broadcast_if_small(batch.select("msisdn").distinct())
+        profiles = self.profiles.read().join(numbers, "msisdn", "left_semi")
+        eligible, misplaced = split_by_position(materialize(with_profile(batch, profiles)))
         bad_json = batch.where(~F.col("is_event")).withColumn("reason", F.lit("bad_json"))
         self.quarantine.write(bad_json.unionByName(misplaced.drop("age", "gender")), batch_id)
         vouchers = voucher_record(self.rules.award(eligible))

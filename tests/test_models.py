@@ -246,13 +246,20 @@ def test_uplift_finds_a_planted_effect_and_discounts_habit(spark, tmp_path):
         assert row["uplift"] == pytest.approx(treated - usual, abs=3 * row["standard_error"])
 
 
+def test_tuned_campaigns_reach_more_later_visitors(spark, sample):
+    rows = pandas_of(tune_campaign_settings(spark, sample, sweeps=1))
+    assert rows.store_id.is_unique and len(rows) == run_sql("FROM ads_config", sample).num_rows
+    assert rows.to_visitors_tuned.sum() > 1.2 * rows.to_visitors_today.sum()
+    assert rows.target_radius.max() <= 5
+
+
 def test_tuning_stops_an_early_store_from_taking_a_later_ones_visitors(spark, tmp_path):
     stores = [
         {"store_id": n, "latitude": n, "longitude": 0, "target_radius": 2, "target_category": "-"}
         | {"min_age": 20, "max_age": 40}
         for n in (1, 2)
     ]
-    regulars = {"01": ("1", 30), "02": ("2", 30), "03": ("2", 44)}
+    regulars = {"01": ("1", 30), "02": ("2", 30), "03": ("2", 44), "04": ("2", 16)}
     events = [
         {"event_id": 10 * day + int(who), "msisdn": who, "latitude": latitude, "longitude": "0"}
         | {"domain": f"{who}.example", "event_time": at(day), "received_at": at(day)}

@@ -8,7 +8,7 @@ from offerlake.plans.extract import IncompleteCopy, copy_voucher_log, open_vouch
 from offerlake.sources.csv_files import parse_csv_lines, read_csv_cells, read_csv_lines
 from offerlake.sources.database import Database
 from offerlake.sources.keyed_table import KeyedTable
-from offerlake.sources.lake import read_table
+from offerlake.sources.lake import copy_tables, read_table
 from offerlake.sources.topics import (
     FolderTopic,
     KafkaTopic,
@@ -39,6 +39,13 @@ def test_scratch_output_goes_to_the_shared_folder(spark):
     assert folder != output_folder(spark)
 
 
+def test_a_failed_copy_is_redone_and_a_finished_one_is_kept(spark, awkward, sample, tmp_path):
+    (tmp_path / "crm_data.parquet" / "_temporary").mkdir(parents=True)
+    for source in (awkward, sample):
+        copy_tables(spark, source, str(tmp_path), "crm_data")
+    assert_matches_sql(read_table(spark, str(tmp_path), "crm_data"), "FROM crm_data", awkward)
+
+
 def test_keyed_table_reads(scores, tmp_path):
     assert scores.list_versions() == [] == tuples(scores.read_snapshot())
     upsert(scores, 1, ("a", 9), ("c", 3), (None, 1))

@@ -208,6 +208,12 @@ def test_a_late_event_joins_two_sessions(spark, tmp_path):
     assert tuples(job.set_aside.read(), "event_id") == [(2,)]
 
 
+def test_rows_dropped_for_disorder_are_reported(spark, tmp_path, caplog):
+    events = late_events(spark, tmp_path, [(9999, 9999), (0, 0)])
+    list(one_row_per_batch(TrafficWindows(spark, str(tmp_path)), events, "event_id"))
+    assert "out of arrival order" in caplog.text
+
+
 def test_a_fast_clock_does_not_make_a_slow_one_late(spark, tmp_path):
     events = late_events(spark, tmp_path, [(0, 0), (240, 120), (9999, 120), (0, 120)])
     job = TrafficWindows(spark, str(tmp_path))
