@@ -5,17 +5,20 @@ from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from datetime import UTC, datetime
 from functools import reduce
+from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.ml import Model
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offerlake.sources.lake import replace_table, table_path
 
 logger = logging.getLogger(__name__)
 
+Result = TypeVar("Result")
+
 FOLDS = 4
 
 # Models that are tested on the future learn from what happened before this moment.
@@ -42,7 +45,6 @@ def cross_fit(
     fold = F.when(labelled, F.pmod(F.xxhash64(key), FOLDS)).otherwise(FOLDS)
     filled = {row[0] for row in rows.where(labelled).select(fold).distinct().collect()}
 
-    @inheritable_thread_target(rows.sparkSession)
     def predict(number: int) -> DataFrame:
         held_out = rows.where(fold == number)
         if not filled - {number}:
@@ -52,8 +54,14 @@ def cross_fit(
             model.write().overwrite().save(model_path)
         return model.transform(held_out).withColumns(outputs).select(*rows.columns, *outputs)
 
-    with ThreadPoolExecutor(FOLDS + 1) as pool:
-        return reduce(DataFrame.unionByName, pool.map(predict, range(FOLDS + 1)))
+    return reduce(DataFrame.unionByName, side_by_side(rows.sparkSession, predict, FOLDS + 1))
+
+
+def side_by_side(spark: SparkSession, fit: Callable[[int], Result], count: int) -> list[Result]:
+    """Call ``fit`` with 0 to ``count`` - 1 at once, so that their short jobs share the cluster."""
+    with ThreadPoolExecutor(count) as pool:
+        fits = [pool.submit(inheritable_thread_target(spark)(fit), n) for n in range(count)]
+    return [finished.result() for finished in fits]
 
 
 def area_under_roc(rows: DataFrame, score: str, outcome: Column) -> float:

@@ -1,15 +1,18 @@
 """Interest segments of subscribers."""
 
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offerlake.functions.text import is_filled
+from offerlake.models.evaluation import side_by_side
 from offerlake.models.interests import InterestSpace
 from offerlake.operators.joins import join_skewed
 from offerlake.sources.lake import read_table, replace_table, table_path
 from offerlake.workspace import materialize, output_folder
 
+_STARTS = 4
+
 
 def subscriber_segments(
     spark: SparkSession,
@@ -30,8 +33,7 @@ def subscriber_segments(
     if vectors.isEmpty():
         members = vectors.withColumn("segment", F.lit(0))
     else:
-        model = KMeans(k=segments, seed=seed, predictionCol="segment").fit(vectors)
-        members = model.transform(vectors)
+        members = _best_clustering(vectors, segments, seed).transform(vectors)
 
     counts = events.groupBy("msisdn", "new_category").count()
     shares = materialize(counts.join(members.drop("features"), "msisdn"))
@@ -55,3 +57,13 @@ def subscriber_segments(
         .groupBy("msisdn", "events", "segment")
         .agg(F.sqrt(F.sum((share - mean) ** 2) + unbrowsed).alias("distance"))
     )
+
+
+def _best_clustering(vectors: DataFrame, segments: int, seed: int) -> KMeansModel:
+    """The tightest of several starts, since k-means can settle in a poor local optimum."""
+
+    def fit(start: int) -> KMeansModel:
+        return KMeans(k=segments, seed=seed + start, predictionCol="segment").fit(vectors)
+
+    models = side_by_side(vectors.sparkSession, fit, _STARTS)
+    return min(models, key=lambda model: model.summary.trainingCost)

@@ -38,12 +38,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
         lowest = F.min_by("option", F.xxhash64("option", F.lit(step)))
         merge = options.groupBy(F.col("source").alias("node")).agg(lowest.alias("component"))
         merges.append(materialize(merge))
-        for end, other in (("source", "target"), ("target", "source")):
-            renames = merges[-1].withColumnRenamed("node", end)
-            edges = join_skewed(edges, renames, [end], "inner", spread_by=other)
-            edges = edges.withColumnRenamed("component", f"new_{end}")
-        edges = edges.select("new_source", "new_target").toDF("source", "target")
-        edges = materialize_as_table(edges.where("source != target").distinct())
+        # Renaming the source and turning the edge, twice over, renames both of its ends.
+        hubs, renames = HotKeys.of(edges, ["source"]), merges[-1].toDF("source", "component")
+        edges = edges.withColumn("edge", F.xxhash64("source", "target"))
+        for _ in range(2):
+            renamed = hubs.join(edges, renames, "inner", "edge")
+            edges = renamed.select("target", "component", "edge").toDF("source", "target", "edge")
+        edges = materialize_as_table(edges.drop("edge").where("source != target").distinct())
         if edges.isEmpty():
             return reduce(_followed_by, reversed(merges))
 

@@ -150,7 +150,7 @@ def test_overlaps_across_tiles(spark, any_scale, rng):
     assert tuples(by_letter.overlaps(by_digit, 6), *columns) == between
 
 
-def test_components_of_a_long_chain_and_a_star(spark):
+def test_components_of_a_long_chain_and_a_star(spark, large_scale):
     edges = [(n, n + 1) for n in range(300)] + [(1000, n) for n in range(1001, 1100)] + [(-5, -5)]
     members = defaultdict(set)
     components = connected_components(frame(spark, edges, "source bigint, target bigint"))
