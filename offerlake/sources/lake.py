@@ -37,6 +37,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def uri_of(spark: SparkSession, path: str) -> str:
+    """The absolute URI, with its scheme, at which Spark would look for ``path``."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toUri().toASCIIString()
+
+
 def list_folder(spark: SparkSession, path: str) -> list[str]:
     """The names in a folder; none if it does not exist."""
     file_system, location = _locate(spark, path)
