@@ -6,9 +6,18 @@ from pyspark.sql import functions as F
 from offerlake.llm.corpus import fold, read_corpus, read_spread
 from offerlake.llm.decontamination import find_contamination
 from offerlake.llm.extraction import extract_main_text
+from offerlake.llm.language_model import LanguageModel
+from offerlake.llm.line_dedup import deduplicate_lines
+from offerlake.llm.near_duplicates import near_duplicate_classes
+from offerlake.llm.packing import pack_documents
+from offerlake.llm.passages import remove_repeated_passages
 from offerlake.llm.quality import KEEP_THRESHOLD, QualityClassifier
+from offerlake.llm.token_store import TokenStore
+from offerlake.llm.tokenizing import Vocabulary
+from offerlake.workspace import output_folder
 
 _QUALITY_TEST_FOLD = 0
+_LANGUAGE_TEST_FOLD = 1
 
 
 def extract_page_text(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -16,6 +25,50 @@ def extract_page_text(spark: SparkSession, data_dir: str) -> DataFrame:
     return extract_main_text(read_spread(spark, data_dir, "pages"))
 
 
+def score_by_partial_matching(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's log probability under PPM and under word counts, learned from four folds."""
+    docs = read_spread(spark, data_dir)
+    held_out = fold() == _LANGUAGE_TEST_FOLD
+    model = LanguageModel.train(docs.where(~held_out))
+    return model.score(docs).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.train_tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+        "bits_per_byte",
+    )
+
+
+def classify_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's class of exact and near copies."""
+    return near_duplicate_classes(read_spread(spark, data_dir))
+
+
+def remove_similar_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the lines that nearly repeat an earlier line of the corpus."""
+    return deduplicate_lines(read_spread(spark, data_dir))
+
+
+def store_token_ids(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write the corpus as token files, and give each document's place and checksum as read back."""
+    store = TokenStore(spark, output_folder(spark, output_dir))
+    store.write(read_corpus(spark, data_dir, "documents"), Vocabulary.load(spark))
+    return store.read().select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def remove_copied_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the passages that an earlier one has, and where they came from."""
+    return remove_repeated_passages(read_spread(spark, data_dir))
+
+
+def pack_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The place of every document's tokens in training sequences of the permitted lengths."""
+    return pack_documents(read_spread(spark, data_dir), Vocabulary.load(spark))
+
+
 def classify_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's quality score and verdict, learned without the labels of one fold."""
     docs = read_spread(spark, data_dir)
