@@ -36,16 +36,15 @@ def main_text(page: Node, wrapper: Wrapper | None) -> str:
     Parts of the page that the wrapper does not know are judged by themselves, and so is a page on
     which everything is template, as on a site that has only copies of one page.
     """
-    if wrapper is not None:
-        if text := _article(page, wrapper):
-            return text
-    return _article(page, Wrapper.of(page))
+    root = _judge_page(page, wrapper) if wrapper else None
+    if root is None or not root.weight:
+        root = _judge_page(page, Wrapper.of(page))
+    return "\n\n".join(block for part in _main_region(root) for block in _blocks(part))
 
 
-def _article(page: Node, wrapper: Wrapper) -> str:
+def _judge_page(page: Node, wrapper: Wrapper) -> _Part:
     template_pages = max(_LEAST_TEMPLATE_PAGES, wrapper.pages / 2)
-    root = _judge(page, wrapper, template_pages, _length(page) / 2)
-    return "\n\n".join(block for part in _main_region(root) for block in _blocks(part))
+    return _judge(page, wrapper, template_pages, _length(page) / 2)
 
 
 def _judge(node: Node, term: Wrapper, template_pages: float, half_of_page: float) -> _Part:

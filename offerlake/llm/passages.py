@@ -24,7 +24,9 @@ from offerlake.llm.texts import Texts, document_chunks, utf8_of
 from offerlake.operators.joins import join_skewed
 
 _WORD_BYTES = 4
-_PASSAGE = ("doc_id", "start", "end", "source_id", "source_start", "source_end", "edits")
+_SPAN = ("doc_id", "start", "end")
+_SOURCE = ("source_id", "source_start", "source_end", "edits")
+_PASSAGE = _SPAN + _SOURCE
 _CHAINS = pa.schema(
     {"doc_id": pa.int64(), "source_id": pa.int64(), "runs": pa.list_(pa.list_(pa.int32()))}
 )
@@ -43,7 +45,7 @@ def find_repeated_passages(
     ``start``, ``end``, ``source_start`` and ``source_end`` count words, which end at ASCII white
     space and have A to Z lower-cased. A passage has ``min_words`` or more, and its ``edits`` leave
     at least the share ``identity`` of them alone. Any ``seed_words + seed_window - 1`` equal words in
-    a row share a seed. Passages from different sources may overlap.
+    a row share a seed. A span is listed with its earliest source; different spans may overlap.
 
     Null and empty texts have no passages, and a repeat within one document is none. Rows are taken
     as ``unique_documents`` says, other columns are ignored, and an empty table gives an empty one.
@@ -52,7 +54,8 @@ def find_repeated_passages(
     seeds = stage(_seeds(docs, seed_words, seed_window))
     chains = stage(_chains(_matches(seeds), seed_words, seed_window))
     passages = _aligned(_with_words(chains, docs, margin=min_words), identity)
-    return stage(passages.where(F.col("end") - F.col("start") >= min_words).distinct())
+    by_span = passages.where(F.col("end") - F.col("start") >= min_words).groupBy(*_SPAN)
+    return stage(by_span.agg(F.min(F.struct(*_SOURCE)).alias("source")).select(*_SPAN, "source.*"))
 
 
 def remove_repeated_passages(docs: DataFrame, **options: float) -> DataFrame:
