@@ -11,7 +11,6 @@ from offerlake.session import BROADCAST_BYTES, HOT_KEY_ROWS, setting, shuffle_pa
 
 _FIELD_BYTES = 16
 _SAMPLED_ROWS_PER_HOT_KEY = 200
-_MOST_HOT_KEYS = 1000
 
 
 def row_bytes(rows: DataFrame) -> Column:
@@ -62,13 +61,18 @@ class HotKeys:
             .count()
             .where(F.col("count") >= least_rows * fraction)
             .orderBy(F.desc("count"))
-            .take(_MOST_HOT_KEYS + 1)
+            .take(2 * shuffle_partitions(spark) + 1)
         )
         counts = dict(heaviest)
         fair_share = counts.pop(None, 0) / shuffle_partitions(spark)
         hashes = tuple(key for key, count in counts.items() if 2 * count >= fair_share)
         return cls({key: rows.schema[key].dataType for key in keys}, hashes)
 
+    @classmethod
+    def none(cls, rows: DataFrame, keys: Sequence[str]) -> "HotKeys":
+        """No hot keys, for a table that is known to be small."""
+        return cls({key: rows.schema[key].dataType for key in keys}, ())
+
     def __bool__(self) -> bool:
         return bool(self.hashes)
 

@@ -47,17 +47,18 @@ def look_back(
     *,
     latest: Mapping[str, Column] | None = None,
     totals: Mapping[str, Column] | None = None,
+    hot: HotKeys | None = None,
 ) -> DataFrame:
     """Add what the strictly earlier rows of the same key held, in ascending ``order``.
 
     Each entry of ``latest`` becomes a column with the last non-null value of that expression, and
     each entry of ``totals`` one with its sum. With an expression that is never null the former is
     a lag; over a union of two tables it is an as-of join. Rows that tie in ``order`` cannot be
-    split among tasks, so it should end with an id.
+    split among tasks, so it should end with an id. Pass the ``hot`` keys if they are known.
     """
     latest, totals = dict(latest or {}), dict(totals or {})
     memory = _Memory(tuple(latest), tuple(totals))
-    hot = HotKeys.of(rows, keys)
+    hot = HotKeys.of(rows, keys) if hot is None else hot
     rows = rows.withColumns(latest | totals)
     if not hot:
         return memory.recall(rows, keys, order)

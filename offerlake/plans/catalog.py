@@ -1,5 +1,7 @@
 """The domain catalog as a keyed table with one version per delivery."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -25,11 +27,19 @@ class CatalogTable(KeyedTable):
             "batch_no",
         )
 
-    def apply(self, delivery: DataFrame, batch_no: int) -> None:
-        """Upsert each domain's latest listing in a delivery; set aside rows without a domain."""
+    def apply(self, delivery: DataFrame, batch_no: int, *, full: bool = False) -> None:
+        """Store each domain's latest listing in a delivery; set aside rows without a domain.
+
+        A ``full`` delivery overwrites the catalog, and any other is upserted.
+        """
         self.rejected.write(delivery.where(~is_filled("domain")), batch_no)
         latest = [F.desc_nulls_last("listed_at"), F.asc_nulls_last("category")]
-        self.upsert(delivery.where(is_filled("domain")), batch_no, prefer=latest)
+        store = self.overwrite if full else self.upsert
+        store(delivery.where(is_filled("domain")), batch_no, prefer=latest)
+
+    def delivered_batches(self) -> list[int]:
+        """The numbers of all deliveries, also of those that had no usable row."""
+        return sorted({*self.list_versions(), *self.rejected.list_versions()})
 
     def describe_versions(self) -> DataFrame:
         """What each version inserted, recategorized and merely rewrote."""
@@ -57,11 +67,13 @@ class CatalogTable(KeyedTable):
         )
 
 
-def load_deliveries(spark: SparkSession, data_dir: str, output_dir: str | None) -> CatalogTable:
+def load_deliveries(
+    spark: SparkSession, data_dir: str, output_dir: str | None, full_batches: Sequence[int] = ()
+) -> CatalogTable:
     """Apply all deliveries of ``domain_rows`` in order to the catalog in ``output_dir``."""
     catalog = CatalogTable(spark, output_folder(spark, output_dir))
     for batch_no, delivery in deliveries(read_table(spark, data_dir, "domain_rows"), "batch_no"):
-        catalog.apply(delivery, batch_no)
+        catalog.apply(delivery, batch_no, full=batch_no in full_batches)
     return catalog
 
 
@@ -93,3 +105,15 @@ def catalog_versions(
 ) -> DataFrame:
     """The catalog's versions, with what each one changed and the table's size after it."""
     return load_deliveries(spark, data_dir, output_dir).describe_versions()
+
+
+def overwrite_catalog(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    full_batches: Sequence[int] = (3,),
+) -> DataFrame:
+    """Every version of a catalog whose full deliveries drop the domains that they no longer list."""
+    catalog = load_deliveries(spark, data_dir, output_dir, full_batches)
+    return catalog.read_as_of_each(catalog.delivered_batches(), "version")

@@ -32,3 +32,11 @@ SELECT w.batch_no,
 FROM written w ASOF LEFT JOIN written b ON w.domain = b.domain AND w.batch_no > b.batch_no
 GROUP BY w.batch_no
 """
+
+OVERWRITE_CATALOG = f"""
+WITH {CATALOG_WRITES}
+SELECT version, written.*
+FROM (SELECT DISTINCT batch_no AS version FROM domain_rows)
+JOIN written ON batch_no <= version AND (version < 3 OR batch_no >= 3)
+QUALIFY batch_no = max(batch_no) OVER (PARTITION BY version, domain)
+"""

@@ -31,7 +31,7 @@ def voucher_summary(
         F.count_distinct("msisdn").alias("subscribers"),
     )
     path = table_path(output_folder(spark, output_dir), "voucher_summary")
-    return replace_dates(summary, path, "log_date")
+    return replace_dates(summary, path, "log_date", dates)
 
 
 def voucher_cube(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -53,7 +53,7 @@ def approx_store_reach(
         F.hll_sketch_agg(F.xxhash64("msisdn"), _LOG_SKETCH_ENTRIES).alias("recipients"),
     )
     path = table_path(output_folder(spark, output_dir), "store_day_sketches")
-    return trailing_reach(replace_dates(summaries, path, "log_date"), days)
+    return trailing_reach(replace_dates(summaries, path, "log_date", dates), days)
 
 
 def approx_heavy_domains(spark: SparkSession, data_dir: str, *, share: float = 0.01) -> DataFrame:

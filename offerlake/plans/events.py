@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offerlake.functions.clock import on_dates, utc_date
@@ -34,14 +34,25 @@ def unpack_messages(messages: DataFrame) -> DataFrame:
     return decoded.select(*messages.columns, "event.*", is_event.alias("is_event"))
 
 
+def message_origin() -> list[Column]:
+    """The ``line_id`` and ``file_name`` of the CSV line that a message was published from."""
+    headers = F.col("headers")
+    line_id = headers["line_id"].cast("bigint")
+    return [line_id.alias("line_id"), headers["file_name"].alias("file_name")]
+
+
 def publish_lines(
-    lines: DataFrame, topic: Topic, output_dir: str, first: int | None = None
+    lines: DataFrame, topic: Topic, output_dir: str, first: int | None = None, *, once: bool = False
 ) -> None:
     """Send each data line of CSV files to a topic as a JSON object with its file's header names.
 
-    Message headers say which line it came from. Unreadable lines go to ``rejected_lines``.
+    Message headers say which line it came from; with ``once``, lines that the topic already has are
+    skipped. Unreadable lines go to ``rejected_lines``.
     """
     records = _readable_records(lines, output_dir)
+    if once:
+        published = topic.read(lines.sparkSession).select(*message_origin())
+        records = records.join(published, published.columns, "left_anti")
     if first is not None:
         records = head(records, ["line_id"], first)
     origin = F.create_map(
@@ -61,14 +72,13 @@ def publish_event_files(
 def publish_events(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, topic: str | None = None
 ) -> DataFrame:
-    """Publish every data row of ``dpi_csv_lines`` as a JSON message, and read the topic back."""
+    """Publish every data row of ``dpi_csv_lines`` once, as JSON, and read the topic back."""
     folder = output_folder(spark, output_dir)
     destination = open_topic(topic or table_path(folder, "dpi_messages"))
-    publish_lines(read_table(spark, data_dir, "dpi_csv_lines"), destination, folder)
+    publish_lines(read_table(spark, data_dir, "dpi_csv_lines"), destination, folder, once=True)
     fields = F.from_json("payload", "map<string,string>")
     return with_costly_columns(destination.read(spark), fields=fields).select(
-        F.col("headers")["line_id"].cast("bigint").alias("line_id"),
-        F.col("headers")["file_name"].alias("file_name"),
+        *message_origin(),
         "payload",
         F.map_keys("fields").alias("field_names"),
         F.map_values("fields").alias("field_values"),
@@ -174,7 +184,7 @@ def build_silver_events(
         read_table(spark, data_dir, "crm_data"),
         read_table(spark, data_dir, "domain_data"),
     )
-    return replace_dates(silver, table_path(folder, "silver_events"), "event_date")
+    return replace_dates(silver, table_path(folder, "silver_events"), "event_date", dates)
 
 
 def _readable_records(lines: DataFrame, output_dir: str) -> DataFrame:

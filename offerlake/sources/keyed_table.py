@@ -6,9 +6,10 @@ at a time.
 
 from collections.abc import Iterator, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from offerlake.operators.joins import join_null_safe
 from offerlake.operators.ranking import first_row_per_key
 from offerlake.sources.lake import (
     empty_table,
@@ -16,11 +17,15 @@ from offerlake.sources.lake import (
     list_folder,
     read_or_empty,
     replace_partitions,
+    write_note,
 )
 
+# A file of this name in a version's folder says that earlier versions no longer count.
+_OVERWRITE_MARK = "_OVERWRITE"
+
 
 class VersionedTable:
-    """Rows stored under increasing version numbers. A write without rows makes no version."""
+    """Rows stored under increasing version numbers. A write without rows adds no version."""
 
     def __init__(self, spark: SparkSession, path: str, columns: dict[str, str], version: str):
         self.spark = spark
@@ -36,14 +41,14 @@ class VersionedTable:
     def write(self, rows: DataFrame, version: int) -> None:
         """Store ``rows`` as this version."""
         stamped = rows.select(*self.columns, F.lit(version).alias(self.version))
-        replace_partitions(stamped, self.path, self.version)
+        replace_partitions(stamped, self.path, self.version, [version])
 
     def write_once(self, rows: DataFrame, version: int) -> bool:
         """Store ``rows`` unless this version exists, and tell whether they were stored.
 
         A stream that follows the table would take rewritten files for new rows.
         """
-        if exists(self.spark, self._folder(version)):
+        if exists(self.spark, self.folder_of(version)):
             return False
         self.write(rows, version)
         return True
@@ -54,14 +59,15 @@ class VersionedTable:
 
     def read_version(self, version: int) -> DataFrame:
         """The rows of one version, found without listing the others."""
-        return read_or_empty(self.spark, self._folder(version), self.columns)
+        return read_or_empty(self.spark, self.folder_of(version), self.columns)
 
     def list_versions(self) -> list[int]:
         """The stored version numbers, ascending."""
         folders = (name.partition("=") for name in list_folder(self.spark, self.path))
         return sorted(int(number) for column, _, number in folders if column == self.version)
 
-    def _folder(self, version: int) -> str:
+    def folder_of(self, version: int) -> str:
+        """Where the files of a version lie."""
         return f"{self.path}/{self.version}={version}"
 
 
@@ -89,17 +95,49 @@ class KeyedTable(VersionedTable):
         """
         self.write(first_row_per_key(rows, self.keys, prefer) if prefer else rows, version)
 
-    def read_snapshot(self) -> DataFrame:
-        """The current row of every key, with the version that wrote it."""
-        return self._latest(self.history())
+    def overwrite(self, rows: DataFrame, version: int, prefer: Sequence = ()) -> None:
+        """Make ``rows``, even if there are none, the whole table from this version on.
+
+        Earlier versions stay readable. An overwrite that failed has at most upserted its rows.
+        """
+        self.upsert(rows, version, prefer)
+        write_note(self.spark, f"{self.folder_of(version)}/{_OVERWRITE_MARK}", "")
+
+    def live_rows(self, up_to: int | None = None) -> DataFrame:
+        """All rows since the last overwrite, superseded ones too, now or ``up_to`` a version."""
+        rows, version = self.history(), F.col(self.version)
+        if up_to is not None:
+            rows = rows.where(version <= up_to)
+        start = next((own for own in self._overwrites() if up_to is None or own <= up_to), None)
+        return rows if start is None else rows.where(version >= start)
+
+    def read_snapshot(self, keys: DataFrame | None = None) -> DataFrame:
+        """The current row of every key, or only of some ``keys``, with the version that wrote it."""
+        rows = self.live_rows()
+        if keys is not None:
+            rows = join_null_safe(rows, keys, self.keys, "left_semi")
+        return self._latest(rows)
 
     def read_as_of(self, version: int) -> DataFrame:
         """The table as it stood once ``version`` was written."""
-        return self._latest(self.history().where(F.col(self.version) <= version))
+        return self._latest(self.live_rows(version))
 
     def read_incremental(self, after: int) -> DataFrame:
         """The current rows of keys written after a version; earlier versions are not read."""
-        return self._latest(self.history().where(F.col(self.version) > after))
+        return self._latest(self.live_rows().where(F.col(self.version) > after))
+
+    def read_as_of_each(self, versions: Sequence[int], name: str) -> DataFrame:
+        """The table as of each of several versions, given in the column ``name``, in one pass."""
+        written = F.col(self.version)
+        overwrites = F.lit(list(self._overwrites())).cast("array<int>")
+        replaced = F.lead(written).over(Window.partitionBy(*self.keys).orderBy(written))
+        dropped = F.array_min(F.filter(overwrites, lambda version: version > written))
+        rows = self.history().withColumn("_ended", F.least(replaced, dropped))
+        holding = F.filter(
+            F.lit(list(versions)).cast("array<int>"),
+            lambda version: (version >= written) & F.nvl(version < F.col("_ended"), F.lit(True)),
+        )
+        return rows.select(F.explode(holding).alias(name), *self.columns, written)
 
     def compact_into(self, path: str) -> "KeyedTable":
         """Copy the table without its superseded rows, so that snapshots get cheap again.
@@ -109,6 +147,12 @@ class KeyedTable(VersionedTable):
         replace_partitions(self.read_snapshot(), path, self.version)
         return KeyedTable(self.spark, path, self.columns, self.version, self.keys)
 
+    def _overwrites(self) -> Iterator[int]:
+        """The versions that replaced the whole table, latest first."""
+        for version in reversed(self.list_versions()):
+            if exists(self.spark, f"{self.folder_of(version)}/{_OVERWRITE_MARK}"):
+                yield version
+
     def _latest(self, rows: DataFrame) -> DataFrame:
         return first_row_per_key(rows, self.keys, [F.desc(self.version)])
 

@@ -1,5 +1,9 @@
 """Parquet tables in any file system that Spark can reach."""
 
+from collections.abc import Iterable, Sequence
+from contextlib import closing
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from offerlake.schemas import TABLES, ddl
@@ -20,9 +24,23 @@ def read_parquet(spark: SparkSession, path: str, columns: dict[str, str]) -> Dat
     return spark.read.schema(ddl(columns)).parquet(path).selectExpr(*columns)
 
 
-def stream_parquet(spark: SparkSession, path: str, columns: dict[str, str]) -> DataFrame:
-    """A Parquet table as a stream of the files that appear in it, in any subfolder."""
-    return spark.readStream.schema(ddl(columns)).parquet(path, recursiveFileLookup=True)
+def read_files(spark: SparkSession, paths: Iterable[str], columns: dict[str, str]) -> DataFrame:
+    """These columns of some Parquet files, or of all files at any depth in some folders."""
+    if not (paths := list(paths)):
+        return empty_table(spark, columns)
+    return spark.read.schema(ddl(columns)).parquet(*paths, recursiveFileLookup=True)
+
+
+def stream_parquet(
+    spark: SparkSession, path: str, columns: dict[str, str], batch_bytes: int | None = None
+) -> DataFrame:
+    """A Parquet table as a stream of the files that appear in it, in any subfolder.
+
+    With ``batch_bytes``, files beyond that size are deferred to later micro-batches.
+    """
+    limits = {"maxBytesPerTrigger": batch_bytes} if batch_bytes else {}
+    reader = spark.readStream.schema(ddl(columns)).options(**limits)
+    return reader.parquet(path, recursiveFileLookup=True)
 
 
 def empty_table(spark: SparkSession, columns: dict[str, str]) -> DataFrame:
@@ -50,6 +68,31 @@ def list_folder(spark: SparkSession, path: str) -> list[str]:
     return [entry.getPath().getName() for entry in entries]
 
 
+def move(spark: SparkSession, source: str, destination: str) -> None:
+    """Give a file a new path, at which there must be none yet."""
+    file_system, location = _locate(spark, source)
+    if exists(spark, destination) or not file_system.rename(
+        location, _locate(spark, destination)[1]
+    ):
+        raise OSError(f"Cannot move {source} to {destination}.")
+
+
+def write_note(spark: SparkSession, path: str, text: str) -> None:
+    """Store a short text in a file, without starting a job."""
+    file_system, location = _locate(spark, path)
+    with closing(file_system.create(location)) as stream:
+        stream.write(text.encode())
+
+
+def read_note(spark: SparkSession, path: str) -> str:
+    """What ``write_note`` stored; empty if nothing."""
+    file_system, location = _locate(spark, path)
+    if not file_system.exists(location):
+        return ""
+    with closing(file_system.open(location)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
 def read_or_empty(spark: SparkSession, path: str, columns: dict[str, str]) -> DataFrame:
     """The table at ``path``, which counts as empty until it is first written."""
     if not exists(spark, path):
@@ -83,22 +126,33 @@ def replace_table(rows: DataFrame, path: str) -> DataFrame:
     return _read_back(rows, path)
 
 
-def replace_partitions(rows: DataFrame, path: str, column: str) -> None:
+def replace_partitions(rows: DataFrame, path: str, column: str, values: Iterable = ()) -> None:
     """Write one folder per value of ``column``, leaving the folders of other values alone.
 
-    Spark moves a folder into place only when the whole write has succeeded, so a write that failed
-    can be repeated.
+    Any of ``values`` that ``rows`` lack is left without rows too. Spark moves a folder into place
+    only when the whole write has succeeded, so a write that failed can be repeated.
     """
+    spark = rows.sparkSession
+    folders = (f"{path}/{column}={value}" for value in values)
+    earlier_files = {folder: set(list_folder(spark, folder)) for folder in folders}
     writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
     writer.partitionBy(column).parquet(path)
+    for folder, names in earlier_files.items():
+        if names and names == set(list_folder(spark, folder)):
+            replace_table(empty_table(spark, dict(rows.drop(column).dtypes)), folder)
 
 
-def replace_dates(rows: DataFrame, path: str, column: str) -> DataFrame:
-    """Replace the dates that ``rows`` hold in a table stored by date, and read the table back.
+def replace_dates(rows: DataFrame, path: str, column: str, dates: Sequence[date] = ()) -> DataFrame:
+    """Replace some ``dates`` of a table stored by date, or else all of it, and read it back.
 
     Rebalancing gives a quiet date one file and splits a busy date over many tasks.
     """
-    replace_partitions(rows.hint("rebalance", column), path, column)
+    balanced = rows.hint("rebalance", column)
+    if dates:
+        replace_partitions(balanced, path, column, dates)
+    else:
+        writer = balanced.write.mode("overwrite").option("partitionOverwriteMode", "static")
+        writer.partitionBy(column).parquet(path)
     return _read_back(rows, path)
 
 
