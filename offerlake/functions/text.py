@@ -1,5 +1,6 @@
 """Reading raw text cells."""
 
+import re
 import unicodedata
 from functools import cache
 
@@ -9,6 +10,8 @@ from pyspark.sql import functions as F
 # Spark's own cast also takes Java literals such as "1.5f" and "0x1p3", which are not numbers here.
 _DOUBLE = r"(?i)^\s*[+-]?(?:(?:\d++\.?\d*+|\.\d++)(?:e[+-]?\d++)?|nan|inf(?:inity)?)\s*$"
 _WHOLE_NUMBER = r"^ *([+-]?\d+)(?:\.0+)? *\z"
+# The blocks of combining accents. Other combining marks, such as vowel signs, tell words apart.
+_ACCENT = r"[\u0300-\u036f\u1ab0-\u1aff\u1dc0-\u1dff\ufe20-\ufe2f]"
 
 
 def as_column(column: Column | str) -> Column:
@@ -54,15 +57,15 @@ def ignoring_case_and_accents(text: Column | str) -> Column:
 
     Spark's ``UNICODE_CI_AI`` collation also equates ligatures, kinds of spaces and more.
     """
-    return F.regexp_replace(F.translate(F.lower(text), *_accented_letters()), r"\p{Mn}", "")
+    return F.regexp_replace(F.translate(F.lower(text), *_letter_variants()), _ACCENT, "")
 
 
 @cache
-def _accented_letters() -> tuple[str, str]:
-    """All precomposed letters with accents, and the plain letter under each."""
+def _letter_variants() -> tuple[str, str]:
+    """All accented letters and second lower-case forms, such as ς, and the plain letter of each."""
     plain = {}
     for letter in filter(str.isalpha, map(chr, range(0x10000))):
-        base, *marks = unicodedata.normalize("NFD", letter)
-        if marks and all(unicodedata.category(mark) == "Mn" for mark in marks):
+        base = re.sub(_ACCENT, "", unicodedata.normalize("NFD", letter)).casefold()
+        if len(base) == 1 and base != letter:
             plain[letter] = base
     return "".join(plain), "".join(plain.values())
