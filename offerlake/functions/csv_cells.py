@@ -12,6 +12,7 @@ from offerlake.functions.text import as_column
 _QUOTED_TEXT = r'(?:[^"]++|"")*+'
 _CELL = rf'(?:"{_QUOTED_TEXT}"|(?!"))[^,]*+'
 _QUOTED_CELL = rf'(?s)^"({_QUOTED_TEXT})"(.*)'
+_REST_OF_RECORD = rf'^{_QUOTED_TEXT}"(?:,{_CELL})*+'
 
 
 def has_unclosed_quote(line: Column | str) -> Column:
@@ -20,6 +21,18 @@ def has_unclosed_quote(line: Column | str) -> Column:
     return line.contains('"') & ~line.rlike(rf"^{_CELL}(?:,{_CELL})*+\z")
 
 
+def ends_open_record(line: Column | str) -> Column:
+    """True if the line can close a quoted cell that an earlier line opened, and end the record."""
+    line = as_column(line)
+    return line.contains('"') & line.rlike(rf"{_REST_OF_RECORD}\r?\z")
+
+
+def continues_open_record(line: Column | str) -> Column:
+    """True if the line can begin inside a quoted cell and also end inside one."""
+    line = as_column(line)
+    return ~line.contains('"') | line.rlike(rf'(?:{_REST_OF_RECORD},"|^){_QUOTED_TEXT}\z')
+
+
 def split_cells(line: Column | str) -> Column:
     """The cells of a well-formed line. Quoted cells may hold commas and doubled quotes."""
     line = as_column(line)

@@ -1,37 +1,81 @@
-"""CSV inputs: uniform dimension files, and probe files whose layouts differ."""
+"""CSV inputs: uniform dimension files, and probe files whose layouts differ.
+
+Both are read as lines, so that any file can be split among tasks.
+"""
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from offerlake.functions.csv_cells import has_unclosed_quote, split_cells
+from offerlake.functions.csv_cells import (
+    continues_open_record,
+    ends_open_record,
+    has_unclosed_quote,
+    split_cells,
+)
+from offerlake.functions.text import blank_to_null
 from offerlake.operators.costly import with_costly_columns
-from offerlake.operators.joins import join_skewed
-from offerlake.operators.sequences import assign_ids
+from offerlake.operators.joins import HotKeys, join_skewed
+from offerlake.operators.sequences import look_back
+from offerlake.workspace import materialize_as_table
+
+
+def read_csv_lines(spark: SparkSession, path: str, line_end: str | None = None) -> DataFrame:
+    """UTF-8 files as ``line_id``, ``file_name`` and ``line_text``, numbered in file order.
+
+    Lines are not shuffled: each split numbers its own, from where the splits before it end.
+    """
+    lines = materialize_as_table(
+        spark.read.text(path, lineSep=line_end).select(
+            F.col("_metadata.file_path").alias("file_name"),
+            F.col("_metadata.file_block_start").alias("split"),
+            F.monotonically_increasing_id().alias("row"),
+            F.col("value").alias("line_text"),
+        )
+    )
+    # The window and the broadcast have one row per split.
+    split = ["file_name", "split"]
+    lines_so_far = F.sum(F.count("*")).over(Window.orderBy(*split))
+    shifts = lines.groupBy(*split).agg((lines_so_far - F.max("row")).alias("shift"))
+    line_id = (F.col("row") + F.col("shift")).alias("line_id")
+    return lines.join(F.broadcast(shifts), split).select(line_id, "file_name", "line_text")
 
 
-def read_csv_cells(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
+def read_csv_cells(
+    spark: SparkSession, path: str, columns: Sequence[str], *, record_lines: int = 10_000
+) -> DataFrame:
     """The named columns of CSV files as text, with ``row_seq``, which sorts in file order.
 
-    Empty cells are null. All files must share one header, or the read fails. Large files are split
-    among tasks, unless some cell holds a line break: then a record's start cannot be recognized
-    from the middle of a file.
+    Empty cells are null, and quoted ones may hold line breaks. All files must share one header, or
+    the read fails. A line whose quote is not properly closed within ``record_lines`` comes back as
+    ``unread_line``, without cells, and the lines after it are read as usual.
     """
-    splittable = spark.read.text(path).where(has_unclosed_quote("value")).isEmpty()
-    reader = spark.read.options(header=True, enforceSchema=False, escape='"')
-    rows = reader.csv(path, multiLine=not splittable)
-    return rows.select(_file_order().alias("row_seq"), *columns)
-
-
-def read_csv_lines(spark: SparkSession, path: str) -> DataFrame:
-    """UTF-8 files as ``line_id``, ``file_name`` and ``line_text``, numbered in file order."""
-    lines = spark.read.text(path).select(
-        _file_order().alias("place"),
-        F.col("_metadata.file_path").alias("file_name"),
-        F.col("value").alias("line_text"),
+    lines = read_csv_lines(spark, path, line_end="\n")
+    text = F.regexp_replace("line_text", r"\r\z", "")
+    first_line = F.min(F.when(text != "", F.struct("line_id", text.alias("text"))))
+    files = lines.groupBy("file_name").agg(
+        first_line["line_id"].alias("header_id"),
+        split_cells(first_line["text"]).alias("header"),
+        F.bool_or(has_unclosed_quote("line_text")).alias("has_open_quotes"),
+    )
+    files = files.dropna().collect()
+    header = files[0].header if files else list(columns)
+    if any(file.header != header for file in files) or not set(columns) <= set(header):
+        raise ValueError(f"The files in {path} need one header, with {', '.join(columns)}.")
+    if any(file.has_open_quotes for file in files):
+        lines = _whole_records(lines, record_lines)
+
+    data = lines.where((text != "") & ~F.col("line_id").isin([file.header_id for file in files]))
+    readable = ~has_unclosed_quote("line_text")
+    cells = (blank_to_null(F.get("cells", header.index(name))).alias(name) for name in columns)
+    return materialize_as_table(
+        with_costly_columns(data, cells=F.when(readable, split_cells(text))).select(
+            F.col("line_id").alias("row_seq"),
+            *cells,
+            F.when(F.isnull("cells"), text).alias("unread_line"),
+        )
     )
-    return assign_ids(lines, ["place"], "line_id").select("line_id", "file_name", "line_text")
 
 
 def parse_csv_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -77,10 +121,46 @@ def _headers(lines: DataFrame) -> DataFrame:
     )
 
 
-def _file_order() -> Column:
-    """Valid only directly on a file scan: the file, the split within it, the row within that."""
-    return F.struct(
-        F.col("_metadata.file_path"),
-        F.col("_metadata.file_block_start"),
-        F.monotonically_increasing_id().alias("row"),
+def _whole_records(lines: DataFrame, record_lines: int) -> DataFrame:
+    """The lines, with those that form one record joined into the first of them."""
+    spans = _quoted_spans(lines).where(F.col("last_id") - F.col("first_id") < record_lines)
+    members = spans.select("first_id", F.explode(F.sequence("first_id", "last_id")).alias("line_id"))
+    parts = F.sort_array(F.collect_list(F.struct("line_id", "line_text"))).alias("parts")
+    inner_lines = F.slice("parts.line_text", 2, F.size("parts") - 2)
+    records = materialize_as_table(
+        lines.join(members, "line_id")
+        .groupBy("first_id")
+        .agg(parts)
+        .where(F.forall(inner_lines, continues_open_record))
+    )
+    used = records.select(F.explode("parts.line_id").alias("line_id"))
+    single = lines.join(used, "line_id", "left_anti").select("line_id", "line_text")
+    return single.union(records.select("first_id", F.array_join("parts.line_text", "\n")))
+
+
+def _quoted_spans(lines: DataFrame) -> DataFrame:
+    """The ``first_id`` and ``last_id`` of the lines over which a quote stays open.
+
+    Most lines that open or close a quote leave it the same way whatever came before. The rest can
+    do either, and so flip it. The state before a line thus follows from the last line of the first
+    kind and the number of flips since, and no task has to go through a file from its start.
+    """
+    opens, closes = has_unclosed_quote("line_text"), ends_open_record("line_text")
+    continues = continues_open_record("line_text")
+    marks = materialize_as_table(
+        lines.where(opens | closes)
+        .withColumns({"opens": opens, "closes": closes, "continues": continues})
+        .drop("line_text")
     )
+    hot = HotKeys.of(marks, ["file_name"])
+
+    def recall(rows: DataFrame, **columns: dict[str, Column]) -> DataFrame:
+        return look_back(rows, ["file_name"], ["line_id"], hot=hot, **columns)
+
+    opens, closes, flips = F.col("opens"), F.col("closes"), F.col("flips")
+    marks = recall(marks, totals={"flips": (opens & closes).cast("long")})
+    marks = recall(marks, latest={"settled": F.when(opens != closes, opens.cast("long") + flips)})
+    inside = (F.zeroifnull("settled") + flips) % 2 == 1
+    starts = opens & ~(inside & (closes | F.col("continues")))
+    marks = recall(marks, latest={"first_id": F.when(starts, F.col("line_id"))})
+    return marks.where(inside & closes).select("first_id", F.col("line_id").alias("last_id"))
