@@ -20,18 +20,20 @@ from offerlake.operators.joins import join_skewed
 from offerlake.operators.ranking import first_row_per_key
 from offerlake.schemas import TABLES
 from offerlake.sources.csv_files import read_csv_cells
+from offerlake.sources.keyed_table import KeyedTable
 from offerlake.sources.lake import (
     append_rows,
     copy_tables,
-    ensure_tables,
     read_or_empty,
     read_table,
     replace_table,
     table_path,
 )
+from offerlake.sources.tables import Tables, open_tables
 from offerlake.workspace import output_folder
 
 _DIMENSION_TABLES = ("crm_data", "domain_data", "ads_config", "store_target_domains")
+_BRONZE_COLUMNS = {**TABLES["domain_data"], "ts": "timestamp"}
 
 
 def typed_profiles(cells: DataFrame) -> DataFrame:
@@ -56,34 +58,43 @@ def absent_rows(
 
 def set_aside_keyless(rows: DataFrame, key: str, folder: str, table: str) -> DataFrame:
     """The rows that have a key. The others replace the table's side table, with a ``reason``."""
-    keyless = rows.where(~is_filled(key)).withColumn("reason", F.lit(f"missing_{key}"))
+    reason = F.lit(f"missing_{key}")
+    if "unread_line" in rows.columns:
+        reason = F.when(F.isnull("unread_line"), reason).otherwise("unclosed_quote")
+    keyless = rows.where(~is_filled(key)).withColumn("reason", reason)
     replace_table(keyless, table_path(folder, f"{table}_rejected"))
     return rows.where(is_filled(key))
 
 
-def insert_if_absent(rows: DataFrame, key: str, folder: str, table: str) -> None:
+def insert_if_absent(rows: DataFrame, key: str, tables: Tables, table: str) -> None:
     """Append the earliest row of each new key to one of the data model's tables."""
-    stored = read_table(rows.sparkSession, folder, table)
-    append_rows(absent_rows(rows, stored, key).select(*stored.columns), table_path(folder, table))
+    tables.append(absent_rows(rows, tables.read(table), key), table)
 
 
 def load_dimension_files(
-    spark: SparkSession, crm_csv: str, catalog_csv: str, data_dir: str
+    spark: SparkSession,
+    crm_csv: str,
+    catalog_csv: str,
+    data_dir: str,
+    *,
+    dimensions: str | None = None,
 ) -> DataFrame:
     """Load CRM and catalog CSV files into the tables of ``data_dir``, creating missing tables.
 
-    Returns both tables in one, told apart by ``table_name``.
+    With ``dimensions``, a JDBC URL or another folder, the tables are kept there, and only rejected
+    rows in ``data_dir``. Returns both tables in one, told apart by ``table_name``.
     """
-    ensure_tables(spark, data_dir, *_DIMENSION_TABLES)
+    tables = open_tables(spark, dimensions or data_dir)
+    tables.ensure(*_DIMENSION_TABLES)
     crm = read_csv_cells(spark, crm_csv, list(TABLES["crm_data"]))
     crm = set_aside_keyless(crm, "msisdn", data_dir, "crm_data")
-    insert_if_absent(typed_profiles(crm), "msisdn", data_dir, "crm_data")
+    insert_if_absent(typed_profiles(crm), "msisdn", tables, "crm_data")
     catalog = read_csv_cells(spark, catalog_csv, list(TABLES["domain_data"]))
     catalog = set_aside_keyless(catalog, "domain", data_dir, "domain_data")
-    insert_if_absent(catalog, "domain", data_dir, "domain_data")
+    insert_if_absent(catalog, "domain", tables, "domain_data")
 
     def listed(table: str, key: str) -> DataFrame:
-        rows = read_table(spark, data_dir, table).withColumnRenamed(key, "record_key")
+        rows = tables.read(table).withColumnRenamed(key, "record_key")
         return rows.select(F.lit(table).alias("table_name"), "*")
 
     return listed("crm_data", "msisdn").unionByName(
@@ -91,19 +102,24 @@ def load_dimension_files(
     )
 
 
+def bronze_domains(spark: SparkSession, folder: str) -> KeyedTable:
+    """The bronze catalog in ``folder``, with one version for each load."""
+    path = table_path(folder, "bronze_domains")
+    return KeyedTable(spark, path, _BRONZE_COLUMNS, "load_no", ["domain"])
+
+
 def ingest_catalog_files(spark: SparkSession, catalog_csv: str, output_dir: str) -> DataFrame:
     """Replace the bronze catalog with CSV files: one row per domain, stamped with the load time.
 
     Of a repeated domain the smallest category stays, so the result does not depend on file order.
     """
     rows = read_csv_cells(spark, catalog_csv, list(TABLES["domain_data"]))
-    bronze = (
-        set_aside_keyless(rows, "domain", output_dir, "bronze_domains")
-        .groupBy("domain")
-        .agg(F.min("category").alias("category"))
-        .withColumn("ts", F.current_timestamp())
-    )
-    return replace_table(bronze, table_path(output_dir, "bronze_domains"))
+    rows = set_aside_keyless(rows, "domain", output_dir, "bronze_domains")
+    bronze = bronze_domains(spark, output_dir)
+    load_no = max(bronze.list_versions(), default=0) + 1
+    stamped = rows.withColumn("ts", F.current_timestamp())
+    bronze.overwrite(stamped, load_no, prefer=[F.asc_nulls_last("category")])
+    return bronze.read_version(load_no)
 
 
 def load_catalog_ignoring_case(

@@ -7,18 +7,19 @@ from offerlake.operators.sequences import look_back
 from offerlake.schemas import TABLES
 from offerlake.sources.keyed_table import KeyedTable, deliveries
 from offerlake.sources.lake import copy_tables, read_table, table_path
+from offerlake.sources.tables import open_tables
 from offerlake.workspace import output_folder
 
 
 class ProfileTable:
     """The profiles in ``folder``: ``crm_data`` and, on top of it, a keyed table of edits.
 
-    Applying edits never rewrites the large table, and reading does not regroup it.
+    Applying edits never rewrites the large table, and reading does not regroup it. With
+    ``dimensions``, a JDBC URL or another folder, ``crm_data`` is read from there.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
-        self._spark = spark
-        self._folder = folder
+    def __init__(self, spark: SparkSession, folder: str, dimensions: str | None = None):
+        self._tables = open_tables(spark, dimensions or folder)
         columns = {**TABLES["crm_data"], "update_id": "bigint"}
         path = table_path(folder, "crm_edits")
         self.edits = KeyedTable(spark, path, columns, "batch_no", ["msisdn"])
@@ -27,10 +28,18 @@ class ProfileTable:
         """Let each subscriber's latest edit in ``updates`` replace the profile, nulls included."""
         self.edits.upsert(updates, batch_no, prefer=[F.desc("updated_at"), F.desc("update_id")])
 
-    def read(self) -> DataFrame:
-        """The profiles as stored now; ``update_id`` and ``batch_no`` are null if never edited."""
-        edited = self.edits.read_snapshot()
-        stored = read_table(self._spark, self._folder, "crm_data")
+    def compact_edits(self, batch_no: int) -> None:
+        """Store the edits in force as one new batch, so that reads skip all earlier ones."""
+        self.edits.overwrite(self.edits.read_as_of(batch_no - 1), batch_no)
+
+    def read(self, numbers: DataFrame | None = None) -> DataFrame:
+        """The profiles as stored now, or only those of some ``numbers``.
+
+        ``update_id`` and ``batch_no`` are null if a profile was never edited.
+        """
+        edited, stored = self.edits.read_snapshot(numbers), self._tables.read("crm_data")
+        if numbers is not None:
+            stored = stored.join(numbers, "msisdn", "left_semi")
         untouched = stored.join(edited, "msisdn", "left_anti")
         return edited.unionByName(untouched, allowMissingColumns=True)
 

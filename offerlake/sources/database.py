@@ -1,6 +1,7 @@
 """Relational tables over JDBC."""
 
 import os
+from contextlib import closing
 from dataclasses import dataclass, field
 from typing import NamedTuple
 
@@ -11,6 +12,7 @@ from offerlake.workspace import materialize
 
 _ROWS_PER_FETCH = "10000"
 _LARGEST_RANGE_SHARE = 1.5
+_STAGING_ATTEMPTS = 3
 
 
 class KeyRange(NamedTuple):
@@ -67,17 +69,50 @@ class Database:
         conditions = [f"{self.quote(key)} BETWEEN {low} AND {high}" for _, low, high in ranges]
         return spark.read.jdbc(self.url, table, predicates=conditions, properties=self._options())
 
+    def scan_by_ending(self, spark: SparkSession, table: str, key: str) -> DataFrame:
+        """A whole table with a text key, read by one task for each digit in which a key may end."""
+        column = self.quote(key)
+        conditions = [f"{column} LIKE '%{digit}'" for digit in range(10)]
+        conditions.append(f"({column} IS NULL OR NOT ({' OR '.join(conditions)}))")
+        return spark.read.jdbc(self.url, table, predicates=conditions, properties=self._options())
+
     def append(self, rows: DataFrame, table: str) -> None:
         """Add rows to a table, creating it if absent. A task that is run again may repeat rows."""
         rows.write.jdbc(self.url, table, mode="append", properties=self._options())
 
+    def append_once(self, rows: DataFrame, table: str) -> None:
+        """Add all rows exactly once, or none of them.
+
+        Tasks fill ``<table>_staging``. If none of them has written twice, the database itself copies
+        the rows over in one statement.
+        """
+        spark, staging = rows.sparkSession, f"{table}_staging"
+        rows = materialize(rows)
+        expected = rows.count()
+        self.append(rows.limit(0), table)
+        columns = ", ".join(map(self.quote, rows.columns))
+        login = spark._jvm.java.util.Properties()
+        login.putAll(self.properties)
+        with closing(spark._jvm.java.sql.DriverManager.getConnection(self.url, login)) as connection:
+            statement = connection.createStatement()
+            for _ in range(_STAGING_ATTEMPTS):
+                rows.write.jdbc(self.url, staging, mode="overwrite", properties=self._options())
+                if self._read(spark, staging).count() == expected:
+                    statement.execute(f"INSERT INTO {table} ({columns}) SELECT {columns} FROM {staging}")
+                    statement.execute(f"DROP TABLE {staging}")
+                    return
+        raise OSError(f"Retried tasks kept repeating rows in {staging}.")
+
     def append_missing(self, rows: DataFrame, table: str, key: str) -> None:
-        """Finish an ``append`` that may have been cut short, adding only rows with a new key."""
+        """Repeat an append that may have succeeded, adding only rows with a new key."""
         self.append(rows.limit(0), table)
         lowest, highest = rows.agg(F.min(key), F.max(key)).first()
-        stored = rows.sparkSession.read.jdbc(self.url, table, properties=self._options())
+        stored = self._read(rows.sparkSession, table)
         present = stored.where(F.col(key).between(F.lit(lowest), F.lit(highest)))
-        self.append(materialize(rows.join(present, key, "left_anti")), table)
+        self.append_once(rows.join(present, key, "left_anti"), table)
+
+    def _read(self, spark: SparkSession, table: str) -> DataFrame:
+        return spark.read.jdbc(self.url, table, properties=self._options())
 
     def _options(self) -> dict[str, str]:
         return {"fetchsize": _ROWS_PER_FETCH, "batchsize": _ROWS_PER_FETCH, **self.properties}

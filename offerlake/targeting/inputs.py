@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from offerlake.operators.costly import use_all_cores
 from offerlake.sources.lake import read_table
+from offerlake.sources.tables import open_tables
 from offerlake.targeting.campaigns import project_campaigns, shadow_campaigns
 from offerlake.targeting.eligibility import eligible_events
 from offerlake.targeting.rules import SERVICE_DIVISOR, Rulebook
@@ -16,9 +17,10 @@ def read_rulebook(
     *,
     shadowed: bool = False,
 ) -> Rulebook:
-    """The rules of ``ads_config`` and ``store_target_domains``."""
-    stores = project_campaigns(read_table(spark, data_dir, "ads_config"))
-    targets = read_table(spark, data_dir, "store_target_domains")
+    """The rules of ``ads_config`` and ``store_target_domains`` in a folder or at a JDBC URL."""
+    tables = open_tables(spark, data_dir)
+    stores = project_campaigns(tables.read("ads_config"))
+    targets = tables.read("store_target_domains")
     return Rulebook.of(shadow_campaigns(stores) if shadowed else stores, targets, distance_divisor)
 
 

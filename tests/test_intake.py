@@ -52,11 +52,26 @@ def test_a_bronze_load_replaces_the_table(spark, tmp_path):
     (load_time,) = {row["ts"] for row in records(bronze)}
     assert load_time is not None
     assert tuples(stored(spark, tmp_path, "bronze_domains_rejected"), "category") == [("Music",)]
+    first_load = dimensions.bronze_domains(spark, str(tmp_path)).read_as_of(1)
+    assert tuples(first_load, "domain") == [("gone",)]
+
+
+def test_only_case_and_accents_make_catalog_keys_equal(spark, tmp_path):
+    domains = ["ΟΔΟΣ", "οδοσ", "οδός", "कुल", "कल", "กิน", "กน", "Việt", "vie\u0323t"]
+    rows = [{"row_seq": n, "domain": domain} for n, domain in enumerate(domains)]
+    loaded = dimensions.load_catalog_ignoring_case(spark, write_tables(tmp_path, domain_rows=rows))
+    assert tuples(loaded, "row_seq") == [(0,), (3,), (4,), (5,), (6,), (7,)]
 
 
 @pytest.mark.parametrize(
     "job",
-    [dimensions.load_catalog_ignoring_case, catalog.catalog_snapshot, events.build_silver_events],
+    [
+        dimensions.load_catalog_ignoring_case,
+        catalog.overwrite_catalog,
+        catalog.catalog_snapshot,
+        events.build_silver_events,
+        events.publish_events,
+    ],
 )
 def test_running_again_changes_nothing(spark, awkward, tmp_path, job):
     assert tuples(job(spark, awkward, str(tmp_path))) == tuples(job(spark, awkward, str(tmp_path)))
