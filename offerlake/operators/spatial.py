@@ -58,7 +58,7 @@ class Coverage:
     """The cells that each store's circle touches.
 
     ``cells`` has one row per store and ``cell``, where ``covers_cell`` tells if the circle holds
-    the whole cell. ``size`` is an upper estimate of its bytes.
+    the whole cell. ``size`` is an upper estimate of its bytes, counted if a rough one is too high.
     """
 
     cells: DataFrame
@@ -81,7 +81,11 @@ class Coverage:
         ).first()
         cell_size = max(((volume or 0) / _CELLS_PER_STORE) ** (1 / 3), _SMALLEST_CELL)
         cells = _cells_touched(circles, cell_size).select("cell", "covers_cell", *stores.columns)
-        return cls(cells, radius_km, cell_size, _CELLS_PER_STORE * count * (widest_row or 0))
+        size = _CELLS_PER_STORE * count * (widest_row or 0)
+        if not fits_broadcast(stores.sparkSession, size):
+            cells = materialize(cells)
+            size = cells.count() * widest_row
+        return cls(cells, radius_km, cell_size, size)
 
     def frozen(self) -> "Coverage":
         """A copy that later changes to the stores do not reach."""

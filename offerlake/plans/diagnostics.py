@@ -12,6 +12,7 @@ from offerlake.targeting.campaigns import target_pairs
 from offerlake.targeting.eligibility import position_is_readable
 from offerlake.targeting.inputs import read_eligible_events, read_events, read_rulebook
 from offerlake.targeting.rules import CATEGORY, DOMAIN, LOCATION, within_age_band
+from offerlake.workspace import materialize_as_table
 
 
 def targeting_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,26 +40,37 @@ def targeting_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def campaign_win_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per store, the events and subscribers it matches, the events it wins, and its top rival."""
-    rules = read_rulebook(spark, data_dir)
-    decided = rules.decide(read_eligible_events(spark, data_dir))
-    matches = rules.all_matches(decided.withColumnRenamed("slot", "winner"))
-    # One pass over the matches gives each store a row per winner and a row per subscriber.
-    tallies = matches.groupingSets(
-        [["slot", "winner"], ["slot", "msisdn"]], "slot", "winner", "msisdn"
-    ).count()
-    winner, events = F.col("winner"), F.col("count")
-    strongest_first = F.when(winner != F.col("slot"), F.struct(-events, winner))
-    contests = tallies.groupBy(F.col("slot").alias("store_id")).agg(
-        F.sum(F.when(winner.isNotNull(), events)).alias("matched"),
-        F.count("msisdn").alias("audience"),
-        F.sum(F.when(winner == F.col("slot"), events)).alias("won"),
-        F.min_by(winner, strongest_first).alias("top_rival"),
+    """Per store, the events and subscribers it matches, the events it wins, and its top rival.
+
+    Events are counted by their whole field of matching stores first; only fields are expanded.
+    """
+    matched = read_rulebook(spark, data_dir).matching_slots(read_eligible_events(spark, data_dir))
+    fields = materialize_as_table(matched.groupBy("msisdn", "slots").count())
+    store, winner, events = F.col("store_id"), F.col("winner"), F.col("events")
+    entrants = F.explode("slots").alias("store_id")
+    contests = (
+        fields.groupBy("slots")
+        .agg(F.sum("count").alias("events"))
+        .select(entrants, F.get("slots", 0).alias("winner"), events)
+        .groupBy(store, winner)
+        .agg(F.sum(events).alias("events"))
+        .groupBy(store)
+        .agg(
+            F.sum(events).alias("matched"),
+            F.sum(F.when(winner == store, events)).alias("won"),
+            F.min_by(winner, F.when(winner != store, F.struct(-events, winner))).alias("top_rival"),
+        )
+    )
+    audiences = (
+        fields.select("msisdn", entrants)
+        .groupBy(store)
+        .agg(F.count_distinct("msisdn").alias("audience"))
     )
     counts = ["matched", "audience", "won"]
     return (
         read_table(spark, data_dir, "ads_config")
         .join(contests, "store_id", "left")
+        .join(audiences, "store_id", "left")
         .select("store_id", *counts, "top_rival")
         .fillna(0, counts)
     )

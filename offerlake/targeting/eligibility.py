@@ -4,14 +4,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from offerlake.functions.text import is_filled
-from offerlake.operators.joins import join_skewed
+from offerlake.operators.joins import HotKeys
 from offerlake.operators.spatial import with_position
 
 
-def with_profile(events: DataFrame, profiles: DataFrame) -> DataFrame:
-    """Add ``age`` and ``gender``, dropping unknown subscribers and those without an age."""
+def with_profile(events: DataFrame, profiles: DataFrame, hot: HotKeys | None = None) -> DataFrame:
+    """Add ``age`` and ``gender``, dropping unknown subscribers and those without an age.
+
+    Pass the ``hot`` subscribers if they are known; otherwise the events are sampled for them.
+    """
+    hot = HotKeys.of(events, ["msisdn"]) if hot is None else hot
     aged = profiles.where(F.col("age").isNotNull()).select("msisdn", "age", "gender")
-    return join_skewed(events, aged, ["msisdn"], "inner", spread_by="event_id")
+    return hot.join(events, aged, "inner", "event_id")
 
 
 def position_is_readable() -> Column:

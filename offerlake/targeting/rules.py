@@ -63,7 +63,7 @@ class Rulebook:
 
     Each event looks up its three short lists of candidates and decides within its own row. Events
     are never multiplied by stores, and while the indexes fit a broadcast they are not shuffled.
-    Larger indexes are joined by shuffle, with hot cells, domains and categories salted.
+    Only an index that is too large itself is joined by shuffle, with its hot keys salted.
     """
 
     stores: DataFrame
@@ -72,7 +72,7 @@ class Rulebook:
     by_category: DataFrame
     event_cell: Column
     distance_divisor: float
-    fits_broadcast: bool
+    broadcast_keys: frozenset[str]
     is_frozen: bool = False
 
     @classmethod
@@ -88,8 +88,20 @@ class Rulebook:
         targets = target_pairs(store_domains).join(stores, "store_id")
         categories = banded.withColumn("category_key", category_key("target_category"))
 
-        sizes = [table.select(row_bytes(table).alias("size")) for table in (stores, store_domains)]
-        size = sizes[0].union(sizes[1]).agg(F.sum(F.col("size") + _CANDIDATE_BYTES)).first()[0]
+        def measured(table: DataFrame, name: str) -> DataFrame:
+            return table.select((row_bytes(table) + _CANDIDATE_BYTES).alias(name))
+
+        both = measured(stores, "stores").unionByName(
+            measured(store_domains, "targets"), allowMissingColumns=True
+        )
+        of_stores, of_targets = (size or 0 for size in both.groupBy().sum().first())
+        sizes = {
+            "slot": of_stores,
+            "category_key": of_stores,
+            "domain": of_targets,
+            "cell": coverage.size,
+        }
+        spark = stores.sparkSession
         return cls(
             stores=stores.select("slot", "store_id", "store_name", "store_lat", "store_lon"),
             by_cell=_index(coverage.cells, "cell", LOCATION, "nearby"),
@@ -97,7 +109,7 @@ class Rulebook:
             by_category=_index(categories, "category_key", CATEGORY, "interested"),
             event_cell=coverage.cell(),
             distance_divisor=distance_divisor,
-            fits_broadcast=fits_broadcast(stores.sparkSession, coverage.size + (size or 0)),
+            broadcast_keys=frozenset(key for key in sizes if fits_broadcast(spark, sizes[key])),
         )
 
     def frozen(self) -> "Rulebook":
@@ -143,6 +155,17 @@ class Rulebook:
         """The eligible events that win a voucher, each with its store and ``type_ad``."""
         return self._look_up(self.decide(events), {"slot": self.stores}, "inner")
 
+    def matching_slots(self, events: DataFrame) -> DataFrame:
+        """Add ``slots``, the ascending array of all stores that match the event."""
+        lists = [
+            F.filter("nearby", self._location_holds),
+            F.col("targeting"),
+            F.filter("interested", lambda store: within_age_band(store)),
+        ]
+        slots = F.concat(*(F.coalesce(stores["slot"], F.array()) for stores in lists))
+        slots = F.sort_array(F.array_distinct(slots))
+        return with_costly_columns(self._with_candidates(events), slots=slots).drop(*_LOOKED_UP)
+
     def all_matches(self, events: DataFrame) -> DataFrame:
         """One row per event and matching store, with that store's ``slot`` and ``type_ad``."""
         store = F.col("candidate")
@@ -169,14 +192,13 @@ class Rulebook:
         return self._look_up(events.withColumns(keys), indexes, "left")
 
     def _look_up(self, events: DataFrame, indexes: dict[str, DataFrame], how: str) -> DataFrame:
-        if self.fits_broadcast:
-            for key, index in indexes.items():
-                events = events.join(F.broadcast(index), key, how)
-            return events
-        events = materialize(events)
-        hot = {key: HotKeys.of(events, [key]) for key in indexes}
+        if large := [key for key in indexes if key not in self.broadcast_keys]:
+            events = materialize(events)
+        for key, hot in [(key, HotKeys.of(events, [key])) for key in large]:
+            events = hot.join(events, indexes[key], how, "event_id")
         for key, index in indexes.items():
-            events = hot[key].join(events, index, how, "event_id")
+            if key not in large:
+                events = events.join(F.broadcast(index), key, how)
         return events
 
     def _location_holds(self, store: Column) -> Column:

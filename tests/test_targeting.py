@@ -1,6 +1,7 @@
 """The voucher rules, on cases worked out by hand. Subscribers and stores are made up."""
 
 import math
+import random
 from collections import Counter
 
 import pytest
@@ -137,3 +138,31 @@ def test_events_are_matched_in_the_jvm_without_a_shuffle(spark, sample):
     for unwanted in ("Exchange hash", "Cartesian", "NestedLoop", "Python", "province_name"):
         assert unwanted not in plan
     assert plan.count("RLIKE") == 2
+
+
+def test_the_rules_of_five_thousand_stores_are_still_broadcast(spark, sample, tmp_path):
+    draw = random.Random(0)
+    stores = [
+        (n, draw.uniform(9, 22), draw.uniform(103, 109), draw.uniform(0, 5), 18, 60)
+        for n in range(5000)
+    ]
+    folder = write_tables(tmp_path, ads_config=[dict(zip(STORE_FIELDS, own)) for own in stores])
+    events, profiles = (read_table(spark, sample, name) for name in ("dpi_events", "crm_data"))
+    plan = plan_of(read_rulebook(spark, folder).frozen().award(eligible_events(events, profiles)))
+    assert "Exchange hash" not in plan and "dpi_events" in plan
+
+
+def test_the_last_store_of_a_kind_stands_in_for_the_first(spark, tmp_path):
+    stores = [(1, 10, 100, 1.0, 18, 60), (2, 20, 110, 2.0, 18, 60), (3, 20, 110, 1.0, 18, 60)]
+    places = [("10", "100"), ("20", "110"), ("21.5", "110")]
+    folder = write_tables(
+        tmp_path,
+        ads_config=[{"target_category": "Music", **dict(zip(STORE_FIELDS, own))} for own in stores],
+        crm_data=[{"msisdn": "01", "age": 30}],
+        dpi_events=[
+            {"event_id": n, "msisdn": "01", "latitude": latitude, "longitude": longitude}
+            for n, (latitude, longitude) in enumerate(places)
+        ],
+    )
+    shadowed = vouchers.assign_vouchers_shadowed(spark, folder)
+    assert tuples(shadowed) == [(1, 1, 3, LOCATION), (2, 2, 2, LOCATION)]
