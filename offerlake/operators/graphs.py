@@ -55,6 +55,22 @@ def _followed_by(later: DataFrame, earlier: DataFrame) -> DataFrame:
     return joined.select("node", F.coalesce("onward", "component").alias("component"))
 
 
+def follow_chains(edges: DataFrame, starts: DataFrame) -> DataFrame:
+    """Each ``node`` on the way from ``starts``, where there are no cycles and no node has two edges.
+
+    Every step doubles the length of the edges, so chains of n nodes take log n steps.
+    """
+    reached = starts.toDF("source")
+    while True:
+        edges = materialize_as_table(edges)
+        further = materialize_as_table(edges.join(reached, "source", "left_semi").select("target"))
+        if further.isEmpty():
+            return reached.toDF("node")
+        reached = reached.union(further)
+        first, second = edges.toDF("source", "via"), edges.toDF("via", "target")
+        edges = join_skewed(first, second, ["via"], "inner", spread_by="source").drop("via")
+
+
 def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
     """Each ``node`` with its ``score``, ``weight_in`` and ``weight_out``; edges have a ``weight``.
 

@@ -5,11 +5,11 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from offerlake.operators.joins import broadcast_if_small
-from offerlake.operators.sequences import assign_ids, next_id
+from offerlake.operators.joins import HotKeys, broadcast_if_small
 from offerlake.operators.spatial import Coverage, store_distance_km, store_positions
 from offerlake.plans.rankings import TOP_RANKS, access_counts, rank_domains
-from offerlake.sources.lake import append_rows, copy_tables, read_table, replace_table, table_path
+from offerlake.sources.lake import copy_tables, read_table, replace_table, table_path
+from offerlake.sources.voucher_log import VoucherLog
 from offerlake.targeting.campaigns import target_pairs
 from offerlake.targeting.eligibility import split_by_position, with_profile
 from offerlake.targeting.inputs import read_eligible_events, read_events, read_rulebook
@@ -21,7 +21,7 @@ from offerlake.targeting.rules import (
     voucher_record,
     within_age_band,
 )
-from offerlake.workspace import materialize, output_folder
+from offerlake.workspace import output_folder
 
 
 def enrich_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,7 +72,9 @@ def assign_vouchers(
     Events that would be eligible but for their coordinates go to ``rejected_events``.
     """
     profiles = read_table(spark, data_dir, "crm_data")
-    eligible, rejected = split_by_position(with_profile(read_events(spark, data_dir), profiles))
+    hot = HotKeys.of(read_table(spark, data_dir, "dpi_events"), ["msisdn"])
+    placed, misplaced = split_by_position(read_events(spark, data_dir))
+    eligible, rejected = (with_profile(events, profiles, hot) for events in (placed, misplaced))
     replace_table(rejected, table_path(output_folder(spark, output_dir), "rejected_events"))
     return voucher_record(read_rulebook(spark, data_dir, distance_divisor).award(eligible))
 
@@ -112,14 +114,13 @@ def append_voucher_log(
 ) -> DataFrame:
     """Target all events and append the vouchers to the log, under consecutive ids by arrival.
 
-    The log in ``output_dir`` starts as a copy of the one in ``data_dir``.
+    If ``output_dir`` has no log yet, it starts with a copy of the one in ``data_dir``.
     """
     folder = output_folder(spark, output_dir)
+    log = VoucherLog(spark, folder)
     copy_tables(spark, data_dir, folder, "log_voucher")
-    log = read_table(spark, folder, "log_voucher")
-    vouchers = materialize(_vouchers(spark, data_dir).withColumnRenamed("id", "event_id"))
-    numbered = assign_ids(vouchers, ["created_at", "event_id"], "id", next_id(log))
-    append_rows(numbered.select(*log.columns), table_path(folder, "log_voucher"))
+    vouchers = _vouchers(spark, data_dir).withColumnRenamed("id", "event_id")
+    numbered = log.append(vouchers, ["created_at", "event_id"])
     return numbered.select("id", "event_id", "msisdn", "store_id", "type_ad", "created_at")
 
 

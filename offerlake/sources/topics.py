@@ -17,6 +17,8 @@ from offerlake.sources.lake import append_rows, read_or_empty, stream_parquet
 MESSAGE_COLUMNS = {**TABLES["dpi_messages"], "headers": "map<string,string>"}
 
 _OFFSET_BITS = 48
+# About what a message takes in a Parquet file.
+_STORED_MESSAGE_BYTES = 40
 
 
 @dataclass(frozen=True)
@@ -40,9 +42,10 @@ class FolderTopic:
         """All messages published so far."""
         return read_or_empty(spark, self.path, MESSAGE_COLUMNS)
 
-    def stream(self, spark: SparkSession) -> DataFrame:
-        """The messages as a stream."""
-        return stream_parquet(spark, self.path, MESSAGE_COLUMNS)
+    def stream(self, spark: SparkSession, batch_messages: int | None = None) -> DataFrame:
+        """The messages as a stream, in micro-batches of whole files with about so many in all."""
+        batch_bytes = batch_messages and batch_messages * _STORED_MESSAGE_BYTES
+        return stream_parquet(spark, self.path, MESSAGE_COLUMNS, batch_bytes)
 
 
 @dataclass(frozen=True)
@@ -61,9 +64,10 @@ class KafkaTopic:
         """All messages that the topic retains."""
         return from_kafka_records(spark.read.format("kafka").options(**self._options()).load())
 
-    def stream(self, spark: SparkSession) -> DataFrame:
-        """The messages as a stream."""
-        records = spark.readStream.format("kafka").options(**self._options()).load()
+    def stream(self, spark: SparkSession, batch_messages: int | None = None) -> DataFrame:
+        """The messages as a stream, in micro-batches of at most so many."""
+        limits = {"maxOffsetsPerTrigger": batch_messages} if batch_messages else {}
+        records = spark.readStream.format("kafka").options(**self._options(), **limits).load()
         return from_kafka_records(records)
 
     def _options(self) -> dict[str, str]:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from offerlake.functions.clock import DAY, HOUR, micros, micros_between
 from offerlake.functions.geo import haversine_km
 from offerlake.functions.text import is_filled
+from offerlake.operators.graphs import follow_chains
 from offerlake.operators.joins import HotKeys
 from offerlake.operators.ranking import first_row_per_key
 from offerlake.operators.sequences import look_back
@@ -20,7 +21,8 @@ from offerlake.operators.spatial import Coverage, located, store_positions
 from offerlake.plans.events import EVENT_CONTENT
 from offerlake.schemas import TABLES
 from offerlake.sources.lake import read_table
-from offerlake.streaming.job import ARRIVAL_DISORDER, INCREMENTS, StreamJob, batch_time, duration
+from offerlake.streaming.gate import ARRIVAL_DISORDER, GatedJob
+from offerlake.streaming.job import INCREMENTS, StreamJob, batch_time, duration
 from offerlake.workspace import materialize
 
 _RECIPIENT = ("msisdn", "store_id")
@@ -41,7 +43,7 @@ _ENTRY_COLUMNS = {
 }
 
 
-class ResendFilter(StreamJob):
+class ResendFilter(GatedJob):
     """Passes an event unless a copy of it, passed or not, arrived at most ``pause`` before.
 
     Copies are aggregated in windows of two pauses that slide by one. Of a window's second half only
@@ -51,8 +53,14 @@ class ResendFilter(StreamJob):
 
     output_mode = "update"
 
-    def __init__(self, spark: SparkSession, output_dir: str | None = None, pause: timedelta = HOUR):
-        super().__init__(spark, output_dir)
+    def __init__(
+        self,
+        spark: SparkSession,
+        output_dir: str | None = None,
+        disorder: timedelta = ARRIVAL_DISORDER,
+        pause: timedelta = HOUR,
+    ):
+        super().__init__(spark, output_dir, disorder)
         self.pause = pause
         self.passed = self.table("dpi_events", TABLES["dpi_events"])
 
@@ -64,7 +72,7 @@ class ResendFilter(StreamJob):
         arrival = F.struct("received_at", "event_id", "batch_time")
         silence = micros_between("previous", "first.received_at")
         return (
-            stream.withWatermark("received_at", duration(ARRIVAL_DISORDER))
+            stream.withWatermark("received_at", duration(self.disorder))
             .select("*", window, own_id, batch_time().alias("batch_time"))
             .groupBy(*EVENT_CONTENT, "own_id", "window")
             .agg(
@@ -135,18 +143,22 @@ class FrequencyCap(StreamJob):
         return queues.select(*_RECIPIENT, deliveries.alias("deliveries"))
 
     def _thinned(self, vouchers: DataFrame, hot: HotKeys) -> DataFrame:
-        """Reduce hot recipients to their deliveries, one aggregation each, so none is collected."""
-        kept = vouchers.where(~hot.holds())
-        crowded = due = materialize(vouchers.where(hot.holds()))
-        while True:
-            earliest = due.groupBy(*_RECIPIENT).agg(F.min(F.struct("created_at", "id")).alias("v"))
-            earliest = materialize(earliest)
-            if earliest.isEmpty():
-                return kept
-            kept = kept.unionByName(earliest.select(*_RECIPIENT, "v.*"))
-            # One row per hot key, of which there are only so many.
-            due = crowded.join(F.broadcast(earliest), list(_RECIPIENT))
-            due = due.where(self._has_waited("v.created_at", "created_at"))
+        """Reduce hot recipients to their deliveries, so that their vouchers are never collected.
+
+        Each voucher points to the first that is due after it. The deliveries are the chain of those
+        pointers from a recipient's first voucher.
+        """
+        crowded = vouchers.where(hot.holds()).groupBy(*_RECIPIENT, "created_at")
+        moments = materialize(crowded.agg(F.min("id").alias("id")))
+        waited = F.col("waited")
+        timeline = moments.withColumn("waited", F.explode(F.lit([0, micros(self.wait)])))
+        timeline = timeline.withColumn("countdown", -F.unix_micros("created_at") - waited)
+        upcoming = {"due": F.when(waited == 0, F.col("id"))}
+        linked = look_back(timeline, _RECIPIENT, ["countdown", "waited"], latest=upcoming, hot=hot)
+        pointers = linked.where(waited > 0).select("id", "due").toDF("source", "target").dropna()
+        firsts = moments.groupBy(*_RECIPIENT).agg(F.min_by("id", "created_at").alias("node"))
+        delivered = follow_chains(pointers, firsts.select("node")).toDF("id")
+        return vouchers.where(~hot.holds()).unionByName(moments.join(delivered, "id", "left_semi"))
 
 
 class GeofenceEntries(StreamJob):

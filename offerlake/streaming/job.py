@@ -1,6 +1,5 @@
 """What all streaming jobs share: saved progress, repeatable writes, and replaying a table."""
 
-import logging
 from abc import ABC, abstractmethod
 from datetime import timedelta
 from itertools import pairwise
@@ -13,13 +12,8 @@ from offerlake.sources.keyed_table import VersionedTable
 from offerlake.sources.lake import read_or_empty, replace_table, stream_parquet, table_path
 from offerlake.workspace import output_folder
 
-logger = logging.getLogger(__name__)
-
 INCREMENTS = 3
 
-# How far out of arrival order a source may deliver rows before they count as late.
-ARRIVAL_DISORDER = timedelta(minutes=10)
-
 
 class StreamJob(ABC):
     """A streaming query whose tables and saved progress all lie in one folder.
@@ -62,13 +56,12 @@ class StreamJob(ABC):
         finally:
             for query in queries:
                 query.stop()
-                _report_late_rows(query)
 
     def replay(self, table: DataFrame, order: str, increments: int = INCREMENTS) -> DataFrame:
-        """Backfill the job from a stored table, restarting it for each increment."""
+        """Catch up with a stored table, restarting for each increment of the rows not seen yet."""
         feed = Feed(table, self.folder)
-        for number, part in enumerate(consecutive_parts(table, order, increments)):
-            feed.deliver(part, number)
+        for part in consecutive_parts(feed.waiting, order, increments):
+            feed.deliver(part)
             self.run(feed.stream())
         return self.read()
 
@@ -106,16 +99,21 @@ class CarriedState:
 
 
 class Feed:
-    """A folder through which a stored table reaches a stream, one numbered part at a time."""
+    """A folder through which a stored table reaches a stream, one part at a time.
+
+    The table's first column is its key. Rows that reached the folder in an earlier run are not
+    ``waiting`` any more, so a table that has grown delivers just its new rows.
+    """
 
     def __init__(self, table: DataFrame, folder: str):
-        self._table = table
         path = table_path(folder, "feed")
         self._parts = VersionedTable(table.sparkSession, path, dict(table.dtypes), "part")
+        self.waiting = table.join(self._parts.history(), table.columns[0], "left_anti")
 
-    def deliver(self, part: Column, number: int) -> None:
-        """Let the rows that meet a condition arrive, unless this part has arrived before."""
-        self._parts.write_once(self._table.where(part), number)
+    def deliver(self, part: Column) -> None:
+        """Let the waiting rows that meet a condition arrive. Parts must not overlap."""
+        number = max(self._parts.list_versions(), default=0) + 1
+        self._parts.write(self.waiting.where(part), number)
 
     def stream(self) -> DataFrame:
         """The delivered rows as a stream."""
@@ -143,9 +141,3 @@ def batch_time() -> Column:
     Kept in an aggregate, it tells a row that is new in this batch from one that is only updated.
     """
     return F.current_timestamp()
-
-
-def _report_late_rows(query: StreamingQuery) -> None:
-    for batch in query.recentProgress:
-        if any(operator.numRowsDroppedByWatermark for operator in batch.stateOperators):
-            logger.error("Batch %d dropped rows that came out of arrival order.", batch.batchId)

@@ -1,5 +1,6 @@
 """Running the controls, dashboards and monitors on a table that keeps growing."""
 
+from datetime import timedelta
 from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,6 +9,7 @@ from offerlake.schemas import TABLES
 from offerlake.sources.lake import read_table, stream_parquet, table_path
 from offerlake.streaming.controls import FrequencyCap, GeofenceEntries, ResendFilter
 from offerlake.streaming.dashboards import HourlyVouchers, LiveTopDomains
+from offerlake.streaming.gate import ARRIVAL_DISORDER
 from offerlake.streaming.job import StreamJob
 from offerlake.streaming.monitors import LiveSessions, TrafficWindows
 
@@ -19,13 +21,18 @@ def follow_events(
     output_dir: str,
     *,
     interval: str | None = None,
+    disorder: timedelta = ARRIVAL_DISORDER,
 ) -> DataFrame:
-    """Keep a view of ``dpi_events`` current: at every ``interval``, or else once."""
+    """Keep a view of ``dpi_events`` current: at every ``interval``, or else once.
+
+    Geofences take events as they come. The other views set aside, with a reason, those that come
+    over ``disorder`` (in minutes on the command line) out of arrival order.
+    """
     if view == "geofences":
         job = GeofenceEntries(spark, read_table(spark, data_dir, "ads_config"), output_dir)
     else:
         jobs = {"resends": ResendFilter, "windows": TrafficWindows, "sessions": LiveSessions}
-        job = jobs[view](spark, output_dir)
+        job = jobs[view](spark, output_dir, disorder)
     return _follow(job, data_dir, "dpi_events", interval)
 
 

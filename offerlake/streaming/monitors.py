@@ -9,14 +9,13 @@ from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from offerlake.functions.clock import HOUR, micros, micros_between
 from offerlake.functions.text import blank_to_null, is_filled
 from offerlake.operators.sessions import SESSION_GAP, as_spans, merged_span, number_sessions
-from offerlake.schemas import TABLES
 from offerlake.sources.lake import read_table
-from offerlake.streaming.job import ARRIVAL_DISORDER, INCREMENTS, StreamJob, batch_time, duration
+from offerlake.streaming.gate import ARRIVAL_DISORDER, GatedJob
+from offerlake.streaming.job import INCREMENTS, batch_time, duration
 from offerlake.workspace import materialize
 
 CLOCK_TOLERANCE = timedelta(hours=2)
@@ -36,37 +35,13 @@ _SESSION_COLUMNS = {
 }
 
 
-class SetAside(StreamJob):
-    """Stores the events that a monitor does not use."""
+class Monitor(GatedJob):
+    """A job that counts only the events that are on time."""
 
-    def __init__(self, spark: SparkSession, output_dir: str):
-        super().__init__(spark, output_dir)
-        self.events = self.table("dpi_events", TABLES["dpi_events"])
-
-    def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        self.events.write(batch, batch_id)
-
-    def read(self) -> DataFrame:
-        return self.events.history().drop("batch_id")
-
-
-class Monitor(StreamJob):
-    """A job that sees only usable events, while a second query stores the rest in ``set_aside``."""
-
-    def __init__(self, spark: SparkSession, output_dir: str | None = None):
-        super().__init__(spark, output_dir)
-        self.set_aside = SetAside(spark, f"{self.folder}/set_aside")
-
-    def usable(self) -> Column:
-        """Which events the job counts; never null."""
+    def fault(self) -> Column:
         drift = F.abs(micros_between("event_time", "received_at"))
-        return F.col("event_time").isNotNull() & (drift <= micros(CLOCK_TOLERANCE))
-
-    def start(self, stream: DataFrame, interval: str | None = None) -> list[StreamingQuery]:
-        return [
-            *super().start(stream.where(self.usable()), interval),
-            *self.set_aside.start(stream.where(~self.usable()), interval),
-        ]
+        untimed = F.when(F.isnull("event_time"), "missing_event_time")
+        return untimed.when(drift > micros(CLOCK_TOLERANCE), "not_on_time")
 
 
 class TrafficWindows(Monitor):
@@ -78,13 +53,18 @@ class TrafficWindows(Monitor):
 
     output_mode = "update"
 
-    def __init__(self, spark: SparkSession, output_dir: str | None = None):
-        super().__init__(spark, output_dir)
+    def __init__(
+        self,
+        spark: SparkSession,
+        output_dir: str | None = None,
+        disorder: timedelta = ARRIVAL_DISORDER,
+    ):
+        super().__init__(spark, output_dir, disorder)
         self.windows = self.table("traffic_windows", _WINDOW_COLUMNS)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         # One usable clock may be ahead by the tolerance while the next is behind by as much.
-        lateness = 2 * CLOCK_TOLERANCE + ARRIVAL_DISORDER
+        lateness = 2 * CLOCK_TOLERANCE + self.disorder
         total_and_own = F.array_distinct(F.array(F.lit(None), blank_to_null("msisdn")))
         return (
             stream.withWatermark("event_time", duration(lateness))
@@ -121,20 +101,25 @@ class LiveSessions(Monitor):
     events with the open sessions of the one before, and closes those that no event can reach now.
     """
 
-    def __init__(self, spark: SparkSession, output_dir: str | None = None):
-        super().__init__(spark, output_dir)
+    def __init__(
+        self,
+        spark: SparkSession,
+        output_dir: str | None = None,
+        disorder: timedelta = ARRIVAL_DISORDER,
+    ):
+        super().__init__(spark, output_dir, disorder)
         self.closed = self.table("closed_sessions", _SESSION_COLUMNS)
         self.open = self.state("open_sessions", {**_SESSION_COLUMNS, "batch_id": "int"})
 
-    def usable(self) -> Column:
-        return super().usable() & is_filled("msisdn")
+    def fault(self) -> Column:
+        return super().fault().when(~is_filled("msisdn"), "missing_msisdn")
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         still_open = self.open.left_by(batch_id - 1).drop("batch_id")
         spans = as_spans(batch).select(*_SESSION_COLUMNS).unionByName(still_open)
         sessions = number_sessions(spans).groupBy("msisdn", "session_no").agg(*merged_span())
         idle = micros_between("session_end", batch.agg(F.max("received_at")).scalar())
-        reachable = idle <= micros(SESSION_GAP + CLOCK_TOLERANCE + ARRIVAL_DISORDER)
+        reachable = idle <= micros(SESSION_GAP + CLOCK_TOLERANCE + self.disorder)
         sessions = materialize(sessions.withColumn("is_open", F.coalesce(reachable, F.lit(True))))
         self.closed.write(sessions.where(~F.col("is_open")), batch_id)
         self.open.save(sessions.where("is_open").withColumn("batch_id", F.lit(batch_id)), batch_id)

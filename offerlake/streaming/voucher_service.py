@@ -1,18 +1,20 @@
 """The voucher service: events in, vouchers out."""
 
+import hashlib
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offerlake.operators.costly import use_all_cores
-from offerlake.operators.joins import broadcast_if_small
+from offerlake.operators.joins import HotKeys, fits_broadcast, row_bytes
 from offerlake.plans.events import unpack_messages
 from offerlake.plans.profiles import ProfileTable
-from offerlake.schemas import EVENT_FIELDS, TABLES
+from offerlake.schemas import EVENT_FIELDS
 from offerlake.sources.database import Database
-from offerlake.sources.lake import copy_tables, read_table
+from offerlake.sources.lake import copy_tables, read_table, uri_of
 from offerlake.sources.topics import open_topic
+from offerlake.sources.voucher_log import LOG_COLUMNS, LOG_TABLE, VoucherLog
 from offerlake.streaming.job import INCREMENTS, Feed, StreamJob
 from offerlake.targeting.eligibility import split_by_position, with_profile
 from offerlake.targeting.inputs import read_rulebook
@@ -20,7 +22,10 @@ from offerlake.targeting.rules import SERVICE_DIVISOR, Rulebook, voucher_record
 from offerlake.workspace import materialize, output_folder
 
 MIDWAY = datetime(2024, 1, 16, tzinfo=UTC)
+BATCH_MESSAGES = 100_000_000
 
+# What the service logs besides the columns of the log.
+_ORIGIN_COLUMNS = {"message_id": "bigint", "run_no": "int"}
 _QUARANTINE_COLUMNS = {
     "event_id": "bigint",
     "received_at": "timestamp",
@@ -34,6 +39,9 @@ class VoucherService(StreamJob):
     Campaigns stay as they were at the start, while profiles are read anew for every micro-batch.
     Unusable input goes to ``quarantine`` with a reason, and the stream goes on. With a ``mirror``,
     vouchers are also appended to that database's ``log_voucher``.
+
+    The log lies in ``log_dir``, or else in the job's own folder, and may hold other vouchers. A
+    voucher has the id of its message unless one of those has it already.
     """
 
     def __init__(
@@ -44,35 +52,62 @@ class VoucherService(StreamJob):
         output_dir: str | None = None,
         run_no: int = 1,
         mirror: Database | None = None,
+        log_dir: str | None = None,
     ):
         super().__init__(spark, output_dir)
         self.rules = rules.frozen()
         self.profiles = profiles
         self.run_no = run_no
         self.mirror = mirror
-        self.log = self.table("log_voucher", {**TABLES["log_voucher"], "run_no": "int"})
+        self.log = VoucherLog(spark, log_dir or self.folder)
         self.quarantine = self.table("quarantine", _QUARANTINE_COLUMNS)
-        self.log.create()
+        # A batch is written here first. Its folder stays, and tells a repeat that it is done.
+        self._outbox = self.table("outbox", LOG_COLUMNS | _ORIGIN_COLUMNS)
+        self._name = f"service-{hashlib.sha1(uri_of(spark, self.folder).encode()).hexdigest()[:12]}"
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        batch = materialize(_as_events(batch))
-        # Picking out the batch's subscribers spares a short batch from shuffling all profiles.
-        numbers = broadcast_if_small(batch.select("msisdn").distinct())
-        profiles = self.profiles.read().join(numbers, "msisdn", "left_semi")
-        eligible, misplaced = split_by_position(materialize(with_profile(batch, profiles)))
-        bad_json = batch.where(~F.col("is_event")).withColumn("reason", F.lit("bad_json"))
-        self.quarantine.write(bad_json.unionByName(misplaced.drop("age", "gender")), batch_id)
+        eligible, unusable = self._screened(materialize(_as_events(batch)))
+        self.quarantine.write(unusable, batch_id)
         vouchers = voucher_record(self.rules.award(eligible))
-        is_new = self.log.write_once(vouchers.withColumn("run_no", F.lit(self.run_no)), batch_id)
-        if self.mirror:
-            logged = self.log.read_version(batch_id).drop("run_no")
-            if is_new:
-                self.mirror.append(logged, "log_voucher")
-            else:
-                self.mirror.append_missing(logged, "log_voucher", "id")
+        origin = {"message_id": F.col("id"), "run_no": F.lit(self.run_no)}
+        self._log_once(vouchers.withColumns(origin), batch_id)
 
     def read(self) -> DataFrame:
-        return self.log.history().select(*TABLES["log_voucher"])
+        return self.log.read()
+
+    def read_with_origin(self) -> DataFrame:
+        """The vouchers that the service logged, with their ``message_id`` and ``run_no``."""
+        return self.log.read(**_ORIGIN_COLUMNS).where(F.isnotnull("message_id"))
+
+    def _screened(self, events: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The eligible events with their profiles, and the rows for the quarantine.
+
+        A short batch picks out its own subscribers' profiles, so that no others are shuffled.
+        """
+        numbers = events.select("msisdn")
+        if fits_broadcast(self.spark, numbers.agg(F.sum(row_bytes(numbers))).first()[0] or 0):
+            hot, profiles = HotKeys.none(events, ["msisdn"]), self.profiles.read(F.broadcast(numbers))
+        else:
+            hot, profiles = HotKeys.of(events, ["msisdn"]), self.profiles.read()
+        parts = split_by_position(events.where("is_event"))
+        eligible, misplaced = (with_profile(part, profiles, hot) for part in parts)
+        bad_json = events.where(~F.col("is_event")).withColumn("reason", F.lit("bad_json"))
+        return eligible, bad_json.unionByName(misplaced.drop("age", "gender"))
+
+    def _log_once(self, vouchers: DataFrame, batch_id: int) -> None:
+        others = self.log.written_by_others(self._name)
+        if others is not None:
+            vouchers = self.log.with_free_ids(vouchers, others)
+        is_new = self._outbox.write_once(vouchers, batch_id)
+        written = self._outbox.read_version(batch_id)
+        if self.mirror and is_new:
+            self.mirror.append_once(written.select(*LOG_COLUMNS), LOG_TABLE)
+        elif self.mirror:
+            self.mirror.append_missing(written.select(*LOG_COLUMNS), LOG_TABLE, "id")
+        # Ids that are not those of messages must count as another writer's from now on.
+        renumbered = others is not None and not written.where("id != message_id").isEmpty()
+        writer = "renumbered" if renumbered else self._name
+        self.log.take_files(self._outbox.folder_of(batch_id), writer)
 
 
 def _as_events(batch: DataFrame) -> DataFrame:
@@ -96,15 +131,20 @@ def serve_vouchers(
     interval: str | None = None,
     run_no: int = 1,
     mirror: Database | None = None,
+    dimensions: str | None = None,
+    log_dir: str | None = None,
+    batch_messages: int = BATCH_MESSAGES,
 ) -> None:
     """Run the voucher service on a topic, from where it last stopped.
 
-    With an ``interval`` such as "30 seconds" it keeps running; without, it stops once caught up.
+    With an ``interval`` such as "30 seconds" it keeps running; without, it stops once caught up. A
+    backlog is worked off in micro-batches of about ``batch_messages``, each saved as it finishes.
+    Campaigns and profiles come from ``dimensions``, a JDBC URL or folder, or else from ``data_dir``.
     """
-    rules = read_rulebook(spark, data_dir, distance_divisor)
-    profiles = ProfileTable(spark, data_dir)
-    service = VoucherService(spark, rules, profiles, output_dir, run_no, mirror)
-    service.run(open_topic(topic).stream(spark), interval)
+    rules = read_rulebook(spark, dimensions or data_dir, distance_divisor)
+    profiles = ProfileTable(spark, data_dir, dimensions)
+    service = VoucherService(spark, rules, profiles, output_dir, run_no, mirror, log_dir)
+    service.run(open_topic(topic).stream(spark, batch_messages), interval)
 
 
 def stream_vouchers(
@@ -133,12 +173,11 @@ def resume_voucher_stream(
     feed = Feed(read_table(spark, data_dir, "dpi_messages"), folder)
     early = F.col("received_at") < stop_at
     for run_no, arrivals in enumerate([early, ~early, F.lit(False)], start=1):
-        feed.deliver(arrivals, run_no)
+        feed.deliver(arrivals)
         service = VoucherService(spark, rules, profiles, folder, run_no)
         service.run(feed.stream())
-    return service.log.history().select(
-        F.col("id").alias("message_id"), "msisdn", "store_id", "type_ad", "run_no"
-    )
+    columns = "message_id", "msisdn", "store_id", "type_ad", "run_no"
+    return service.read_with_origin().select(*columns)
 
 
 def stream_profile_refresh(
@@ -153,15 +192,19 @@ def stream_profile_refresh(
     feed = Feed(read_table(spark, data_dir, "dpi_events"), folder)
     early = F.col("received_at") < edit_at
 
-    feed.deliver(early, 1)
+    if profiles.edits.list_versions():
+        # An earlier replay finishes with its edits. The early events of this one go without.
+        service.run(feed.stream())
+        profiles.edits.upsert(updates.limit(0), 1)
+    feed.deliver(early)
     (query,) = service.start(feed.stream(), interval="0 seconds")
     try:
         query.processAllAvailable()
         profiles.edits.upsert(updates, 1, prefer=[F.desc("update_id")])
-        feed.deliver(~early, 2)
+        feed.deliver(~early)
         query.processAllAvailable()
     finally:
         query.stop()
-    return service.read().select(
-        F.col("id").alias("event_id"), "msisdn", "age", "store_id", "type_ad"
+    return service.read_with_origin().select(
+        F.col("message_id").alias("event_id"), "msisdn", "age", "store_id", "type_ad"
     )
