@@ -1,13 +1,16 @@
 """The gold table: top domains per category, upserted by a scheduled job, one version per run.
 
-An upsert never deletes, so a domain that leaves the top ranks keeps its last row.
+An upsert never deletes, so a domain that leaves the top ranks keeps its last row until a
+run overwrites the table.
 
 ``run_daily_gold`` is what a scheduler calls. The jobs that take ``cutoffs`` catch a new table up
 with a stored log, by one run before each cutoff and a last one over all of it.
 """
 
+import json
 import logging
 from collections.abc import Sequence
+from contextlib import suppress
 from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +19,6 @@ from pyspark.sql import functions as F
 from offerlake.functions.clock import DAY, midnight
 from offerlake.operators.joins import join_null_safe
 from offerlake.operators.ranking import head
-from offerlake.plans.extract import open_voucher_log
 from offerlake.plans.rankings import (
     COUNT_COLUMNS,
     PAIR,
@@ -24,9 +26,10 @@ from offerlake.plans.rankings import (
     access_counts,
     rank_domains,
 )
+from offerlake.sources.increments import open_voucher_log, read_increment
 from offerlake.sources.keyed_table import KeyedTable, VersionedTable
-from offerlake.sources.lake import empty_table, read_table, table_path
-from offerlake.workspace import materialize, output_folder
+from offerlake.sources.lake import empty_table, list_folder, read_note, table_path, write_note
+from offerlake.workspace import materialize, materialize_as_table, output_folder
 
 logger = logging.getLogger(__name__)
 
@@ -57,32 +60,49 @@ class GoldTable(KeyedTable):
             return VersionedTable(spark, table_path(folder, f"{name}_{suffix}"), columns, "run_no")
 
         self.rejected = beside("rejected", RANKING_COLUMNS)
-        self._counts = beside("counts", {**COUNT_COLUMNS, "newest": "timestamp"})
+        self.leaders = beside("leaders", RANKING_COLUMNS)
+        counts = table_path(folder, f"{name}_counts")
+        self.counts = KeyedTable(spark, counts, COUNT_COLUMNS, "run_no", PAIR)
+        self._bookmarks = f"{folder}/{name}_bookmarks"
 
-    def refresh(self, log: DataFrame, run_no: int) -> None:
-        """Rank the whole log and upsert the leaders as version ``run_no``."""
-        self._publish(access_counts(log), run_no)
+    def refresh(
+        self, log: str, run_no: int, cutoff: datetime | None = None, *, overwrite: bool = False
+    ) -> None:
+        """Rank the log before ``cutoff``, or all of it, and store the leaders as version ``run_no``.
 
-    def refresh_incrementally(self, log: DataFrame, run_no: int) -> None:
-        """Like ``refresh``, but reading only rows created after those that earlier runs read.
+        ``log`` is a Parquet table or a JDBC URL. To ``overwrite`` drops the stale rows.
+        """
+        counts = access_counts(open_voucher_log(self.spark, log, cutoff))
+        self._publish(materialize(rank_domains(counts)), run_no, overwrite)
+
+    def refresh_incrementally(
+        self, log: str, run_no: int, cutoff: datetime | None = None, *, overwrite: bool = False
+    ) -> None:
+        """Like ``refresh``, but reading only rows that no earlier run has counted, late ones too.
 
-        Top lists cannot be merged, so each run stores all counts, with the time they reach up to.
-        It builds only on an earlier run's counts, so a repeated run counts nothing twice. ``log``
-        must be complete up to its newest row: cut a live log at a moment that has passed.
+        Just the counts that change are stored. Counts only grow, so the new leaders are among those
+        and the old leaders. A run is built on only once it has left its bookmark, which it does last;
+        so neither a repeated nor a failed one counts anything twice.
         """
-        earlier_runs = [version for version in self._counts.list_versions() if version < run_no]
-        counted = empty_table(self.spark, self._counts.columns)
-        if earlier_runs:
-            counted = self._counts.read_version(earlier_runs[-1])
-            read_up_to = counted.agg(F.unix_micros(F.max("newest"))).first()[0]
-            log = log.where(F.col("created_at") > F.timestamp_micros(F.lit(read_up_to)))
-        counts = (
-            counted.union(log.select(*PAIR, F.lit(1), "created_at"))
-            .groupBy(*PAIR)
-            .agg(F.sum("access_count").alias("access_count"), F.max("newest").alias("newest"))
-        )
-        self._counts.write(counts, run_no)
-        self._publish(self._counts.read_version(run_no).drop("newest"), run_no)
+        runs = sorted(map(int, list_folder(self.spark, self._bookmarks)))
+        if runs and run_no < runs[-1]:
+            # Later runs build on the counts of this one, so those must stay as they are.
+            self.refresh(log, run_no, cutoff, overwrite=overwrite)
+            return
+        write_note(self.spark, f"{self._bookmarks}/{run_no}", "")
+        base, bookmark = self._last_finished(runs)
+        increment = read_increment(self.spark, log, bookmark, cutoff)
+        gains = access_counts(increment.rows)
+        if increment.from_start:
+            self.counts.overwrite(gains, run_no)
+            contenders = self.counts.read_version(run_no)
+        else:
+            self.counts.upsert(self._added_to_stored(materialize_as_table(gains), base), run_no)
+            old_leaders = self.leaders.read_version(base).drop("rank")
+            contenders = _highest(self.counts.read_version(run_no).union(old_leaders))
+        self.leaders.write(rank_domains(contenders), run_no)
+        self._publish(self.leaders.read_version(run_no), run_no, overwrite)
+        write_note(self.spark, f"{self._bookmarks}/{run_no}", json.dumps(increment.bookmark))
 
     def preview(self, rows: int = PREVIEW_ROWS) -> DataFrame:
         """The first current rows by category and rank."""
@@ -113,12 +133,28 @@ class GoldTable(KeyedTable):
             *(F.lit(value).cast(kind).alias(name) for value, (name, kind) in values)
         )
 
-    def _publish(self, counts: DataFrame, run_no: int) -> None:
-        ranking = materialize(rank_domains(counts))
+    def _last_finished(self, runs: list[int]) -> tuple[int | None, dict]:
+        """The latest run that left a whole bookmark, and that bookmark."""
+        for run_no in reversed(runs):
+            with suppress(json.JSONDecodeError):
+                return run_no, json.loads(read_note(self.spark, f"{self._bookmarks}/{run_no}"))
+        return None, {}
+
+    def _added_to_stored(self, gains: DataFrame, run_no: int) -> DataFrame:
+        """The new totals of the pairs that gained. Other stored counts are dropped at the scan."""
+        stored = _highest(join_null_safe(self.counts.live_rows(run_no), gains, PAIR, "left_semi"))
+        return gains.union(stored).groupBy(*PAIR).agg(F.sum("access_count").alias("access_count"))
+
+    def _publish(self, ranking: DataFrame, run_no: int, overwrite: bool) -> None:
         keyed = F.col("domain").isNotNull()
         self.rejected.write(ranking.where(~keyed), run_no)
         strongest = [F.desc("access_count"), F.asc_nulls_last("new_category")]
-        self.upsert(ranking.where(keyed), run_no, prefer=strongest)
+        store = self.overwrite if overwrite else self.upsert
+        store(ranking.where(keyed), run_no, prefer=strongest)
+
+
+def _highest(counts: DataFrame) -> DataFrame:
+    return counts.groupBy(*PAIR).agg(F.max("access_count").alias("access_count"))
 
 
 def run_daily_gold(
@@ -129,27 +165,29 @@ def run_daily_gold(
     *,
     by_pair: bool = False,
     incrementally: bool = False,
+    overwrite: bool = False,
 ) -> DataFrame:
     """Rank the log up to the end of a UTC date, upsert the result, and preview the gold table.
 
     ``log`` is a Parquet table or a JDBC URL. The version is the date, written like 20240131, so
-    running a date again replaces its version.
+    running a date again replaces its version. To ``overwrite`` drops domains that no longer lead.
     """
     gold = GoldTable(spark, output_dir, by_pair=by_pair)
-    rows = open_voucher_log(spark, log).where(F.col("created_at") < midnight(run_date + DAY))
     refresh = gold.refresh_incrementally if incrementally else gold.refresh
-    refresh(rows, int(f"{run_date:%Y%m%d}"))
+    refresh(log, int(f"{run_date:%Y%m%d}"), midnight(run_date + DAY), overwrite=overwrite)
     return gold.preview()
 
 
-def preview_gold(spark: SparkSession, output_dir: str, *, rows: int = PREVIEW_ROWS) -> DataFrame:
+def preview_gold(
+    spark: SparkSession, output_dir: str, *, rows: int = PREVIEW_ROWS, by_pair: bool = False
+) -> DataFrame:
     """The first rows of a stored gold table by category and rank."""
-    return GoldTable(spark, output_dir).preview(rows)
+    return GoldTable(spark, output_dir, by_pair=by_pair).preview(rows)
 
 
-def count_gold_reads(spark: SparkSession, output_dir: str) -> DataFrame:
+def count_gold_reads(spark: SparkSession, output_dir: str, *, by_pair: bool = False) -> DataFrame:
     """Count a stored gold table in full and since its second latest version."""
-    return GoldTable(spark, output_dir).compare_reads()
+    return GoldTable(spark, output_dir, by_pair=by_pair).compare_reads()
 
 
 def catch_up(
@@ -164,10 +202,8 @@ def catch_up(
     """Run the gold job on the log as it stood at each cutoff, and then on all of it."""
     gold = GoldTable(spark, output_folder(spark, output_dir), by_pair=by_pair)
     refresh = gold.refresh_incrementally if incrementally else gold.refresh
-    log = read_table(spark, data_dir, "log_voucher")
-    earlier_logs = [log.where(F.col("created_at") < cutoff) for cutoff in sorted(cutoffs)]
-    for run_no, log_then in enumerate([*earlier_logs, log], start=1):
-        refresh(log_then, run_no)
+    for run_no, cutoff in enumerate([*sorted(cutoffs), None], start=1):
+        refresh(table_path(data_dir, "log_voucher"), run_no, cutoff)
     return gold
 
 

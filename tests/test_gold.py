@@ -1,13 +1,20 @@
 """The gold table and the daily summary, on a log worked out by hand."""
 
+import os
 from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
 
 from offerlake.plans.dashboard import voucher_summary
-from offerlake.plans.gold import GoldTable, TooFewVersions, compare_gold_reads, run_daily_gold
-from offerlake.sources.lake import read_table, table_path
+from offerlake.plans.gold import (
+    GoldTable,
+    TooFewVersions,
+    compare_gold_reads,
+    preview_gold,
+    run_daily_gold,
+)
+from offerlake.sources.lake import append_rows, read_table, replace_table, table_path
 from tests.support import at, tuples, write_tables
 
 FIRST_DAY = {
@@ -56,24 +63,56 @@ def test_two_daily_runs_and_a_repeat(spark, tables, tmp_path, incrementally):
     assert tuples(gold.rejected.read_version(20240102)) == [("Sports", None, 1, 3)]
 
 
-def test_an_incremental_run_needs_none_of_the_rows_read_before(spark, log, tmp_path):
-    early = F.col("created_at") < at(2)
-    for run_no, rows in enumerate([log.where(early), log.limit(0), log.where(~early)], start=1):
-        gold = GoldTable(spark, str(tmp_path))
-        gold.refresh_incrementally(rows, run_no)
+def test_an_incremental_run_opens_only_new_files_and_stores_only_changes(spark, log, tmp_path):
+    path, early = tmp_path / "the log", F.col("created_at") < at(2)
+    gold = GoldTable(spark, str(tmp_path))
+    append_rows(log.where(early), str(path))
+    gold.refresh_incrementally(str(path), 1, at(2))
+    for file in path.glob("*.parquet"):
+        # The file is deliberately corrupted, keeping its size and time.
+        status = file.stat()
+        file.write_bytes(bytes(status.st_size))
+        os.utime(file, ns=(status.st_atime_ns, status.st_mtime_ns))
+    gold.refresh_incrementally(str(path), 2, at(2))
+    append_rows(log.where(~early), str(path))
+    gold.refresh_incrementally(str(path), 3)
     assert ranks(gold.read_snapshot()) == RANKS_AFTER_SECOND_DAY
+    assert tuples(gold.counts.read_version(3)) == [("Fashion", "g", 10)]
+
+
+@pytest.mark.parametrize("kept_in", ["lake", "database"])
+def test_late_and_same_second_rows_are_counted(spark, log, database, tmp_path, kept_in):
+    address = database.url if kept_in == "database" else str(tmp_path / "log")
+    for day, part in enumerate(["id < 20", "id BETWEEN 20 AND 47", "id > 47"], start=1):
+        if kept_in == "database":
+            database.append(log.where(part), "log_voucher")
+        else:
+            append_rows(log.where(part), address)
+        gold = GoldTable(spark, str(tmp_path), by_pair=True)
+        gold.refresh_incrementally(address, day, at(2) if day < 3 else None)
+    recount = log.groupBy("new_category", "domain").count()
+    assert tuples(gold.counts.read_snapshot().drop("run_no")) == tuples(recount)
+    assert tuples(preview_gold(spark, str(tmp_path), rows=1, by_pair=True), "domain") == [("g",)]
+
+
+def test_a_rewritten_log_is_counted_anew(spark, log, tmp_path):
+    path, gold = str(tmp_path / "log"), GoldTable(spark, str(tmp_path))
+    for run_no, rows in enumerate([log, log.where("domain = 'h'")], start=1):
+        replace_table(rows, path)
+        gold.refresh_incrementally(path, run_no, overwrite=True)
+    assert tuples(gold.read_snapshot()) == [("Sports", "h", 2, 1, 2)]
 
 
-def test_a_run_that_failed_halfway_is_not_counted_twice(spark, log, tmp_path, monkeypatch):
+def test_a_run_that_failed_halfway_is_not_counted_twice(spark, tables, tmp_path, monkeypatch):
     def fail(*arguments, **options):
         raise OSError("disk full")
 
-    gold = GoldTable(spark, str(tmp_path))
-    gold.refresh_incrementally(log.where(F.col("created_at") < at(2)), 1)
+    path, gold = table_path(tables, "log_voucher"), GoldTable(spark, str(tmp_path))
+    gold.refresh_incrementally(path, 1, at(2))
     with monkeypatch.context() as patch, pytest.raises(OSError):
         patch.setattr(gold, "upsert", fail)
-        gold.refresh_incrementally(log, 2)
-    gold.refresh_incrementally(log, 3)
+        gold.refresh_incrementally(path, 2)
+    gold.refresh_incrementally(path, 3)
     assert ("g", 10) in tuples(gold.read_snapshot(), "domain", "access_count")
 
 
@@ -93,3 +132,11 @@ def test_summarizing_a_date_again_replaces_only_that_date(spark, tables, tmp_pat
         (date(2024, 1, 1), None, 43),
         (date(2024, 1, 2), 5, 1),
     ]
+
+
+@pytest.mark.parametrize("dates", [[], [date(2024, 1, 2)]])
+def test_a_date_that_has_lost_its_rows_disappears(spark, tables, tmp_path, dates):
+    shorter = write_tables(tmp_path / "shorter", log_voucher=[{"id": 1, "created_at": at(1)}])
+    voucher_summary(spark, tables, str(tmp_path))
+    summary = voucher_summary(spark, shorter, str(tmp_path), dates=dates)
+    assert tuples(summary, "log_date") == [(date(2024, 1, 1),)]

@@ -1,12 +1,17 @@
 """Files, databases, topics and keyed tables. Numbers and logins are made up for the tests."""
 
+import csv
+import random
+
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from offerlake.plans.extract import IncompleteCopy, copy_voucher_log, open_voucher_log
+from offerlake.plans.extract import IncompleteCopy, copy_voucher_log
 from offerlake.sources.csv_files import parse_csv_lines, read_csv_cells, read_csv_lines
 from offerlake.sources.database import Database
+from offerlake.sources.increments import open_voucher_log
 from offerlake.sources.keyed_table import KeyedTable
 from offerlake.sources.lake import copy_tables, read_table
 from offerlake.sources.topics import (
@@ -60,6 +65,24 @@ def test_keyed_table_reads(scores, tmp_path):
     assert tuples(compacted.history()) == tuples(scores.read_snapshot())
 
 
+def test_an_overwrite_drops_stale_keys_but_no_earlier_version(spark, scores):
+    upsert(scores, 1, ("a", 1), ("b", 1))
+    scores.overwrite(frame(spark, [("b", 2)], "key string, score int"), 2)
+    upsert(scores, 3, ("c", 3))
+    assert tuples(scores.read_snapshot()) == [("b", 2, 2), ("c", 3, 3)]
+    scores.overwrite(frame(spark, [], "key string, score int"), 4)
+    assert scores.read_snapshot().isEmpty() and scores.read_incremental(0).isEmpty()
+    assert tuples(scores.read_as_of(1), "key") == [("a",), ("b",)]
+    each = scores.read_as_of_each(scores.list_versions(), "as_of")
+    assert tuples(each, "as_of", "key") == [(1, "a"), (1, "b"), (2, "b"), (3, "b"), (3, "c")]
+
+
+def test_a_version_written_again_without_rows_is_empty(scores):
+    upsert(scores, 1, ("a", 1))
+    upsert(scores, 1)
+    assert scores.read_snapshot().isEmpty()
+
+
 def test_a_failed_write_is_invisible_and_can_be_repeated(spark, scores):
     upsert(scores, 1, ("a", 1))
     failing = spark.range(3).selectExpr(
@@ -93,10 +116,38 @@ def test_file_order_survives_splitting(spark, tmp_path):
         assert [values[0] for _, values in tuples(parsed, "line_id", "field_values")] == numbers
 
 
+@pytest.mark.parametrize("quoting", [csv.QUOTE_MINIMAL, csv.QUOTE_ALL])
+def test_quoted_line_breaks_survive_splitting(spark, any_scale, tmp_path, quoting):
+    draw = random.Random(quoting)
+    texts = ["".join(draw.choices('ab,,""\n\n\r é', k=draw.randrange(6))) for _ in range(1800)]
+    rows = [texts[start : start + 3] for start in range(0, len(texts), 3)]
+    with (tmp_path / "crm.csv").open("w", newline="", encoding="utf-8-sig") as file:
+        csv.writer(file, quoting=quoting).writerows([("a", "b", "c"), *rows])
+    with settings(spark, SMALL_SPLITS):
+        assert read_csv_lines(spark, str(tmp_path)).rdd.getNumPartitions() > 5
+        cells = tuples(read_csv_cells(spark, str(tmp_path), "abc"))
+    assert [own[1:] for own in cells] == [(*(text or None for text in row), None) for row in rows]
+
+
+def test_a_stray_quote_costs_only_its_own_line(spark, tmp_path):
+    lines = ["n,text", '1,"stray', "2,b", '3,"two', 'lines"', '4,"stray', '5,"x"', '6,5"', '7,"stray']
+    (tmp_path / "crm.csv").write_text("\n".join([*lines, "8,c"]))
+    assert [row[1:] for row in tuples(read_csv_cells(spark, str(tmp_path), ["n", "text"]))] == [
+        (None, None, '1,"stray'),
+        ("2", "b", None),
+        ("3", "two\nlines", None),
+        (None, None, '4,"stray'),
+        ("5", "x", None),
+        ("6", '5"', None),
+        (None, None, '7,"stray'),
+        ("8", "c", None),
+    ]
+
+
 def test_dimension_files_with_different_headers_are_refused(spark, tmp_path):
     (tmp_path / "a.csv").write_text("domain,category\na.example,Music\n")
     (tmp_path / "b.csv").write_text("category,domain\nMusic,b.example\n")
-    with pytest.raises(Exception, match="header does not conform"):
+    with pytest.raises(ValueError, match="need one header"):
         read_csv_cells(spark, str(tmp_path), ["domain", "category"]).collect()
 
 
@@ -129,13 +180,36 @@ def test_the_log_is_extracted_unchanged(spark, database, tmp_path, request, tabl
     assert_matches_sql(open_voucher_log(spark, database.url), "FROM log_voucher", folder)
 
 
-def test_a_copy_with_other_rows_than_its_source_is_reported(spark, database, awkward, tmp_path):
+def test_a_later_copy_keeps_no_date_that_its_source_lacks(spark, database, awkward, tmp_path):
+    log = read_table(spark, awkward, "log_voucher")
+    older = log.where(F.col("created_at") < at(12))
+    for table, rows in {"log_voucher": log, "older": older}.items():
+        database.append(rows, table)
+        copy = copy_voucher_log(spark, database, str(tmp_path), table=table)
+    assert tuples(copy, "id") == tuples(older, "id")
+
+
+def test_a_copy_with_other_rows_than_its_source_is_reported(
+    spark, database, awkward, tmp_path, monkeypatch
+):
     log = read_table(spark, awkward, "log_voucher")
     database.append(log, "log_voucher")
-    database.append(log.where(F.col("created_at") < at(12)), "older")
-    copy_voucher_log(spark, database, str(tmp_path))
+    monkeypatch.setattr(Database, "scan", lambda *arguments: log.limit(3))
     with pytest.raises(IncompleteCopy):
-        copy_voucher_log(spark, database, str(tmp_path), table="older")
+        copy_voucher_log(spark, database, str(tmp_path))
+
+
+def test_rows_that_a_retried_task_wrote_twice_are_appended_once(spark, database, monkeypatch):
+    write, retries = DataFrameWriter.jdbc, [True]
+
+    def write_and_retry(writer, url, table, mode, properties):
+        write(writer, url, table, mode, properties)
+        if table.endswith("_staging") and retries and retries.pop():
+            write(writer, url, table, "append", properties)
+
+    monkeypatch.setattr(DataFrameWriter, "jdbc", write_and_retry)
+    database.append_once(spark.range(3), "numbers")
+    assert tuples(spark.read.jdbc(database.url, "numbers")) == [(0,), (1,), (2,)] and not retries
 
 
 def test_the_login_comes_from_the_environment_and_is_not_shown(monkeypatch):

@@ -1,21 +1,25 @@
 """Restarts, failures and state of the streaming jobs. Subscribers and messages are made up."""
 
 import json
+from datetime import date, timedelta
 
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from offerlake.plans.extract import open_voucher_log
+from offerlake.plans.gold import run_daily_gold
 from offerlake.plans.profiles import ProfileTable
+from offerlake.plans.vouchers import append_voucher_log
+from offerlake.sources.increments import open_voucher_log
 from offerlake.sources.lake import append_rows, copy_tables, read_table, table_path
+from offerlake.sources.voucher_log import ForeignLayout, VoucherLog
 from offerlake.streaming import controls_sql, dashboards_sql, monitors_sql, voucher_service_sql
 from offerlake.streaming.controls import FrequencyCap, GeofenceEntries, ResendFilter
 from offerlake.streaming.dashboards import HourlyVouchers, LiveTopDomains
 from offerlake.streaming.job import Feed
 from offerlake.streaming.live import follow_events
 from offerlake.streaming.monitors import LiveSessions, TrafficWindows
-from offerlake.streaming.voucher_service import VoucherService
+from offerlake.streaming.voucher_service import VoucherService, serve_vouchers
 from offerlake.targeting.inputs import read_rulebook
 from tests.support import assert_matches_sql, at, run_sql, tuples, write_tables
 
@@ -55,7 +59,7 @@ def one_row_per_batch(job, table, key):
     """Feed rows numbered from 0, restarting the job for each; yield after every one."""
     feed = Feed(table, job.folder)
     for number in range(table.count()):
-        feed.deliver(F.col(key) == number, number)
+        feed.deliver(F.col(key) == number)
         job.run(feed.stream())
         yield job.read()
 
@@ -73,14 +77,16 @@ def crash_after_batch(job, number):
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_a_batch_repeated_after_a_crash_leaves_no_trace(spark, awkward, tmp_path, name):
+def test_a_crash_and_a_grown_table_leave_no_trace(spark, awkward, tmp_path, name):
     build, source, order, sql = JOBS[name]
     table = read_table(spark, awkward, source)
+    values = tuples(table, order)
+    at_first = table.where(F.col(order) < values[len(values) * 4 // 5][0])
     crashing = build(spark, awkward, str(tmp_path))
     crash_after_batch(crashing, 1)
     with pytest.raises(StreamingQueryException, match="power cut"):
-        crashing.replay(table, order, increments=2)
-    result = build(spark, awkward, str(tmp_path)).replay(table, order, increments=2)
+        crashing.replay(at_first, order, increments=2)
+    result = build(spark, awkward, str(tmp_path)).replay(table, order, increments=1)
     assert_matches_sql(result.select(*run_sql(sql, awkward).column_names), sql, awkward)
 
 
@@ -208,10 +214,68 @@ def test_a_late_event_joins_two_sessions(spark, tmp_path):
     assert tuples(job.set_aside.read(), "event_id") == [(2,)]
 
 
-def test_rows_dropped_for_disorder_are_reported(spark, tmp_path, caplog):
-    events = late_events(spark, tmp_path, [(9999, 9999), (0, 0)])
-    list(one_row_per_batch(TrafficWindows(spark, str(tmp_path)), events, "event_id"))
-    assert "out of arrival order" in caplog.text
+@pytest.mark.parametrize("view", [ResendFilter, TrafficWindows])
+def test_events_far_out_of_order_are_set_aside(spark, tmp_path, view):
+    job = view(spark, str(tmp_path), timedelta(hours=8))
+    events = late_events(spark, tmp_path, [(9000, 9000), (8520, 8520), (8519, 8519)])
+    *_, result = one_row_per_batch(job, events, "event_id")
+    assert result.count() == (2 if view is ResendFilter else 8)
+    assert tuples(job.set_aside.read(), "event_id", "reason") == [(2, "out_of_order")]
+
+
+@pytest.fixture
+def one_store(tmp_path):
+    """Six messages and two events that all earn a voucher, and a log with the ids 2 and 9."""
+    visit = {"msisdn": "01", "latitude": "0", "longitude": "0", "domain": "a.example"}
+    arrived = {"received_at": at(), "payload": json.dumps(visit), **visit}
+    return write_tables(
+        tmp_path / "tables",
+        dpi_messages=[{"message_id": n, **arrived} for n in (1, 2, 3, 10, 11, 50)],
+        dpi_events=[{"event_id": n, **arrived} for n in (1, 2)],
+        log_voucher=[{"id": n, "domain": "a.example", "created_at": at()} for n in (2, 9)],
+        crm_data=[{"msisdn": "01", "age": 30}],
+        ads_config=[{"store_id": 7, "min_age": 18, "max_age": 60}],
+    )
+
+
+def test_stored_streamed_and_appended_vouchers_share_one_log(spark, one_store, tmp_path):
+    lake, messages = str(tmp_path / "lake"), read_table(spark, one_store, "dpi_messages")
+    copy_tables(spark, one_store, lake, "log_voucher")
+    voucher_service(spark, one_store, lake).replay(messages.where("message_id < 4"), "message_id", 1)
+    assert tuples(append_voucher_log(spark, one_store, lake), "id") == [(11,), (12,)]
+    service = voucher_service(spark, one_store, lake)
+    log = service.replay(messages, "message_id", 1)
+    assert tuples(log, "id") == [(id,) for id in (1, 2, 3, 9, 10, 11, 12, 50, 51, 52)]
+    origins = dict(tuples(service.read_with_origin(), "message_id", "id"))
+    assert origins == {1: 1, 2: 10, 3: 3, 10: 51, 11: 52, 50: 50}
+    assert spark.read.parquet(service.log.path).count() == 10
+    gold = run_daily_gold(spark, service.log.path, lake, date(2024, 1, 1))
+    assert tuples(gold, "access_count") == [(10,)]
+
+
+def test_a_partitioned_folder_is_refused_as_the_log(spark, tmp_path):
+    (tmp_path / "log_voucher.parquet" / "log_date=2024-01-01").mkdir(parents=True)
+    with pytest.raises(ForeignLayout):
+        VoucherLog(spark, str(tmp_path))
+
+
+def test_a_backlog_is_served_in_several_batches(spark, one_store, tmp_path):
+    topic, service = str(tmp_path / "topic"), tmp_path / "service"
+    append_rows(read_table(spark, one_store, "dpi_messages").repartition(3), topic)
+    serve_vouchers(spark, topic, one_store, str(service), batch_messages=2)
+    assert len(list((service / "progress" / "commits").glob("[0-9]"))) == 3
+    assert read_table(spark, str(service), "log_voucher").count() == 6
+
+
+def test_a_hot_recipient_takes_far_fewer_jobs_than_days(spark, large_scale, tmp_path):
+    rows = [
+        {"id": n, "msisdn": "01", "store_id": 1, "created_at": at(hours=10 * n)} for n in range(3000)
+    ]
+    job = FrequencyCap(spark, str(tmp_path))
+    spark.sparkContext.setJobGroup(str(tmp_path), "frequency cap")
+    job.write_batch(table_of(spark, tmp_path, "log_voucher", rows), 0)
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup(str(tmp_path))) < 200
+    assert tuples(job.read().where("delivered"), "id") == [(n,) for n in range(0, 3000, 3)]
 
 
 def test_a_fast_clock_does_not_make_a_slow_one_late(spark, tmp_path):
