@@ -27,7 +27,7 @@ def infer_subscriber_age(
     """
     folder = output_folder(spark, output_dir)
     rows = _subscribers(spark, data_dir, folder, "age", plausible_age("age").alias("known_age"))
-    ridge = LinearRegression(labelCol="known_age", regParam=_REGULARIZATION, solver="normal")
+    ridge = LinearRegression(labelCol="known_age", regParam=_REGULARIZATION)
     scored = cross_fit(
         rows,
         key="msisdn",
@@ -92,7 +92,7 @@ def _subscribers(
 ) -> DataFrame:
     events = read_table(spark, data_dir, "dpi_events")
     space = InterestSpace.of(events)
-    space.save(spark, table_path(folder, f"{model}_categories"))
+    space.save(table_path(folder, f"{model}_categories"))
     labels = read_table(spark, data_dir, "crm_data").select("msisdn", label)
     return materialize(space.vectors(events, _DAMPING_EVENTS).join(labels, "msisdn", "left"))
 

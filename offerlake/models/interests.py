@@ -1,58 +1,66 @@
-"""A subscriber's interests as a vector of category shares."""
+"""A subscriber's interests as a sparse vector of category shares."""
 
 from dataclasses import dataclass
 
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from offerlake.functions.text import is_filled
+from offerlake.functions.text import blank_to_null, is_filled
+from offerlake.operators.joins import broadcast_if_small
+from offerlake.operators.sequences import assign_ids
 from offerlake.sources.lake import replace_table
 
-_MOST_CATEGORIES = 64
-
 
 @dataclass(frozen=True)
 class InterestSpace:
-    """One dimension for each of the commonest categories, and a first one for all the others."""
+    """A ``dimension`` for every ``new_category`` in the table ``index``."""
 
-    categories: tuple[str, ...]
+    index: DataFrame
 
     @classmethod
     def of(cls, events: DataFrame) -> "InterestSpace":
-        """The space spanned by the categories of these events."""
-        counts = events.where(is_filled("new_category")).groupBy("new_category").count()
-        commonest = counts.orderBy(F.desc("count"), "new_category").take(_MOST_CATEGORIES)
-        return cls(tuple(row.new_category for row in commonest))
+        """The space spanned by all categories of these events."""
+        categories = events.where(is_filled("new_category")).select("new_category").distinct()
+        return cls(assign_ids(categories, ["new_category"], "dimension", first=0))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "InterestSpace":
         """A space stored by ``save``."""
-        return cls(tuple(spark.read.parquet(path).first().categories))
+        return cls(spark.read.parquet(path))
 
-    def save(self, spark: SparkSession, path: str) -> None:
+    def save(self, path: str) -> None:
         """Store the space, so that a model can score new events with the same dimensions."""
-        replace_table(spark.range(1).select(self._names().alias("categories")), path)
+        replace_table(self.index, path)
 
     def vectors(self, events: DataFrame, damping: float = 0) -> DataFrame:
         """Each subscriber's number of ``events`` and ``features``.
 
-        ``damping`` is added to the divisor of the shares, so that a few events say little.
+        ``damping`` is added to the divisor of the shares, so that a few events say little. Categories
+        that the space lacks count only in that divisor.
         """
-        place = F.array_position(self._names(), F.col("new_category"))
-        counts = [F.count_if(F.col("place") == at) for at in range(len(self.categories) + 1)]
-        shares = F.transform("counts", lambda count: count / (F.col("labelled") + damping))
-        return (
+        count = F.col("count")
+        entry = F.when(F.isnotnull("dimension"), F.struct("dimension", count))
+        subscribers = (
             events.where(is_filled("msisdn"))
-            .select("msisdn", F.when(is_filled("new_category"), place).alias("place"))
+            .groupBy("msisdn", blank_to_null("new_category").alias("new_category"))
+            .count()
+            .join(broadcast_if_small(self.index), "new_category", "left")
             .groupBy("msisdn")
             .agg(
-                F.count("*").alias("events"),
-                F.count("place").alias("labelled"),
-                F.array(*counts).alias("counts"),
+                F.sum(count).alias("events"),
+                F.sum(F.when(F.isnotnull("new_category"), count)).alias("labelled"),
+                F.sort_array(F.collect_list(entry)).alias("entries"),
             )
-            .select("msisdn", "events", array_to_vector(shares).alias("features"))
         )
+        shares = F.transform("entries.count", lambda own: own / (F.col("labelled") + damping))
+        features = _sparse_vector(max(self.index.count(), 1), F.col("entries.dimension"), shares)
+        return subscribers.select("msisdn", "events", features.alias("features"))
+
 
-    def _names(self) -> Column:
-        return F.lit(list(self.categories)).cast("array<string>")
+def _sparse_vector(size: int, indices: Column, values: Column) -> Column:
+    """Spark has no function that builds a sparse vector, but it reads one from JSON."""
+    fields = {"type": F.lit(0), "size": F.lit(size), "indices": indices, "values": values}
+    vector = F.struct(*(value.alias(name) for name, value in fields.items())).alias("vector")
+    return F.from_json(F.to_json(F.struct(vector)), StructType().add("vector", VectorUDT()))["vector"]

@@ -7,21 +7,22 @@ less its worth to whoever would get it otherwise.
 
 In each sweep every store picks the radius, age band and domains with the highest total gain against
 the others' present settings. All move at once, and the sweep is kept only if the total worth, found
-by really targeting the events again, has risen.
+by really targeting the events again, has risen. Sweeps go on until it has all but stopped rising.
 """
 
+import itertools
 import logging
 from dataclasses import dataclass
 from datetime import datetime
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from offerlake.functions.text import is_filled
 from offerlake.models.evaluation import HOLD_OUT_FROM, report
-from offerlake.operators.joins import broadcast_if_small, join_skewed
-from offerlake.operators.ranking import first_row_per_key, top_rows
+from offerlake.operators.joins import HotKeys, broadcast_if_small
+from offerlake.operators.ranking import first_row_per_key
 from offerlake.operators.spatial import store_distance_km
 from offerlake.plans.geography import store_sightings, with_minutes_to_visit
 from offerlake.session import shuffle_partitions
@@ -38,7 +39,7 @@ _RADIUS_FACTORS = (2.0, 1.0, 1 / 2, 1 / 4, 1 / 16, 1 / 64)
 _YEARS_WIDER = (20, 10, 5, 0, -5, -10, -20)
 _LARGEST_RADIUS = 5.0
 _ADULT_AGE = 18
-_NEW_DOMAINS_PER_SWEEP = 3
+# A domain that only one visitor browses says nothing about any other.
 _LEAST_DOMAIN_VISITORS = 2
 
 
@@ -63,71 +64,85 @@ class Search:
     visitors: DataFrame
     voucher_cost: float
 
-    def run(self, settings: Settings, sweeps: int) -> Settings:
-        """The best settings found in up to so many sweeps; never worse than the given ones."""
+    def run(self, settings: Settings, tolerance: float) -> Settings:
+        """Improve the settings until a sweep adds no more than the share ``tolerance`` to the worth."""
         outcome = self._outcome(settings)
         worth = self._total(outcome)
-        for sweep in range(1, sweeps + 1):
+        for sweep in itertools.count(1):
             proposal = self._best_responses(settings, outcome)
-            proposed_outcome = self._outcome(proposal)
-            proposed_worth = self._total(proposed_outcome)
-            logger.info("Sweep %d takes the worth from %.1f to %.1f.", sweep, worth, proposed_worth)
-            if proposed_worth <= worth:
-                break
-            settings, outcome, worth = proposal, proposed_outcome, proposed_worth
-        return settings
+            outcome = self._outcome(proposal)
+            gain = self._total(outcome) - worth
+            logger.info("Sweep %d takes the worth from %.1f to %.1f.", sweep, worth, worth + gain)
+            if gain > 0:
+                settings, worth = proposal, worth + gain
+            if gain <= tolerance * abs(worth):
+                return settings
+
+    @cached_property
+    def _hot_subscribers(self) -> HotKeys:
+        return HotKeys.of(self.events, ["msisdn"])
+
+    @cached_property
+    def _worths(self) -> DataFrame:
+        worths = F.map_from_entries(F.collect_list(F.struct("store_id", "worth")))
+        return materialize_as_table(self.visitors.groupBy("msisdn").agg(worths.alias("worths")))
+
+    def _with_worths(self, events: DataFrame) -> DataFrame:
+        """Add the map from stores to the subscriber's worth, which ``_worth_to`` reads."""
+        return self._hot_subscribers.join(events, self._worths, "left", "event_id")
+
+    def _worth_to(self, store: str) -> Column:
+        worth = F.zeroifnull(F.try_element_at("worths", F.col(store))) - self.voucher_cost
+        return F.when(F.isnull(store), 0.0).otherwise(worth)
 
     def _outcome(self, settings: Settings) -> DataFrame:
         """The events with their ``winner`` and their ``winner_worth``."""
-        decided = settings.rules.decide(self.events).withColumnRenamed("slot", "winner")
-        decided = materialize(decided.select(*self.events.columns, "winner"))
-        return materialize(self._with_worth(decided, "winner"))
+        decided = self._with_worths(settings.rules.decide(self.events))
+        winner = F.col("slot").alias("winner"), self._worth_to("slot").alias("winner_worth")
+        return materialize_as_table(decided.select(*self.events.columns, *winner))
 
     def _total(self, outcome: DataFrame) -> float:
         return outcome.agg(F.sum("winner_worth")).first()[0] or 0.0
 
-    def _with_worth(self, rows: DataFrame, store: str) -> DataFrame:
-        visitors = self.visitors.withColumnRenamed("store_id", store)
-        joined = join_skewed(rows, visitors, ["msisdn", store], "left", spread_by="event_id")
-        worth = F.when(F.isnull(store), 0.0).otherwise(F.zeroifnull("worth") - self.voucher_cost)
-        return joined.withColumn(f"{store}_worth", worth).drop("worth")
-
     def _best_responses(self, settings: Settings, outcome: DataFrame) -> Settings:
         stakes = self._stakes(settings, outcome)
         kept = settings.targets.join(_harmful_domains(stakes), ["store_id", "domain"], "left_anti")
         targets = kept.unionByName(self._helpful_domains(outcome)).distinct()
-        stores = _best_reach(settings.stores, stakes.where(F.isnull("listed")))
+        stores = _best_reach(settings.stores, stakes.where(F.isnull("domain")))
         return Settings(materialize_as_table(stores), materialize_as_table(targets))
 
     def _stakes(self, settings: Settings, outcome: DataFrame) -> DataFrame:
-        """Each event that a store wins or could win by one move, with the ``gain`` from winning."""
+        """Each store's ``gain`` from the events that it wins or could win by one move.
+
+        Gains are summed at once, by margins and by the ``domain`` if the store targets it.
+        """
         slot, winner = F.col("slot"), F.col("winner")
         passed_on = settings.rules.decide(outcome, among=lambda later: later > winner)
-        passed_on = materialize(passed_on.select(*outcome.columns, slot.alias("second")))
-        events = self._with_worth(passed_on, "second")
-
+        events = self._with_worths(passed_on.select(*outcome.columns, slot.alias("second")))
         widest = _moved(settings.stores, _RADIUS_FACTORS[0], _YEARS_WIDER[0], _YEARS_WIDER[0])
         chances = Rulebook.of(widest, settings.targets).all_matches(events)
-        chances = materialize(chances.where(slot <= F.coalesce(winner, slot)))
-        otherwise = F.when(slot == winner, F.col("second_worth")).otherwise(F.col("winner_worth"))
-        listed = settings.targets.withColumn("listed", F.lit(True))
-        return materialize(
-            self._with_worth(chances, "slot")
+        otherwise = F.when(slot == winner, self._worth_to("second")).otherwise(F.col("winner_worth"))
+        listed = settings.targets.withColumn("listed", F.col("domain"))
+        return materialize_as_table(
+            chances.where(slot <= F.coalesce(winner, slot))
             .join(broadcast_if_small(settings.stores), "slot")
             .join(broadcast_if_small(listed), ["store_id", "domain"], "left")
-            .withColumn("gain", F.col("slot_worth") - otherwise)
             .withColumn("distance", store_distance_km() / SERVICE_DIVISOR)
-            .select("store_id", "domain", "listed", "gain", *_margins())
+            .groupBy("store_id", F.col("listed").alias("domain"), *_margins())
+            .agg(F.sum(self._worth_to("slot") - otherwise).alias("gain"))
         )
 
     def _helpful_domains(self, outcome: DataFrame) -> DataFrame:
-        """Domains whose events a store would gain by taking. Only its visitors' domains can be."""
-        takes = F.isnull("winner") | (F.col("store_id") < F.col("winner"))
+        """All domains whose events a store would gain by taking. Only its visitors' domains can be.
+
+        The domain rule ignores age, so a domain that minors browse is never proposed.
+        """
         browsed = outcome.where(is_filled("domain"))
-        visits = materialize(browsed.groupBy("msisdn", "domain", "winner").count())
+        of_minors = browsed.where(F.col("age") < _ADULT_AGE).select("domain").distinct()
+        visits = browsed.groupBy("msisdn", "domain", "winner").count()
         won = (
-            join_skewed(visits, self.visitors, ["msisdn"], "inner", spread_by="domain")
-            .where(takes)
+            self._hot_subscribers.join(visits, self.visitors, "inner", "domain")
+            .where(F.isnull("winner") | (F.col("store_id") < F.col("winner")))
             .groupBy("store_id", "domain")
             .agg(
                 F.sum(F.col("count") * F.col("worth")).alias("won"),
@@ -135,16 +150,15 @@ class Search:
             )
             .where(F.col("visitors") >= _LEAST_DOMAIN_VISITORS)
         )
-        price = F.sum(F.col("winner_worth") + self.voucher_cost).alias("price")
-        gains = (
-            won.join(browsed.groupBy("domain", "winner").agg(price), "domain")
-            .where(takes)
-            .groupBy("store_id", "domain")
-            .agg((F.max("won") - F.sum("price")).alias("gain"))
-            .where(F.col("gain") > 0)
+        prices = browsed.groupBy("domain", F.col("winner").alias("store_id")).agg(
+            F.sum(F.col("winner_worth") + self.voucher_cost).alias("price")
         )
-        best = top_rows(gains, ["store_id"], [F.desc("gain"), "domain"], _NEW_DOMAINS_PER_SWEEP)
-        return best.select("store_id", "domain")
+        # A store takes a domain's events from nobody and from all later stores. The window sees two
+        # rows per store at most.
+        later = Window.partitionBy("domain").orderBy(F.desc_nulls_first("store_id"), "price")
+        gain = F.col("won") - F.sum("price").over(later)
+        gains = won.unionByName(prices, allowMissingColumns=True).withColumn("gain", gain)
+        return gains.where("gain > 0").join(of_minors, "domain", "left_anti").select("store_id", "domain")
 
 
 def tune_campaign_settings(
@@ -152,14 +166,15 @@ def tune_campaign_settings(
     data_dir: str,
     output_dir: str | None = None,
     *,
-    sweeps: int = 2,
+    tolerance: float = 0.02,
     voucher_cost: float = 1 / 64,
     hold_out_from: datetime = HOLD_OUT_FROM,
 ) -> DataFrame:
     """Propose a radius, age band and domains per store, so that vouchers reach likely visitors.
 
     The search sees only what was received before ``hold_out_from``. The counts in the result are of
-    later events: all vouchers, and those to people seen at the store in that later time.
+    later events: all vouchers, and those to people seen at the store in that later time. It ends
+    with the first sweep that raises the total worth by no more than the share ``tolerance``.
     """
     campaigns = read_table(spark, data_dir, "ads_config")
     targets = target_pairs(read_table(spark, data_dir, "store_target_domains"))
@@ -171,7 +186,7 @@ def tune_campaign_settings(
 
     past = F.col("received_at") < hold_out_from
     visitors = materialize(_likely_visitors(sightings.where(past), log))
-    tuned = Search(events.where(past), visitors, voucher_cost).run(today, sweeps)
+    tuned = Search(events.where(past), visitors, voucher_cost).run(today, tolerance)
 
     domains = F.sort_array(F.collect_list("domain")).alias("domains")
     proposal = (
@@ -244,7 +259,7 @@ def _margins() -> list[Column]:
 
 
 def _harmful_domains(stakes: DataFrame) -> DataFrame:
-    only_by_domain = stakes.where(F.col("listed") & ~F.col("by_other_rule"))
+    only_by_domain = stakes.where(F.isnotnull("domain") & ~F.col("by_other_rule"))
     gains = only_by_domain.groupBy("store_id", "domain").agg(F.sum("gain").alias("gain"))
     return gains.where(F.col("gain") < 0)
 

@@ -6,13 +6,14 @@ with the same hours a week earlier and a week later, where those are free of tha
 
 That removes all that is constant about a subscriber and a store, and the weekly rhythm. It cannot
 remove a cause that brings both voucher and visit on the same day, such as being in the area, so the
-figure for the location rule is best read as an upper bound.
+figure for the location rule is best read as an upper bound. Where vouchers were withheld at random,
+``measure_trial_uplift`` needs none of these assumptions.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from offerlake.functions.clock import DAY, micros
+from offerlake.functions.clock import DAY, micros, period_number
 from offerlake.functions.demographics import age_decade, known_gender
 from offerlake.functions.text import is_filled
 from offerlake.operators.sequences import look_back
@@ -28,6 +29,8 @@ from offerlake.workspace import materialize
 _RECIPIENT = ["msisdn", "store_id"]
 _WEEK = micros(7 * DAY)
 _WINDOW = micros(VISIT_WINDOW)
+# A day counts as observed if its events are at least this share of those of a typical day.
+_LEAST_DAILY_SHARE = 0.1
 
 
 def estimate_voucher_uplift(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,10 +88,24 @@ def _episode_windows(vouchers: DataFrame) -> DataFrame:
 
 
 def _observed(windows: DataFrame, events: DataFrame) -> DataFrame:
-    """The windows that lie wholly within the time for which there are events."""
-    arrival = F.unix_micros("received_at")
-    first, last = events.agg(F.min(arrival), F.max(arrival) - _WINDOW).first()
-    return windows.where(F.col("time").between(F.lit(first), F.lit(last)))
+    """The windows that lie wholly within the time in which visits can be seen.
+
+    That is measured in event time, which late arrivals do not extend. An event cannot have happened
+    after it arrived, and a day that only a few wrong clocks point to is not observed.
+    """
+    happened = F.when(F.isnotnull("event_time"), F.least("event_time", "received_at"))
+    days = events.groupBy(period_number(happened, DAY).alias("day")).agg(
+        F.count("*").cast("double").alias("events"),
+        F.unix_micros(F.min(happened)).alias("first"),
+        F.unix_micros(F.max(happened)).alias("last"),
+    )
+    days, size = materialize(days.dropna()), F.col("events")
+    typical = days.agg(F.sum(size**2) / F.sum(size)).scalar()
+    busy = days.where(size >= typical * _LEAST_DAILY_SHARE)
+    first, last, numbers = busy.agg(F.min("first"), F.max("last"), F.collect_list("day")).first()
+    start, end = F.col("time"), F.col("time") + _WINDOW
+    begins, ends = (F.floor(time / micros(DAY)).isin(numbers) for time in (start, end))
+    return windows.where((start >= F.lit(first)) & (end <= F.lit(last)) & begins & ends)
 
 
 def _summary(subscribers: DataFrame) -> DataFrame:

@@ -16,6 +16,13 @@ vouchers AS (
         t - lag(t) OVER (PARTITION BY msisdn, store_id ORDER BY t, id) AS quiet
     FROM log_voucher SEMI JOIN ads_config USING (store_id) WHERE msisdn <> ''
 ),
+days AS (
+    SELECT t // {_DAY} AS day, count(*) AS n, min(t) AS first, max(t) AS last
+    FROM (
+        SELECT epoch_us(least(event_time, received_at)) AS t
+        FROM dpi_events WHERE event_time IS NOT NULL
+    ) GROUP BY day QUALIFY n >= sum(n * n) OVER () / sum(n) OVER () * 0.1
+),
 windows AS (
     SELECT id, msisdn, type_ad, shift,
         EXISTS (
@@ -24,8 +31,9 @@ windows AS (
         )::DOUBLE AS visited
     FROM (SELECT *, unnest([-7, 0, 7]) * {_DAY} AS shift FROM vouchers) w
     WHERE (quiet IS NULL OR quiet >= {_DAY})
-        AND t + shift >= (SELECT epoch_us(min(received_at)) FROM dpi_events)
-        AND t + shift + {_DAY} <= (SELECT epoch_us(max(received_at)) FROM dpi_events)
+        AND t + shift >= (SELECT min(first) FROM days)
+        AND t + shift + {_DAY} <= (SELECT max(last) FROM days)
+        AND (t + shift) // {_DAY} IN (SELECT day FROM days INTERSECT SELECT day - 1 FROM days)
         AND NOT EXISTS (
             SELECT 1 FROM vouchers v WHERE v.msisdn = w.msisdn AND v.store_id = w.store_id
                 AND shift <> 0 AND v.t - (w.t + shift) BETWEEN 1 - {_DAY} AND {_DAY})

@@ -71,6 +71,21 @@ TABLES = {
         "type_ad": "int",
         "created_at": "timestamp",
     },
+    "voucher_trials": {
+        "trial_id": "bigint",
+        "decided_at": "timestamp",
+        "msisdn": "string",
+        "store_id": "bigint",
+        "type_ad": "int",
+        "held_out": "boolean",
+    },
+    "location_pings": {
+        "ping_id": "bigint",
+        "msisdn": "string",
+        "latitude": "double",
+        "longitude": "double",
+        "seen_at": "timestamp",
+    },
 }
 
 

@@ -10,7 +10,9 @@ import pytest
 
 from offerlake.models import demographics, domain_names, recommendations, visits
 from offerlake.models.forecasts import forecast_store_vouchers
+from offerlake.models.interests import InterestSpace
 from offerlake.models.segments import subscriber_segments
+from offerlake.models.trials import measure_trial_uplift
 from offerlake.models.tuning import tune_campaign_settings
 from offerlake.models.uplift import estimate_voucher_uplift
 from offerlake.plans.geography_sql import VOUCHER_VISITS
@@ -246,8 +248,71 @@ def test_uplift_finds_a_planted_effect_and_discounts_habit(spark, tmp_path):
         assert row["uplift"] == pytest.approx(treated - usual, abs=3 * row["standard_error"])
 
 
+@pytest.mark.parametrize("clock, arrival", [(3, 40), (40, 40), (400, 20)])
+def test_one_late_or_misdated_event_makes_no_uplift(spark, tmp_path, clock, arrival):
+    at_store = {"store_id": 1, "latitude": "0", "longitude": "0"}
+    moments = [(str(who), at(day, hours=12)) for who in range(20) for day in range(1, 21)]
+    events = [
+        {"event_id": n, "msisdn": who, "event_time": time, "received_at": time, **at_store}
+        for n, (who, time) in enumerate(moments)
+    ]
+    events.append({"event_id": -1, "event_time": at(days=clock), "received_at": at(days=arrival)})
+    log = [{"id": who, "msisdn": str(who), "created_at": at(15), **at_store} for who in range(20)]
+    store = {"store_id": 1, "latitude": 0, "longitude": 0}
+    folder = write_tables(tmp_path, log_voucher=log, dpi_events=events, ads_config=[store])
+    totals = estimate_voucher_uplift(spark, folder).where("all_audiences")
+    assert tuples(totals, "compared", "uplift") == [(20, 0.0)]
+
+
+def test_a_trial_compares_each_pair_once_by_its_first_decision(spark, tmp_path, empty):
+    # Whether each subscriber's voucher was withheld, and the hours until they came to the store.
+    people = [(False, 1), (False, 24), (False, 5), (False, 25), (True, 2), (True, -1)]
+    decisions = [
+        {"trial_id": 10 * day + who, "msisdn": str(who), "store_id": 1, "type_ad": day}
+        | {"decided_at": at(day), "held_out": withheld if day == 2 else not withheld}
+        for who, (withheld, _) in enumerate(people)
+        for day in (2, 3)
+    ]
+    place = {"latitude": 10.5, "longitude": 1e-7}
+    pings = [
+        {"ping_id": who, "msisdn": str(who), "seen_at": at(2, hours=hours), **place}
+        for who, (_, hours) in enumerate(people)
+    ]
+    folder = write_tables(
+        tmp_path, voucher_trials=decisions, location_pings=pings, ads_config=[{"store_id": 1, **place}]
+    )
+    (total,) = tuples(measure_trial_uplift(spark, folder).where("all_audiences"))
+    assert total[:6] == (2, None, None, True, 4, 2)
+    assert total[6:] == pytest.approx((0.75, 0.5, 0.25, math.sqrt(0.25 / 4 + 0.5 / 2), 1))
+    assert measure_trial_uplift(spark, empty).isEmpty()
+
+
+def test_every_category_has_a_dimension_of_its_own(spark):
+    events = spark.range(200).selectExpr("string(id) AS msisdn", "concat('c', id) AS new_category")
+    vectors = [row.features for row in InterestSpace.of(events).vectors(events).collect()]
+    assert {vector.size for vector in vectors} == {200}
+    assert sum(vector.toArray() for vector in vectors).tolist() == [1.0] * 200
+
+
+def test_tuning_adds_every_helpful_domain_except_those_of_minors(spark, tmp_path):
+    visits = [(who, f"{n:02}.example") for who in ("01", "02") for n in range(12)]
+    events = [
+        {"event_id": n, "msisdn": who, "domain": domain, "latitude": "0", "longitude": "0"}
+        | {"event_time": at(), "received_at": at()}
+        for n, (who, domain) in enumerate([*visits, ("03", "11.example")])
+    ]
+    folder = write_tables(
+        tmp_path,
+        ads_config=[{"store_id": 1, "latitude": 0, "longitude": 0}],
+        crm_data=[{"msisdn": who, "age": age} for who, age in {"01": 30, "02": 40, "03": 17}.items()],
+        dpi_events=events,
+    )
+    (proposal,) = records(tune_campaign_settings(spark, folder))
+    assert proposal["domains"] == [f"{n:02}.example" for n in range(11)]
+
+
 def test_tuned_campaigns_reach_more_later_visitors(spark, sample):
-    rows = pandas_of(tune_campaign_settings(spark, sample, sweeps=1))
+    rows = pandas_of(tune_campaign_settings(spark, sample))
     assert rows.store_id.is_unique and len(rows) == run_sql("FROM ads_config", sample).num_rows
     assert rows.to_visitors_tuned.sum() > 1.2 * rows.to_visitors_today.sum()
     assert rows.target_radius.max() <= 5
