@@ -6,14 +6,16 @@ import inspect
 import logging
 import pkgutil
 from collections.abc import Callable, Sequence
-from datetime import UTC, date, datetime
+from datetime import UTC, date, datetime, timedelta
 from typing import Literal, get_args, get_origin
 
 from offerlake import models, plans, streaming
+from offerlake.plans.campaign_intake import load_campaign_delivery
 from offerlake.plans.dimensions import ingest_catalog_files, load_dimension_files
 from offerlake.plans.events import publish_event_files
 from offerlake.plans.extract import copy_voucher_log
 from offerlake.plans.gold import count_gold_reads, preview_gold, run_daily_gold
+from offerlake.run_book import run_files_to_gold
 from offerlake.session import build_session
 from offerlake.sources.database import Database
 from offerlake.streaming.live import follow_events, follow_vouchers
@@ -21,7 +23,9 @@ from offerlake.streaming.voucher_service import serve_vouchers
 
 # The jobs that connect to the outside. All others need only a folder of tables.
 _OPERATIONS = (
+    run_files_to_gold,
     load_dimension_files,
+    load_campaign_delivery,
     ingest_catalog_files,
     publish_event_files,
     serve_vouchers,
@@ -94,7 +98,12 @@ def _option(parameter: inspect.Parameter) -> dict:
     if get_origin(parameter.annotation) is Literal:
         return {"choices": get_args(parameter.annotation), "required": True}
     kind, *_ = get_args(parameter.annotation) or [parameter.annotation]
-    readers = {date: date.fromisoformat, datetime: _moment, Database: Database.from_environment}
+    readers = {
+        date: date.fromisoformat,
+        datetime: _moment,
+        timedelta: lambda minutes: timedelta(minutes=float(minutes)),
+        Database: Database.from_environment,
+    }
     option = {"type": readers.get(kind, kind)}
     shown = parameter.default
     if get_origin(parameter.annotation) is Sequence:

@@ -1,0 +1,20 @@
+"""What adding the stored campaigns once more returns, in DuckDB SQL."""
+
+ADD_CAMPAIGNS = """
+WITH added AS (
+    SELECT max(a.store_id) OVER () + row_number() OVER (ORDER BY a.store_id) AS store_id,
+        a.store_id AS delivered_id, * EXCLUDE (store_id)
+    FROM ads_config a
+),
+pairs AS (
+    SELECT store_id, domain FROM store_target_domains
+    UNION ALL
+    SELECT added.store_id, domain FROM added JOIN store_target_domains t ON t.store_id = delivered_id
+)
+SELECT *, (SELECT count(*) FROM pairs WHERE pairs.store_id = c.store_id) AS pair_rows,
+    coalesce((
+        SELECT list(DISTINCT domain ORDER BY domain) FROM pairs
+        WHERE pairs.store_id = c.store_id AND domain <> ''
+    ), []) AS domains
+FROM (FROM added UNION ALL BY NAME FROM ads_config) c
+"""

@@ -1,0 +1,15 @@
+"""The account of erasing all minors, in DuckDB SQL."""
+
+ERASE_SUBSCRIBERS = """
+WITH stored(table_name, msisdn, moment) AS (
+    SELECT 'crm_updates', msisdn, updated_at FROM crm_updates
+    UNION ALL SELECT 'dpi_events', msisdn, received_at FROM dpi_events
+    UNION ALL SELECT 'log_voucher', msisdn, created_at FROM log_voucher
+    UNION ALL SELECT 'crm_data', msisdn, NULL FROM crm_data
+),
+minors AS (SELECT msisdn AS listed FROM crm_data WHERE msisdn <> '' AND age BETWEEN 0 AND 17)
+SELECT table_name, timezone('UTC', moment)::DATE AS record_date, count(listed) AS erased_rows,
+    count(*) - count(listed) AS kept_rows, count(DISTINCT listed) AS erased_subscribers,
+    count(DISTINCT nullif(msisdn, '')) - count(DISTINCT listed) AS kept_subscribers
+FROM stored LEFT JOIN minors ON msisdn = listed GROUP BY ALL
+"""

@@ -4,9 +4,8 @@ import re
 from datetime import UTC, datetime
 
 from offerlake.cli import build_parser, main, table_jobs
-from offerlake.schemas import TABLES, ddl
-from offerlake.sources.lake import append_rows, table_path
-from tests.support import at, frame, settings, tuples
+from offerlake.sources.lake import table_path
+from tests.support import at, settings, tuples, write_tables
 
 
 def test_every_job_has_its_own_name_and_a_description():
@@ -42,9 +41,9 @@ def test_from_files_to_the_gold_table(spark, tmp_path, capsys):
     lake, topic, service, gold = (tmp_path / name for name in ("lake", "topic", "service", "gold"))
 
     run("load-dimension-files", crm_csv=crm, catalog_csv=catalog, data_dir=lake)
-    campaign = (1, "Records", None, 50.0, 50.0, None, "Music", 1.0, 18, 60)
-    campaigns = frame(spark, [campaign], ddl(TABLES["ads_config"]))
-    append_rows(campaigns, table_path(str(lake), "ads_config"))
+    campaign = {"store_id": 70, "target_category": "Music", "min_age": 18, "max_age": 60}
+    delivery = write_tables(tmp_path / "delivery", ads_config=[campaign])
+    run("load-campaign-delivery", delivery=delivery, data_dir=lake)
     for _ in range(2):
         run("publish-event-files", event_csv=probe, topic=topic, output_dir=lake)
         run("serve-vouchers", topic=topic, data_dir=lake, output_dir=service)
