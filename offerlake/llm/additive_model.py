@@ -1,8 +1,8 @@
 """A generalised additive model with pairwise interactions, for a label between 0 and 1.
 
-The log-odds are a sum of lookup tables: one per feature, and one for each of a few pairs. The tables
-are learned by cyclic boosting (Lou, Caruana, Gehrke and Hooker, 2013): the terms take turns, and
-each turn adds one shallow tree on that term's bins to its table.
+The log-odds are a sum of lookup tables: one per feature, and one for each of a few pairs. The
+tables are learned by cyclic boosting (Lou, Caruana, Gehrke and Hooker, 2013): the terms take turns,
+and each turn adds one shallow tree on that term's bins to its table.
 """
 
 from collections.abc import Callable
@@ -23,7 +23,7 @@ Term = tuple[int, ...]
 
 @dataclass(frozen=True)
 class AdditiveModel:
-    """Each feature's bin ``edges``, and the ``tables`` by the one or two features that they read."""
+    """Each feature's bin ``edges``, and the ``tables`` by the features that they read."""
 
     edges: list[np.ndarray]
     intercept: float

@@ -13,7 +13,7 @@ _PATIENCE = 4
 
 
 class Run(NamedTuple):
-    """Words that seeds match one to one, from ``start`` in a text and ``source_start`` in another."""
+    """Words that seeds match one to one, from ``start`` and from ``source_start`` on."""
 
     start: int
     source_start: int
@@ -55,14 +55,15 @@ class _PrefixMaxima:
 def collinear_chains(runs: Sequence[Run], gap_cost: float = _GAP_COST) -> list[list[Run]]:
     """Share the runs out among chains that advance in both texts, the best chain first.
 
-    The cost of a gap is a term of the run before it plus a term of the run after it. So a run's best
-    predecessor is a prefix maximum over the runs that have ended, and ``n`` runs take ``n log n``.
+    The cost of a gap is a term of the run before it plus a term of the run after it. So a run's
+    best predecessor is a prefix maximum over the runs that have ended, and ``n`` runs take ``n log
+    n``.
     """
     if len(runs) == 1:
         return [list(runs)]
     runs = sorted(runs)
     source_ends = sorted(run.source_start + run.length for run in runs)
-    ending = sorted(((run.start + run.length, index) for index, run in enumerate(runs)), reverse=True)
+    ending = sorted((run.start + run.length, index) for index, run in enumerate(runs))[::-1]
     ended = _PrefixMaxima(len(runs))
     scores, predecessors = [], []
     for run in runs:
@@ -115,11 +116,12 @@ def _agrees(alignment: Alignment, identity: float) -> bool:
 def _bridged(
     first: Alignment, second: Alignment, words: list[int], source: list[int], identity: float
 ) -> Alignment | None:
-    gap, source_gap = words[first.end : second.start], source[first.source_end : second.source_start]
+    gap = words[first.end : second.start]
+    source_gap = source[first.source_end : second.source_start]
     for edits, front in enumerate(islice(_wavefronts(gap, source_gap), _MOST_EDITS_PER_GAP + 1)):
         if front.get(len(source_gap) - len(gap)) == len(gap):
             edits += first.edits + second.edits
-            joined = Alignment(first.start, second.end, first.source_start, second.source_end, edits)
+            joined = first._replace(end=second.end, source_end=second.source_end, edits=edits)
             return joined if _agrees(joined, identity) else None
     return None
 

@@ -2,11 +2,11 @@
 
 Every element owns a quadrant of weight and rank, strewn with darts at one per unit of area. Their
 places are hashes of the element, so all sets see the same darts. A set is hit by the darts that lie
-below its weight for their element. Each dart belongs to one coordinate of the signature, which keeps
-the hitting dart of lowest rank.
+below its weight for their element. Each dart belongs to one coordinate of the signature, which
+keeps the hitting dart of lowest rank.
 
-Only darts of low rank can win, so only the regions that hold such are visited. For ``k`` coordinates
-a set of ``n`` elements costs about ``n + k log k`` steps instead of ``n * k``.
+Only darts of low rank can win, so only the regions that hold such are visited. For ``k``
+coordinates a set of ``n`` elements costs about ``n + k log k`` steps instead of ``n * k``.
 """
 
 import math
@@ -28,7 +28,8 @@ def dart_signatures(
 ) -> np.ndarray:
     """One row of ``size`` dart hashes for each set between consecutive ``offsets``.
 
-    A set's ``elements`` are distinct 64-bit hashes with positive ``weights``. An empty set gets zeros.
+    A set's ``elements`` are distinct 64-bit hashes with positive ``weights``. An empty set gets
+    zeros.
     """
     owners = owners_of(np.diff(offsets))
     totals = segment_sums(weights.astype(float), offsets)
@@ -78,7 +79,7 @@ def _throw(
 def _darts_in_grids(
     seeds: np.ndarray, columns: np.ndarray, rows: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The grid, hash and height of each dart in the first, possibly fractional, columns and rows."""
+    """The grid, hash and height of each dart within so many columns and rows, or fractions."""
     whole_columns = np.ceil(columns).astype(np.int64)
     areas = whole_columns * np.ceil(rows).astype(np.int64)
     grid = owners_of(areas)

@@ -3,8 +3,8 @@
 Texts are read as their words, with A to Z lower-cased and one space between them, followed by an
 end. A unigram model of the same words is learned alongside, as a yardstick.
 
-Both models are sums over keys: byte grams for one, word hashes for the other. Their counts cover all
-training texts and stay in tables. To score, the values of a bounded number of frequent keys are
+Both models are sums over keys: byte grams for one, word hashes for the other. Their counts cover
+all training texts and stay in tables. To score, the values of a bounded number of frequent keys are
 broadcast and added up in place; the occurrences of all other keys are joined with the tables. So no
 frequent key is ever shuffled, and the result does not depend on the bound.
 """
@@ -64,9 +64,9 @@ class LanguageModel:
     def score(self, docs: DataFrame, *, broadcast_keys: int = 1_000_000) -> DataFrame:
         """Score every row's whole text. All logarithms are to base 10.
 
-        Returns ``doc_id``; ``n_tokens``, its words and its end; ``n_known``, those seen in training;
-        ``base_score``, their log probability under the unigram model with half a count added to
-        each; ``score``, the log probability under PPM; and the same as ``bits_per_byte``.
+        Returns ``doc_id``; ``n_tokens``, its words and its end; ``n_known``, those seen in
+        training; ``base_score``, their log probability under the unigram model with half a count
+        added to each; ``score``, the log probability under PPM; and the same as ``bits_per_byte``.
 
         A null or empty text is just an end. Repeated rows and rows without an id each get their
         result, other columns are ignored, and an empty table gives an empty one.
@@ -102,7 +102,9 @@ class LanguageModel:
         occurrences = partial.select("row", F.explode("rare_grams").alias("key"))
         prices = self.trie.log_probabilities(occurrences.select("key").distinct())
         rare_grams = (
-            occurrences.join(prices, "key").groupBy("row").agg(F.sum("value").alias("rare_gram_sum"))
+            occurrences.join(prices, "key")
+            .groupBy("row")
+            .agg(F.sum("value").alias("rare_gram_sum"))
         )
         sums = partial.join(rare_words, "row", "left").join(rare_grams, "row", "left")
         mass = float(np.log10(self.train_tokens + _PSEUDOCOUNT * (self.distinct_tokens + 1)))

@@ -32,9 +32,9 @@ def deduplicate_lines(
 ) -> DataFrame:
     """Each ``doc_id`` with the ``text`` that is left, its former ``n_lines`` and ``n_removed``.
 
-    A line is the set of its words, which end at ASCII white space and have A to Z lower-cased. It is
-    removed if any earlier line, by ``doc_id`` and then by place and whether removed or not, has a
-    Jaccard similarity of at least ``threshold`` with it. ``quota`` and ``least_slice`` shape the
+    A line is the set of its words, which end at ASCII white space and have A to Z lower-cased. It
+    is removed if any earlier line, by ``doc_id`` and then by place and whether removed or not, has
+    a Jaccard similarity of at least ``threshold`` with it. ``quota`` and ``least_slice`` shape the
     work but not the result.
 
     Lines without words always stay, so null and empty texts are unchanged; null has no lines. Rows
@@ -96,7 +96,8 @@ def _verified(pairs: DataFrame, docs: DataFrame, threshold: float) -> DataFrame:
     fetched = stage(docs.mapInArrow(fetch, "doc_id bigint, line_no int, words string"))
     earlier = fetched.toDF(*_EARLIER, "earlier_words")
     both = join_skewed(pairs, earlier, _EARLIER, "inner", spread_by="doc_id").join(fetched, _LINE)
-    sets = with_costly_columns(both, ours=F.split("words", " "), theirs=F.split("earlier_words", " "))
+    ours, theirs = (F.split(words, " ") for words in ("words", "earlier_words"))
+    sets = with_costly_columns(both, ours=ours, theirs=theirs)
     sizes, union = F.size("ours") + F.size("theirs"), F.size(F.array_union("ours", "theirs"))
     return sets.where(union <= sizes / (1 + threshold) + 1e-9).select(*_LINE).distinct()
 

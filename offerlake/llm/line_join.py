@@ -1,4 +1,4 @@
-"""The self-join of lines on their rarest words, which proposes the pairs that are worth verifying."""
+"""The self-join of lines on their rarest words, which proposes the pairs worth verifying."""
 
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -64,7 +64,8 @@ def distinct_lines(docs: DataFrame, filters: SetFilters) -> DataFrame:
         hash_sum bigint, square_sum bigint""",
     )
     first = F.min(F.struct("doc_id", "line_no", "size", "bitmap", "prefix"))
-    return stage(lines.groupBy("hash_sum", "square_sum").agg(first.alias("first")).select("first.*"))
+    by_set = lines.groupBy("hash_sum", "square_sum")
+    return stage(by_set.agg(first.alias("first")).select("first.*"))
 
 
 @dataclass(frozen=True)
@@ -95,7 +96,7 @@ class PrefixIndex:
         return self._candidates(self._parcels(self.lines, PROBE | INDEXED, None), quota)
 
     def probe_all_slices(self, probes: DataFrame, quota: int) -> DataFrame:
-        """The same for some of the lines, in tiles that pair each of their slices with every other."""
+        """The same for some of the lines, in tiles that pair their slices with all others."""
         slices = _slices_by_cell(probes, self.slice_lines)
         indexed = self._parcels(self.lines, INDEXED, slices)
         return self._candidates(self._parcels(probes, PROBE, slices).union(indexed), quota)
@@ -109,7 +110,8 @@ class PrefixIndex:
                     if probe_slices is None:
                         _move_to_slices(entries, index_slices.value)
                     else:
-                        entries = _copy_to_tiles(entries, role, probe_slices.value, index_slices.value)
+                        slices = probe_slices.value, index_slices.value
+                        entries = _copy_to_tiles(entries, role, *slices)
                     yield to_parcels(entries, entries["token"] % buckets * BANDS + band)
 
         return lines.mapInArrow(deal, PARCELS)
@@ -136,7 +138,8 @@ def _describe_sets(
     """Which lines have words, and the columns that describe their sets."""
     words = lines.words()
     keys = owners_of(np.diff(words.offsets)).view(np.uint64) << _TOKEN_BITS
-    keys |= frequency[(words.hashes >> 64 - CELL_BITS).view(np.int64)].astype(np.uint64) << _HASH_BITS
+    classes = frequency[(words.hashes >> 64 - CELL_BITS).view(np.int64)]
+    keys |= classes.astype(np.uint64) << _HASH_BITS
     keys |= words.hashes & 2**_HASH_BITS - 1
     keys.sort()
     keys = keys[run_starts(keys)]
@@ -189,7 +192,8 @@ def _slices_by_cell(lines: DataFrame, slice_lines: int) -> Broadcast:
         return [_cells(from_binary(batch["prefix"], "<u4")[0])]
 
     slices = -(-count_cells(lines.select("prefix"), cells_of) // slice_lines)
-    return lines.sparkSession.sparkContext.broadcast(slices.astype(np.min_scalar_type(slices.max())))
+    narrow = slices.astype(np.min_scalar_type(slices.max()))
+    return lines.sparkSession.sparkContext.broadcast(narrow)
 
 
 def _move_to_slices(entries: np.ndarray, slices_by_cell: np.ndarray) -> None:

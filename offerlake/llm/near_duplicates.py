@@ -47,8 +47,9 @@ def near_duplicate_classes(
     pair at 0.9 practically never. ``block_docs`` sizes the tiles and does not change the result.
 
     Letter case (A to Z) and the kind of white space make no difference. A text shorter than a
-    shingle is one shingle, and all texts without words, null included, are one class. Rows are taken
-    as ``unique_documents`` says, other columns are ignored, and an empty table gives an empty one.
+    shingle is one shingle, and all texts without words, null included, are one class. Rows are
+    taken as ``unique_documents`` says, other columns are ignored, and an empty table gives an empty
+    one.
     """
     docs = unique_documents(id_and_text(docs))
     signed = stage(_signed(docs, shingle_words, bands, band_size))
@@ -183,7 +184,9 @@ def _layouts(rivals: DataFrame, block_docs: int) -> DataFrame:
         "bucket",
         F.col("main.class_id").alias("main_class"),
         blocks(docs - main_docs, size - main_size).alias("rest_blocks"),
-        F.when(blocks(docs, size) > 1, blocks(main_docs, main_size)).otherwise(0).alias("main_blocks"),
+        F.when(blocks(docs, size) > 1, blocks(main_docs, main_size))
+        .otherwise(0)
+        .alias("main_blocks"),
     )
     return stage(layouts)
 
@@ -222,7 +225,7 @@ def _loners(crowd: DataFrame, shingles: DataFrame, threshold: float) -> DataFram
         shingles.join(crowd.select("doc_id").distinct(), "doc_id", "left_semi")
         .select("doc_id", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle"))
         .groupBy("shingle")
-        .agg(F.count("*").alias("uses"), F.min("doc_id").alias("doc_id"), F.min("size").alias("size"))
+        .agg(F.count("*").alias("uses"), *(F.min(name).alias(name) for name in ("doc_id", "size")))
         .where("uses = 1")
         .groupBy("doc_id", "size")
         .count()

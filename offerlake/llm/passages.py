@@ -1,6 +1,7 @@
 """Finding and removing passages that repeat, exactly or nearly, what an earlier document says.
 
-1. Each text is reduced to seeds: of every few consecutive word k-mers, the one with the lowest hash.
+1. Each text is reduced to seeds: of every few consecutive word k-mers, the one with the lowest
+   hash.
 2. Every seed is joined to its first occurrence in the corpus, so a passage in a million documents
    gives a million matches, not all their pairs.
 3. The matches of two documents are chained where they advance in both.
@@ -44,8 +45,8 @@ def find_repeated_passages(
 
     ``start``, ``end``, ``source_start`` and ``source_end`` count words, which end at ASCII white
     space and have A to Z lower-cased. A passage has ``min_words`` or more, and its ``edits`` leave
-    at least the share ``identity`` of them alone. Any ``seed_words + seed_window - 1`` equal words in
-    a row share a seed. A span is listed with its earliest source; different spans may overlap.
+    at least the share ``identity`` of them alone. Any ``seed_words + seed_window - 1`` equal words
+    in a row share a seed. A span is listed with its earliest source; different spans may overlap.
 
     Null and empty texts have no passages, and a repeat within one document is none. Rows are taken
     as ``unique_documents`` says, other columns are ignored, and an empty table gives an empty one.
@@ -192,7 +193,10 @@ def _aligned(chains: DataFrame, identity: float) -> DataFrame:
 def _passages_of(chain: dict, identity: float) -> Iterator[tuple[int, ...]]:
     skipped, source_skipped = (excerpt["skipped"] for excerpt in chain["excerpts"])
     words, source = (np.frombuffer(own["words"], "<u4").tolist() for own in chain["excerpts"])
-    runs = [Run(ours - skipped, theirs - source_skipped, size) for ours, theirs, size in chain["runs"]]
+    runs = [
+        Run(start - skipped, source_start - source_skipped, length)
+        for start, source_start, length in chain["runs"]
+    ]
     for found in align_chain(runs, words, source, identity):
         ours = found.start + skipped, found.end + skipped
         theirs = found.source_start + source_skipped, found.source_end + source_skipped

@@ -1,8 +1,9 @@
 """Prediction by partial matching over bytes, with a context trie that is spread over many tasks.
 
-A byte is predicted from the longest known context before it. If that context has never been followed
-by the byte, the model escapes to the next shorter one, and finally to all bytes alike. Escapes are
-estimated by method D (Howard, 1993), and the bytes of a context that was left are excluded below it.
+A byte is predicted from the longest known context before it. If that context has never been
+followed by the byte, the model escapes to the next shorter one, and finally to all bytes alike.
+Escapes are estimated by method D (Howard, 1993), and the bytes of a context that was left are
+excluded below it.
 
 A gram is a byte together with the ``order`` bytes before it, as one big-endian integer.
 """

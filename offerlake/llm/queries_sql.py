@@ -27,7 +27,7 @@ BENCHMARK_HITS = f"""
 WITH items AS (SELECT item_id::VARCHAR AS item_id, {_PLAIN_WORDS} AS words FROM benchmark),
 windows AS (
     SELECT item_id, width,
-        unnest([words[first:first + width - 1] FOR first IN range(1, len(words) - width + 2)]) AS own
+        unnest([words[n:n + width - 1] FOR n IN range(1, len(words) - width + 2)]) AS own
     FROM (SELECT *, least(len(words), 13) AS width FROM items) WHERE width > 0
 ),
 texts AS (SELECT doc_id, {_PLAIN_WORDS} AS words FROM documents),

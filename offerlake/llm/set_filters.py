@@ -68,7 +68,8 @@ class SetFilters:
         """Each set's bitmap, as wide as its largest match needs, in 64-bit words with offsets."""
         bits = 64 << self.band(self.reach(sizes, 0))
         starts = offsets_of(bits)
-        flipped = np.repeat(starts[:-1], sizes) + (hashes.view(np.int64) & np.repeat(bits - 1, sizes))
+        flipped = hashes.view(np.int64) & np.repeat(bits - 1, sizes)
+        flipped += np.repeat(starts[:-1], sizes)
         odd = np.bincount(flipped, minlength=starts[-1]).astype(np.uint8) & 1
         return np.packbits(odd, bitorder="little").view("<u8"), starts // 64
 
@@ -77,8 +78,9 @@ class SetFilters:
     ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Pair probes with the earlier indexed entries of their token that pass all filters.
 
-        A probe takes ``quota`` partners at most, the closest that it has met, and then stops looking.
-        Returns the probes and partners of the pairs, and the probes that may have further partners.
+        A probe takes ``quota`` partners at most, the closest that it has met, and then stops
+        looking. Returns the probes and partners of the pairs, and the probes that may have further
+        partners.
         """
         keys = entries["token"].astype(np.int64) << 31 | entries["size"]
         order = np.argsort(keys)

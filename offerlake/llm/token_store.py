@@ -78,7 +78,7 @@ class TokenStore:
         replace_table(files.withColumn("start", start), table_path(self.folder, "manifest"))
 
     def manifest(self) -> DataFrame:
-        """Each ``file`` with its range of documents, its ``n_tokens`` and the ``start`` of those."""
+        """Each ``file`` with its range of documents, its ``n_tokens`` and their ``start``."""
         path = table_path(self.folder, "manifest")
         return read_parquet(self.spark, path, _FILES | {"start": "bigint"})
 

@@ -1,7 +1,7 @@
 """Union-free regular expressions that describe the pages of a site.
 
-A wrapper starts as the token stream of one page and is generalised by aligning further pages with it
-(after Crescenzi, Mecca and Merialdo, 2001). Each mismatch is resolved without a union:
+A wrapper starts as the token stream of one page and is generalised by aligning further pages with
+it (after Crescenzi, Mecca and Merialdo, 2001). Each mismatch is resolved without a union:
 
 - text that differs from page to page becomes a slot;
 - an element that only one side has becomes optional;

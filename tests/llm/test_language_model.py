@@ -81,6 +81,7 @@ def test_without_training_all_bytes_are_alike(spark):
 
 
 def test_sample_scores_match_sql_and_compress_held_out_texts(spark, sample):
-    scores, expected = score_by_partial_matching(spark, sample).toArrow(), corpus_sql(UNIGRAM_SCORES, sample)
+    scores = score_by_partial_matching(spark, sample).toArrow()
+    expected = corpus_sql(UNIGRAM_SCORES, sample)
     assert tuples(scores, *expected.column_names) == list(map(pytest.approx, tuples(expected)))
     assert np.median([row["bits_per_byte"] for row in records(scores) if row["held_out"]]) < 2.6

@@ -52,7 +52,7 @@ def test_an_alignment_counts_the_edit_distance(gap, source_gap, tail, source_tai
 
 def test_planted_passages_are_found_to_the_word(spark, large_scale):
     passage = prose(120, 0).split()
-    fuzzy = [*passage[:30], "changed", *passage[31:60], "one", "more", *passage[60:90], *passage[91:]]
+    fuzzy = [*passage[:30], "new", *passage[31:60], "one", "more", *passage[60:90], *passage[91:]]
     copies = {2: passage, 3: fuzzy, 4: passage[20:70], 5: passage[20:69], 6: passage[::-1]}
     texts = {1: f"{prose(7, 1)} {' '.join(passage)} {prose(40, 11)}", 7: f"{prose(70, 7)} " * 2}
     for doc_id, words in copies.items():

@@ -10,7 +10,7 @@ from tests.support import records, tuples
 
 QUESTION = prose(30, 500)
 NOTICE = prose(12, 501)
-CLEAN = {100 + seed: f"{prose(40 + 9 * seed, 600 + seed)}\n{prose(25, 700 + seed)}" for seed in range(20)}
+CLEAN = {100 + n: f"{prose(40 + 9 * n, 600 + n)}\n{prose(25, 700 + n)}" for n in range(20)}
 JUNK = {200 + seed: "BUY!! " * (30 + 9 * seed) for seed in range(20)}
 
 

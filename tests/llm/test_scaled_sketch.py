@@ -37,7 +37,8 @@ def test_a_sketch_can_be_made_coarser_without_its_text(spark):
 
 def test_odd_documents(spark):
     table = sketches.sketch_documents(documents(spark, ODD_ROWS))
-    extras = {"written": sketches.as_text("sketch"), "own": sketches.resemblance("sketch", "sketch")}
+    with_itself = sketches.resemblance("sketch", "sketch")
+    extras = {"written": sketches.as_text("sketch"), "own": with_itself}
     rows = records(table.withColumns(extras))
     written = {row["doc_id"]: row["written"] for row in rows}
     assert len(rows) == len(ODD_ROWS) and {row["own"] for row in rows} == {1}
