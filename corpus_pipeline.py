@@ -1,12 +1,12 @@
 """From raw documents to a plan of training sequences.
 
 Junk goes first, so that it cannot claim a line or stand for a class of copies. Repeated lines go
-before near copies are sought, so that shared boilerplate does not make documents look alike. What is
-left is cleared of benchmark items and packed.
+before near copies are sought, so that shared boilerplate does not make documents look alike. What
+is left is cleared of benchmark items and packed.
 
-Every stage takes the session, the documents that the stage before it kept, and the folder of tables.
-All but the last return the columns that they were given. Each stage treats nulls, repeated rows and
-empty tables as its operator says.
+Every stage takes the session, the documents that the stage before it kept, and the folder of
+tables. All but the last return the columns that they were given. Each stage treats nulls, repeated
+rows and empty tables as its operator says.
 """
 
 from pyspark.sql import DataFrame, SparkSession

@@ -37,8 +37,8 @@ class InterestSpace:
     def vectors(self, events: DataFrame, damping: float = 0) -> DataFrame:
         """Each subscriber's number of ``events`` and ``features``.
 
-        ``damping`` is added to the divisor of the shares, so that a few events say little. Categories
-        that the space lacks count only in that divisor.
+        ``damping`` is added to the divisor of the shares, so that a few events say little.
+        Categories that the space lacks count only in that divisor.
         """
         count = F.col("count")
         entry = F.when(F.isnotnull("dimension"), F.struct("dimension", count))
@@ -63,4 +63,5 @@ def _sparse_vector(size: int, indices: Column, values: Column) -> Column:
     """Spark has no function that builds a sparse vector, but it reads one from JSON."""
     fields = {"type": F.lit(0), "size": F.lit(size), "indices": indices, "values": values}
     vector = F.struct(*(value.alias(name) for name, value in fields.items())).alias("vector")
-    return F.from_json(F.to_json(F.struct(vector)), StructType().add("vector", VectorUDT()))["vector"]
+    layout = StructType().add("vector", VectorUDT())
+    return F.from_json(F.to_json(F.struct(vector)), layout)["vector"]

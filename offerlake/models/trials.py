@@ -22,7 +22,9 @@ def measure_trial_uplift(spark: SparkSession, data_dir: str) -> DataFrame:
     decisions = read_table(spark, data_dir, "voucher_trials")
     decisions = decisions.where(is_filled("msisdn") & F.isnotnull("held_out"))
     pairs = first_row_per_key(
-        of_running_campaigns(decisions, campaigns), ["msisdn", "store_id"], ["decided_at", "trial_id"]
+        of_running_campaigns(decisions, campaigns),
+        keys=["msisdn", "store_id"],
+        order=["decided_at", "trial_id"],
     ).withColumnsRenamed({"trial_id": "id", "decided_at": "created_at"})
     pings = read_table(spark, data_dir, "location_pings").select(
         F.col("ping_id").alias("event_id"),

@@ -65,7 +65,7 @@ class Search:
     voucher_cost: float
 
     def run(self, settings: Settings, tolerance: float) -> Settings:
-        """Improve the settings until a sweep adds no more than the share ``tolerance`` to the worth."""
+        """Improve the settings until a sweep adds at most the share ``tolerance`` to the worth."""
         outcome = self._outcome(settings)
         worth = self._total(outcome)
         for sweep in itertools.count(1):
@@ -121,7 +121,8 @@ class Search:
         events = self._with_worths(passed_on.select(*outcome.columns, slot.alias("second")))
         widest = _moved(settings.stores, _RADIUS_FACTORS[0], _YEARS_WIDER[0], _YEARS_WIDER[0])
         chances = Rulebook.of(widest, settings.targets).all_matches(events)
-        otherwise = F.when(slot == winner, self._worth_to("second")).otherwise(F.col("winner_worth"))
+        second_worth = F.when(slot == winner, self._worth_to("second"))
+        otherwise = second_worth.otherwise(F.col("winner_worth"))
         listed = settings.targets.withColumn("listed", F.col("domain"))
         return materialize_as_table(
             chances.where(slot <= F.coalesce(winner, slot))
@@ -158,7 +159,8 @@ class Search:
         later = Window.partitionBy("domain").orderBy(F.desc_nulls_first("store_id"), "price")
         gain = F.col("won") - F.sum("price").over(later)
         gains = won.unionByName(prices, allowMissingColumns=True).withColumn("gain", gain)
-        return gains.where("gain > 0").join(of_minors, "domain", "left_anti").select("store_id", "domain")
+        helpful = gains.where("gain > 0").select("store_id", "domain")
+        return helpful.join(of_minors, "domain", "left_anti")
 
 
 def tune_campaign_settings(

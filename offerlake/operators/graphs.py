@@ -56,7 +56,7 @@ def _followed_by(later: DataFrame, earlier: DataFrame) -> DataFrame:
 
 
 def follow_chains(edges: DataFrame, starts: DataFrame) -> DataFrame:
-    """Each ``node`` on the way from ``starts``, where there are no cycles and no node has two edges.
+    """Each ``node`` on the way from ``starts``, in a graph without cycles or forks.
 
     Every step doubles the length of the edges, so chains of n nodes take log n steps.
     """

@@ -20,8 +20,8 @@ def load_campaign_delivery(
 
     ``delivery`` is a folder or JDBC URL with both tables, in which ``store_id`` only orders the
     campaigns and links pairs to them. They go to ``dimensions``, a JDBC URL or folder, or else to
-    ``data_dir``, where pairs without a campaign are set aside. Returns each new ``store_id`` with its
-    ``delivered_id``.
+    ``data_dir``, where pairs without a campaign are set aside. Returns each new ``store_id`` with
+    its ``delivered_id``.
     """
     delivered, stored = open_tables(spark, delivery), open_tables(spark, dimensions or data_dir)
     stored.ensure(CAMPAIGNS, PAIRS)
@@ -44,7 +44,11 @@ def load_campaign_delivery(
 
 
 def add_campaigns(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, delivery: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    delivery: str | None = None,
 ) -> DataFrame:
     """Add a delivery to stored copies of the campaign tables, and list all campaigns then stored.
 

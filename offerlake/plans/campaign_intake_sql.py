@@ -9,7 +9,8 @@ WITH added AS (
 pairs AS (
     SELECT store_id, domain FROM store_target_domains
     UNION ALL
-    SELECT added.store_id, domain FROM added JOIN store_target_domains t ON t.store_id = delivered_id
+    SELECT added.store_id, domain
+    FROM added JOIN store_target_domains t ON t.store_id = delivered_id
 )
 SELECT *, (SELECT count(*) FROM pairs WHERE pairs.store_id = c.store_id) AS pair_rows,
     coalesce((

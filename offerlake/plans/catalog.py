@@ -114,6 +114,6 @@ def overwrite_catalog(
     *,
     full_batches: Sequence[int] = (3,),
 ) -> DataFrame:
-    """Every version of a catalog whose full deliveries drop the domains that they no longer list."""
+    """Every version of a catalog whose full deliveries drop the domains they no longer list."""
     catalog = load_deliveries(spark, data_dir, output_dir, full_batches)
     return catalog.read_as_of_each(catalog.delivered_batches(), "version")

@@ -1,6 +1,7 @@
 """Erasing subscribers from stored tables, so that no file holds a row of theirs any more."""
 
 import json
+import re
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -43,13 +44,14 @@ def erase_from_table(spark: SparkSession, path: str, numbers: DataFrame) -> None
     _finish_rewrite(spark, path)
     numbers = broadcast_if_small(numbers.select("msisdn").distinct())
     for own in _partitions(spark, path):
-        present = read_parquet(spark, own, {"msisdn": "string"}).join(numbers, "msisdn", "left_semi")
+        subscribers = read_parquet(spark, own, {"msisdn": "string"})
+        present = subscribers.join(numbers, "msisdn", "left_semi")
         if present.isEmpty():
             continue
         stored = spark.read.parquet(own, mergeSchema=True)
         kept = stored.join(numbers, "msisdn", "left_anti").select(*stored.columns)
         replace_table(kept, f"{refuge}/rows")
-        marks = [name for name in list_folder(spark, own) if name.startswith("_") and name.isupper()]
+        marks = [name for name in list_folder(spark, own) if re.fullmatch("_[A-Z]+", name)]
         write_note(spark, f"{refuge}/pending", json.dumps({"folder": own, "marks": marks}))
         _finish_rewrite(spark, path)
 
@@ -60,8 +62,8 @@ def erase_subscribers(
     """Erase subscribers from profiles, edits, events and vouchers, and account for it by date.
 
     ``numbers`` is a Parquet table of ``msisdn``; without it, all minors are erased. The tables in
-    ``output_dir`` start as copies of those in ``data_dir``. Name the same folder twice to erase from
-    the tables themselves.
+    ``output_dir`` start as copies of those in ``data_dir``. Name the same folder twice to erase
+    from the tables themselves.
     """
     folder = output_folder(spark, output_dir)
     for name in _DATED_BY:

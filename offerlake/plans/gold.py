@@ -68,7 +68,7 @@ class GoldTable(KeyedTable):
     def refresh(
         self, log: str, run_no: int, cutoff: datetime | None = None, *, overwrite: bool = False
     ) -> None:
-        """Rank the log before ``cutoff``, or all of it, and store the leaders as version ``run_no``.
+        """Rank the log before ``cutoff``, or all of it, and store the leaders as ``run_no``.
 
         ``log`` is a Parquet table or a JDBC URL. To ``overwrite`` drops the stale rows.
         """
@@ -81,8 +81,8 @@ class GoldTable(KeyedTable):
         """Like ``refresh``, but reading only rows that no earlier run has counted, late ones too.
 
         Just the counts that change are stored. Counts only grow, so the new leaders are among those
-        and the old leaders. A run is built on only once it has left its bookmark, which it does last;
-        so neither a repeated nor a failed one counts anything twice.
+        and the old leaders. A run is built on only once it has left its bookmark, which it does
+        last; so neither a repeated nor a failed one counts anything twice.
         """
         runs = sorted(map(int, list_folder(self.spark, self._bookmarks)))
         if runs and run_no < runs[-1]:

@@ -54,7 +54,8 @@ class ProfileHistory:
     def read(self) -> DataFrame:
         """All periods. A profile that was never edited has one, without beginning or end."""
         edited = self._periods.read_snapshot().where(F.isnull("withdrawn"))
-        untouched = self._initial.withColumn("period_no", F.lit(1)).join(edited, _PERIOD, "left_anti")
+        first_periods = self._initial.withColumn("period_no", F.lit(1))
+        untouched = first_periods.join(edited, _PERIOD, "left_anti")
         return edited.unionByName(untouched, allowMissingColumns=True).select(*_PERIOD_COLUMNS)
 
 
@@ -69,10 +70,11 @@ def profile_periods(profiles: DataFrame, edits: DataFrame) -> DataFrame:
     )
     values = F.struct("age", "gender", "address")
     compared = look_back(timeline, ["msisdn"], ["valid_from"], latest={"before": values})
-    changes = materialize_as_table(compared.where(~F.col("before").eqNullSafe(values)).drop("before"))
+    differing = compared.where(~F.col("before").eqNullSafe(values))
+    changes = materialize_as_table(differing.drop("before"))
     counted = look_back(changes, ["msisdn"], ["valid_from"], totals={"earlier": F.lit(1)})
     earlier = F.col("earlier").cast("int")
-    ends = counted.select("msisdn", earlier.alias("period_no"), F.col("valid_from").alias("valid_to"))
+    ends = counted.select("msisdn", earlier, "valid_from").toDF(*_PERIOD, "valid_to")
     return counted.withColumn("period_no", earlier + 1).join(ends, _PERIOD, "left").drop("earlier")
 
 

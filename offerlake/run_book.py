@@ -30,9 +30,9 @@ def run_files_to_gold(
     """Start a lake: load profiles and campaigns, publish events, issue vouchers and rank them.
 
     ``campaigns`` is a delivery as ``load_campaign_delivery`` takes it. ``event_csv`` is the probes'
-    files, or a ``.parquet`` table of their lines. Profiles, campaigns and target domains are kept in
-    ``dimensions``, a JDBC URL or folder, or else with all other tables in ``output_dir``. A repeated
-    run adds no campaigns to stored ones and publishes no line twice.
+    files, or a ``.parquet`` table of their lines. Profiles, campaigns and target domains are kept
+    in ``dimensions``, a JDBC URL or folder, or else with all other tables in ``output_dir``. A
+    repeated run adds no campaigns to stored ones and publishes no line twice.
 
     Returns every voucher with the ``line_id`` of its event and the gold row of its domain.
     """

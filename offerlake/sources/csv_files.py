@@ -124,7 +124,8 @@ def _headers(lines: DataFrame) -> DataFrame:
 def _whole_records(lines: DataFrame, record_lines: int) -> DataFrame:
     """The lines, with those that form one record joined into the first of them."""
     spans = _quoted_spans(lines).where(F.col("last_id") - F.col("first_id") < record_lines)
-    members = spans.select("first_id", F.explode(F.sequence("first_id", "last_id")).alias("line_id"))
+    line_ids = F.explode(F.sequence("first_id", "last_id"))
+    members = spans.select("first_id", line_ids.alias("line_id"))
     parts = F.sort_array(F.collect_list(F.struct("line_id", "line_text"))).alias("parts")
     inner_lines = F.slice("parts.line_text", 2, F.size("parts") - 2)
     records = materialize_as_table(

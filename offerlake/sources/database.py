@@ -83,8 +83,8 @@ class Database:
     def append_once(self, rows: DataFrame, table: str) -> None:
         """Add all rows exactly once, or none of them.
 
-        Tasks fill ``<table>_staging``. If none of them has written twice, the database itself copies
-        the rows over in one statement.
+        Tasks fill ``<table>_staging``. If none of them has written twice, the database itself
+        copies the rows over in one statement.
         """
         spark, staging = rows.sparkSession, f"{table}_staging"
         rows = materialize(rows)
@@ -93,12 +93,14 @@ class Database:
         columns = ", ".join(map(self.quote, rows.columns))
         login = spark._jvm.java.util.Properties()
         login.putAll(self.properties)
-        with closing(spark._jvm.java.sql.DriverManager.getConnection(self.url, login)) as connection:
+        copy = f"INSERT INTO {table} ({columns}) SELECT {columns} FROM {staging}"
+        connect = spark._jvm.java.sql.DriverManager.getConnection
+        with closing(connect(self.url, login)) as connection:
             statement = connection.createStatement()
             for _ in range(_STAGING_ATTEMPTS):
                 rows.write.jdbc(self.url, staging, mode="overwrite", properties=self._options())
                 if self._read(spark, staging).count() == expected:
-                    statement.execute(f"INSERT INTO {table} ({columns}) SELECT {columns} FROM {staging}")
+                    statement.execute(copy)
                     statement.execute(f"DROP TABLE {staging}")
                     return
         raise OSError(f"Retried tasks kept repeating rows in {staging}.")

@@ -1,7 +1,7 @@
 """Reading each row of a growing voucher log once, however late it arrives.
 
-A reader's place is not a time. It is the part of the log that existed when it last read, files in the
-lake or the highest id in a database, together with the cutoff before which it took those rows.
+A reader's place is not a time. It is the part of the log that existed when it last read, files in
+the lake or the highest id in a database, together with the cutoff before which it took those rows.
 """
 
 from dataclasses import dataclass
@@ -29,7 +29,9 @@ class Increment:
     from_start: bool
 
 
-def open_voucher_log(spark: SparkSession, address: str, cutoff: datetime | None = None) -> DataFrame:
+def open_voucher_log(
+    spark: SparkSession, address: str, cutoff: datetime | None = None
+) -> DataFrame:
     """The vouchers created before ``cutoff``, or all, at a JDBC URL or a Parquet path."""
     if is_database(address):
         return open_tables(spark, address).read(LOG_TABLE).where(_before(cutoff))
@@ -66,9 +68,13 @@ def _database_increment(
 
 
 def _file_increment(
-    spark: SparkSession, path: str, bookmark: dict, earlier: datetime | None, cutoff: datetime | None
+    spark: SparkSession,
+    path: str,
+    bookmark: dict,
+    earlier: datetime | None,
+    cutoff: datetime | None,
 ) -> tuple[DataFrame, dict, bool]:
-    """Known files are opened again only if they were ``unfinished``, with rows beyond the cutoff."""
+    """Known files are opened again only if they are ``unfinished``: had rows past the cutoff."""
     files, known = _file_stamps(spark, path), bookmark.get("files", {})
     if not known.items() <= files.items():
         known = {}

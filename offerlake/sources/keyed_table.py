@@ -112,7 +112,7 @@ class KeyedTable(VersionedTable):
         return rows if start is None else rows.where(version >= start)
 
     def read_snapshot(self, keys: DataFrame | None = None) -> DataFrame:
-        """The current row of every key, or only of some ``keys``, with the version that wrote it."""
+        """The current row of every key, or of some ``keys``, with the version that wrote it."""
         rows = self.live_rows()
         if keys is not None:
             rows = join_null_safe(rows, keys, self.keys, "left_semi")

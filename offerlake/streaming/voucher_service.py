@@ -86,7 +86,8 @@ class VoucherService(StreamJob):
         """
         numbers = events.select("msisdn")
         if fits_broadcast(self.spark, numbers.agg(F.sum(row_bytes(numbers))).first()[0] or 0):
-            hot, profiles = HotKeys.none(events, ["msisdn"]), self.profiles.read(F.broadcast(numbers))
+            hot = HotKeys.none(events, ["msisdn"])
+            profiles = self.profiles.read(F.broadcast(numbers))
         else:
             hot, profiles = HotKeys.of(events, ["msisdn"]), self.profiles.read()
         parts = split_by_position(events.where("is_event"))
@@ -139,7 +140,8 @@ def serve_vouchers(
 
     With an ``interval`` such as "30 seconds" it keeps running; without, it stops once caught up. A
     backlog is worked off in micro-batches of about ``batch_messages``, each saved as it finishes.
-    Campaigns and profiles come from ``dimensions``, a JDBC URL or folder, or else from ``data_dir``.
+    Campaigns and profiles come from ``dimensions``, a JDBC URL or folder, or else from
+    ``data_dir``.
     """
     rules = read_rulebook(spark, dimensions or data_dir, distance_divisor)
     profiles = ProfileTable(spark, data_dir, dimensions)

@@ -40,7 +40,7 @@ _ARROW_TYPES = {
 def data_dir(name: str) -> str:
     """One of the folders of sample tables, such as ``sf0.01``."""
     if "TEST_DATA_DIR" not in os.environ:
-        raise RuntimeError(f"Set TEST_DATA_DIR to the folder that holds the sample tables in {name}.")
+        raise RuntimeError(f"Set TEST_DATA_DIR to the folder that holds the sample tables {name}.")
     return os.path.join(os.environ["TEST_DATA_DIR"], name)
 
 

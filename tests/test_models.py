@@ -279,7 +279,10 @@ def test_a_trial_compares_each_pair_once_by_its_first_decision(spark, tmp_path,
         for who, (_, hours) in enumerate(people)
     ]
     folder = write_tables(
-        tmp_path, voucher_trials=decisions, location_pings=pings, ads_config=[{"store_id": 1, **place}]
+        tmp_path,
+        voucher_trials=decisions,
+        location_pings=pings,
+        ads_config=[{"store_id": 1, **place}],
     )
     (total,) = tuples(measure_trial_uplift(spark, folder).where("all_audiences"))
     assert total[:6] == (2, None, None, True, 4, 2)
@@ -304,7 +307,7 @@ def test_tuning_adds_every_helpful_domain_except_those_of_minors(spark, tmp_path
     folder = write_tables(
         tmp_path,
         ads_config=[{"store_id": 1, "latitude": 0, "longitude": 0}],
-        crm_data=[{"msisdn": who, "age": age} for who, age in {"01": 30, "02": 40, "03": 17}.items()],
+        crm_data=[{"msisdn": f"0{n}", "age": age} for n, age in enumerate([30, 40, 17], start=1)],
         dpi_events=events,
     )
     (proposal,) = records(tune_campaign_settings(spark, folder))

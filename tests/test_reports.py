@@ -34,7 +34,8 @@ def test_the_quality_report_counts_each_fault(spark, tmp_path):
         {"longitude": "inf", "event_time": at(hours=4, seconds=-1)},
         {"province_id": "", "received_at": at(2)},
     ]
-    folder = write_tables(tmp_path, dpi_events=numbered("event_id", [sound | own for own in faults]))
+    events = numbered("event_id", [sound | own for own in faults])
+    folder = write_tables(tmp_path, dpi_events=events)
     assert tuples(quality.event_quality_report(spark, folder)) == [
         (date(2024, 1, 1), "P", 6, 2, 1, 1, 2, 1, 1, 1, 1),
         (date(2024, 1, 2), None, 1, 0, 0, 0, 0, 0, 0, 0, 1),
@@ -73,7 +74,7 @@ def test_near_misses_are_listed_for_each_store_that_lacks_them(spark, tmp_path):
 def test_win_rates_name_the_store_that_takes_the_rest(spark, tmp_path):
     bands = {1: (18, 25), 2: (18, 40), 3: (18, 60), 4: (70, 80)}
     ages = {"01": 20, "02": 30, "03": 50}
-    visits = [{"msisdn": who, "latitude": "0", "longitude": "0"} for who in ("01", "02", "02", "03")]
+    visits = [{"msisdn": who, "latitude": "0", "longitude": "0"} for who in [*ages, "02"]]
     folder = write_tables(
         tmp_path,
         ads_config=[{"store_id": n, "min_age": a, "max_age": b} for n, (a, b) in bands.items()],

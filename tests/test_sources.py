@@ -130,7 +130,7 @@ def test_quoted_line_breaks_survive_splitting(spark, any_scale, tmp_path, quotin
 
 
 def test_a_stray_quote_costs_only_its_own_line(spark, tmp_path):
-    lines = ["n,text", '1,"stray', "2,b", '3,"two', 'lines"', '4,"stray', '5,"x"', '6,5"', '7,"stray']
+    lines = 'n,text 1,"stray 2,b 3,"two lines" 4,"stray 5,"x" 6,5" 7,"stray'.split()
     (tmp_path / "crm.csv").write_text("\n".join([*lines, "8,c"]))
     assert [row[1:] for row in tuples(read_csv_cells(spark, str(tmp_path), ["n", "text"]))] == [
         (None, None, '1,"stray'),

@@ -241,7 +241,8 @@ def one_store(tmp_path):
 def test_stored_streamed_and_appended_vouchers_share_one_log(spark, one_store, tmp_path):
     lake, messages = str(tmp_path / "lake"), read_table(spark, one_store, "dpi_messages")
     copy_tables(spark, one_store, lake, "log_voucher")
-    voucher_service(spark, one_store, lake).replay(messages.where("message_id < 4"), "message_id", 1)
+    first_messages = messages.where("message_id < 4")
+    voucher_service(spark, one_store, lake).replay(first_messages, "message_id", 1)
     assert tuples(append_voucher_log(spark, one_store, lake), "id") == [(11,), (12,)]
     service = voucher_service(spark, one_store, lake)
     log = service.replay(messages, "message_id", 1)
@@ -269,7 +270,8 @@ def test_a_backlog_is_served_in_several_batches(spark, one_store, tmp_path):
 
 def test_a_hot_recipient_takes_far_fewer_jobs_than_days(spark, large_scale, tmp_path):
     rows = [
-        {"id": n, "msisdn": "01", "store_id": 1, "created_at": at(hours=10 * n)} for n in range(3000)
+        {"id": n, "msisdn": "01", "store_id": 1, "created_at": at(hours=10 * n)}
+        for n in range(3000)
     ]
     job = FrequencyCap(spark, str(tmp_path))
     spark.sparkContext.setJobGroup(str(tmp_path), "frequency cap")

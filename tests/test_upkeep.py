@@ -40,7 +40,8 @@ def test_delivered_campaigns_get_new_ids_and_take_their_domains_along(spark, tmp
         (8, 4, 3, ["a"]),
         (9, 30, 1, ["b"]),
     ]
-    assert tuples(stored(spark, tmp_path, "store_target_domains"), "id") == [(n,) for n in range(50, 55)]
+    pair_ids = tuples(stored(spark, tmp_path, "store_target_domains"), "id")
+    assert pair_ids == [(id,) for id in range(50, 55)]
     rejected = stored(spark, tmp_path, "store_target_domains_rejected")
     assert tuples(rejected, "reason") == [("missing_store_id",), ("unknown_store",)]
 
@@ -53,13 +54,14 @@ def test_late_edits_split_and_join_periods(spark, any_scale, tmp_path):
 
     def after(batch_no):
         history.apply(updates.where(f"batch_no = {batch_no}"), batch_no)
-        *own, unedited = tuples(history.read(), "msisdn", "period_no", "age", "valid_from", "valid_to")
+        columns = "msisdn", "period_no", "age", "valid_from", "valid_to"
+        *own, unedited = tuples(history.read(), *columns)
         assert unedited == ("02", 1, None, None, None)
         return [period[2:] for period in own]
 
     two_periods = [(20, None, at(9)), (22, at(9), None)]
     assert after(1) == two_periods
-    assert after(2) == [(20, None, at(3)), (21, at(3), at(5)), (20, at(5), at(9)), (22, at(9), None)]
+    assert after(2) == [(20, None, at(3)), (21, at(3), at(5)), (20, at(5), at(9)), two_periods[1]]
     assert after(3) == after(2) == two_periods
 
 
@@ -121,7 +123,8 @@ def test_the_run_book_goes_from_files_to_gold(spark, database, tmp_path, kept_in
     )
     lake, dimensions = tmp_path / "lake", database.url if kept_in == "database" else None
     for _ in range(runs):
-        log = run_files_to_gold(spark, crm, catalog, campaigns, probe, str(lake), dimensions=dimensions)
+        inputs = crm, catalog, campaigns, probe
+        log = run_files_to_gold(spark, *inputs, str(lake), dimensions=dimensions)
     voucher = ("007", 30, "Music", "a.example", 2, 3, "Music", 2, 1)
     assert tuples(log) == [(2, *voucher), (4, *voucher)]
     assert (lake / "crm_data.parquet").exists() == (kept_in == "lake")
