@@ -1,0 +1,100 @@
+"""The exact repeats that chaining can overlook.
+
+A seed leads only to its first occurrence. If every seed of a passage first occurs in a text that
+has just a part of it, no chain leads to the text that has it all. Such a passage still shows, as a
+stretch whose seeds all occur earlier. Only there are whole windows of a passage's length compared.
+"""
+
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from offerlake.llm.arrays import offsets_of, owners_of, ranges
+from offerlake.llm.corpus import stage
+from offerlake.llm.seeds import Seeding, earlier_matches
+from offerlake.operators.joins import join_skewed
+
+Matches = dict[str, np.ndarray]
+
+
+def overlooked_repeats(
+    docs: DataFrame,
+    seeds: DataFrame,
+    matches: DataFrame,
+    passages: DataFrame,
+    seeding: Seeding,
+    words: int,
+) -> DataFrame:
+    """Passages of so many ``words`` that cover whatever ``passages`` leave of exact repeats."""
+    spans = passages.groupBy("doc_id").agg(F.collect_list(F.array("start", "end")).alias("spans"))
+
+    def doubt(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [_doubtful(own, covered, seeding, words) for _, own, covered in _rows(batch)]
+            yield pa.record_batch({"seed": np.concatenate([np.empty(0, np.int64), *found])})
+
+    def cover(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [
+                (doc_id, *window)
+                for doc_id, own, covered in _rows(batch)
+                for window in _covering(own, covered, words)
+            ]
+            columns = np.array(found, np.int64).reshape(-1, 4).T
+            yield pa.record_batch(list(columns), ["doc_id", "start", "source_id", "source_start"])
+
+    doubtful = matches.join(spans, "doc_id", "left").mapInArrow(doubt, "seed bigint").distinct()
+    occurrences = stage(join_skewed(seeds, doubtful, ["seed"], "left_semi", spread_by="doc_id"))
+    windows = earlier_matches(stage(seeding.lengthened(occurrences, docs, words)))
+    repeats = windows.join(spans, "doc_id", "left").mapInArrow(
+        cover, "doc_id bigint, start bigint, source_id bigint, source_start bigint"
+    )
+    ends = {"end": F.col("start") + words, "source_end": F.col("source_start") + words}
+    return stage(repeats.withColumns(ends | {"edits": F.lit(0)}))
+
+
+def _rows(batch: pa.RecordBatch) -> Iterator[tuple[int, Matches, list[list[int]]]]:
+    """Each document's id, its matches by position, and the spans that passages cover."""
+    flat = batch["matches"].flatten()
+    columns = {field.name: flat.field(field.name).to_numpy() for field in flat.type}
+    offsets = offsets_of(batch["matches"].value_lengths().to_numpy())
+    rows = zip(batch["doc_id"].to_pylist(), offsets, offsets[1:], batch["spans"].to_pylist())
+    for doc_id, start, end, spans in rows:
+        order = start + np.argsort(columns["position"][start:end])
+        yield doc_id, {name: column[order] for name, column in columns.items()}, spans or []
+
+
+def _doubtful(matches: Matches, spans: list[list[int]], seeding: Seeding, words: int) -> np.ndarray:
+    """The seeds that can open a window with uncovered words and with no seed that is new."""
+    first, last = matches["position"], matches["position"] + matches["further"]
+    stretch_ends = last[np.append(first[1:] - last[:-1] > seeding.window, True)]
+    reach = stretch_ends[np.searchsorted(stretch_ends, last)] + seeding.sure_words
+    earliest, end = np.maximum(first - seeding.window + 1, 0), np.minimum(last + words, reach)
+    uncovered = _uncovered_before(spans, end[-1])
+    return matches["seed"][(end - earliest >= words) & (uncovered[end] > uncovered[earliest])]
+
+
+def _covering(matches: Matches, spans: list[list[int]], words: int) -> Iterator[tuple[int, ...]]:
+    """The start, source and start there of just enough windows to cover what all of them would."""
+    counts = matches["further"] + 1
+    starts, owners = ranges(matches["position"], counts), owners_of(counts)
+    uncovered = _uncovered_before(spans, starts[-1] + words)
+    needed = uncovered[starts + words] > uncovered[starts]
+    starts, owners = starts[needed], owners[needed]
+    source_starts = matches["position"] + matches["diagonal"]
+    covered_to = 0
+    for start, following, owner in zip(starts, [*starts[1:], np.inf], owners):
+        if following > covered_to:
+            covered_to = start + words
+            yield start, matches["source_id"][owner], source_starts[owner]
+
+
+def _uncovered_before(spans: list[list[int]], length: int) -> np.ndarray:
+    """For each position up to ``length``, how many words before it lie in none of the spans."""
+    uncovered = np.ones(length, np.int64)
+    for start, end in spans:
+        uncovered[start:end] = 0
+    return offsets_of(uncovered)

@@ -6,6 +6,7 @@
    gives a million matches, not all their pairs.
 3. The matches of two documents are chained where they advance in both.
 4. The words around each chain are fetched and aligned, which settles where the passage ends.
+5. An exact check of what is left makes sure that no word of an exact repeat is missed.
 """
 
 from collections.abc import Iterator
@@ -17,10 +18,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from offerlake.llm.arrays import owners_of, ranges, run_starts, to_binary
+from offerlake.llm.arrays import owners_of, run_starts, to_binary
 from offerlake.llm.chaining import Run, align_chain, collinear_chains
 from offerlake.llm.corpus import id_and_text, stage, unique_documents
+from offerlake.llm.exact_repeats import overlooked_repeats
 from offerlake.llm.key_filter import KeyFilter
+from offerlake.llm.seeds import Seeding, earlier_matches
 from offerlake.llm.texts import Texts, document_chunks, utf8_of
 from offerlake.operators.joins import join_skewed
 
@@ -45,18 +48,25 @@ def find_repeated_passages(
 
     ``start``, ``end``, ``source_start`` and ``source_end`` count words, which end at ASCII white
     space and have A to Z lower-cased. A passage has ``min_words`` or more, and its ``edits`` leave
-    at least the share ``identity`` of them alone. Any ``seed_words + seed_window - 1`` equal words
-    in a row share a seed. A span is listed with its earliest source; different spans may overlap.
+    at least the share ``identity`` of them alone. Every exact repeat of that length is covered. An
+    inexact one needs a shared seed, which any ``seed_words + seed_window - 1`` equal words in a row
+    have. A span is listed with its earliest source; different spans may overlap.
 
     Null and empty texts have no passages, and a repeat within one document is none. Rows are taken
     as ``unique_documents`` says, other columns are ignored, and an empty table gives an empty one.
     """
+    seeding = Seeding(seed_words, seed_window)
+    if min_words < seeding.sure_words:
+        raise ValueError(f"These seeds cannot find passages of under {seeding.sure_words} words.")
     docs = unique_documents(id_and_text(docs))
-    seeds = stage(_seeds(docs, seed_words, seed_window))
-    chains = stage(_chains(_matches(seeds), seed_words, seed_window))
-    passages = _aligned(_with_words(chains, docs, margin=min_words), identity)
-    by_span = passages.where(F.col("end") - F.col("start") >= min_words).groupBy(*_SPAN)
-    return stage(by_span.agg(F.min(F.struct(*_SOURCE)).alias("source")).select(*_SPAN, "source.*"))
+    seeds = stage(seeding.seeds(docs))
+    matches = stage(earlier_matches(seeds))
+    aligned = _aligned(_with_words(stage(_chains(matches, seeding)), docs, min_words), identity)
+    by_span = aligned.where(F.col("end") - F.col("start") >= min_words).groupBy(*_SPAN)
+    earliest = F.min(F.struct(*_SOURCE)).alias("source")
+    passages = stage(by_span.agg(earliest).select(*_SPAN, "source.*"))
+    rest = overlooked_repeats(docs, seeds, matches, passages, seeding, min_words)
+    return passages.unionByName(rest)
 
 
 def remove_repeated_passages(docs: DataFrame, **options: float) -> DataFrame:
@@ -84,60 +94,18 @@ def remove_repeated_passages(docs: DataFrame, **options: float) -> DataFrame:
     )
 
 
-def _seeds(docs: DataFrame, seed_words: int, window: int) -> DataFrame:
-    def winnow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, texts in document_chunks(batches):
-            hashes, offsets = texts.words().shingles(seed_words)
-            ranked = hashes >> 32 << 32 | np.arange(len(hashes), dtype=np.uint64)
-            lowest = ranked.copy()
-            for shift in range(1, window):
-                np.minimum(lowest[:-shift], ranked[shift:], out=lowest[:-shift])
-            lowest = lowest[ranges(offsets[:-1], np.maximum(np.diff(offsets) - window + 1, 0))]
-            places = (lowest[run_starts(lowest)] & 0xFFFFFFFF).view(np.int64)
-            owners = np.searchsorted(offsets, places, "right") - 1
-            # A stretch that repeats a few words over and over needs only one seed.
-            new = run_starts(owners, hashes[places])
-            places, owners = places[new], owners[new]
-            yield pa.record_batch(
-                {
-                    "doc_id": rows["doc_id"].to_numpy()[owners],
-                    "position": (places - offsets[owners]).astype(np.int32),
-                    "seed": hashes[places].view(np.int64),
-                }
-            )
-
-    return docs.mapInArrow(winnow, "doc_id bigint, position int, seed bigint")
-
-
-def _matches(seeds: DataFrame) -> DataFrame:
-    """Per document, its seeds that an earlier one has, in the order of source and diagonal."""
-    firsts = (
-        seeds.groupBy("seed")
-        .agg(F.min(F.struct("doc_id", "position")).alias("first"), F.max("doc_id").alias("last"))
-        .where("first.doc_id < last")
-    )
-    joined = join_skewed(seeds, firsts.drop("last"), ["seed"], "inner", spread_by="doc_id")
-    match = F.struct(
-        F.col("first.doc_id").alias("source_id"),
-        (F.col("first.position") - F.col("position")).alias("diagonal"),
-        "position",
-    )
-    later = joined.where("first.doc_id < doc_id")
-    return later.groupBy("doc_id").agg(F.sort_array(F.collect_list(match)).alias("matches"))
-
-
-def _chains(matches: DataFrame, seed_words: int, window: int) -> DataFrame:
+def _chains(matches: DataFrame, seeding: Seeding) -> DataFrame:
     """Neighbouring matches on a diagonal merge into ``runs``, and those are chained."""
 
     def chain(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             lists = batch["matches"]
             doc_ids = batch["doc_id"].to_numpy()[owners_of(lists.value_lengths().to_numpy())]
-            sources, diagonals, places = (field.to_numpy() for field in lists.flatten().flatten())
-            breaks = np.cumsum(np.diff(places, prepend=0) > window)
+            sources, diagonals, places, *_ = (own.to_numpy() for own in lists.flatten().flatten())
+            breaks = np.cumsum(np.diff(places, prepend=0) > seeding.window)
             firsts = run_starts(doc_ids, sources, diagonals, breaks)
             starts = places[firsts]
-            lengths = np.maximum.reduceat(places, firsts) + seed_words - starts
+            lengths = np.maximum.reduceat(places, firsts) + seeding.words - starts
             columns = doc_ids[firsts], sources[firsts], starts, starts + diagonals[firsts], lengths
             by_pair = groupby(zip(*(column.tolist() for column in columns)), itemgetter(0, 1))
             chains = [

@@ -1,3 +1,4 @@
+import random
 from itertools import pairwise
 
 import pytest
@@ -6,7 +7,7 @@ from hypothesis import strategies as st
 
 from offerlake.llm.chaining import Run, align_chain, collinear_chains
 from offerlake.llm.passages import find_repeated_passages, remove_repeated_passages
-from tests.llm.support import LONG_TEXT, ODD_ROWS, ODD_TEXTS, documents, prose
+from tests.llm.support import LONG_TEXT, ODD_ROWS, ODD_TEXTS, documents, prose, shingles_of
 from tests.support import tuples
 
 RUNS = st.builds(Run, st.integers(0, 80), st.integers(0, 80), st.integers(1, 12))
@@ -66,11 +67,30 @@ def test_planted_passages_are_found_to_the_word(spark, large_scale):
 
 @pytest.mark.parametrize("copies", [0, 300])
 def test_a_common_passage_is_matched_only_with_its_first_occurrence(spark, copies):
-    texts = {number: f"{prose(number % 40, number)} {prose(50, -5)}" for number in range(copies)}
+    texts = {n: f"{prose(n % 40, n)} own{n} {prose(50, -5)}" for n in range(copies)}
     found = find_repeated_passages(documents(spark, texts))
     assert tuples(found, "doc_id", "source_id") == [(number, 0) for number in range(1, copies)]
 
 
+def test_every_exact_repeat_is_covered_whoever_had_its_parts_first(spark):
+    draw, passage = random.Random(0), prose(130, 0).split()
+    texts = [" ".join(passage[start : start + 30]) for start in range(0, 110, 5)]
+    texts += [f"{prose(30, seed)} {' '.join(passage)}" for seed in (1, 2)]
+    pieces = [*(prose(draw.randrange(5, 45), seed) for seed in (3, 4, 5)), "la " * 30, "to be " * 9]
+    texts += [" ".join(draw.choices(pieces, k=1 + number // 6)) for number in range(60)]
+    seen, repeated = set(), set()
+    for doc_id, text in enumerate(texts):
+        windows = [window for window in shingles_of(text, 50) if len(window) == 50]
+        starts = [start for start, window in enumerate(windows) if window in seen]
+        repeated |= {(doc_id, start + offset) for start in starts for offset in range(50)}
+        seen.update(windows)
+
+    found = tuples(find_repeated_passages(documents(spark, list(enumerate(texts))), identity=1))
+    assert {(row[0], place) for row in found for place in range(row[1], row[2])} == repeated
+    for doc_id, start, end, source_id, source_start, source_end, _ in found:
+        assert texts[doc_id].split()[start:end] == texts[source_id].split()[source_start:source_end]
+
+
 def test_passages_are_cut_from_odd_documents(spark):
     docs = documents(spark, [*ODD_ROWS, (8, f"Größe\n{LONG_TEXT}\nthe end")])
     expected = {doc_id: (text, 0) for doc_id, text in ODD_TEXTS.items()}
