@@ -55,11 +55,11 @@ def table_jobs() -> list[Callable]:
     ]
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """The parser of all commands."""
+def build_parser(jobs: Sequence[Callable] = ()) -> argparse.ArgumentParser:
+    """The parser with a command for each of ``jobs``, or else for all jobs on vouchers."""
     parser = argparse.ArgumentParser(prog="offerlake", description="Run one job.")
     commands = parser.add_subparsers(metavar="command", required=True)
-    for job in (*_OPERATIONS, *table_jobs()):
+    for job in jobs or (*_OPERATIONS, *table_jobs()):
         about = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(
             job.__name__.replace("_", "-"), help=about.splitlines()[0], description=about
@@ -72,9 +72,9 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, jobs: Sequence[Callable] = ()) -> None:
     """Run the chosen job, then save its result or print its first rows."""
-    options = vars(build_parser().parse_args(arguments))
+    options = vars(build_parser(jobs).parse_args(arguments))
     job, save, show = (options.pop(name) for name in ("job", "save", "show"))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("offerlake").setLevel(logging.INFO)
