@@ -12,6 +12,7 @@ from offerlake.llm.near_duplicates import near_duplicate_classes
 from offerlake.llm.packing import pack_documents
 from offerlake.llm.passages import remove_repeated_passages
 from offerlake.llm.quality import KEEP_THRESHOLD, QualityClassifier
+from offerlake.llm.scaled_sketch import sketch_documents
 from offerlake.llm.token_store import TokenStore
 from offerlake.llm.tokenizing import Vocabulary
 from offerlake.workspace import output_folder
@@ -79,6 +80,11 @@ def classify_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return scores.withColumn("predicted", (F.col("score") >= KEEP_THRESHOLD).cast("int"))
 
 
+def fingerprint_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's scaled sketch, from which overlaps with other documents can be estimated."""
+    return sketch_documents(read_spread(spark, data_dir))
+
+
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of every document comes from the benchmark, from which items, and where."""
     benchmark = read_corpus(spark, data_dir, "benchmark")
@@ -91,3 +97,17 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
         "contaminated",
         "spans",
     )
+
+
+JOBS = (
+    extract_page_text,
+    score_by_partial_matching,
+    classify_near_duplicates,
+    remove_similar_lines,
+    store_token_ids,
+    remove_copied_passages,
+    pack_sequences,
+    classify_quality,
+    fingerprint_documents,
+    benchmark_contamination,
+)

@@ -4,9 +4,11 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from offerlake.cli import main
 from offerlake.llm.corpus import stage
+from offerlake.llm.queries import JOBS
 from tests.llm.support import ODD_ROWS, documents, prose
-from tests.support import records, tuples
+from tests.support import records, settings, tuples
 
 QUESTION = prose(30, 500)
 NOTICE = prose(12, 501)
@@ -51,3 +53,10 @@ def test_each_stage_removes_what_it_is_for(spark, folder, ids_of):
 def test_an_empty_corpus_gives_an_empty_plan(spark, folder):
     documents(spark, []).write.parquet(f"{folder}/documents.parquet")
     assert corpus_pipeline.run(spark, folder).isEmpty()
+
+
+def test_a_single_job_runs_from_the_command_line(spark, folder):
+    documents(spark, CLEAN).write.parquet(f"{folder}/documents.parquet")
+    with settings(spark, {"spark.sql.session.timeZone": "UTC"}):
+        main(["fingerprint-documents", "--data-dir", folder, "--save", f"{folder}/out"], JOBS)
+    assert spark.read.parquet(f"{folder}/out").count() == len(CLEAN)
