@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from offerlake.operators.joins import HotKeys, join_skewed
-from offerlake.workspace import materialize, materialize_as_table
+from offerlake.workspace import materialize, materialize_as_table, self_cleaning
 
 _STEPS_PER_MERGE = 8
 
@@ -24,6 +24,7 @@ def both_ways(edges: DataFrame) -> DataFrame:
     return edges.select(F.inline(ends), *edges.drop("source", "target").columns)
 
 
+@self_cleaning
 def connected_components(edges: DataFrame) -> DataFrame:
     """The ``component`` of each ``node`` with an edge, named after an arbitrary node in it.
 
@@ -55,6 +56,7 @@ def _followed_by(later: DataFrame, earlier: DataFrame) -> DataFrame:
     return joined.select("node", F.coalesce("onward", "component").alias("component"))
 
 
+@self_cleaning
 def follow_chains(edges: DataFrame, starts: DataFrame) -> DataFrame:
     """Each ``node`` on the way from ``starts``, in a graph without cycles or forks.
 
@@ -71,6 +73,7 @@ def follow_chains(edges: DataFrame, starts: DataFrame) -> DataFrame:
         edges = join_skewed(first, second, ["via"], "inner", spread_by="source").drop("via")
 
 
+@self_cleaning
 def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
     """Each ``node`` with its ``score``, ``weight_in`` and ``weight_out``; edges have a ``weight``.
 
@@ -107,6 +110,7 @@ def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
     return nodes.join(scores.withColumnRenamed("source", "node"), "node")
 
 
+@self_cleaning
 def spread_labels(edges: DataFrame, seeds: DataFrame) -> DataFrame:
     """Each ``node`` with the ``label`` that reaches it and the ``step`` at which it does.
 

@@ -18,7 +18,7 @@ from offerlake.functions.text import blank_to_null
 from offerlake.operators.costly import with_costly_columns
 from offerlake.operators.joins import HotKeys, join_skewed
 from offerlake.operators.sequences import look_back
-from offerlake.workspace import materialize_as_table
+from offerlake.workspace import materialize_as_table, self_cleaning
 
 
 def read_csv_lines(spark: SparkSession, path: str, line_end: str | None = None) -> DataFrame:
@@ -42,6 +42,7 @@ def read_csv_lines(spark: SparkSession, path: str, line_end: str | None = None)
     return lines.join(F.broadcast(shifts), split).select(line_id, "file_name", "line_text")
 
 
+@self_cleaning
 def read_csv_cells(
     spark: SparkSession, path: str, columns: Sequence[str], *, record_lines: int = 10_000
 ) -> DataFrame:
@@ -69,12 +70,10 @@ def read_csv_cells(
     data = lines.where((text != "") & ~F.col("line_id").isin([file.header_id for file in files]))
     readable = ~has_unclosed_quote("line_text")
     cells = (blank_to_null(F.get("cells", header.index(name))).alias(name) for name in columns)
-    return materialize_as_table(
-        with_costly_columns(data, cells=F.when(readable, split_cells(text))).select(
-            F.col("line_id").alias("row_seq"),
-            *cells,
-            F.when(F.isnull("cells"), text).alias("unread_line"),
-        )
+    return with_costly_columns(data, cells=F.when(readable, split_cells(text))).select(
+        F.col("line_id").alias("row_seq"),
+        *cells,
+        F.when(F.isnull("cells"), text).alias("unread_line"),
     )
 
 

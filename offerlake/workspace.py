@@ -2,9 +2,15 @@
 
 import tempfile
 import uuid
+from collections.abc import Callable
+from contextvars import ContextVar
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
+# The tables that the innermost running `self_cleaning` function has written so far.
+_own_tables: ContextVar[list[str]] = ContextVar("own_tables")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may go without one."""
@@ -38,4 +44,26 @@ def materialize_as_table(rows: DataFrame) -> DataFrame:
     """
     path = output_folder(rows.sparkSession)
     rows.write.parquet(path)
+    _own_tables.get([]).append(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def self_cleaning(build: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make a function store its result, and then delete the intermediate tables that it wrote.
+
+    Those are just the new folders that ``materialize_as_table`` made during the call.
+    """
+
+    @wraps(build)
+    def build_and_clean(*arguments: object, **options: object) -> DataFrame:
+        outer = _own_tables.set(intermediates := [])
+        try:
+            rows = build(*arguments, **options)
+        finally:
+            _own_tables.reset(outer)
+        result, spark = materialize_as_table(rows), rows.sparkSession
+        for table in map(spark._jvm.org.apache.hadoop.fs.Path, intermediates):
+            table.getFileSystem(spark._jsc.hadoopConfiguration()).delete(table, True)
+        return result
+
+    return build_and_clean

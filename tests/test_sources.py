@@ -2,6 +2,7 @@
 
 import csv
 import random
+from pathlib import Path
 
 import pytest
 from pyspark.errors import PySparkException
@@ -21,7 +22,7 @@ from offerlake.sources.topics import (
     open_topic,
     to_kafka_records,
 )
-from offerlake.workspace import output_folder
+from offerlake.workspace import materialize_as_table, output_folder, self_cleaning
 from tests.support import assert_matches_sql, at, frame, records, settings, tuples
 
 SMALL_SPLITS = {"spark.sql.files.maxPartitionBytes": "500", "spark.sql.files.openCostInBytes": "1"}
@@ -44,6 +45,19 @@ def test_scratch_output_goes_to_the_shared_folder(spark):
     assert folder != output_folder(spark)
 
 
+def test_a_function_cleans_up_only_what_it_wrote_itself(spark):
+    @self_cleaning
+    def doubled(rows, times):
+        rows = materialize_as_table(rows.union(rows))
+        return doubled(rows, times - 1) if times > 1 else rows
+
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    given = materialize_as_table(spark.range(3))
+    before = set(shared.glob("offerlake-*"))
+    assert (doubled(given, 3).count(), given.count()) == (24, 3)
+    assert len(set(shared.glob("offerlake-*")) ^ before) == 1
+
+
 def test_a_failed_copy_is_redone_and_a_finished_one_is_kept(spark, awkward, sample, tmp_path):
     (tmp_path / "crm_data.parquet" / "_temporary").mkdir(parents=True)
     for source in (awkward, sample):
