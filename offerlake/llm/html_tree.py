@@ -25,6 +25,8 @@ _FURNITURE_WORDS = frozenset(
     menu modal nav navbar navigation newsletter notice pagination popup promo related replies share
     sharing sidebar social sponsor sponsored subscribe toolbar widget""".split()
 )
+# A class that begins with one of these, such as "has-comments", describes and does not name.
+_MODIFIERS = frozenset("category has no tag with without".split())
 # The open elements that a start tag ends, and those at which the search for them stops.
 _IMPLIED_ENDS = {
     "li": ({"li"}, {"ul", "ol", "menu"}),
@@ -172,6 +174,7 @@ def _describe(tag: str, attributes: str) -> tuple[str, bool]:
     values = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
     names = " ".join(values.get(name, "") for name in ("class", "id", "role")).split()
     words = [[word.lower() for word in _NAME_WORD.findall(name)] for name in names]
+    words = [own for own in words if own and own[0] not in _MODIFIERS]
     furniture = (
         tag in _FURNITURE_TAGS
         or "hidden" in values

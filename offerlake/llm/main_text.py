@@ -39,7 +39,10 @@ def main_text(page: Node, wrapper: Wrapper | None) -> str:
     root = _judge_page(page, wrapper) if wrapper else None
     if root is None or not root.weight:
         root = _judge_page(page, Wrapper.of(page))
-    return "\n\n".join(block for part in _main_region(root) for block in _blocks(part))
+    region = _main_region(root)
+    if region is root.parts:
+        region = [part for part in region if not part.furniture]
+    return "\n\n".join(block for part in region for block in _blocks(part))
 
 
 def _judge_page(page: Node, wrapper: Wrapper) -> _Part:
@@ -63,8 +66,10 @@ def _judge(node: Node, term: Wrapper, template_pages: float, half_of_page: float
             tags |= part.tags
     if node.tag == "h1" and weight:
         tags.add("h1")
-    # A form or a class such as "has-sidebar" may be wrapped around the whole article.
-    around_article = node.furniture and tags - {"article"} and _length(node) > half_of_page
+    # A form, or a layout named after its sidebar, may be wrapped around the whole article. Comments
+    # are often articles too, so elsewhere that tag alone proves nothing.
+    proof = tags if node.tag == "form" else tags - {"article"}
+    around_article = node.furniture and proof and _length(node) > half_of_page
     return _Part(node, parts, weight, tags, node.furniture and not around_article)
 
 
@@ -106,7 +111,7 @@ def _blocks(part: _Part) -> Iterator[str]:
     if part.node.text and not part.furniture:
         yield part.node.text
     for child in part.parts:
-        if not part.furniture or part.node.tag == "header" and child.tags == {"h1"}:
+        if not part.furniture or "header" in part.node.key and child.tags == {"h1"}:
             yield from _blocks(child)
 
 

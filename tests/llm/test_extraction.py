@@ -59,7 +59,10 @@ def test_a_wrapper_accepts_every_page_it_was_inferred_from(sources):
         ("just text", "just text"),
         ("<nav>only a menu</nav>", ""),
         ("<p>a <span class='ad'>buy <span>it</span> now</span>b<p hidden>c", "a b"),
-        ("<form><div class=has-sidebar><h1>T</h1><p>body</div></form>", "T\n\nbody"),
+        ("<header><h1>Site</h1></header><p>body", "body"),
+        ("<form><article class=has-comments><p>body</article></form>", "body"),
+        (f"<article><div id=post-header><h1>T</h1>by me</div><p>{'b' * 9}", f"T\n\n{'b' * 9}"),
+        ("<form><div class=sidebar-left><h1>T</h1><p>body</div></form>", "T\n\nbody"),
         ("<h1>T</h1><div><p>one<p>two</div><div id=x>tail</div>", "T\n\none\n\ntwo"),
         ("<div>" * 5000 + "deep", "deep"),
         ("<p>cut <a href='", "cut"),
