@@ -20,6 +20,7 @@ from offerlake.llm.set_filters import SetFilters
 from offerlake.llm.texts import document_chunks
 from offerlake.operators.costly import with_costly_columns
 from offerlake.operators.joins import join_skewed
+from offerlake.workspace import self_cleaning
 
 _LINE = ["doc_id", "line_no"]
 _EARLIER = ["earlier_doc_id", "earlier_line_no"]
@@ -59,8 +60,9 @@ def drop_repeated_lines(
     return rows.where(survives).select(edited.alias("doc")).select("doc.*")
 
 
+@self_cleaning
 def _kept_lines(docs: DataFrame, threshold: float, quota: int, least_slice: int) -> DataFrame:
-    """The lines with words that match no earlier line."""
+    """Per document, the numbers of its lines with words that match no earlier line."""
     if not 0 < threshold <= 1:
         raise ValueError("The threshold must be above 0 and at most 1.")
     filters = SetFilters(threshold)
@@ -73,7 +75,7 @@ def _kept_lines(docs: DataFrame, threshold: float, quota: int, least_slice: int)
         kept = kept.join(matched, _LINE, "left_anti")
         unsettled = candidates.where("earlier_doc_id IS NULL").join(matched, _LINE, "left_anti")
         if unsettled.isEmpty():
-            return kept
+            return kept.groupBy("doc_id").agg(F.collect_list("line_no").alias("kept"))
         quota *= _QUOTA_GROWTH
         candidates = index.probe_all_slices(stage(lines.join(unsettled, _LINE, "left_semi")), quota)
 
@@ -104,9 +106,8 @@ def _verified(pairs: DataFrame, docs: DataFrame, threshold: float) -> DataFrame:
 
 def _rewritten(docs: DataFrame, kept: DataFrame) -> DataFrame:
     """Each row as ``doc``, beside the text made of its kept and its blank lines."""
-    numbers = stage(kept.groupBy("doc_id").agg(F.collect_list("line_no").alias("kept")))
     rows = docs.select("doc_id", F.struct("*").alias("doc"))
-    rows = rows.join(numbers.hint("shuffle_hash"), "doc_id", "left")
+    rows = rows.join(kept.hint("shuffle_hash"), "doc_id", "left")
     rows = with_costly_columns(rows, lines=F.split("doc.text", "\n"))
     blank = F.transform(
         "lines", lambda line, number: F.when(F.ltrim(line, F.lit(_WHITE_SPACE)) == "", number)

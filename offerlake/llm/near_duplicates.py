@@ -26,12 +26,14 @@ from offerlake.llm.key_filter import KeyFilter
 from offerlake.llm.texts import Texts, document_chunks
 from offerlake.operators.graphs import connected_components
 from offerlake.operators.joins import join_skewed
+from offerlake.workspace import self_cleaning
 
 _SIGNING_CHUNK = 1 << 18
 _SHINGLES_PER_BLOCK = 500_000
 _MATRIX_CELLS = 1 << 22
 
 
+@self_cleaning
 def near_duplicate_classes(
     docs: DataFrame,
     *,
@@ -80,7 +82,7 @@ def near_duplicate_classes(
 def drop_near_duplicates(docs: DataFrame, **options: float) -> DataFrame:
     """The first document, with all its columns, of each of the ``near_duplicate_classes``."""
     docs = unique_documents(docs)
-    duplicates = stage(near_duplicate_classes(docs, **options).where("is_duplicate"))
+    duplicates = near_duplicate_classes(docs, **options).where("is_duplicate")
     return docs.join(duplicates, docs["doc_id"] == duplicates["doc_id"], "left_anti")
 
 

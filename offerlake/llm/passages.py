@@ -26,6 +26,7 @@ from offerlake.llm.key_filter import KeyFilter
 from offerlake.llm.seeds import Seeding, earlier_matches
 from offerlake.llm.texts import Texts, document_chunks, utf8_of
 from offerlake.operators.joins import join_skewed
+from offerlake.workspace import self_cleaning
 
 _WORD_BYTES = 4
 _SPAN = ("doc_id", "start", "end")
@@ -36,6 +37,7 @@ _CHAINS = pa.schema(
 )
 
 
+@self_cleaning
 def find_repeated_passages(
     docs: DataFrame,
     *,
