@@ -12,13 +12,14 @@ rows and empty tables as its operator says.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from offerlake.llm.corpus import read_corpus, read_spread, stage
+from offerlake.llm.corpus import read_corpus, read_spread
 from offerlake.llm.decontamination import drop_contaminated
 from offerlake.llm.line_dedup import drop_repeated_lines
 from offerlake.llm.near_duplicates import drop_near_duplicates
 from offerlake.llm.packing import pack_documents
 from offerlake.llm.quality import QualityClassifier
 from offerlake.llm.tokenizing import Vocabulary
+from offerlake.workspace import self_cleaning
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -57,7 +58,12 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's documents, writing each result as Parquet for the next."""
-    rows = read_spread(spark, sf_dir)
-    for _, apply in STAGES:
-        rows = stage(apply(spark, rows, sf_dir))
-    return rows
+    return _after(spark, sf_dir, len(STAGES))
+
+
+@self_cleaning
+def _after(spark: SparkSession, sf_dir: str, stages: int) -> DataFrame:
+    """The result of the first stages. Once it is written, the one before it is deleted."""
+    docs = _after(spark, sf_dir, stages - 1) if stages > 1 else read_spread(spark, sf_dir)
+    _, apply = STAGES[stages - 1]
+    return apply(spark, docs, sf_dir)
