@@ -14,8 +14,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from offerlake.operators.joins import broadcast_if_small, join_skewed
+from offerlake.operators.joins import HotKeys, broadcast_if_small, join_skewed
 from offerlake.operators.sequences import assign_ids
+from offerlake.session import HOT_KEY_ROWS, setting, shuffle_partitions
 
 TILE_WIDTH = 1024
 
@@ -58,7 +59,8 @@ class Audiences:
             names = (name for name in table.columns if name != "msisdn")
             return table.withColumnsRenamed({name: name + suffix for name in names})
 
-        blocks = side(self.tiles, "_a").join(side(second.tiles, "_b"), "msisdn")
+        hot = self._in_many_blocks(second)
+        blocks = hot.join(side(self.tiles, "_a"), side(second.tiles, "_b"), "inner", "tile_a")
         if other is None:
             blocks = blocks.where(F.col("tile_a") <= F.col("tile_b"))
         partial = _block_products(blocks, self.tile_width)
@@ -73,6 +75,18 @@ class Audiences:
             .drop("number_a", "number_b")
         )
 
+    def _in_many_blocks(self, other: "Audiences") -> HotKeys:
+        """The subscribers whose tiles, times the other side's, could overload a task."""
+        spark = self.tiles.sparkSession
+        ours, theirs = (own.sizes.count() // self.tile_width + 1 for own in (self, other))
+        least_tiles = setting(spark, HOT_KEY_ROWS) / theirs
+        if ours < least_tiles:
+            return HotKeys.none(self.tiles, ["msisdn"])
+        widths = self.tiles.groupBy(F.xxhash64("msisdn")).count()
+        widest = widths.where(F.col("count") >= least_tiles).orderBy(F.desc("count"))
+        hashes = tuple(key for key, _ in widest.take(2 * shuffle_partitions(spark)))
+        return HotKeys({"msisdn": self.tiles.schema["msisdn"].dataType}, hashes)
+
 
 def _block_products(blocks: DataFrame, width: int) -> DataFrame:
     """Each task's share of the counts. It holds one block of ``width`` squared counters at a time.
