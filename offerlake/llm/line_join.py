@@ -119,7 +119,7 @@ class PrefixIndex:
     def _candidates(self, parcels: DataFrame, quota: int) -> DataFrame:
         filters = self.filters
 
-        def pair(key: tuple[pa.Scalar], bucket: pa.Table) -> pa.Table:
+        def pair(key: tuple[pa.Scalar, ...], bucket: pa.Table) -> pa.Table:
             entries = from_parcels(bucket, entry_layout(key[0].as_py() % BANDS))
             probes, partners, unfinished = filters.candidates(entries, quota)
             unpaired = np.arange(len(probes) + len(unfinished)) >= len(probes)
@@ -129,7 +129,10 @@ class PrefixIndex:
                 columns[f"earlier_{name}"] = pa.array(values, mask=unpaired)
             return pa.table(columns)
 
-        return stage(parcels.groupBy("bucket").applyInArrow(pair, _CANDIDATES).distinct())
+        # Buckets are equally large, so dealing them out by hash would only unbalance the tasks.
+        tasks = parcels.withColumn("task", (F.col("bucket") / BANDS).cast("int"))
+        by_bucket = tasks.repartitionById(self.buckets, "task").groupBy("bucket", "task")
+        return stage(by_bucket.applyInArrow(pair, _CANDIDATES).distinct())
 
 
 def _describe_sets(
