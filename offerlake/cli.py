@@ -12,6 +12,7 @@ from typing import Literal, get_args, get_origin
 from offerlake import models, plans, streaming
 from offerlake.plans.campaign_intake import load_campaign_delivery
 from offerlake.plans.dimensions import ingest_catalog_files, load_dimension_files
+from offerlake.plans.erasure import erase_listed_subscribers
 from offerlake.plans.events import publish_event_files
 from offerlake.plans.extract import copy_voucher_log
 from offerlake.plans.gold import count_gold_reads, preview_gold, run_daily_gold
@@ -35,6 +36,7 @@ _OPERATIONS = (
     run_daily_gold,
     preview_gold,
     count_gold_reads,
+    erase_listed_subscribers,
 )
 
 

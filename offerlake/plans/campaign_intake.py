@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from offerlake.functions.text import blank_to_null
 from offerlake.operators.joins import broadcast_if_small
 from offerlake.operators.sequences import assign_ids, next_id
-from offerlake.sources.lake import copy_tables, replace_table, table_path
-from offerlake.sources.tables import open_tables
-from offerlake.workspace import materialize, output_folder
+from offerlake.sources.lake import replace_table, table_path
+from offerlake.sources.tables import Tables, open_tables
+from offerlake.workspace import materialize
 
 CAMPAIGNS, PAIRS = "ads_config", "store_target_domains"
 
@@ -20,8 +20,8 @@ def load_campaign_delivery(
 
     ``delivery`` is a folder or JDBC URL with both tables, in which ``store_id`` only orders the
     campaigns and links pairs to them. They go to ``dimensions``, a JDBC URL or folder, or else to
-    ``data_dir``, where pairs without a campaign are set aside. Returns each new ``store_id`` with
-    its ``delivered_id``.
+    ``data_dir``, where pairs without a campaign are set aside. Returns all campaigns as
+    then stored, with the ``delivered_id`` of the new ones and the domains that each targets.
     """
     delivered, stored = open_tables(spark, delivery), open_tables(spark, dimensions or data_dir)
     stored.ensure(CAMPAIGNS, PAIRS)
@@ -40,24 +40,10 @@ def load_campaign_delivery(
     # Campaigns go first, or a failure would leave pairs for the next delivery's stores to inherit.
     stored.append(campaigns, CAMPAIGNS)
     stored.append(linked, PAIRS)
-    return new_ids
+    return _overview(stored, new_ids)
 
 
-def add_campaigns(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    *,
-    delivery: str | None = None,
-) -> DataFrame:
-    """Add a delivery to stored copies of the campaign tables, and list all campaigns then stored.
-
-    Without a ``delivery``, the campaigns of ``data_dir`` themselves arrive once more.
-    """
-    folder = output_folder(spark, output_dir)
-    copy_tables(spark, data_dir, folder, CAMPAIGNS, PAIRS)
-    new_ids = load_campaign_delivery(spark, delivery or data_dir, folder)
-    stored = open_tables(spark, folder)
+def _overview(stored: Tables, new_ids: DataFrame) -> DataFrame:
     domains = F.sort_array(F.collect_set(blank_to_null("domain"))).alias("domains")
     targets = stored.read(PAIRS).groupBy("store_id").agg(F.count("*").alias("pair_rows"), domains)
     return (

@@ -8,10 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offerlake.functions.clock import utc_date
-from offerlake.functions.text import blank_to_null, is_filled
+from offerlake.functions.text import blank_to_null
 from offerlake.operators.joins import broadcast_if_small
 from offerlake.sources.lake import (
-    copy_tables,
     exists,
     list_folder,
     read_note,
@@ -21,7 +20,7 @@ from offerlake.sources.lake import (
     table_path,
     write_note,
 )
-from offerlake.workspace import materialize_as_table, output_folder
+from offerlake.workspace import materialize_as_table, self_cleaning
 
 # The tables with subscribers' rows, and the column that dates a row in each.
 _DATED_BY = {
@@ -31,7 +30,6 @@ _DATED_BY = {
     "log_voucher": "created_at",
 }
 _ACCOUNT = ["table_name", "record_date"]
-_ADULT_AGE = 18
 
 
 def erase_from_table(spark: SparkSession, path: str, numbers: DataFrame) -> None:
@@ -56,24 +54,22 @@ def erase_from_table(spark: SparkSession, path: str, numbers: DataFrame) -> None
         _finish_rewrite(spark, path)
 
 
-def erase_subscribers(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, numbers: str | None = None
-) -> DataFrame:
-    """Erase subscribers from profiles, edits, events and vouchers, and account for it by date.
+def erase_listed_subscribers(spark: SparkSession, numbers: str, data_dir: str) -> DataFrame:
+    """Erase the subscribers in a Parquet table of ``msisdn`` from the tables of ``data_dir``."""
+    return erase_and_account(spark.read.parquet(numbers), data_dir)
 
-    ``numbers`` is a Parquet table of ``msisdn``; without it, all minors are erased. The tables in
-    ``output_dir`` start as copies of those in ``data_dir``. Name the same folder twice to erase
-    from the tables themselves.
+
+@self_cleaning
+def erase_and_account(listed: DataFrame, folder: str) -> DataFrame:
+    """Erase each listed ``msisdn`` from the stored profiles, edits, events and vouchers.
+
+    Returns, per table and date, the rows and subscribers that this run erased and that are kept.
     """
-    folder = output_folder(spark, output_dir)
+    spark = listed.sparkSession
+    listed = materialize_as_table(listed.select("msisdn").distinct())
+    accounts = []
     for name in _DATED_BY:
         _finish_rewrite(spark, table_path(folder, name))
-    copy_tables(spark, data_dir, folder, *_DATED_BY)
-    minors = read_table(spark, data_dir, "crm_data").where(F.col("age").between(0, _ADULT_AGE - 1))
-    listed = spark.read.parquet(numbers) if numbers else minors.where(is_filled("msisdn"))
-    accounts = []
-    # Profiles go last, since an interrupted run may need them to find the same subscribers again.
-    for name in reversed(_DATED_BY):
         found = _rows_by_subscriber(spark, folder, name).join(listed, "msisdn", "left_semi")
         erased = materialize_as_table(_totals(found, "erased"))
         erase_from_table(spark, table_path(folder, name), listed)

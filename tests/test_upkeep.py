@@ -4,11 +4,11 @@ import pyarrow.parquet as pq
 import pytest
 
 from offerlake.plans import erasure
-from offerlake.plans.campaign_intake import add_campaigns
+from offerlake.plans.campaign_intake import load_campaign_delivery
 from offerlake.plans.profile_history import ProfileHistory
 from offerlake.plans.profiles import ProfileTable
 from offerlake.run_book import run_files_to_gold
-from offerlake.sources.lake import read_table
+from offerlake.sources.lake import copy_tables, read_table
 from tests.support import at, frame, stored, tuples, write_tables
 
 
@@ -34,7 +34,8 @@ def test_delivered_campaigns_get_new_ids_and_take_their_domains_along(spark, tmp
         ads_config=[{"store_id": 7}],
         store_target_domains=[{"id": 50, "store_id": 7, "domain": "old"}],
     )
-    result = add_campaigns(spark, tables, str(tmp_path), delivery=delivery)
+    copy_tables(spark, tables, str(tmp_path), "ads_config", "store_target_domains")
+    result = load_campaign_delivery(spark, delivery, str(tmp_path))
     assert tuples(result, "store_id", "delivered_id", "pair_rows", "domains") == [
         (7, None, 1, ["old"]),
         (8, 4, 3, ["a"]),
@@ -78,15 +79,17 @@ def test_erasure_reaches_every_version_and_keeps_the_rest(spark, tmp_path):
 
 
 def test_an_interrupted_erasure_loses_no_kept_row(spark, tmp_path, monkeypatch):
-    tables = write_tables(
-        tmp_path / "tables",
-        crm_data=[{"msisdn": "01", "age": 17}, {"msisdn": "02", "age": 18}],
+    lake, listed = tmp_path / "lake", str(tmp_path / "listed")
+    frame(spark, [("01",), (None,)], "msisdn string").write.parquet(listed)
+    write_tables(
+        lake,
+        crm_data=[{"msisdn": "01"}, {"msisdn": "02"}],
         dpi_events=[
             {"event_id": n, "msisdn": who, "received_at": at(day)}
             for n, (who, day) in enumerate([("01", 1), ("01", 2), ("02", 2), (None, 2)])
         ],
     )
-    lake, replace_table = tmp_path / "lake", erasure.replace_table
+    replace_table = erasure.replace_table
 
     def crash_while_replacing(rows, path):
         if path.endswith("dpi_events.parquet"):
@@ -96,12 +99,12 @@ def test_an_interrupted_erasure_loses_no_kept_row(spark, tmp_path, monkeypatch):
 
     with monkeypatch.context() as patch, pytest.raises(OSError):
         patch.setattr(erasure, "replace_table", crash_while_replacing)
-        erasure.erase_subscribers(spark, tables, str(lake))
-    account = erasure.erase_subscribers(spark, tables, str(lake))
+        erasure.erase_listed_subscribers(spark, listed, str(lake))
+    account = erasure.erase_listed_subscribers(spark, listed, str(lake))
     assert tuples(account, "table_name", "kept_rows") == [("crm_data", 1), ("dpi_events", 2)]
     assert numbers_in_files(lake) == {"02", None}
     files = set(lake.glob("*.parquet/part-*"))
-    erasure.erase_subscribers(spark, tables, str(lake))
+    erasure.erase_listed_subscribers(spark, listed, str(lake))
     assert set(lake.glob("*.parquet/part-*")) == files
 
 
