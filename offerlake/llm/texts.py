@@ -5,6 +5,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 
 from offerlake.llm.arrays import GOLDEN, bounded_slices, mix, offsets_of, ranges, unaligned_words
@@ -102,10 +103,9 @@ class Words:
 
 def text_chunks(column: pa.Array, size: int = _CHUNK_BYTES) -> Iterator[tuple[slice, Texts]]:
     """A column in chunks of about ``size`` bytes, with their rows. Texts are never cut."""
-    texts = utf8_of(column)
-    sizes = np.array([max(len(text), _LEAST_ROW_BYTES) for text in texts], np.int64)
+    sizes = np.maximum(pc.binary_length(column).fill_null(0).to_numpy(), _LEAST_ROW_BYTES)
     for rows in bounded_slices(sizes, size):
-        yield rows, Texts.of(texts[rows])
+        yield rows, Texts.of(utf8_of(column[rows]))
 
 
 def document_chunks(
