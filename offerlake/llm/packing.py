@@ -27,6 +27,7 @@ SEQUENCE_COSTS = MappingProxyType(
 _PLAN = """doc_id bigint, start bigint, n_tokens bigint,
     sequence_id bigint, capacity bigint, offset bigint"""
 _ID_BYTES = 4
+_LEAST_DOCS_PER_TASK = 25_000
 
 
 def best_fit(sizes: Sequence[int], costs: Mapping[int, float]) -> list[tuple[int, int, int]]:
@@ -72,7 +73,10 @@ def count_tokens(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
             _, offsets = encoder.encode(utf8_of(rows["text"]))
             yield pa.record_batch({"doc_id": rows["doc_id"], "n_tokens": np.diff(offsets) + 1})
 
-    return id_and_text(docs).mapInArrow(count, "doc_id bigint, n_tokens bigint")
+    # Each task has to meet the common words anew, so very small splits are merged.
+    cores = docs.sparkSession.sparkContext.defaultParallelism
+    tasks = max(cores, math.ceil(docs.count() / _LEAST_DOCS_PER_TASK))
+    return id_and_text(docs).coalesce(tasks).mapInArrow(count, "doc_id bigint, n_tokens bigint")
 
 
 def pack_lengths(

@@ -94,13 +94,16 @@ class CachingEncoder(Encoder):
     def encode(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         if len(self._pieces) > _MOST_CACHED_PIECES:
             self._forget()
-        pieces, offsets = _cut_into_pieces(texts)
+        pieces, offsets, spaced = _cut_into_pieces(texts)
         distinct = pieces.dictionary_encode()
-        slots = pc.index_in(distinct.dictionary, self._pieces).fill_null(-1).to_numpy().copy()
-        unknown = np.flatnonzero(slots < 0)
-        slots[unknown] = len(self._pieces) + np.arange(len(unknown))
-        self._learn(distinct.dictionary.take(unknown))
         occurrences = distinct.indices.to_numpy()
+        slots = pc.index_in(distinct.dictionary, self._pieces).fill_null(-1).to_numpy().copy()
+        begins_word = np.zeros(len(slots), bool)
+        begins_word[occurrences] = spaced
+        for joinable in (True, False):
+            unknown = np.flatnonzero((slots < 0) & (begins_word == joinable))
+            slots[unknown] = len(self._pieces) + np.arange(len(unknown))
+            self._learn(distinct.dictionary.take(unknown), joinable)
         starts = self._offsets[slots]
         sizes = (self._offsets[slots + 1] - starts)[occurrences]
         return self._known_ids[ranges(starts[occurrences], sizes)], offsets_of(sizes)[offsets]
@@ -110,9 +113,11 @@ class CachingEncoder(Encoder):
         self._known_ids = np.empty(0, np.uint32)
         self._offsets = np.zeros(1, np.int64)
 
-    def _learn(self, pieces: pa.Array) -> None:
+    def _learn(self, pieces: pa.Array, joinable: bool) -> None:
+        """Encode new pieces. Those that begin with a word's space are quicker as one text."""
         words = [piece.decode(errors="replace") for piece in pieces.to_pylist()]
-        calls = (words[at : at + _PIECES_PER_CALL] for at in range(0, len(words), _PIECES_PER_CALL))
+        groups = (words[n : n + _PIECES_PER_CALL] for n in range(0, len(words), _PIECES_PER_CALL))
+        calls = map("".join, groups) if joinable else groups
         ids = np.fromiter(chain.from_iterable(map(self._ids, calls)), np.uint32)
         # Tokens cover the bytes of the pieces exactly, which tells where each piece's ids end.
         word_ends = pc.binary_length(pa.array(words, pa.large_string())).to_numpy().cumsum()
@@ -122,20 +127,22 @@ class CachingEncoder(Encoder):
         self._known_ids = np.append(self._known_ids, ids)
 
 
-def _cut_into_pieces(texts: list[bytes]) -> tuple[pa.Array, np.ndarray]:
+def _cut_into_pieces(texts: list[bytes]) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """The pieces, their offsets by text, and which of them begin with the space before a word."""
     data = b"".join(texts)
     bounds = offsets_of(np.array([len(text) for text in texts], np.int64))
     traits = np.frombuffer(data.translate(_TRAITS), np.uint8)
-    cuts = np.zeros(len(data) + 1, bool)
-    cuts[:-2] = (traits[:-1] & _SPACE > 0) & (traits[1:] & _SOLID > 0)
-    cuts[1:-1] |= (traits[:-1] & _ALPHANUMERIC > 0) & (traits[1:] & _STOP > 0)
+    spaced = np.zeros(len(data) + 1, bool)
+    spaced[:-2] = (traits[:-1] & _SPACE > 0) & (traits[1:] & _SOLID > 0)
     # A space that ends a text does not belong to the first word of the next.
-    cuts[bounds - 1] = False
+    spaced[bounds - 1] = False
+    cuts = spaced.copy()
+    cuts[1:-1] |= (traits[:-1] & _ALPHANUMERIC > 0) & (traits[1:] & _STOP > 0)
     cuts[bounds] = True
     starts = np.flatnonzero(cuts)
     buffers = [None, pa.py_buffer(starts), pa.py_buffer(data)]
     pieces = pa.Array.from_buffers(pa.large_binary(), len(starts) - 1, buffers)
-    return pieces, np.searchsorted(starts, bounds)
+    return pieces, np.searchsorted(starts, bounds), spaced[starts[:-1]]
 
 
 def _splits_at_words(definition: str) -> bool:
