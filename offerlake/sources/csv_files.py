@@ -34,10 +34,11 @@ def read_csv_lines(spark: SparkSession, path: str, line_end: str | None = None)
             F.col("value").alias("line_text"),
         )
     )
-    # The window and the broadcast have one row per split.
+    # The shifts have one row per split.
     split = ["file_name", "split"]
     lines_so_far = F.sum(F.count("*")).over(Window.orderBy(*split))
     shifts = lines.groupBy(*split).agg((lines_so_far - F.max("row")).alias("shift"))
+    shifts = spark.createDataFrame(shifts.toArrow())
     line_id = (F.col("row") + F.col("shift")).alias("line_id")
     return lines.join(F.broadcast(shifts), split).select(line_id, "file_name", "line_text")
 
