@@ -20,8 +20,8 @@ def load_campaign_delivery(
 
     ``delivery`` is a folder or JDBC URL with both tables, in which ``store_id`` only orders the
     campaigns and links pairs to them. They go to ``dimensions``, a JDBC URL or folder, or else to
-    ``data_dir``, where pairs without a campaign are set aside. Returns all campaigns as
-    then stored, with the ``delivered_id`` of the new ones and the domains that each targets.
+    ``data_dir``, where pairs without a campaign are set aside. Returns all campaigns as then
+    stored, with the ``delivered_id`` of the new ones and the domains that each targets.
     """
     delivered, stored = open_tables(spark, delivery), open_tables(spark, dimensions or data_dir)
     stored.ensure(CAMPAIGNS, PAIRS)
