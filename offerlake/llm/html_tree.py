@@ -27,6 +27,8 @@ _FURNITURE_WORDS = frozenset(
 )
 # A class that begins with one of these, such as "has-comments", describes and does not name.
 _MODIFIERS = frozenset("category has no tag with without".split())
+# A class of a grid, such as "col-md-8". Its number tells columns apart; others only count posts.
+_GRID_CLASS = re.compile(r"(?:col|column|grid|span)[a-z_-]*+\d++")
 # The open elements that a start tag ends, and those at which the search for them stops.
 _IMPLIED_ENDS = {
     "li": ({"li"}, {"ul", "ol", "menu"}),
@@ -68,7 +70,10 @@ class Node:
 
 
 def parse(page: str) -> Node:
-    """The tree of a page. Text has its character references decoded and single spaces only."""
+    """The tree of a page. Text has its character references decoded and single spaces only.
+
+    Outside paragraphs and other prose elements, two line breaks in a row end a run of text.
+    """
     builder = _TreeBuilder()
     position = 0
     while markup := _MARKUP.search(page, position):
@@ -97,21 +102,24 @@ class _TreeBuilder:
         self._pieces: list[str] = []
         self._link_chars = 0
         self._in_link = False
+        self._after_break = False
         self._muted: list[str] = []
 
     def add_text(self, raw: str) -> None:
         if not self._muted:
             self._pieces.append(text := html.unescape(raw))
+            self._after_break &= not text.strip()
             if self._in_link:
                 self._link_chars += len(text.strip())
 
     def start(self, tag: str, attributes: str) -> None:
         if tag in CONTAINERS or tag in PROSE:
             self._start_block(tag, attributes)
-        elif tag == "hr":
+        elif tag == "hr" or tag == "br" and self._after_break and not self._muted:
             self._end_text()
         elif tag == "br":
             self._pieces.append(" ")
+            self._after_break = self._open[-1].tag not in PROSE
         elif tag not in _VOID and tag not in ("html", "body"):
             self._in_link |= tag == "a"
             if self._muted[:1] == [tag] or not self._muted and _describe(tag, attributes)[1]:
@@ -181,4 +189,6 @@ def _describe(tag: str, attributes: str) -> tuple[str, bool]:
         or _HIDING_STYLE.search(values.get("style", "")) is not None
         or any(not _FURNITURE_WORDS.isdisjoint(own) for own in words)
     )
+    if names and _GRID_CLASS.fullmatch(names[0]):
+        return f"{tag}-{names[0]}", furniture
     return "-".join([tag, *(words[0] if words else ())]), furniture

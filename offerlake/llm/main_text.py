@@ -1,21 +1,32 @@
 """Choosing the article among the text slots that a site's wrapper finds on one of its pages."""
 
-from collections import Counter
-from collections.abc import Iterator
+import re
+from collections import Counter, defaultdict
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 from offerlake.llm.html_tree import CONTAINERS, HEADINGS, TEXT, Node
 from offerlake.llm.wrappers import Wrapper
 
 _LANDMARKS = frozenset({"article", "main"})
-# How many times its text counts for a container that holds a landmark or the title.
+# Elements that hold one comment or teaser each when they are repeated.
+_RECORDS = frozenset({"article", "div", "li"})
+# How many times its text counts for a container that holds a landmark, and for one with the title.
 _LANDMARK_WEIGHT = 10
+_TITLE_WEIGHT = 3
 # Text belongs to the template if this many pages, and half of the site, have it in one place.
 _LEAST_TEMPLATE_PAGES = 4
 _MENU_LINK_SHARE = 0.7
+# The heading of reader comments in English, German, French and Spanish, with or without a count.
+_COMMENTS_HEADING = re.compile(
+    r"[\W\d]*+(?:readers?'? )?"
+    r"(?:comments?|replies|responses|kommentare?|commentaires?|comentarios?)[\W\d]*+",
+    re.IGNORECASE,
+)
 
 
-@dataclass
+@dataclass(eq=False)
 class _Part:
     """A node of a page, judged by what its place in the wrapper holds across the site.
 
@@ -34,15 +45,12 @@ def main_text(page: Node, wrapper: Wrapper | None) -> str:
     """The blocks of a page's article, in page order and separated by blank lines.
 
     Parts of the page that the wrapper does not know are judged by themselves, and so is a page on
-    which everything is template, as on a site that has only copies of one page.
+    which everything is template.
     """
     root = _judge_page(page, wrapper) if wrapper else None
     if root is None or not root.weight:
         root = _judge_page(page, Wrapper.of(page))
-    region = _main_region(root)
-    if region is root.parts:
-        region = [part for part in region if not part.furniture]
-    return "\n\n".join(block for part in region for block in _blocks(part))
+    return "\n\n".join(_blocks(_article(root)))
 
 
 def _judge_page(page: Node, wrapper: Wrapper) -> _Part:
@@ -52,20 +60,22 @@ def _judge_page(page: Node, wrapper: Wrapper) -> _Part:
 
 def _judge(node: Node, term: Wrapper, template_pages: float, half_of_page: float) -> _Part:
     terms = {own.key: own for own in term.terms}
-    parts, weight = [], 0.0
-    tags = {node.tag} if node.tag in _LANDMARKS else set()
+    parts = []
     for child in node.children:
         own = terms.get(child.key) or Wrapper.of(child)
         if child.tag == TEXT:
-            part = _judge_slot(child, own, node.tag, template_pages)
+            parts.append(_judge_slot(child, own, node.tag, template_pages))
         else:
-            part = _judge(child, own, template_pages, half_of_page)
-        parts.append(part)
-        if not part.furniture:
-            weight += part.weight
-            tags |= part.tags
+            parts.append(_judge(child, own, template_pages, half_of_page))
+    for part in _comments_among(parts):
+        part.furniture = True
+
+    content = [part for part in parts if not part.furniture]
+    weight = _running_text(content)
+    tags = ({node.tag} & _LANDMARKS).union(*(part.tags for part in content))
     if node.tag == "h1" and weight:
-        tags.add("h1")
+        # A title shows where the article is, but must not outweigh a short one.
+        weight, tags = 1.0, tags | {"h1"}
     # A form, or a layout named after its sidebar, may be wrapped around the whole article. Comments
     # are often articles too, so elsewhere that tag alone proves nothing.
     proof = tags if node.tag == "form" else tags - {"article"}
@@ -74,45 +84,97 @@ def _judge(node: Node, term: Wrapper, template_pages: float, half_of_page: float
 
 
 def _judge_slot(run: Node, slot: Wrapper, tag: str, template_pages: float) -> _Part:
-    constant = slot.digest is not None and slot.pages >= template_pages
+    constant = slot.is_constant and slot.pages >= template_pages
     menu = slot.link_chars > _MENU_LINK_SHARE * slot.chars and tag != "p" and tag not in HEADINGS
     weight = 0.0 if constant else (slot.chars - slot.link_chars) / slot.matches
     return _Part(run, [], weight, set(), menu or constant and tag != "h1")
 
 
-def _main_region(root: _Part) -> list[_Part]:
-    """Descend into the kind of container that holds most of the text, taking titles along."""
-    region = root.parts
-    while True:
-        content = [part for part in region if not part.furniture]
-        weights = Counter()
-        for part in content:
-            if part.node.tag != "h1":
-                weights[part.node.key] += part.weight * (_LANDMARK_WEIGHT if part.tags else 1)
-        containers = [part for part in content if part.node.tag in CONTAINERS]
-        best = max(containers, key=lambda part: weights[part.node.key], default=None)
-        if best is None or 2 * weights[best.node.key] < weights.total():
-            return region
-        beside_prose = any(part.node.tag == "p" and part.weight for part in content)
-        if beside_prose and _LANDMARKS.isdisjoint(best.tags):
-            return region
-        region = []
-        for part in content:
-            if part.node.key == best.node.key:
-                region += part.parts
-            elif part.node.tag == "h1" and part.weight and "h1" not in best.tags:
-                region.append(part)
-        if best.node.tag == "article":
-            return region
-
-
-def _blocks(part: _Part) -> Iterator[str]:
-    """The text of a part without its furniture. Of a header inside the article, the title stays."""
-    if part.node.text and not part.furniture:
-        yield part.node.text
-    for child in part.parts:
-        if not part.furniture or "header" in part.node.key and child.tags == {"h1"}:
-            yield from _blocks(child)
+def _comments_among(parts: list[_Part]) -> list[_Part]:
+    """The siblings from a heading that announces reader comments on.
+
+    If a paragraph follows such a heading and other pages lack it, the article is about comments.
+    """
+    for index, (heading, following) in enumerate(pairwise(parts)):
+        if heading.node.tag in HEADINGS and heading.node.tag != "h1":
+            text = " ".join(run.text for run in heading.node.children)
+            in_prose = heading.weight and following.node.tag == "p"
+            if _COMMENTS_HEADING.fullmatch(text) and not in_prose:
+                return parts[index:]
+    return []
+
+
+def _running_text(parts: list[_Part]) -> float:
+    """The weight of siblings. Of a repeated record, such as a comment, only the heaviest counts."""
+    weight, records = 0.0, Counter()
+    for part in parts:
+        if part.node.tag in _RECORDS and len(part.parts) > 1:
+            records[part.node.key] = max(records[part.node.key], part.weight)
+        else:
+            weight += part.weight
+    return weight + records.total()
+
+
+def _article(root: _Part) -> list[_Part]:
+    """Descend to the body. If it has no title, the last one passed and its lead are put first."""
+    region, passed = [part for part in root.parts if not part.furniture], []
+    while body := _body_among(region):
+        passed += _find(region[: region.index(body[0])], {"h1", "p"})
+        if body[0].node.tag in _LANDMARKS:
+            passed = list(_find(passed, {"h1"}))
+        region = [part for container in body for part in container.parts]
+        if body[0].node.tag == "article":
+            break
+    titles = list(_find(passed, {"h1"}))
+    if not titles or any(_find(region, {"h1"})):
+        return region
+    return passed[passed.index(titles[-1]) :] + region
+
+
+def _body_among(region: list[_Part]) -> list[_Part]:
+    """The containers of the kind that holds most of the text; none if it lies right here."""
+    content = [part for part in region if not part.furniture]
+    containers, weights = defaultdict(list), Counter()
+    for part in content:
+        kind = "section" if part.node.tag == "section" else part.node.key
+        by_landmark = _LANDMARK_WEIGHT if part.tags & _LANDMARKS else 1
+        by_title = _TITLE_WEIGHT if "h1" in part.tags else 1
+        if part.node.tag != "h1":
+            weights[kind] += part.weight * by_landmark * by_title
+        if part.node.tag in CONTAINERS:
+            containers[kind].append(part)
+    best = max(containers, key=weights.get, default=None)
+    if best is None or not weights[best] or 2 * weights[best] < weights.total():
+        return []
+    body = containers[best]
+    beside_prose = any(part.node.tag == "p" and part.weight for part in content)
+    if beside_prose and not any(part.tags & _LANDMARKS for part in body):
+        return []
+    titled = [part for part in body if part.node.tag == "article" and any(_find([part], {"h1"}))]
+    return titled or body
+
+
+def _find(parts: Iterable[_Part], tags: set[str]) -> Iterator[_Part]:
+    """The elements of these tags that have text of their own. Of a header only the title counts."""
+    for part in parts:
+        if part.furniture:
+            if "header" in part.node.key:
+                yield from _find(part.parts, tags & {"h1"})
+        elif part.node.tag not in tags:
+            yield from _find(part.parts, tags)
+        elif part.weight:
+            yield part
+
+
+def _blocks(parts: Iterable[_Part]) -> Iterator[str]:
+    """The text of parts without their furniture, except for the titles in headers."""
+    for part in parts:
+        if part.furniture:
+            yield from _blocks(_find([part], {"h1"}))
+        elif part.node.text:
+            yield part.node.text
+        else:
+            yield from _blocks(part.parts)
 
 
 def _length(node: Node) -> int:

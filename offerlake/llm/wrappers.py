@@ -23,7 +23,8 @@ class Wrapper:
     """The expression for one element or run of text, with counts of what it has matched.
 
     ``loops`` are the keys of the first and last of the ``terms`` in each repeated group. ``digest``
-    identifies the text that every page had here, and is None once two pages differ.
+    identifies the text that every page had here, and ``page_digest`` all the prose of those pages.
+    Either is None once two pages differ in it.
     """
 
     key: str
@@ -35,18 +36,24 @@ class Wrapper:
     chars: int = 0
     link_chars: int = 0
     digest: int | None = 0
+    page_digest: int | None = 0
 
     @classmethod
     def of(cls, page: Node) -> "Wrapper":
         """The wrapper of a single page."""
         wrapper = cls(page.key)
-        wrapper._match(page)
+        wrapper._match(page, _prose_digest(page))
         return wrapper
 
     @classmethod
     def from_json(cls, text: str) -> "Wrapper":
         return json.loads(text, object_hook=lambda fields: cls(**fields))
 
+    @property
+    def is_constant(self) -> bool:
+        """Whether different pages have the same text here. Copies of one page do not show that."""
+        return self.digest is not None and self.page_digest is None
+
     def to_json(self) -> str:
         return json.dumps(self, default=vars, separators=(",", ":"))
 
@@ -60,6 +67,8 @@ class Wrapper:
             if loop not in self.loops:
                 self._move(self._index(loop[1]) + 1, self._index(loop[0]))
         self.digest = other.digest if not self.pages or self.digest == other.digest else None
+        only_copies = not self.pages or self.page_digest == other.page_digest
+        self.page_digest = other.page_digest if only_copies else None
         self.pages += other.pages
         self.matches += other.matches
         self.chars += other.chars
@@ -81,7 +90,7 @@ class Wrapper:
             parts[last] = f"{parts[last]})+"
         return f"<{self.key}>{''.join(parts)}</{self.key}>"
 
-    def _match(self, node: Node) -> None:
+    def _match(self, node: Node, page_digest: int) -> None:
         """Take in one more occurrence on the same page."""
         if node.text:
             self.chars += len(node.text)
@@ -90,8 +99,8 @@ class Wrapper:
         else:
             keys = [child.key for child in node.children]
             for term, child in zip(self._align(keys), node.children):
-                term._match(child)
-        self.pages = 1
+                term._match(child, page_digest)
+        self.pages, self.page_digest = 1, page_digest
         self.matches += 1
 
     def _align(self, keys: Iterable[str]) -> list["Wrapper"]:
@@ -148,3 +157,17 @@ class Wrapper:
         self.loops = [loop for loop in self.loops if kept.issuperset(loop)]
         for term in self.terms:
             term._keep_above(pages)
+
+
+def _prose_digest(node: Node, digest: int = 0) -> int:
+    """A checksum that copies of a page share even if their menus and adverts differ."""
+    if node.text and 2 * node.link_chars < len(node.text):
+        return zlib.crc32(node.text.encode(errors="replace"), digest)
+    for child in node.children:
+        if not child.furniture or _holds_title(child):
+            digest = _prose_digest(child, digest)
+    return digest
+
+
+def _holds_title(node: Node) -> bool:
+    return node.tag in ("h1", "main") or any(map(_holds_title, node.children))

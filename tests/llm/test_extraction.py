@@ -57,6 +57,9 @@ def test_a_wrapper_accepts_every_page_it_was_inferred_from(sources):
         ("<p>a &amp;amp; b&#33;  c\n d<br>e<p>f<b>g</b>", "a &amp; b! c d e\n\nfg"),
         ('<script>x="</p>"</script><!-- <p>no --><p title="a>b">1 < 2', "1 < 2"),
         ("just text", "just text"),
+        ("<div>a<br>b<br> <br><br>c<p>d<br><br>e", "a b\n\nc\n\nd e"),
+        ("<div></div><h1>Only a title</h1>", "Only a title"),
+        ("<h1>Syntax</h1><h2>Comments</h2><p>Use #.", "Syntax\n\nComments\n\nUse #."),
         ("<nav>only a menu</nav>", ""),
         ("<p>a <span class='ad'>buy <span>it</span> now</span>b<p hidden>c", "a b"),
         ("<header><h1>Site</h1></header><p>body", "body"),
@@ -98,6 +101,51 @@ def test_a_wrapper_finds_the_article_where_markup_says_nothing(spark, any_scale)
     assert tuples(extract_main_text(site), "page_id", "text") == expected
 
 
+LAYOUTS = {
+    "grid": "<div class=row><div class=col-8>{title}{lead}{body}</div><div class=col-4>{aside}",
+    "table": "<table><tr><td>Site<tr><td>{menu}<td>{title}{lead}{body}<td>{aside}</table>",
+    "wrapped title": "<div class=a><div class=b>{title}</div><div class=c>{lead}{body}</div>{menu}",
+    "title in a header": "<main><header>{title}by someone</header><div class=a>{lead}{body}",
+    "lead with the title": "<div class=a>{title}{lead}</div><div class=b>{body}</div>",
+    "lead apart": "<main>{title}<div class=a>{lead}</div><div class=b>{body}</div></main>{aside}",
+    "sections": "{title}<section id=a>{lead}</section><section id=b>{body}</section>",
+    "in a form": "<form><div class=a>{title}{lead}{body}<div>Print me</div></div></form>",
+    "unnamed comments": "{title}<div class=a>{lead}{body}</div><div class=b>{comments}</div>",
+    "comments inside": "<article>{title}{lead}{body}<h3>Comments ({number})</h3>{comments}",
+    "teasers": "<main><article>{title}{lead}{body}</article><div class=a>{teasers}</div></main>",
+    "teasers alike": "<main><article><header>{title}</header>{lead}{body}</article>{teasers}",
+}
+
+
+@pytest.mark.parametrize("layout", LAYOUTS)
+def test_the_whole_article_and_nothing_else_is_found_in_common_layouts(layout):
+    def article(number):
+        return [f"Title {number}", *(prose(40, 10 * number + at) for at in range(6))]
+
+    def page(number):
+        title, lead, *body = article(number)
+        others = [prose(60, 1000 + 10 * number + at) for at in range(9)]
+        return LAYOUTS[layout].format(
+            number=number,
+            title=f"<h1>{title}</h1>",
+            lead=f"<p>{lead}</p>",
+            body="".join(f"<p>{text}</p>" for text in body),
+            aside=f"<p>{others[0]}</p>",
+            menu="".join(f"<li><a href=/>{text[:30]}</a></li>" for text in others),
+            comments="".join(f"<div class=z><b>{text[:6]}</b><p>{text}</div>" for text in others),
+            teasers="".join(f"<article><header>New</header><p>{text}</article>" for text in others),
+        )
+
+    site = [page(number) for number in range(6)]
+    assert main_text(parse(site[0]), wrapper_of(*site)) == "\n\n".join(article(0))
+
+
+def test_copies_of_one_page_do_not_turn_its_text_into_template():
+    copy = "<div class=ad>Offer {}</div><article><h1>T</h1><p>body<h2>Part</h2><ul><li>point"
+    site = [*map(copy.format, range(6)), *map("<article><h1>{0}</h1><p>{0}".format, range(4))]
+    assert main_text(parse(site[0]), wrapper_of(*site)) == "T\n\nbody\n\nPart\n\npoint"
+
+
 def test_a_pruned_wrapper_still_extracts_whole_pages():
     sources = [f"<article><p class={name}>{name}</p><p>{name}!" for name in "abcdef"]
     wrapper = wrapper_of(*sources)
