@@ -4,7 +4,9 @@ Whether a shingle is kept does not depend on the document it is in (FracMinHash;
 2022). So a sketch grows with its text, the sketch of a union is the union of the sketches, and the
 share of a short text that is contained in a far longer one can be estimated without bias.
 
-A sketch is an ascending array of distinct, non-negative 63-bit hashes.
+A sketch is a struct of its ``threshold`` and all the ``hashes`` below it, ascending. A text of a
+few words may have none below the fixed fraction, so its threshold is raised until it has some. Two
+sketches are compared below the lower of their thresholds, where both are complete.
 """
 
 import numpy as np
@@ -12,71 +14,105 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from offerlake.llm.arrays import offsets_of
+from offerlake.functions.text import as_column
 from offerlake.llm.texts import text_chunks
 
-_HASH_RANGE = 1 << 63
+_HASH_RANGE = 1 << 62
+_SKETCH = pa.struct({"threshold": pa.int64(), "hashes": pa.list_(pa.int64())})
 
 
-def sketch(text: Column | str, *, scale: int = 8, shingle_words: int = 5) -> Column:
+def sketch(
+    text: Column | str, *, scale: int = 8, shingle_words: int = 5, least_hashes: int = 8
+) -> Column:
     """The sketch of each whole text, which keeps one in ``scale`` of its distinct word shingles.
 
-    Letter case (A to Z) and the kind of white space make no difference. A text shorter than a
-    shingle is one shingle. Null and empty texts have the empty sketch, as very short ones may.
+    If those are fewer than ``least_hashes``, the next lowest ones are kept too. Letter case (A to
+    Z) and the kind of white space make no difference. A text shorter than a shingle is one shingle.
+    Only texts without words, null included, have no hashes.
     """
-    highest = _highest_hash(scale)
+    threshold = _threshold(scale)
 
-    @F.arrow_udf("array<bigint>")
+    @F.arrow_udf("struct<threshold: bigint, hashes: array<bigint>>")
     def scaled_sketch(column: pa.Array) -> pa.Array:
         sketches = []
         for _, texts in text_chunks(column):
             hashes, offsets = texts.words().shingles(shingle_words)
-            hashes = (hashes >> 1).view(np.int64)
-            kept = np.flatnonzero(hashes <= highest)
-            sketches += map(np.unique, np.split(hashes[kept], np.searchsorted(kept, offsets[1:-1])))
-        offsets = offsets_of(np.array([len(own) for own in sketches], np.int64))
-        values = np.concatenate([np.empty(0, np.int64), *sketches])
-        return pa.ListArray.from_arrays(offsets.astype(np.int32), values)
+            by_text = np.split((hashes >> 2).view(np.int64), offsets[1:-1])
+            sketches += (_retained(own, threshold, least_hashes) for own in by_text)
+        return pa.array(sketches, _SKETCH)
 
     return scaled_sketch(text)
 
 
-def sketch_documents(docs: DataFrame, *, scale: int = 8, shingle_words: int = 5) -> DataFrame:
+def sketch_documents(docs: DataFrame, **options: int) -> DataFrame:
     """The ``doc_id`` and ``sketch`` of every row, repeated or without an id alike.
 
     Other columns are ignored, and an empty table gives an empty one.
     """
-    own = sketch("text", scale=scale, shingle_words=shingle_words)
-    return docs.select("doc_id", own.alias("sketch"))
+    return docs.select("doc_id", sketch("text", **options).alias("sketch"))
 
 
 def merge(first: Column | str, second: Column | str) -> Column:
-    """The sketch of the union of two texts' shingles, from their sketches of one scale."""
-    return F.sort_array(F.array_union(first, second))
+    """The sketch of the union of two texts' shingles."""
+    first, second = as_column(first), as_column(second)
+    union = F.sort_array(F.array_union(first["hashes"], second["hashes"]))
+    return _cut(union, F.least(first["threshold"], second["threshold"]))
 
 
 def coarsen(own: Column | str, scale: int) -> Column:
-    """The sketch that the text would have at a larger ``scale``, to compare it with such ones."""
-    return F.filter(own, lambda value: value <= _highest_hash(scale))
+    """A smaller sketch, with only the hashes that a larger ``scale`` retains."""
+    own = as_column(own)
+    return _cut(own["hashes"], F.least(own["threshold"], F.lit(_threshold(scale))))
 
 
 def containment(part: Column | str, whole: Column | str) -> Column:
-    """The estimated share of one text's shingles that another has; null if its sketch is empty."""
-    return F.try_divide(F.size(F.array_intersect(part, whole)), F.size(part))
+    """The estimated share of one text's shingles that another has; null if none can be compared."""
+    in_part, _, shared = _comparable_counts(part, whole)
+    return F.try_divide(shared, in_part)
 
 
 def resemblance(first: Column | str, second: Column | str) -> Column:
-    """The estimated Jaccard similarity of two texts; 1 for equal sketches, empty ones included."""
-    overlap = F.try_divide(F.size(first) + F.size(second), F.size(F.array_union(first, second)))
-    return F.coalesce(overlap - 1, F.lit(1.0))
+    """The estimated Jaccard similarity of two texts; 1 if neither has words."""
+    in_first, in_second, shared = _comparable_counts(first, second)
+    return F.coalesce(F.try_divide(shared, in_first + in_second - shared), F.lit(1.0))
 
 
 def as_text(own: Column | str) -> Column:
-    """A sketch in writing: its hashes in hexadecimal, between brackets."""
-    return F.concat(F.lit("["), F.array_join(F.transform(own, F.hex), " "), F.lit("]"))
+    """A sketch in writing, as ``[hashes]<threshold`` in hexadecimal."""
+    own = as_column(own)
+    hashes = F.array_join(F.transform(own["hashes"], F.hex), " ")
+    return F.concat(F.lit("["), hashes, F.lit("]<"), F.hex(own["threshold"]))
 
 
-def _highest_hash(scale: int) -> int:
+def _threshold(scale: int) -> int:
     if scale < 1:
         raise ValueError("The scale must be at least 1.")
-    return _HASH_RANGE // scale - 1
+    return _HASH_RANGE // scale
+
+
+def _retained(hashes: np.ndarray, threshold: int, least: int) -> tuple[int, np.ndarray]:
+    kept = np.unique(hashes[hashes < threshold])
+    if len(kept) >= least:
+        return threshold, kept
+    distinct = np.unique(hashes)
+    return (distinct[least] if len(distinct) > least else _HASH_RANGE), distinct[:least]
+
+
+def _comparable_counts(first: Column | str, second: Column | str) -> tuple[Column, Column, Column]:
+    """How many hashes below both thresholds the first sketch has, the second has, and both have."""
+    first, second = as_column(first), as_column(second)
+    threshold = F.least(first["threshold"], second["threshold"])
+    ours, theirs = first["hashes"], second["hashes"]
+    shared = F.size(F.array_intersect(ours, theirs))
+    return _count_below(ours, threshold), _count_below(theirs, threshold), shared
+
+
+def _cut(hashes: Column, threshold: Column) -> Column:
+    kept = F.slice(hashes, 1, _count_below(hashes, threshold))
+    return F.struct(threshold.alias("threshold"), kept.alias("hashes"))
+
+
+def _count_below(hashes: Column, threshold: Column) -> Column:
+    # Not a filter, because Spark refuses a lambda that mentions the result of a Python function.
+    ranked = F.sort_array(F.array_append(hashes, threshold))
+    return F.array_position(ranked, threshold).cast("int") - 1

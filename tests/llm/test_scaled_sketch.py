@@ -15,14 +15,15 @@ def test_at_scale_one_the_estimates_are_exact(spark):
     first, second = prose(300, 1), edited(prose(200, 1), 9, 0)
     ours, theirs = set(shingles_of(first)), set(shingles_of(second))
     measures = sketches.resemblance("a", "b"), sketches.containment("b", "a")
-    found = sketched(spark, first, second, 1).select(*measures, F.size(sketches.merge("a", "b")))
+    merged = sketches.merge("a", "b")["hashes"]
+    found = sketched(spark, first, second, 1).select(*measures, F.size(merged))
     shared, union = len(ours & theirs), len(ours | theirs)
     assert tuple(found.first()) == pytest.approx((shared / union, shared / len(theirs), union))
 
 
 def test_a_short_text_is_seen_inside_a_very_long_one(spark):
     half_copied = f"{' '.join(LONG_TEXT.split()[-1500:])} {prose(1500, 3)}"
-    measures = sketches.containment("a", "b"), sketches.resemblance("a", "b"), F.size("b")
+    measures = sketches.containment("a", "b"), sketches.resemblance("a", "b"), F.size("b.hashes")
     contained, alike, size = sketched(spark, half_copied, LONG_TEXT, 8).select(*measures).first()
     assert contained == pytest.approx(0.5, abs=0.08) and alike < 0.01
     assert size == pytest.approx(200_000 / 8, rel=0.03)
@@ -32,7 +33,23 @@ def test_a_sketch_can_be_made_coarser_without_its_text(spark):
     docs = documents(spark, [(1, prose(2000, 1))])
     coarsened = sketches.coarsen(sketches.sketch("text", scale=4), 50)
     derived, direct = docs.select(coarsened, sketches.sketch("text", scale=50)).first()
-    assert derived == direct == sorted(set(direct)) and direct
+    assert derived == direct and direct.hashes == sorted(set(direct.hashes)) and direct.hashes
+
+
+def test_texts_of_a_few_words_are_told_apart(spark):
+    rows = [(prose(words, seed), prose(words, -seed)) for words in (1, 7, 30) for seed in (3, 4, 5)]
+    ours, theirs = map(sketches.sketch, "ab")
+    longer = sketches.sketch(F.concat("a", F.lit(" more")))
+    measures = sketches.resemblance(ours, theirs), sketches.resemblance(ours, longer)
+    unrelated, related = zip(*frame(spark, rows, "a string, b string").select(*measures).collect())
+    assert set(unrelated) == {0} and related[3:6] == (0.75,) * 3 and min(related[6:]) > 0.8
+
+
+def test_sketches_are_merged_below_the_lower_threshold(spark):
+    pair = sketched(spark, prose(25, 1), prose(900, 2), 8)
+    short, long, merged = pair.select("a", "b", sketches.merge("a", "b")).first()
+    assert short.threshold > long.threshold == merged.threshold
+    assert merged.hashes == sorted(n for n in short.hashes + long.hashes if n < long.threshold)
 
 
 def test_odd_documents(spark):
@@ -42,5 +59,6 @@ def test_odd_documents(spark):
     rows = records(table.withColumns(extras))
     written = {row["doc_id"]: row["written"] for row in rows}
     assert len(rows) == len(ODD_ROWS) and {row["own"] for row in rows} == {1}
-    assert written[1] == written[2] == written[3] == "[]" != written[5] == written[6]
+    assert written[1] == written[2] == written[3] != written[5] == written[6]
+    assert [doc_id for doc_id, text in written.items() if text.startswith("[]")] == [1, 2, 3]
     assert sketches.sketch_documents(documents(spark, [])).isEmpty()
