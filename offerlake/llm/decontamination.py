@@ -4,18 +4,23 @@ Words are runs of digits, letters and non-ASCII characters, with A to Z lower-ca
 ``window`` consecutive words of an item, or the whole of a shorter item. A document's word is hit if
 it lies inside any occurrence of a window.
 
-Each item enters the automaton in pieces of half a window, so that the automaton is no larger than
-the benchmark and yet every window contains a whole piece. A document is scanned once; the windows
-around each piece that turns up are then confirmed, and mapped back to the original text.
+The automaton reads one letter for each word, and items enter it in pieces of half a window. So it
+has no more states than the benchmark has words, and yet every window contains a whole piece. A
+document is scanned once; the windows around each piece that turns up are then confirmed by their
+64-bit hashes, and mapped back to the original text.
 """
 
 import math
 import re
-from collections import defaultdict
+import zlib
+from array import array
 from collections.abc import Iterable, Iterator
+from functools import reduce
 
 import ahocorasick
+import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
@@ -23,6 +28,10 @@ from pyspark.sql.types import DataType
 
 from offerlake.llm.corpus import stage
 from offerlake.llm.texts import folding, utf8_of
+from offerlake.operators.joins import join_skewed, row_bytes
+
+# The most benchmark text in one automaton. A task needs about ten times as much memory for it.
+AUTOMATON_BYTES = 32 << 20
 
 _WORD = re.compile(r"[0-9A-Za-z\x80-\U0010FFFF]+")
 _FOLD_PUNCTUATION = folding(byte for byte in range(128) if not chr(byte).isalnum())
@@ -35,35 +44,44 @@ class BenchmarkMatcher:
     """Finds the windows of benchmark items, given as pairs of id and UTF-8 text, in one text."""
 
     def __init__(self, items: Iterable[tuple[str | None, bytes]], window: int) -> None:
-        self._window = window
-        self._items_of = defaultdict(set)
-        self._automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS)
+        self._window, self._piece = window, (window + 1) // 2
+        self._automaton = ahocorasick.Automaton(ahocorasick.STORE_LENGTH)
+        windows, item_ids = array("Q"), []
         for item_id, text in items:
-            words = normalised_words(text)
-            if not words:
-                continue
-            width = min(window, len(words))
-            for first in range(len(words) - width + 1):
-                self._items_of[b" ".join(words[first : first + width])].add(item_id)
-            piece = (window + 1) // 2 if width == window else width
-            for first in range(0, len(words) - piece + 1, piece):
-                self._automaton.add_word(_spaced(words[first : first + piece]), piece)
+            if words := normalised_words(text):
+                self._add_pieces(words)
+                firsts = range(max(len(words) - window, 0) + 1)
+                windows.extend(_hash(words[first : first + window]) for first in firsts)
+                item_ids += [item_id] * len(firsts)
         self._automaton.make_automaton()
+        order = np.argsort(windows)
+        self._windows = np.asarray(windows)[order]
+        self._item_ids = np.array(item_ids, object)[order]
 
     def occurrences(self, words: list[bytes]) -> Iterator[tuple[int, int, set[str | None]]]:
         """The first and end word of each occurrence of a window, and the items that have it."""
-        if not self._items_of:
+        if not len(self._windows) or not (spans := list(set(self._spans_around_pieces(words)))):
             return
-        text = _spaced(words)
-        scanned = end = 0
-        for position, piece in self._automaton.iter(text):
-            end += text.count(" ", scanned, position)
-            scanned = position
-            last_first = min(end - piece, len(words) - self._window)
-            firsts = range(max(end - self._window, 0), last_first + 1)
-            for span in [(end - piece, end), *((first, first + self._window) for first in firsts)]:
-                if items := self._items_of.get(b" ".join(words[slice(*span)])):
-                    yield *span, items
+        hashes = np.array([_hash(words[first:end]) for first, end in spans], np.uint64)
+        lows, highs = (self._windows.searchsorted(hashes, side) for side in ("left", "right"))
+        for found in np.flatnonzero(lows < highs):
+            yield *spans[found], set(self._item_ids[lows[found] : highs[found]])
+
+    def _add_pieces(self, words: list[bytes]) -> None:
+        letters = _letters(words)
+        length = self._piece if len(words) >= self._window else len(words)
+        for first in range(0, len(words) - length + 1, length):
+            self._automaton.add_word(letters[first : first + length])
+
+    def _spans_around_pieces(self, words: list[bytes]) -> Iterator[tuple[int, int]]:
+        """Each match, which may be a whole short item, and the full windows that contain it."""
+        for last, length in self._automaton.iter(_letters(words)):
+            start, end = last + 1 - length, last + 1
+            yield start, end
+            if length == self._piece:
+                latest = min(start, len(words) - self._window)
+                for first in range(max(end - self._window, 0), latest + 1):
+                    yield first, first + self._window
 
 
 def normalised_words(text: bytes) -> list[bytes]:
@@ -77,7 +95,7 @@ def find_contamination(
     *,
     window: int = 13,
     words_per_hit: int = 20,
-    automaton_bytes: int = 2 << 20,
+    automaton_bytes: int = AUTOMATON_BYTES,
 ) -> DataFrame:
     """What each row of ``docs`` shares with the ``item_id`` and ``text`` rows of ``benchmark``.
 
@@ -88,7 +106,7 @@ def find_contamination(
     Null and empty texts have no words, on either side. Every document row gets a result of its own,
     also if it is repeated or has no id. An item without an id causes hits but is not listed; a
     repeated one counts once. With an empty benchmark nothing is hit. Other columns are ignored.
-    A benchmark beyond ``automaton_bytes`` is split, at one more pass per part.
+    A benchmark beyond ``automaton_bytes`` is split, and the documents are read once per part.
     """
     rows = _scan(docs.select("doc_id", "text"), benchmark, window, automaton_bytes)
     return rows.select("doc.doc_id", "found.*", _contaminated(words_per_hit).alias("contaminated"))
@@ -100,7 +118,7 @@ def drop_contaminated(
     *,
     window: int = 13,
     words_per_hit: int = 20,
-    automaton_bytes: int = 2 << 20,
+    automaton_bytes: int = AUTOMATON_BYTES,
 ) -> DataFrame:
     """The rows of ``docs``, with all their columns, that ``find_contamination`` finds clean."""
     rows = _scan(docs, benchmark, window, automaton_bytes)
@@ -113,15 +131,32 @@ def _contaminated(words_per_hit: int) -> Column:
 
 def _scan(docs: DataFrame, benchmark: DataFrame, window: int, automaton_bytes: int) -> DataFrame:
     """Each row as ``doc`` beside what was ``found`` in it."""
+    *others, last = _parts_of(benchmark, automaton_bytes)
+    nothing = F.array().cast(f"array<{_FINDINGS}>")
+    rows = docs.select(F.struct("*").alias("doc"), nothing.alias("earlier"))
+    if others:
+        rows = _with_earlier_findings(rows, others, window)
+    return rows.select("doc", _findings(last, window).alias("found"))
+
+
+def _parts_of(benchmark: DataFrame, part_bytes: int) -> list[DataFrame]:
+    """The distinct items, dealt by hash into parts of about so many bytes at most."""
     items = benchmark.select(F.col("item_id").cast("string"), F.col("text").cast("binary"))
     items = items.where(F.col("text").isNotNull())
-    size = items.agg(F.sum(F.length("text"))).first()[0] or 1
-    parts = math.ceil(size / automaton_bytes)
-    rows = docs.select(F.struct("*").alias("doc"), F.lit(None).cast(_FINDINGS).alias("found"))
-    for part in range(parts):
-        chosen = items.where(F.pmod(F.xxhash64("text"), F.lit(parts)) == part).distinct()
-        rows = (stage(rows) if part else rows).withColumn("found", _findings(chosen, window))
-    return rows
+    size = items.agg(F.sum(row_bytes(items))).first()[0] or 1
+    parts = math.ceil(size / part_bytes)
+    dealt = F.pmod(F.xxhash64("item_id", "text"), F.lit(parts))
+    return [items.where(dealt == part).distinct() for part in range(parts)]
+
+
+def _with_earlier_findings(rows: DataFrame, parts: list[DataFrame], window: int) -> DataFrame:
+    """Fill in what each of these parts finds. Only findings are stored, once per distinct text."""
+    rows = rows.withColumn("digest", F.unhex(F.sha2("doc.text", 256)))
+    scans = (rows.select("digest", _findings(part, window).alias("found")) for part in parts)
+    hits = [stage(scan.where("found.n_hit > 0").distinct()) for scan in scans]
+    earlier = F.collect_list("found").alias("earlier")
+    by_text = reduce(DataFrame.union, hits).groupBy("digest").agg(earlier)
+    return join_skewed(rows.drop("earlier"), by_text, ["digest"], "left", spread_by="doc.doc_id")
 
 
 def _findings(items: DataFrame, window: int) -> Column:
@@ -135,14 +170,16 @@ def _findings(items: DataFrame, window: int) -> Column:
             rows = zip(utf8_of(texts), earlier.to_pylist())
             yield pa.array([_examine(matcher, *row) for row in rows], layout)
 
-    return scan("doc.text", "found")
+    return scan("doc.text", "earlier")
 
 
-def _examine(matcher: BenchmarkMatcher, text: bytes, earlier: dict | None) -> dict:
+def _examine(matcher: BenchmarkMatcher, text: bytes, earlier: list[dict] | None) -> dict:
     """The findings in one text, merged with those of the earlier parts of the benchmark."""
     words = normalised_words(text)
-    hits = [(span["first_word"], span["end_word"]) for span in earlier["spans"]] if earlier else []
-    item_ids = set(earlier["item_ids"] if earlier else ())
+    hits, item_ids = [], set()
+    for found in earlier or ():
+        hits += ((span["first_word"], span["end_word"]) for span in found["spans"])
+        item_ids.update(found["item_ids"])
     for first, end, items in matcher.occurrences(words):
         hits.append((first, end))
         item_ids |= items
@@ -161,6 +198,11 @@ def _examine(matcher: BenchmarkMatcher, text: bytes, earlier: dict | None) -> di
     }
 
 
-def _spaced(words: list[bytes]) -> str:
-    """One character per byte, with a space around every word so that matches end at word ends."""
-    return b" ".join([b"", *words, b""]).decode("latin-1")
+def _letters(words: list[bytes]) -> str:
+    """One of 255 letters for each word. Words that share a letter cause only needless lookups."""
+    checksums = np.fromiter(map(zlib.crc32, words), np.uint32, len(words))
+    return (checksums % 255 + 1).astype(np.uint8).tobytes().decode("latin-1")
+
+
+def _hash(words: list[bytes]) -> int:
+    return xxhash.xxh3_64_intdigest(b" ".join(words))

@@ -1,3 +1,5 @@
+from pathlib import Path
+
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -5,8 +7,9 @@ from hypothesis import strategies as st
 from offerlake.llm.decontamination import BenchmarkMatcher, drop_contaminated, find_contamination
 from offerlake.llm.queries import benchmark_contamination
 from offerlake.llm.queries_sql import BENCHMARK_HITS
+from offerlake.workspace import shared_folder
 from tests.llm.support import LONG_TEXT, ODD_ROWS, REPEATED_TEXT, corpus_sql, documents, prose
-from tests.support import frame, records, tuples
+from tests.support import frame, plan_of, records, tuples
 
 WORDS = st.lists(st.sampled_from([b"a", b"b", b"ab"]), max_size=14)
 
@@ -30,6 +33,32 @@ def test_the_automaton_finds_exactly_the_windows(items, words, window):
     }
 
 
+def test_words_are_told_apart_however_many_there_are():
+    matcher = BenchmarkMatcher([(str(n), b"answer%d" % n) for n in range(5000)], 13)
+    words = [*prose(2000, 1).encode().split(), b"answer77"]
+    assert list(matcher.occurrences(words)) == [(2000, 2001, {"77"})]
+
+
+def test_a_benchmark_of_megabytes_takes_one_scan_without_a_shuffle(spark):
+    items = benchmark(spark, [(number, f"{number} {LONG_TEXT}") for number in range(3)])
+    found = find_contamination(documents(spark, [(1, f"2 {LONG_TEXT[:200]}")]), items)
+    plan = plan_of(found)
+    assert plan.count("ArrowEvalPython") == 1 and "Exchange" not in plan and "parquet" not in plan
+    assert found.first().item_ids == ["0", "1", "2"]
+
+
+def test_a_split_benchmark_finds_the_same_and_stores_no_text(spark, large_scale):
+    def stored_bytes():
+        return sum(file.stat().st_size for file in Path(shared_folder(spark)).glob("*/*.parquet"))
+
+    words = REPEATED_TEXT.split()
+    items = benchmark(spark, [(at, " ".join(words[at : at + 14])) for at in range(0, 30, 3)])
+    docs, before = documents(spark, ODD_ROWS), stored_bytes()
+    in_parts = records(find_contamination(docs, items, automaton_bytes=500))
+    assert 0 < stored_bytes() - before < len(LONG_TEXT) / 20
+    assert sorted(in_parts, key=str) == sorted(records(find_contamination(docs, items)), key=str)
+
+
 @pytest.mark.parametrize("automaton_bytes", [10**6, 12])
 def test_hits_are_merged_and_mapped_to_the_original_text(spark, automaton_bytes):
     items = benchmark(spark, [(10, "What is Ünï?"), (9, "Ünï: forty-two"), (8, "forty tw")])
