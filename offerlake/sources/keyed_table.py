@@ -19,6 +19,7 @@ from offerlake.sources.lake import (
     replace_partitions,
     write_note,
 )
+from offerlake.workspace import output_folder
 
 # A file of this name in a version's folder says that earlier versions no longer count.
 _OVERWRITE_MARK = "_OVERWRITE"
@@ -158,6 +159,12 @@ class KeyedTable(VersionedTable):
 
 
 def deliveries(rows: DataFrame, column: str) -> Iterator[tuple[int, DataFrame]]:
-    """Each batch number that ``column`` holds, ascending, with that batch's rows."""
-    for (number,) in sorted(rows.select(column).distinct().collect()):
-        yield number, rows.where(F.col(column) == number)
+    """Each batch number that ``column`` holds, ascending, with that batch's rows.
+
+    The rows are sorted into folders in one pass, so that no batch has to scan the others.
+    """
+    spark = rows.sparkSession
+    batches = VersionedTable(spark, output_folder(spark), dict(rows.drop(column).dtypes), column)
+    rows.write.partitionBy(column).parquet(batches.path)
+    for number in batches.list_versions():
+        yield number, batches.read_version(number).withColumn(column, F.lit(number))

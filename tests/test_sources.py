@@ -13,7 +13,7 @@ from offerlake.plans.extract import IncompleteCopy, copy_voucher_log
 from offerlake.sources.csv_files import parse_csv_lines, read_csv_cells, read_csv_lines
 from offerlake.sources.database import Database
 from offerlake.sources.increments import open_voucher_log
-from offerlake.sources.keyed_table import KeyedTable
+from offerlake.sources.keyed_table import KeyedTable, deliveries
 from offerlake.sources.lake import copy_tables, read_table
 from offerlake.sources.topics import (
     FolderTopic,
@@ -118,6 +118,18 @@ def test_an_incremental_read_opens_no_earlier_version(scores, tmp_path):
     assert tuples(scores.read_incremental(1)) == [("b", 2, 2)]
 
 
+def test_deliveries_come_in_order_and_share_no_file(spark):
+    rows = frame(spark, [(10, "c"), (2, "a"), (10, "d"), (9, None)], "batch_no int, name string")
+    batches = dict(deliveries(rows, "batch_no"))
+    assert [(number, tuples(own, *rows.columns)) for number, own in batches.items()] == [
+        (2, [(2, "a")]),
+        (9, [(9, None)]),
+        (10, [(10, "c"), (10, "d")]),
+    ]
+    files = [file for own in batches.values() for file in own.inputFiles()]
+    assert len(files) == len(set(files)) >= len(batches)
+
+
 def test_file_order_survives_splitting(spark, tmp_path):
     numbers = [f"{n:05}" for n in range(900)]
     for name, part in {"a.csv": numbers[:200], "b.csv": numbers[200:]}.items():
