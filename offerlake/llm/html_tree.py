@@ -15,15 +15,19 @@ PROSE = HEADINGS | frozenset(
     "address blockquote caption dd dl dt figcaption figure legend li ol p pre summary th ul".split()
 )
 # Elements whose content is never shown as text, and elements that have no content.
-_UNSHOWN = frozenset("iframe noscript script style svg template textarea title".split())
+_UNSHOWN_TEXT = frozenset("iframe noembed noframes noscript script style textarea title".split())
+_UNSHOWN = _UNSHOWN_TEXT | {"svg", "template"}
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # Elements, and words in a class, id or role, that mark what surrounds an article.
-_FURNITURE_TAGS = frozenset("aside button dialog footer form header menu nav select".split())
+_FURNITURE_TAGS = frozenset(
+    """aside audio button canvas datalist dialog footer form header label menu nav object select
+    video""".split()
+)
 _FURNITURE_WORDS = frozenset(
     """ad ads advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment
     comments complementary consent contentinfo cookie cookies dialog footer gdpr header masthead
-    menu modal nav navbar navigation newsletter notice pagination popup promo related replies share
-    sharing sidebar social sponsor sponsored subscribe toolbar widget""".split()
+    menu modal nav navbar navigation newsletter notice pagination popup promo related replies search
+    share sharing sidebar social sponsor sponsored subscribe toolbar widget""".split()
 )
 # A class that begins with one of these, such as "has-comments", describes and does not name.
 _MODIFIERS = frozenset("category has no tag with without".split())
@@ -42,7 +46,7 @@ _IMPLIED_ENDS = {
 _DEEPEST = 100
 
 _MARKUP = re.compile(
-    r"""<!--.*?(?:-->|\Z)
+    r"""<!--(?:-?>|.*?(?:--!?>|\Z))
       | <[!?][^>]*+>?
       | <(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+)>?""",
     re.DOTALL | re.VERBOSE,
@@ -51,7 +55,14 @@ _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?"""
 _TELLING_ATTRIBUTE = re.compile("class|id|role|hidden|style", re.IGNORECASE)
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
-_END_OF = {tag: re.compile(rf"</{tag}\b[^>]*+>?|\Z", re.IGNORECASE) for tag in _UNSHOWN}
+_TAGS_OF = {
+    tag: re.compile(
+        rf"<({'/' if tag in _UNSHOWN_TEXT else '/?'}){tag}(?![^\s/>])([^>]*+)>?", re.IGNORECASE
+    )
+    for tag in _UNSHOWN
+}
+# Eight digits are beyond the last code point already, and Python refuses to read thousands.
+_DECIMAL_REFERENCE = re.compile("&#0*([0-9]{1,8})[0-9]*+")
 
 
 @dataclass
@@ -88,12 +99,46 @@ def parse(page: str) -> Node:
             builder.end(tag)
         elif tag not in _UNSHOWN:
             builder.start(tag, attributes)
-        elif not attributes.endswith("/"):
-            position = _END_OF[tag].search(page, position).end()
+        elif not _closes_itself(attributes):
+            position = _end_of_unshown(page, position, tag)
     builder.add_text(page[position:])
     return builder.finish()
 
 
+def _closes_itself(attributes: str) -> bool:
+    """Whether a start tag ends in a slash that is not part of an unquoted value."""
+    return attributes[-2:].lstrip() in ("/", '"/', "'/")
+
+
+def _end_of_unshown(page: str, position: int, tag: str) -> int:
+    """Where the element ends whose content begins at ``position``."""
+    depth = 1
+    for markup in _TAGS_OF[tag].finditer(page, position):
+        closing, attributes = markup.groups()
+        depth += -1 if closing else not _closes_itself(attributes)
+        if not depth:
+            return markup.end()
+    return len(page)
+
+
+def _decoded(raw: str) -> str:
+    return html.unescape(_DECIMAL_REFERENCE.sub(r"&#\1", raw) if "&#" in raw else raw)
+
+
+@dataclass
+class _InlineFurniture:
+    """An open inline element, such as a button or a linked advert, inside ``depth`` open blocks.
+
+    Its text is skipped until a block begins, as child number ``first_block`` of the innermost. The
+    blocks count as furniture only once its end tag comes, so a missing one loses no article.
+    """
+
+    tag: str
+    depth: int
+    open_tags: int = 1
+    first_block: int | None = None
+
+
 class _TreeBuilder:
     """Takes tags and text in page order, and closes what a page leaves open."""
 
@@ -103,11 +148,12 @@ class _TreeBuilder:
         self._link_chars = 0
         self._in_link = False
         self._after_break = False
-        self._muted: list[str] = []
+        self._inline: list[_InlineFurniture] = []
+        self._muted = False
 
     def add_text(self, raw: str) -> None:
         if not self._muted:
-            self._pieces.append(text := html.unescape(raw))
+            self._pieces.append(text := _decoded(raw))
             self._after_break &= not text.strip()
             if self._in_link:
                 self._link_chars += len(text.strip())
@@ -120,10 +166,13 @@ class _TreeBuilder:
         elif tag == "br":
             self._pieces.append(" ")
             self._after_break = self._open[-1].tag not in PROSE
-        elif tag not in _VOID and tag not in ("html", "body"):
+        elif tag not in _VOID and tag not in ("html", "body") and not _closes_itself(attributes):
             self._in_link |= tag == "a"
-            if self._muted[:1] == [tag] or not self._muted and _describe(tag, attributes)[1]:
-                self._muted.append(tag)
+            if not self._muted and len(self._inline) < _DEEPEST and _describe(tag, attributes)[1]:
+                self._inline.append(_InlineFurniture(tag, len(self._open)))
+                self._muted = True
+            elif self._inline and self._inline[-1].tag == tag:
+                self._inline[-1].open_tags += 1
 
     def end(self, tag: str) -> None:
         if tag in CONTAINERS or tag in PROSE:
@@ -132,8 +181,10 @@ class _TreeBuilder:
             self._close(HEADINGS if tag in HEADINGS else {tag})
         else:
             self._in_link &= tag != "a"
-            if self._muted[-1:] == [tag]:
-                self._muted.pop()
+            if self._inline and self._inline[-1].tag == tag:
+                self._inline[-1].open_tags -= 1
+                if not self._inline[-1].open_tags:
+                    self._end_inline_furniture(self._inline.pop())
 
     def finish(self) -> Node:
         self._end_text()
@@ -151,13 +202,23 @@ class _TreeBuilder:
         self._open[-1].children.append(node)
         self._open.append(node)
 
+    def _end_inline_furniture(self, element: _InlineFurniture) -> None:
+        self._muted = False
+        if element.first_block is not None:
+            self._end_text()
+            self._close_from(element.depth)
+            siblings, inside = self._open[-1].children, slice(element.first_block, None)
+            siblings[inside] = [Node("div", "div-inline", True, siblings[inside])]
+
     def _end_text(self) -> None:
-        self._muted.clear()
         if self._pieces:
             if text := " ".join("".join(self._pieces).split()):
                 run = Node(TEXT, TEXT, text=text, link_chars=min(self._link_chars, len(text)))
                 self._open[-1].children.append(run)
             self._pieces, self._link_chars = [], 0
+        if self._muted:
+            self._inline[-1].first_block = len(self._open[-1].children)
+            self._muted = False
 
     def _close(self, tags: set[str], within: set[str] = frozenset()) -> None:
         for depth in range(len(self._open) - 1, 0, -1):
@@ -173,19 +234,23 @@ class _TreeBuilder:
             node = self._open.pop()
             if node.key in CONTAINERS and node.children:
                 node.key = f"{node.tag}:{node.children[0].tag}"
+        while self._inline and self._inline[-1].depth > depth:
+            self._inline.pop()
 
 
 def _describe(tag: str, attributes: str) -> tuple[str, bool]:
     """An element's key, and whether its markup says that it is hidden or not part of an article."""
+    by_tag = tag in _FURNITURE_TAGS or "-" in tag and bool(_FURNITURE_WORDS & {*tag.split("-")})
     if not _TELLING_ATTRIBUTE.search(attributes):
-        return tag, tag in _FURNITURE_TAGS
+        return tag, by_tag
     values = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
     names = " ".join(values.get(name, "") for name in ("class", "id", "role")).split()
     words = [[word.lower() for word in _NAME_WORD.findall(name)] for name in names]
     words = [own for own in words if own and own[0] not in _MODIFIERS]
     furniture = (
-        tag in _FURNITURE_TAGS
+        by_tag
         or "hidden" in values
+        or values.get("aria-hidden") == "true"
         or _HIDING_STYLE.search(values.get("style", "")) is not None
         or any(not _FURNITURE_WORDS.isdisjoint(own) for own in words)
     )

@@ -75,6 +75,49 @@ def test_main_text_of_a_single_page(source, expected):
     assert main_text(parse(source), None) == expected
 
 
+@pytest.mark.parametrize("digits, expected", [("9", "\ufffd"), ("0", "A")])
+def test_a_character_reference_may_have_any_number_of_digits(digits, expected):
+    assert main_text(parse(f"<p>a &#{digits * 5000}65; b"), None) == f"a {expected} b"
+
+
+@pytest.mark.parametrize(
+    "unshown",
+    [
+        "<!-->",
+        "<!--->",
+        "<!-- note --!>",
+        "<script src=/code/>var x = 1</script>",
+        '<script src="code"/>',
+        "<svg><svg></svg><svg/><text>label</text></svg>",
+        "<template><template></template><p>row</p></template>",
+        "<svg-icon></svg-icon>",
+        "<video src=film>Cannot be played</video>",
+        "<object><p>Get the plugin</p></object>",
+        "<div aria-hidden=true>decoration</div>",
+        "<div role=search>Search this site</div>",
+        "<a class=ad href=/>Now<div>Buy this</div>or<p>Today only</p>cheap</a>",
+        "<span class=promo><span>Now</span><p>Buy <span class=ad>it</span> today</span>",
+        "<button><div>Like it</div></button>",
+        "<cookie-banner><p>We use cookies</p></cookie-banner>",
+        '<i class="icon-share"/>',
+        "<span class=ad>never closed",
+    ],
+)
+def test_what_readers_do_not_see_as_article_goes_and_takes_nothing_with_it(unshown):
+    source = f"<article><p>before</p>{unshown}<p>after</p></article>"
+    assert main_text(parse(source), None) == "before\n\nafter"
+
+
+def test_an_inline_layout_around_the_whole_article_is_no_furniture():
+    source = "<page-frame class=sidebar-open><h1>T</h1><p>one<p>two</p></page-frame>"
+    assert main_text(parse(source), None) == "T\n\none\n\ntwo"
+
+
+def test_deeply_nested_inline_furniture():
+    source = "<p>body</p>" + "<b class=ad><div>buy</div>" * 3000 + "</b>" * 3000
+    assert main_text(parse(source), wrapper_of(source)) == "body"
+
+
 def test_furniture_goes_even_if_it_outweighs_the_article():
     filler = prose(300, 1)
     source = f"""<header><h1>Site</h1></header><div class="cookie-notice">{filler}</div>
