@@ -22,6 +22,8 @@ from offerlake.operators.joins import fits_broadcast, join_skewed, row_bytes
 _HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?(\[[^\]]*\]|[^/?#:\s]*)"
 _WRAPPERS = "host string, n_pages bigint, pattern string, wrapper string"
 _MERGE_SALTS = 64
+# Aligning a page takes longer with every term, so one-off terms must not pile up.
+_PAGES_PER_PRUNING = 16
 
 
 def infer_wrappers(pages: DataFrame, *, most_terms: int = 1000) -> DataFrame:
@@ -92,7 +94,7 @@ def _fold(by_host: Iterable[tuple[str, Wrapper]], most_terms: int) -> Iterator[p
         pruned_at = merged.pages
         for _, wrapper in rows:
             merged.absorb(wrapper)
-            if merged.pages >= pruned_at + most_terms:
+            if merged.pages >= pruned_at + _PAGES_PER_PRUNING:
                 merged.prune(most_terms)
                 pruned_at = merged.pages
         merged.prune(most_terms)

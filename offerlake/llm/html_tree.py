@@ -2,6 +2,7 @@
 
 import html
 import re
+from collections import Counter
 from dataclasses import dataclass, field
 
 TEXT = "#text"
@@ -44,6 +45,8 @@ _IMPLIED_ENDS = {
 }
 # Elements nested deeper than this become siblings, as in browsers. Their text is kept.
 _DEEPEST = 100
+# Siblings with more different names than this are named one by one, and not by a template.
+_MOST_SIBLING_KEYS = 64
 
 _MARKUP = re.compile(
     r"""<!--(?:-?>|.*?(?:--!?>|\Z))
@@ -188,8 +191,9 @@ class _TreeBuilder:
 
     def finish(self) -> Node:
         self._end_text()
-        self._close_from(1)
-        return self._open[0]
+        page = self._open[0]
+        self._close_from(0)
+        return page
 
     def _start_block(self, tag: str, attributes: str) -> None:
         self._end_text()
@@ -234,17 +238,30 @@ class _TreeBuilder:
             node = self._open.pop()
             if node.key in CONTAINERS and node.children:
                 node.key = f"{node.tag}:{node.children[0].tag}"
+            if len({child.key for child in node.children}) > _MOST_SIBLING_KEYS:
+                _forget_rare_names(node.children)
         while self._inline and self._inline[-1].depth > depth:
             self._inline.pop()
 
 
+def _forget_rare_names(siblings: list[Node]) -> None:
+    common = dict(Counter(node.key for node in siblings).most_common(_MOST_SIBLING_KEYS))
+    for node in siblings:
+        if common.get(node.key, 1) == 1:
+            node.key = node.tag
+
+
 def _describe(tag: str, attributes: str) -> tuple[str, bool]:
-    """An element's key, and whether its markup says that it is hidden or not part of an article."""
+    """An element's key, and whether its markup says that it is hidden or not part of an article.
+
+    The id of a heading is an anchor made from its words, so it tells nothing about the layout.
+    """
     by_tag = tag in _FURNITURE_TAGS or "-" in tag and bool(_FURNITURE_WORDS & {*tag.split("-")})
     if not _TELLING_ATTRIBUTE.search(attributes):
         return tag, by_tag
     values = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
-    names = " ".join(values.get(name, "") for name in ("class", "id", "role")).split()
+    naming = ("class", "role") if tag in HEADINGS else ("class", "id", "role")
+    names = " ".join(values.get(name, "") for name in naming).split()
     words = [[word.lower() for word in _NAME_WORD.findall(name)] for name in names]
     words = [own for own in words if own and own[0] not in _MODIFIERS]
     furniture = (

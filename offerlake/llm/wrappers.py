@@ -144,7 +144,8 @@ class Wrapper:
         return None
 
     def _loop_spans(self) -> list[tuple[int, int]]:
-        return [(self._index(first), self._index(last)) for first, last in self.loops]
+        places = {term.key: index for index, term in enumerate(self.terms)}
+        return [(places[first], places[last]) for first, last in self.loops]
 
     def _descendants(self) -> Iterator["Wrapper"]:
         for term in self.terms:

@@ -1,5 +1,6 @@
 import html
 import re
+from itertools import product
 
 import pytest
 from hypothesis import given, settings
@@ -113,6 +114,16 @@ def test_an_inline_layout_around_the_whole_article_is_no_furniture():
     assert main_text(parse(source), None) == "T\n\none\n\ntwo"
 
 
+BROKEN = [*TOKENS, *"<a/class=ad> </a> <a> <hr> <br> <svg> </svg> <label> </label> <td> &#".split()]
+
+
+@given(st.lists(st.sampled_from(BROKEN), max_size=30).map("".join))
+@settings(deadline=None, max_examples=500)
+def test_no_markup_that_follows_an_article_can_lose_it(rest):
+    source = f"<article><h1>Title</h1><p>{prose(50, 0)}</p></article>{rest}"
+    assert main_text(parse(source), wrapper_of(source)) == f"Title\n\n{prose(50, 0)}"
+
+
 def test_deeply_nested_inline_furniture():
     source = "<p>body</p>" + "<b class=ad><div>buy</div>" * 3000 + "</b>" * 3000
     assert main_text(parse(source), wrapper_of(source)) == "body"
@@ -197,6 +208,23 @@ def test_a_pruned_wrapper_still_extracts_whole_pages():
     assert main_text(parse(sources[0]), wrapper) == "a\n\na!"
 
 
+def test_the_anchors_of_headings_are_neither_template_nor_furniture():
+    topics = ["social-history", "related-work", "methods"]
+    site = [f"<article><h2 id={topic}>{topic}</h2><p>On {topic}" for topic in topics]
+    wrapper = wrapper_of(*site)
+    assert wrapper.pattern() == (
+        "<page><article:h2><h2>#slot</h2><p>#slot</p></article:h2></page>"
+    )
+    assert main_text(parse(site[0]), wrapper) == "social-history\n\nOn social-history"
+
+
+def test_siblings_that_all_have_their_own_names_are_one_repeated_group():
+    names = ["".join(letters) for letters in product("qwxyz", repeat=5)]
+    source = "".join(f"<p class={name}>{name}" for name in names)
+    assert wrapper_of(source).pattern() == "<page>(<p>#text</p>)+</page>"
+    assert main_text(parse(source), None) == "\n\n".join(names)
+
+
 def test_odd_pages(spark):
     rows = [
         (1, "http://a.test/", None),
