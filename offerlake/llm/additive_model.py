@@ -55,6 +55,20 @@ class AdditiveModel:
         tables |= booster.boost(candidates[:pairs], _quadrant_tree, rounds)
         return cls(edges, intercept, tables)
 
+    @classmethod
+    def from_lists(cls, edges: list, intercept: float, tables: list) -> "AdditiveModel":
+        """The model whose fields ``as_lists`` gave."""
+        by_term = {tuple(term): np.array(table) for term, table in tables}
+        return cls([np.array(own) for own in edges], intercept, by_term)
+
+    def as_lists(self) -> dict:
+        """The fields as plain lists and numbers, fit for JSON."""
+        return {
+            "edges": [own.tolist() for own in self.edges],
+            "intercept": self.intercept,
+            "tables": [[list(term), table.tolist()] for term, table in self.tables.items()],
+        }
+
     def probabilities(self, features: np.ndarray) -> np.ndarray:
         """The probability of label 1 for each row of ``features``."""
         bins = _binned(self.edges, features)

@@ -16,17 +16,21 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offerlake.llm.arrays import run_starts, segment_sums
 from offerlake.llm.corpus import id_and_text, stage
 from offerlake.llm.ppm import HIGHEST_ORDER, ShardedTrie, grams_of
 from offerlake.llm.texts import Texts, document_chunks, utf8_of
+from offerlake.sources.lake import read_note, replace_table, table_path, write_note
 
 _END_OF_TEXT = 0
 _PSEUDOCOUNT = 0.5
 _KEYS_IN_MEMORY = 2_000_000
+_COUNTS_TABLE = "language_model"
+# Written into that table's folder last, so it also shows that the table is complete.
+_ORDER_NOTE = "_ORDER"
 _PARTIAL_SCORES = """doc_id bigint, n_tokens bigint, n_bytes bigint,
     word_sum double, rare_words array<bigint>, gram_sum double, rare_grams array<bigint>"""
 
@@ -56,11 +60,29 @@ class LanguageModel:
                 yield tally.drain()
 
         partial = docs.select("text").mapInArrow(count, "is_word boolean, key bigint, seen bigint")
-        counts = stage(partial.groupBy("is_word", "key").agg(F.sum("seen").alias("seen")))
+        counts = partial.groupBy("is_word", "key").agg(F.sum("seen").alias("seen"))
+        return cls._of_counts(stage(counts), order)
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "LanguageModel":
+        """The model that was saved in ``folder``."""
+        path = table_path(folder, _COUNTS_TABLE)
+        if not (order := read_note(spark, f"{path}/{_ORDER_NOTE}")):
+            raise FileNotFoundError(f"No language model was saved in {folder}.")
+        return cls._of_counts(spark.read.parquet(path), int(order))
+
+    @classmethod
+    def _of_counts(cls, counts: DataFrame, order: int) -> "LanguageModel":
         words, grams = counts.where("is_word"), counts.where("NOT is_word")
         total, distinct = words.agg(F.sum("seen"), F.count("*")).first()
         return cls(ShardedTrie.of(grams, order), words, total or 0, distinct)
 
+    def save(self, folder: str) -> None:
+        """Store all counts as a table, so that other corpora can be scored against this one."""
+        path = table_path(folder, _COUNTS_TABLE)
+        replace_table(self.words.unionByName(self.trie.counts), path)
+        write_note(self.words.sparkSession, f"{path}/{_ORDER_NOTE}", str(self.trie.order))
+
     def score(self, docs: DataFrame, *, broadcast_keys: int = 1_000_000) -> DataFrame:
         """Score every row's whole text. All logarithms are to base 10.
 

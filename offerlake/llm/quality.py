@@ -1,18 +1,22 @@
 """Telling prose from junk with an additive model on the shape of each text."""
 
+import json
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offerlake.llm.additive_model import AdditiveModel
 from offerlake.llm.corpus import id_and_text
 from offerlake.llm.text_features import FEATURES, text_features
+from offerlake.sources.lake import read_note, write_note
 
 KEEP_THRESHOLD = 0.3
 
+_MODEL_FILE = "quality_model.json"
+
 
 @dataclass(frozen=True)
 class QualityClassifier:
@@ -55,6 +59,21 @@ class QualityClassifier:
         features = np.array(examples["features"].to_pylist()).reshape(-1, len(FEATURES))
         return cls(AdditiveModel.fit(features, examples["label"].to_numpy()))
 
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "QualityClassifier":
+        """The classifier that was saved in ``folder``, if it measures texts as this one does."""
+        if not (text := read_note(spark, f"{folder}/{_MODEL_FILE}")):
+            raise FileNotFoundError(f"No quality classifier was saved in {folder}.")
+        stored = json.loads(text)
+        if stored["features"] != list(FEATURES):
+            raise ValueError(f"The classifier in {folder} was fitted to other features.")
+        return cls(AdditiveModel.from_lists(**stored["model"]))
+
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Store the lookup tables as JSON, so that later crawls are judged by the same standard."""
+        stored = {"features": list(FEATURES), "model": self.model.as_lists()}
+        write_note(spark, f"{folder}/{_MODEL_FILE}", json.dumps(stored))
+
     def score(self, text: Column | str = "text") -> Column:
         """The score of each whole text. It depends on nothing else; null counts as empty."""
         model = self.model

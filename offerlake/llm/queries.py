@@ -43,6 +43,16 @@ def score_by_partial_matching(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def train_language_model(spark: SparkSession, data_dir: str, model_dir: str) -> None:
+    """Learn a PPM model from all documents and save it."""
+    LanguageModel.train(read_spread(spark, data_dir)).save(model_dir)
+
+
+def apply_language_model(spark: SparkSession, data_dir: str, model_dir: str) -> DataFrame:
+    """Every document's log probability under a saved PPM model."""
+    return LanguageModel.load(spark, model_dir).score(read_spread(spark, data_dir))
+
+
 def classify_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's class of exact and near copies."""
     return near_duplicate_classes(read_spread(spark, data_dir))
@@ -80,6 +90,17 @@ def classify_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return scores.withColumn("predicted", (F.col("score") >= KEEP_THRESHOLD).cast("int"))
 
 
+def train_quality_model(spark: SparkSession, data_dir: str, model_dir: str) -> None:
+    """Learn a quality classifier from the labelled documents and save it."""
+    labels = read_corpus(spark, data_dir, "labels")
+    QualityClassifier.fit(read_spread(spark, data_dir), labels).save(spark, model_dir)
+
+
+def apply_quality_model(spark: SparkSession, data_dir: str, model_dir: str) -> DataFrame:
+    """The documents that a saved quality classifier accepts. They need no labels."""
+    return QualityClassifier.load(spark, model_dir).keep_good(read_spread(spark, data_dir))
+
+
 def fingerprint_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's scaled sketch, from which overlaps with other documents can be estimated."""
     return sketch_documents(read_spread(spark, data_dir))
@@ -102,12 +123,16 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 JOBS = (
     extract_page_text,
     score_by_partial_matching,
+    train_language_model,
+    apply_language_model,
     classify_near_duplicates,
     remove_similar_lines,
     store_token_ids,
     remove_copied_passages,
     pack_sequences,
     classify_quality,
+    train_quality_model,
+    apply_quality_model,
     fingerprint_documents,
     benchmark_contamination,
 )

@@ -8,7 +8,11 @@ from hypothesis import strategies as st
 
 from offerlake.llm.language_model import LanguageModel
 from offerlake.llm.ppm import ContextTrie, grams_of
-from offerlake.llm.queries import score_by_partial_matching
+from offerlake.llm.queries import (
+    apply_language_model,
+    score_by_partial_matching,
+    train_language_model,
+)
 from offerlake.llm.queries_sql import UNIGRAM_SCORES
 from tests.llm.support import ODD_ROWS, corpus_sql, documents, prose, words_of
 from tests.support import records, tuples
@@ -74,6 +78,18 @@ def test_odd_documents_each_get_a_score(spark):
     assert all(-math.inf < row["score"] < 0 for row in rows)
 
 
+def test_a_saved_model_scores_another_corpus(spark, tmp_path):
+    training, text = prose(200, 1, vocabulary=50), prose(30, 2, vocabulary=80)
+    old, new, folder = (f"{tmp_path}/{name}" for name in ("old", "new", "model"))
+    documents(spark, {1: training}).write.parquet(f"{old}/documents.parquet")
+    documents(spark, {2: text}).write.parquet(f"{new}/documents.parquet")
+    with pytest.raises(FileNotFoundError):
+        LanguageModel.load(spark, folder)
+    train_language_model(spark, old, folder)
+    expected = pytest.approx(byte_by_byte([training], 5)(text))
+    assert tuples(apply_language_model(spark, new, folder), "doc_id", "score") == [(2, expected)]
+
+
 def test_without_training_all_bytes_are_alike(spark):
     model = LanguageModel.train(documents(spark, []))
     assert model.score(documents(spark, [(1, "ab")])).first().bits_per_byte == pytest.approx(8)

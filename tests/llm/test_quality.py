@@ -1,8 +1,9 @@
 import numpy as np
+import pytest
 
 from offerlake.llm.additive_model import AdditiveModel
 from offerlake.llm.quality import QualityClassifier
-from offerlake.llm.queries import classify_quality
+from offerlake.llm.queries import apply_quality_model, classify_quality, train_quality_model
 from tests.llm.support import ODD_ROWS, documents, prose, table_rows
 from tests.support import frame, records, tuples
 
@@ -48,6 +49,27 @@ def test_odd_labels_and_documents(spark):
     assert kept.columns == docs.columns and tuples(kept, "doc_id", "text") == good
 
 
+def test_a_saved_classifier_scores_and_filters_as_the_fitted_one(spark, tmp_path):
+    good = [(seed, prose(40 + seed, seed)) for seed in range(20)]
+    docs = documents(spark, [*good, *((n, "BUY!! " * n) for n in range(20, 40))])
+    marks = labels(spark, [(n, int(n < 20)) for n in range(40)])
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    marks.write.parquet(f"{tmp_path}/labels.parquet")
+    folder = f"{tmp_path}/model"
+    with pytest.raises(FileNotFoundError):
+        QualityClassifier.load(spark, folder)
+    train_quality_model(spark, str(tmp_path), folder)
+    fitted, loaded = QualityClassifier.fit(docs, marks), QualityClassifier.load(spark, folder)
+    assert tuples(docs.select(loaded.score())) == tuples(docs.select(fitted.score()))
+    assert tuples(apply_quality_model(spark, str(tmp_path), folder), "doc_id", "text") == good
+
+
+def test_a_classifier_of_other_features_is_refused(spark, tmp_path):
+    (tmp_path / "quality_model.json").write_text('{"features": ["retired"], "model": {}}')
+    with pytest.raises(ValueError, match="other features"):
+        QualityClassifier.load(spark, str(tmp_path))
+
+
 def test_without_labels_nothing_is_rejected(spark):
     classifier = QualityClassifier.fit(documents(spark, []), labels(spark, [(1, 0)]))
     assert set(tuples(documents(spark, ODD_ROWS).select(classifier.score()))) == {(0.5,)}
