@@ -9,9 +9,12 @@ tables. All but the last return the columns that they were given. Each stage tre
 rows and empty tables as its operator says.
 """
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from offerlake.cli import main
 from offerlake.llm.corpus import read_corpus, read_spread
 from offerlake.llm.decontamination import drop_contaminated
 from offerlake.llm.line_dedup import drop_repeated_lines
@@ -19,8 +22,12 @@ from offerlake.llm.near_duplicates import drop_near_duplicates
 from offerlake.llm.packing import pack_documents
 from offerlake.llm.quality import QualityClassifier
 from offerlake.llm.tokenizing import Vocabulary
+from offerlake.sources.lake import read_note, table_path, write_note
 from offerlake.workspace import self_cleaning
 
+# Written into a stage's table once it is complete. It names the input and this very result.
+_LINEAGE_NOTE = "_LINEAGE"
+
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a classifier, learned from the folder's labels, rejects."""
@@ -61,9 +68,31 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return _after(spark, sf_dir, len(STAGES))
 
 
+def run_resumably(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
+    """Apply all stages, keeping each result as a table of that stage's name in ``output_dir``.
+
+    When run again on the same ``data_dir``, it goes on after the last stage that finished. A stage
+    whose table is missing is computed anew, and so are all after it. Changes to the files inside
+    ``data_dir`` are not noticed, so give a changed corpus a new output folder.
+    """
+    docs, lineage = read_spread(spark, data_dir), data_dir.rstrip("/")
+    for name, apply in STAGES:
+        path = table_path(output_dir, name)
+        note = f"{path}/{_LINEAGE_NOTE}"
+        if not read_note(spark, note).startswith(f"{lineage}\n"):
+            apply(spark, docs, data_dir).write.mode("overwrite").parquet(path)
+            write_note(spark, note, f"{lineage}\n{uuid.uuid4().hex}")
+        docs, lineage = spark.read.parquet(path), read_note(spark, note)
+    return docs
+
+
 @self_cleaning
 def _after(spark: SparkSession, sf_dir: str, stages: int) -> DataFrame:
     """The result of the first stages. Once it is written, the one before it is deleted."""
     docs = _after(spark, sf_dir, stages - 1) if stages > 1 else read_spread(spark, sf_dir)
     _, apply = STAGES[stages - 1]
     return apply(spark, docs, sf_dir)
+
+
+if __name__ == "__main__":
+    main(jobs=[run_resumably])
