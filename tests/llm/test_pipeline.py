@@ -55,6 +55,32 @@ def test_an_empty_corpus_gives_an_empty_plan(spark, folder):
     assert corpus_pipeline.run(spark, folder).isEmpty()
 
 
+def test_a_failed_run_goes_on_after_its_last_finished_stage(spark, folder, tmp_path, monkeypatch):
+    documents(spark, CLEAN).write.parquet(f"{folder}/documents.parquet")
+    applied, failures = [], [OSError("The cluster went away.")]
+
+    def without(doc_id):
+        def apply(spark, docs, data_dir):
+            applied.append(doc_id)
+            if doc_id == 101 and failures:
+                raise failures.pop()
+            return docs.where(F.col("doc_id") != doc_id)
+
+        return f"without_{doc_id}", apply
+
+    def kept_ids(*stages):
+        monkeypatch.setattr(corpus_pipeline, "STAGES", list(map(without, stages)))
+        kept = corpus_pipeline.run_resumably(spark, folder, f"{tmp_path}/out")
+        return {doc_id for (doc_id,) in tuples(kept, "doc_id")}
+
+    with pytest.raises(OSError, match="went away"):
+        kept_ids(100, 101, 102)
+    assert kept_ids(100, 101, 102) == kept_ids(100, 101, 102) == set(CLEAN) - {100, 101, 102}
+    assert applied == [100, 101, 101, 102]
+    assert kept_ids(100, 103, 102) == set(CLEAN) - {100, 103, 102}
+    assert applied[4:] == [103, 102]
+
+
 def test_a_single_job_runs_from_the_command_line(spark, folder):
     documents(spark, CLEAN).write.parquet(f"{folder}/documents.parquet")
     with settings(spark, {"spark.sql.session.timeZone": "UTC"}):
