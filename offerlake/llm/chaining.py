@@ -10,6 +10,10 @@ _GAP_COST = 0.1
 _MOST_EDITS_PER_GAP = 16
 # An alignment's end is given up after this many edits that lead to nothing better.
 _PATIENCE = 4
+# The diagonals followed on either side of the leading one. Those of a gap all lie within it.
+_BAND = 2 * _MOST_EDITS_PER_GAP
+
+Words = Sequence[int]
 
 
 class Run(NamedTuple):
@@ -90,11 +94,12 @@ def collinear_chains(runs: Sequence[Run], gap_cost: float = _GAP_COST) -> list[l
 
 
 def align_chain(
-    chain: Sequence[Run], words: list[int], source: list[int], identity: float
+    chain: Sequence[Run], words: Words, source: Words, identity: float
 ) -> list[Alignment]:
     """The stretches of a chain, extended at both ends, whose words agree to ``identity`` or more.
 
-    A chain is split at any gap that would take too many edits to cross.
+    A chain is split at any gap that would take too many edits to cross. A stretch that the one
+    before it has been extended over is not aligned again.
     """
     stretches: list[Alignment] = []
     for start, source_start, length in chain:
@@ -105,8 +110,12 @@ def align_chain(
             stretches[-1] = joined
         else:
             stretches.append(own)
-    extended = [_extended(stretch, words, source, identity) for stretch in stretches]
-    return [own for own in dict.fromkeys(extended) if _agrees(own, identity)]
+    found: list[Alignment] = []
+    for stretch in stretches:
+        if not found or found[-1].end < stretch.end:
+            if _agrees(extended := _extended(stretch, words, source, identity), identity):
+                found.append(extended)
+    return found
 
 
 def _agrees(alignment: Alignment, identity: float) -> bool:
@@ -114,7 +123,7 @@ def _agrees(alignment: Alignment, identity: float) -> bool:
 
 
 def _bridged(
-    first: Alignment, second: Alignment, words: list[int], source: list[int], identity: float
+    first: Alignment, second: Alignment, words: Words, source: Words, identity: float
 ) -> Alignment | None:
     gap = words[first.end : second.start]
     source_gap = source[first.source_end : second.source_start]
@@ -126,7 +135,7 @@ def _bridged(
     return None
 
 
-def _extended(own: Alignment, words: list[int], source: list[int], identity: float) -> Alignment:
+def _extended(own: Alignment, words: Words, source: Words, identity: float) -> Alignment:
     before = _extension(words[: own.start][::-1], source[: own.source_start][::-1], identity)
     after = _extension(words[own.end :], source[own.source_end :], identity)
     return Alignment(
@@ -138,7 +147,7 @@ def _extended(own: Alignment, words: list[int], source: list[int], identity: flo
     )
 
 
-def _extension(words: list[int], source: list[int], identity: float) -> tuple[int, int, int]:
+def _extension(words: Words, source: Words, identity: float) -> tuple[int, int, int]:
     """The lengths of the two beginnings that agree best, and the edits between them."""
     best, best_surplus = (0, 0, 0), 0.0
     for edits, front in enumerate(_wavefronts(words, source)):
@@ -151,8 +160,8 @@ def _extension(words: list[int], source: list[int], identity: float) -> tuple[in
     return best
 
 
-def _wavefronts(words: list[int], source: list[int]) -> Iterator[dict[int, int]]:
-    """For 0, 1, 2 and more edits: how many ``words`` can be aligned on each diagonal."""
+def _wavefronts(words: Words, source: Words) -> Iterator[dict[int, int]]:
+    """For 0, 1, 2 and more edits: how many ``words`` align on each diagonal near the best."""
     starts = {0: 0}
     while True:
         front = {}
@@ -163,11 +172,13 @@ def _wavefronts(words: list[int], source: list[int]) -> Iterator[dict[int, int]]
             if -len(words) <= diagonal <= len(source):
                 front[diagonal] = min(reached, limit)
         yield front
+        lead = max(front, key=front.__getitem__)
+        lowest, highest = max(min(front) - 1, lead - _BAND), min(max(front) + 1, lead + _BAND)
         starts = {
             diagonal: max(
                 front.get(diagonal - 1, -1),
                 front.get(diagonal, -2) + 1,
                 front.get(diagonal + 1, -2) + 1,
             )
-            for diagonal in range(min(front) - 1, max(front) + 2)
+            for diagonal in range(lowest, highest + 1)
         }

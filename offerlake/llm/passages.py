@@ -162,7 +162,8 @@ def _aligned(chains: DataFrame, identity: float) -> DataFrame:
 
 def _passages_of(chain: dict, identity: float) -> Iterator[tuple[int, ...]]:
     skipped, source_skipped = (excerpt["skipped"] for excerpt in chain["excerpts"])
-    words, source = (np.frombuffer(own["words"], "<u4").tolist() for own in chain["excerpts"])
+    # Views, because aligning takes many long slices and reads only the beginning of most.
+    words, source = (memoryview(own["words"]).cast("I") for own in chain["excerpts"])
     runs = [
         Run(start - skipped, source_start - source_skipped, length)
         for start, source_start, length in chain["runs"]

@@ -51,6 +51,21 @@ def test_an_alignment_counts_the_edit_distance(gap, source_gap, tail, source_tai
     assert found.edits == edit_distance(words[: found.end], source[: found.source_end])
 
 
+def test_a_long_copy_with_edits_throughout_is_one_alignment():
+    source = list(range(40_000))
+    words = [-word if word % 200 >= 50 and word % 7 == 0 else word for word in source]
+    (chain,) = collinear_chains([Run(start, start, 50) for start in source[::200]])
+    end = chain[-1].start + 50
+    edits = sum(word < 0 for word in words[:end])
+    assert align_chain(chain, words[:end], source[:end], 0.8) == [(0, end, 0, end, edits)]
+
+
+def test_an_alignment_follows_a_copy_that_drifts_far_from_its_source():
+    source = list(range(5005))
+    words = [word for word in source if word % 10 != 9]
+    assert align_chain([Run(0, 0, 8)], words, source, 0.75) == [(0, 4505, 0, 5005, 500)]
+
+
 def test_planted_passages_are_found_to_the_word(spark, large_scale):
     passage = prose(120, 0).split()
     fuzzy = [*passage[:30], "new", *passage[31:60], "one", "more", *passage[60:90], *passage[91:]]
