@@ -14,6 +14,7 @@ import math
 import re
 import zlib
 from array import array
+from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from functools import reduce
 
@@ -39,6 +40,9 @@ _FINDINGS = """struct<
     n_words: bigint, n_hit: bigint, item_ids: array<string>,
     spans: array<struct<first_word: bigint, end_word: bigint, start: bigint, end: bigint>>>"""
 
+# The numbers of a first word and of the word after the last.
+Span = tuple[int, int]
+
 
 class BenchmarkMatcher:
     """Finds the windows of benchmark items, given as pairs of id and UTF-8 text, in one text."""
@@ -51,21 +55,25 @@ class BenchmarkMatcher:
             if words := normalised_words(text):
                 self._add_pieces(words)
                 firsts = range(max(len(words) - window, 0) + 1)
-                windows.extend(_hash(words[first : first + window]) for first in firsts)
-                item_ids += [item_id] * len(firsts)
+                distinct = {_hash(words[first : first + window]) for first in firsts}
+                windows.extend(distinct)
+                item_ids += [item_id] * len(distinct)
         self._automaton.make_automaton()
         order = np.argsort(windows)
         self._windows = np.asarray(windows)[order]
         self._item_ids = np.array(item_ids, object)[order]
 
-    def occurrences(self, words: list[bytes]) -> Iterator[tuple[int, int, set[str | None]]]:
-        """The first and end word of each occurrence of a window, and the items that have it."""
+    def occurrences(self, words: list[bytes]) -> Iterator[tuple[list[Span], set[str | None]]]:
+        """For each window that occurs, the spans at which it does and the items that have it."""
         if not len(self._windows) or not (spans := list(set(self._spans_around_pieces(words)))):
             return
         hashes = np.array([_hash(words[first:end]) for first, end in spans], np.uint64)
         lows, highs = (self._windows.searchsorted(hashes, side) for side in ("left", "right"))
+        by_window = defaultdict(list)
         for found in np.flatnonzero(lows < highs):
-            yield *spans[found], set(self._item_ids[lows[found] : highs[found]])
+            by_window[lows[found], highs[found]].append(spans[found])
+        for (low, high), own in by_window.items():
+            yield own, set(self._item_ids[low:high])
 
     def _add_pieces(self, words: list[bytes]) -> None:
         letters = _letters(words)
@@ -73,7 +81,7 @@ class BenchmarkMatcher:
         for first in range(0, len(words) - length + 1, length):
             self._automaton.add_word(letters[first : first + length])
 
-    def _spans_around_pieces(self, words: list[bytes]) -> Iterator[tuple[int, int]]:
+    def _spans_around_pieces(self, words: list[bytes]) -> Iterator[Span]:
         """Each match, which may be a whole short item, and the full windows that contain it."""
         for last, length in self._automaton.iter(_letters(words)):
             start, end = last + 1 - length, last + 1
@@ -180,8 +188,8 @@ def _examine(matcher: BenchmarkMatcher, text: bytes, earlier: list[dict] | None)
     for found in earlier or ():
         hits += ((span["first_word"], span["end_word"]) for span in found["spans"])
         item_ids.update(found["item_ids"])
-    for first, end, items in matcher.occurrences(words):
-        hits.append((first, end))
+    for spans, items in matcher.occurrences(words):
+        hits += spans
         item_ids |= items
     merged = []
     for first, end in sorted(hits):

@@ -22,7 +22,9 @@ def benchmark(spark, rows):
 @settings(deadline=None, max_examples=400)
 def test_the_automaton_finds_exactly_the_windows(items, words, window):
     matcher = BenchmarkMatcher([(str(n), b" ".join(item)) for n, item in enumerate(items)], window)
-    found = {(start, end, item) for start, end, ids in matcher.occurrences(words) for item in ids}
+    found = {
+        (*span, item) for spans, ids in matcher.occurrences(words) for span in spans for item in ids
+    }
     assert found == {
         (start, start + width, str(number))
         for number, item in enumerate(items)
@@ -36,7 +38,13 @@ def test_the_automaton_finds_exactly_the_windows(items, words, window):
 def test_words_are_told_apart_however_many_there_are():
     matcher = BenchmarkMatcher([(str(n), b"answer%d" % n) for n in range(5000)], 13)
     words = [*prose(2000, 1).encode().split(), b"answer77"]
-    assert list(matcher.occurrences(words)) == [(2000, 2001, {"77"})]
+    assert list(matcher.occurrences(words)) == [([(2000, 2001)], {"77"})]
+
+
+def test_the_items_of_a_window_are_looked_up_once_however_often_it_occurs():
+    matcher = BenchmarkMatcher([(str(number), b"0 " * 30) for number in range(300)], 13)
+    ((spans, items),) = matcher.occurrences([b"0"] * 5000)
+    assert sorted(spans) == [(first, first + 13) for first in range(4988)] and len(items) == 300
 
 
 def test_a_benchmark_of_megabytes_takes_one_scan_without_a_shuffle(spark):
