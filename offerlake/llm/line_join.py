@@ -5,12 +5,14 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from offerlake.llm.arrays import (
     GOLDEN,
+    bounded_slices,
     from_binary,
     mix,
     offsets_of,
@@ -105,7 +107,7 @@ class PrefixIndex:
         filters, buckets, index_slices = self.filters, self.buckets, self.slices
 
         def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
+            for batch in _bounded(batches):
                 for band, entries in _entries(batch, filters, role):
                     if probe_slices is None:
                         _move_to_slices(entries, index_slices.value)
@@ -160,6 +162,14 @@ def _describe_sets(
     }
 
 
+def _bounded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Lines in batches whose entries fill a bucket at most. Each repeats its line's bitmap."""
+    for batch in batches:
+        prefix, bitmap = (pc.binary_length(batch[name]).to_numpy() for name in ("prefix", "bitmap"))
+        sizes = prefix.astype(np.int64) // 4 * (entry_layout(0).itemsize + bitmap)
+        yield from (batch[lines] for lines in bounded_slices(sizes, _BUCKET_BYTES))
+
+
 def _entries(
     lines: pa.RecordBatch, filters: SetFilters, role: int
 ) -> Iterator[tuple[int, np.ndarray]]:

@@ -62,5 +62,12 @@ def test_odd_documents_keep_their_columns_and_emptied_ones_go(spark):
     assert tuples(kept, "doc_id", "text") == sorted(expected.items())
 
 
+def test_documents_that_are_one_long_line_each(spark):
+    texts = [prose(2000, seed) for seed in range(400)]
+    copies = [edited(text, 100, seed) for seed, text in enumerate(texts[::40])]
+    result = deduplicate_lines(documents(spark, list(enumerate(texts + copies))))
+    assert tuples(result, "doc_id", "n_removed") == [(n, int(n >= 400)) for n in range(410)]
+
+
 def test_an_empty_table_stays_empty(spark):
     assert deduplicate_lines(documents(spark, [])).isEmpty()
