@@ -25,7 +25,7 @@ from offerlake.llm.dart_minhash import dart_signatures
 from offerlake.llm.key_filter import KeyFilter
 from offerlake.llm.texts import Texts, document_chunks
 from offerlake.operators.graphs import connected_components
-from offerlake.operators.joins import join_skewed
+from offerlake.operators.joins import broadcast_if_small, join_skewed
 from offerlake.workspace import self_cleaning
 
 _SIGNING_CHUNK = 1 << 18
@@ -80,9 +80,13 @@ def near_duplicate_classes(
 
 
 def drop_near_duplicates(docs: DataFrame, **options: float) -> DataFrame:
-    """The first document, with all its columns, of each of the ``near_duplicate_classes``."""
+    """The first document, with all its columns, of each of the ``near_duplicate_classes``.
+
+    Texts are shuffled only if the ids of the duplicates are too many to broadcast.
+    """
     docs = unique_documents(docs)
-    duplicates = near_duplicate_classes(docs, **options).where("is_duplicate")
+    classes = near_duplicate_classes(docs, **options)
+    duplicates = broadcast_if_small(classes.where("is_duplicate").select("doc_id"))
     return docs.join(duplicates, docs["doc_id"] == duplicates["doc_id"], "left_anti")
 
 

@@ -7,8 +7,9 @@ import pytest
 from offerlake.llm.arrays import mix
 from offerlake.llm.dart_minhash import dart_signatures
 from offerlake.llm.near_duplicates import drop_near_duplicates, near_duplicate_classes
+from offerlake.session import BROADCAST_BYTES
 from tests.llm.support import LONG_TEXT, ODD_ROWS, documents, edited, prose, shingles_of
-from tests.support import tuples
+from tests.support import plan_of, settings, tuples
 
 
 def classes_by_all_pairs(texts):
@@ -69,3 +70,13 @@ def test_the_first_of_each_class_of_odd_documents_stays(spark):
 
 def test_an_empty_table_has_no_classes(spark):
     assert near_duplicate_classes(documents(spark, [])).isEmpty()
+
+
+def test_texts_are_shuffled_only_if_the_duplicates_exceed_the_broadcast_limit(spark):
+    docs = documents(spark, {1: prose(50, 1), 2: prose(50, 1), 3: prose(50, 3)})
+    for limit, shuffled in (("1000", False), ("1", True)):
+        limits = {"spark.sql.autoBroadcastJoinThreshold": "-1", BROADCAST_BYTES: limit}
+        with settings(spark, limits):
+            kept = drop_near_duplicates(docs)
+            assert ("hashpartitioning" in plan_of(kept)) == shuffled
+            assert tuples(kept, "doc_id") == [(1,), (3,)]
