@@ -18,7 +18,7 @@ from offerlake.llm.arrays import offsets_of, ranges
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 # The bytes of text to encode at once.
-ENCODING_CHUNK = 4 << 20
+ENCODING_CHUNK = 2 << 20
 
 _MOST_CACHED_PIECES = 1_500_000
 _PIECES_PER_CALL = 256
@@ -94,10 +94,12 @@ class CachingEncoder(Encoder):
     def encode(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         if len(self._pieces) > _MOST_CACHED_PIECES:
             self._forget()
+        # The cache is copied as it grows, and Arrow would hold on to the old copies.
+        pa.default_memory_pool().release_unused()
         pieces, offsets, spaced = _cut_into_pieces(texts)
         distinct = pieces.dictionary_encode()
         occurrences = distinct.indices.to_numpy()
-        slots = pc.index_in(distinct.dictionary, self._pieces).fill_null(-1).to_numpy().copy()
+        slots = self._slots_of(distinct.dictionary)
         begins_word = np.zeros(len(slots), bool)
         begins_word[occurrences] = spaced
         for joinable in (True, False):
@@ -108,6 +110,14 @@ class CachingEncoder(Encoder):
         sizes = (self._offsets[slots + 1] - starts)[occurrences]
         return self._known_ids[ranges(starts[occurrences], sizes)], offsets_of(sizes)[offsets]
 
+    def _slots_of(self, distinct: pa.Array) -> np.ndarray:
+        """Each piece's place in the cache, or -1. The hash table is built on the smaller side."""
+        places = pc.index_in(self._pieces, distinct).fill_null(-1).to_numpy()
+        known = np.flatnonzero(places >= 0)
+        slots = np.full(len(distinct), -1)
+        slots[places[known]] = known
+        return slots
+
     def _forget(self) -> None:
         self._pieces = pa.array([], pa.large_binary())
         self._known_ids = np.empty(0, np.uint32)
