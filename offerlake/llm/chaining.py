@@ -2,18 +2,25 @@
 
 from bisect import bisect_left, bisect_right
 from collections.abc import Iterator, Sequence
-from itertools import islice
+from itertools import accumulate, pairwise
 from typing import NamedTuple
 
 # What a chain pays for each word that it skips in either text; a matched word earns 1.
 _GAP_COST = 0.1
-_MOST_EDITS_PER_GAP = 16
 # An alignment's end is given up after this many edits that lead to nothing better.
 _PATIENCE = 4
-# The diagonals followed on either side of the leading one. Those of a gap all lie within it.
-_BAND = 2 * _MOST_EDITS_PER_GAP
+# The diagonals that an extension follows on either side of the leading one.
+_BAND = 32
+# Rounding must not reject an alignment that has exactly the identity asked for.
+ROUNDING = 1e-6
 
 Words = Sequence[int]
+# Whether a text, and whether its source, goes on beyond one end of the words at hand.
+Cuts = tuple[bool, bool]
+
+
+class ExcerptTooShort(Exception):
+    """An extension has reached the edge of an excerpt, and the text goes on there."""
 
 
 class Run(NamedTuple):
@@ -94,66 +101,92 @@ def collinear_chains(runs: Sequence[Run], gap_cost: float = _GAP_COST) -> list[l
 
 
 def align_chain(
-    chain: Sequence[Run], words: Words, source: Words, identity: float
+    chain: Sequence[Run],
+    words: Words,
+    source: Words,
+    identity: float,
+    cut_before: Cuts = (False, False),
+    cut_after: Cuts = (False, False),
 ) -> list[Alignment]:
     """The stretches of a chain, extended at both ends, whose words agree to ``identity`` or more.
 
-    A chain is split at any gap that would take too many edits to cross. A stretch that the one
-    before it has been extended over is not aligned again.
+    A stretch is as long as it can be, so a gap may take as many edits as the words on both sides of
+    it make up for. A stretch that the one before it has been extended over is not aligned again.
+    Raises ``ExcerptTooShort`` if the result depends on words beyond a cut.
     """
-    stretches: list[Alignment] = []
+
+    def backwards(own: Alignment) -> Alignment:
+        rest = words[: own.start][::-1], source[: own.source_start][::-1]
+        ours, theirs, edits = _extension(*rest, identity, cut_before)
+        return own._replace(
+            start=own.start - ours, source_start=own.source_start - theirs, edits=own.edits + edits
+        )
+
+    def forwards(own: Alignment) -> Alignment:
+        rest = words[own.end :], source[own.source_end :]
+        ours, theirs, edits = _extension(*rest, identity, cut_after)
+        return own._replace(
+            end=own.end + ours, source_end=own.source_end + theirs, edits=own.edits + edits
+        )
+
+    pieces = []
     for start, source_start, length in chain:
         end, source_end = start + length, source_start + length
         edits = sum(map(int.__ne__, words[start:end], source[source_start:source_end]))
-        own = Alignment(start, end, source_start, source_end, edits)
-        if stretches and (joined := _bridged(stretches[-1], own, words, source, identity)):
-            stretches[-1] = joined
-        else:
-            stretches.append(own)
+        pieces.append(Alignment(start, end, source_start, source_end, edits))
+    pieces[0] = backwards(pieces[0])
+    pieces[-1] = forwards(pieces[-1])
     found: list[Alignment] = []
-    for stretch in stretches:
+    for stretch in _stretches(pieces, words, source, identity):
         if not found or found[-1].end < stretch.end:
-            if _agrees(extended := _extended(stretch, words, source, identity), identity):
-                found.append(extended)
+            found.append(forwards(backwards(stretch)))
     return found
 
 
-def _agrees(alignment: Alignment, identity: float) -> bool:
-    return 1 - alignment.edits / (alignment.end - alignment.start) >= identity
-
-
-def _bridged(
-    first: Alignment, second: Alignment, words: Words, source: Words, identity: float
-) -> Alignment | None:
-    gap = words[first.end : second.start]
-    source_gap = source[first.source_end : second.source_start]
-    for edits, front in enumerate(islice(_wavefronts(gap, source_gap), _MOST_EDITS_PER_GAP + 1)):
-        if front.get(len(source_gap) - len(gap)) == len(gap):
-            edits += first.edits + second.edits
-            joined = first._replace(end=second.end, source_end=second.source_end, edits=edits)
-            return joined if _agrees(joined, identity) else None
-    return None
-
-
-def _extended(own: Alignment, words: Words, source: Words, identity: float) -> Alignment:
-    before = _extension(words[: own.start][::-1], source[: own.source_start][::-1], identity)
-    after = _extension(words[own.end :], source[own.source_end :], identity)
-    return Alignment(
-        own.start - before[0],
-        own.end + after[0],
-        own.source_start - before[1],
-        own.source_end + after[1],
-        own.edits + before[2] + after[2],
-    )
-
-
-def _extension(words: Words, source: Words, identity: float) -> tuple[int, int, int]:
+def _stretches(
+    pieces: list[Alignment], words: Words, source: Words, identity: float
+) -> Iterator[Alignment]:
+    """From each piece, the longest stretch of pieces and gaps that agrees to ``identity``."""
+    edits_before = [0]
+    for first, second in pairwise(pieces):
+        gaps = words[first.end : second.start], source[first.source_end : second.source_start]
+        edits_before.append(edits_before[-1] + first.edits + _edit_distance(*gaps))
+    rate = 1 - identity
+    debts = [edits + own.edits - own.end * rate for own, edits in zip(pieces, edits_before)]
+    least_debts = list(accumulate(debts[::-1], min))[::-1]
+    for index, (own, edits) in enumerate(zip(pieces, edits_before)):
+        last = bisect_right(least_debts, edits - own.start * rate + ROUNDING) - 1
+        if last >= index:
+            edits = edits_before[last] + pieces[last].edits - edits
+            yield pieces[last]._replace(start=own.start, source_start=own.source_start, edits=edits)
+
+
+def _edit_distance(words: Words, source: Words) -> int:
+    """Exact, with a column of the table held in the bits of two integers (after Myers, 1999)."""
+    places: dict[int, int] = {}
+    for place, word in enumerate(source):
+        places[word] = places.get(word, 0) | 1 << place
+    column = (1 << len(source)) - 1
+    rises, falls = column, 0
+    for word in words:
+        equal = places.get(word, 0) | falls
+        level = ((equal & rises) + rises ^ rises) | equal
+        more, less = (falls | ~(level | rises)) << 1 | 1, (rises & level) << 1
+        rises, falls = (less | ~(level | more)) & column, more & level & column
+    return len(words) + rises.bit_count() - falls.bit_count()
+
+
+def _extension(words: Words, source: Words, identity: float, cuts: Cuts) -> tuple[int, int, int]:
     """The lengths of the two beginnings that agree best, and the edits between them."""
     best, best_surplus = (0, 0, 0), 0.0
     for edits, front in enumerate(_wavefronts(words, source)):
         diagonal = max(front, key=front.__getitem__)
+        if cuts[0] and front[diagonal] == len(words):
+            raise ExcerptTooShort
+        if cuts[1] and max(map(sum, front.items())) == len(source):
+            raise ExcerptTooShort
         surplus = front[diagonal] * (1 - identity) - edits
-        if surplus >= best_surplus:
+        if surplus >= best_surplus - ROUNDING:
             best, best_surplus = (front[diagonal], front[diagonal] + diagonal, edits), surplus
         elif edits >= best[2] + _PATIENCE:
             break

@@ -6,10 +6,12 @@
    gives a million matches, not all their pairs.
 3. The matches of two documents are chained where they advance in both.
 4. The words around each chain are fetched and aligned, which settles where the passage ends.
+   More are fetched for as long as an alignment reaches their edge.
 5. An exact check of what is left makes sure that no word of an exact repeat is missed.
 """
 
 from collections.abc import Iterator
+from functools import reduce
 from itertools import groupby
 from operator import itemgetter
 
@@ -17,9 +19,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from offerlake.llm.arrays import owners_of, run_starts, to_binary
-from offerlake.llm.chaining import Run, align_chain, collinear_chains
+from offerlake.llm.chaining import ExcerptTooShort, Run, align_chain, collinear_chains
 from offerlake.llm.corpus import id_and_text, stage, unique_documents
 from offerlake.llm.exact_repeats import overlooked_repeats
 from offerlake.llm.key_filter import KeyFilter
@@ -29,6 +32,8 @@ from offerlake.operators.joins import join_skewed
 from offerlake.workspace import self_cleaning
 
 _WORD_BYTES = 4
+# Every fetch scans the texts, so an excerpt that was too short grows by much.
+_MARGIN_GROWTH = 8
 _SPAN = ("doc_id", "start", "end")
 _SOURCE = ("source_id", "source_start", "source_end", "edits")
 _PASSAGE = _SPAN + _SOURCE
@@ -63,7 +68,7 @@ def find_repeated_passages(
     docs = unique_documents(id_and_text(docs))
     seeds = stage(seeding.seeds(docs))
     matches = stage(earlier_matches(seeds))
-    aligned = _aligned(_with_words(stage(_chains(matches, seeding)), docs, min_words), identity)
+    aligned = _aligned(stage(_chains(matches, seeding)), docs, min_words, identity)
     by_span = aligned.where(F.col("end") - F.col("start") >= min_words).groupBy(*_SPAN)
     earliest = F.min(F.struct(*_SOURCE)).alias("source")
     passages = stage(by_span.agg(earliest).select(*_SPAN, "source.*"))
@@ -142,7 +147,9 @@ def _with_words(chains: DataFrame, docs: DataFrame, margin: int) -> DataFrame:
 
     hashed = docs.mapInArrow(hash_words, "owner bigint, words binary")
     words = F.substring("words", F.col("skipped") * _WORD_BYTES + 1, F.col("size") * _WORD_BYTES)
-    excerpts = F.collect_list(F.struct("side", "skipped", words.alias("words")))
+    goes_on = F.octet_length("words") > (F.col("skipped") + F.col("size")) * _WORD_BYTES
+    fields = "side", "skipped", goes_on.alias("goes_on"), words.alias("words")
+    excerpts = F.collect_list(F.struct(*fields))
     return (
         join_skewed(requests, hashed, ["owner"], "inner", spread_by="doc_id")
         .groupBy("doc_id", "source_id", "runs")
@@ -150,14 +157,28 @@ def _with_words(chains: DataFrame, docs: DataFrame, margin: int) -> DataFrame:
     )
 
 
-def _aligned(chains: DataFrame, identity: float) -> DataFrame:
+def _aligned(chains: DataFrame, docs: DataFrame, margin: int, identity: float) -> DataFrame:
+    """The alignments of all chains. One that outgrows its ``margin`` is given a wider one."""
+    schema = pa.schema(dict.fromkeys(_PASSAGE, pa.int64())).append(_CHAINS.field("runs"))
+
+    def rows_of(chain: dict) -> list[dict]:
+        try:
+            return [dict(zip(_PASSAGE, row)) for row in _passages_of(chain, identity)]
+        except ExcerptTooShort:
+            return [chain]
+
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = [row for chain in batch.to_pylist() for row in _passages_of(chain, identity)]
-            columns = np.array(rows, np.int64).reshape(-1, len(_PASSAGE)).T
-            yield pa.record_batch(list(columns), list(_PASSAGE))
+            rows = [row for chain in batch.to_pylist() for row in rows_of(chain)]
+            yield pa.RecordBatch.from_pylist(rows, schema)
 
-    return chains.mapInArrow(align, ", ".join(f"{name} bigint" for name in _PASSAGE))
+    settled = []
+    while not settled or not chains.isEmpty():
+        rows = stage(_with_words(chains, docs, margin).mapInArrow(align, from_arrow_schema(schema)))
+        settled.append(rows.where("runs IS NULL").select(*_PASSAGE))
+        chains = rows.where("runs IS NOT NULL").select(*_CHAINS.names)
+        margin *= _MARGIN_GROWTH
+    return reduce(DataFrame.unionByName, settled)
 
 
 def _passages_of(chain: dict, identity: float) -> Iterator[tuple[int, ...]]:
@@ -168,7 +189,9 @@ def _passages_of(chain: dict, identity: float) -> Iterator[tuple[int, ...]]:
         Run(start - skipped, source_start - source_skipped, length)
         for start, source_start, length in chain["runs"]
     ]
-    for found in align_chain(runs, words, source, identity):
+    cut_before = skipped > 0, source_skipped > 0
+    cut_after = tuple(excerpt["goes_on"] for excerpt in chain["excerpts"])
+    for found in align_chain(runs, words, source, identity, cut_before, cut_after):
         ours = found.start + skipped, found.end + skipped
         theirs = found.source_start + source_skipped, found.source_end + source_skipped
         yield chain["doc_id"], *ours, chain["source_id"], *theirs, found.edits

@@ -6,7 +6,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from offerlake.llm.chaining import Run, align_chain, collinear_chains
-from offerlake.llm.passages import find_repeated_passages, remove_repeated_passages
+from offerlake.llm.passages import _aligned, find_repeated_passages, remove_repeated_passages
 from tests.llm.support import LONG_TEXT, ODD_ROWS, ODD_TEXTS, documents, prose, shingles_of
 from tests.support import tuples
 
@@ -66,6 +66,24 @@ def test_an_alignment_follows_a_copy_that_drifts_far_from_its_source():
     assert align_chain([Run(0, 0, 8)], words, source, 0.75) == [(0, 4505, 0, 5005, 500)]
 
 
+@pytest.mark.parametrize(("length", "added"), [(73, 17), (400, 90)])
+def test_a_gap_may_take_the_edits_that_the_whole_chain_makes_up_for(length, added):
+    source = list(range(length))
+    words = [*source[:20], *[-1] * added, *source[20:30], -2, *source[31:]]
+    chain = [Run(0, 0, 20), Run(20 + added, 20, 10), Run(31 + added, 31, length - 31)]
+    assert align_chain(chain, words, source, 0.8) == [(0, length + added, 0, length, added + 1)]
+
+
+def test_an_alignment_goes_on_beyond_the_words_first_fetched(spark):
+    source = prose(1007, 0).split()
+    # Made up for the test: a copy with every eighth word changed, but for those in its middle.
+    copy = [f"x{n}" if n % 8 == 7 and not 490 < n < 520 else own for n, own in enumerate(source)]
+    docs = documents(spark, {1: " ".join(source), 2: " ".join(copy)}).select("doc_id", "text")
+    schema = "doc_id bigint, source_id bigint, runs array<array<int>>"
+    chains = spark.createDataFrame([(2, 1, [[495, 495, 20]])], schema)
+    assert tuples(_aligned(chains, docs, 50, 0.8)) == [(2, 0, 1007, 1, 0, 1007, 121)]
+
+
 def test_planted_passages_are_found_to_the_word(spark, large_scale):
     passage = prose(120, 0).split()
     fuzzy = [*passage[:30], "new", *passage[31:60], "one", "more", *passage[60:90], *passage[91:]]
