@@ -1,7 +1,6 @@
 """Finding and removing passages that repeat, exactly or nearly, what an earlier document says.
 
-1. Each text is reduced to seeds: of every few consecutive word k-mers, the one with the lowest
-   hash.
+1. Every run of a few words is a seed. They are so few that no passage can be without one.
 2. Every seed is joined to its first occurrence in the corpus, so a passage in a million documents
    gives a million matches, not all their pairs.
 3. The matches of two documents are chained where they advance in both.
@@ -26,7 +25,7 @@ from offerlake.llm.chaining import ExcerptTooShort, Run, align_chain, collinear_
 from offerlake.llm.corpus import id_and_text, stage, unique_documents
 from offerlake.llm.exact_repeats import overlooked_repeats
 from offerlake.llm.key_filter import KeyFilter
-from offerlake.llm.seeds import Seeding, earlier_matches
+from offerlake.llm.seeds import Seeding, earlier_matches, first_matches, seed_words_for
 from offerlake.llm.texts import Texts, document_chunks, utf8_of
 from offerlake.operators.joins import join_skewed
 from offerlake.workspace import self_cleaning
@@ -56,8 +55,8 @@ def find_repeated_passages(
     ``start``, ``end``, ``source_start`` and ``source_end`` count words, which end at ASCII white
     space and have A to Z lower-cased. A passage has ``min_words`` or more, and its ``edits`` leave
     at least the share ``identity`` of them alone. Every exact repeat of that length is covered. An
-    inexact one needs a shared seed, which any ``seed_words + seed_window - 1`` equal words in a row
-    have. A span is listed with its earliest source; different spans may overlap.
+    inexact one always shares a seed with its source, and ends where its edits begin to outweigh its
+    equal words. A span is listed with its earliest source; different spans may overlap.
 
     Null and empty texts have no passages, and a repeat within one document is none. Rows are taken
     as ``unique_documents`` says, other columns are ignored, and an empty table gives an empty one.
@@ -68,7 +67,9 @@ def find_repeated_passages(
     docs = unique_documents(id_and_text(docs))
     seeds = stage(seeding.seeds(docs))
     matches = stage(earlier_matches(seeds))
-    aligned = _aligned(stage(_chains(matches, seeding)), docs, min_words, identity)
+    width = seed_words_for(min_words, identity)
+    chains = stage(_chains(first_matches(docs, width), width, min_words))
+    aligned = _aligned(chains, docs, min_words, identity)
     by_span = aligned.where(F.col("end") - F.col("start") >= min_words).groupBy(*_SPAN)
     earliest = F.min(F.struct(*_SOURCE)).alias("source")
     passages = stage(by_span.agg(earliest).select(*_SPAN, "source.*"))
@@ -101,24 +102,30 @@ def remove_repeated_passages(docs: DataFrame, **options: float) -> DataFrame:
     )
 
 
-def _chains(matches: DataFrame, seeding: Seeding) -> DataFrame:
-    """Neighbouring matches on a diagonal merge into ``runs``, and those are chained."""
+def _chains(matches: DataFrame, seed_words: int, min_words: int) -> DataFrame:
+    """The chains of matches, as ``runs``, that reach over ``min_words`` or more."""
 
     def chain(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             lists = batch["matches"]
             doc_ids = batch["doc_id"].to_numpy()[owners_of(lists.value_lengths().to_numpy())]
-            sources, diagonals, places, *_ = (own.to_numpy() for own in lists.flatten().flatten())
-            breaks = np.cumsum(np.diff(places, prepend=0) > seeding.window)
-            firsts = run_starts(doc_ids, sources, diagonals, breaks)
-            starts = places[firsts]
-            lengths = np.maximum.reduceat(places, firsts) + seeding.words - starts
-            columns = doc_ids[firsts], sources[firsts], starts, starts + diagonals[firsts], lengths
+            fields = [doc_ids, *(own.to_numpy() for own in lists.flatten().flatten())]
+            order = np.lexsort((fields[1], doc_ids))
+            doc_ids, sources, diagonals, starts, seeds = (own[order] for own in fields)
+            lengths = seeds + seed_words - 1
+            firsts = run_starts(doc_ids, sources)
+            wide = np.maximum.reduceat(starts + lengths, firsts) - starts[firsts] >= min_words
+            there = starts + diagonals
+            ends = np.maximum.reduceat(there + lengths, firsts)
+            wide &= ends - np.minimum.reduceat(there, firsts) > seed_words
+            kept = np.repeat(wide, np.diff(firsts, append=len(order))) & (sources < doc_ids)
+            columns = (own[kept] for own in (doc_ids, sources, starts, there, lengths))
             by_pair = groupby(zip(*(column.tolist() for column in columns)), itemgetter(0, 1))
             chains = [
                 {"doc_id": doc_id, "source_id": source_id, "runs": runs}
                 for (doc_id, source_id), rows in by_pair
                 for runs in collinear_chains([Run(*row[2:]) for row in rows])
+                if runs[-1].start + runs[-1].length - runs[0].start >= min_words
             ]
             yield pa.RecordBatch.from_pylist(chains, _CHAINS)
 

@@ -2,19 +2,105 @@
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from offerlake.llm.arrays import owners_of, ranges, run_starts
+from offerlake.llm.arrays import mix, owners_of, ranges, run_starts
+from offerlake.llm.chaining import ROUNDING
+from offerlake.llm.corpus import parts_for, stage
+from offerlake.llm.parcels import PARCELS, from_parcels, to_parcels
 from offerlake.llm.texts import document_chunks
 from offerlake.operators.joins import join_skewed
+from offerlake.workspace import self_cleaning
 
 # A seed that is chosen again and again, in words that repeat, stands for so many further positions.
 _SEEDS = "doc_id bigint, position int, further int, seed bigint"
 
+# Longer seeds take more time to hash and are hardly rarer.
+_LONGEST_SEED = 8
+# The seeds are larger than the texts, so only a share of them is shuffled at a time.
+_PASSES = 3
+_TEXT_BYTES_PER_BUCKET = 4 << 20
+_SEED = np.dtype([("seed", "<u8"), ("position", "<i4"), ("doc_id", "<i8")])
+_MATCH = np.dtype(
+    [("position", "<i4"), ("doc_id", "<i8"), ("source_id", "<i8"), ("diagonal", "<i4")]
+)
+_MATCHES = (
+    "doc_id bigint, "
+    "matches array<struct<source_id: bigint, diagonal: int, position: int, seeds: int>>"
+)
+
+
+def seed_words_for(min_words: int, identity: float) -> int:
+    """So many equal words in a row lie between the edits of any passage, however they fall."""
+    stretches = min_words * (1 - identity) + 1
+    return max(1, min(int(min_words / stretches + ROUNDING), _LONGEST_SEED))
+
+
+@self_cleaning
+def first_matches(docs: DataFrame, seed_words: int) -> DataFrame:
+    """Per ``doc_id``, where its runs of ``seed_words`` first occur, if several documents have them.
+
+    Each of the ``matches``, which are sorted by ``position``, stands for so many consecutive
+    ``seeds``. Its ``diagonal`` is the position in ``source_id`` less the one here. A first
+    occurrence is not listed, but further ones in the same document are.
+    """
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    buckets = parts_for(docs.sparkSession, size / _PASSES, _TEXT_BYTES_PER_BUCKET)
+
+    def match(parcels: pa.Table) -> pa.Table:
+        found = _matched(from_parcels(parcels, _SEED))
+        return pa.table(to_parcels(found, mix(found["doc_id"].astype(np.uint64)) % buckets))
+
+    def matches_of(share: int) -> DataFrame:
+        def sow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for rows, texts in document_chunks(batches):
+                hashes, offsets = texts.words().shingles(seed_words)
+                places = np.flatnonzero(hashes % _PASSES == share)
+                owners = owners_of(np.diff(np.searchsorted(places, offsets)))
+                seeds = np.empty(len(places), _SEED)
+                seeds["seed"], seeds["position"] = hashes[places], places - offsets[owners]
+                seeds["doc_id"] = rows["doc_id"].to_numpy()[owners]
+                yield to_parcels(seeds, seeds["seed"] // _PASSES % buckets)
+
+        return stage(docs.mapInArrow(sow, PARCELS).groupBy("bucket").applyInArrow(match, PARCELS))
+
+    parcels = reduce(DataFrame.unionByName, map(matches_of, range(_PASSES)))
+    return stage(parcels.groupBy("bucket").applyInArrow(_by_document, _MATCHES))
+
+
+def _matched(seeds: np.ndarray) -> np.ndarray:
+    """Every occurrence but the first of the seeds that several documents have."""
+    order = np.argsort(seeds["seed"])
+    counts = np.diff(run_starts(seeds["seed"][order]), append=len(seeds))
+    seeds = seeds.take(np.sort(order[np.repeat(counts > 1, counts)]))
+    seeds = seeds.take(np.lexsort((seeds["position"], seeds["doc_id"])))
+    _, firsts, numbers = np.unique(seeds["seed"], return_index=True, return_inverse=True)
+    first = seeds.take(firsts[numbers])
+    found = np.empty(len(seeds), _MATCH)
+    found["doc_id"], found["position"] = seeds["doc_id"], seeds["position"]
+    found["source_id"], found["diagonal"] = first["doc_id"], first["position"] - seeds["position"]
+    shared = np.bincount(numbers, first["doc_id"] != seeds["doc_id"])[numbers] > 0
+    shared[firsts] = False
+    return found.compress(shared)
+
+
+def _by_document(parcels: pa.Table) -> pa.Table:
+    found = from_parcels(parcels, _MATCH)
+    found = found.take(np.lexsort((found["position"], found["doc_id"])))
+    jumps = found["position"] - np.arange(len(found))
+    firsts = run_starts(found["doc_id"], found["source_id"], found["diagonal"], jumps)
+    fields = {name: found[name][firsts] for name in ("source_id", "diagonal", "position")}
+    fields["seeds"] = np.diff(firsts, append=len(found)).astype(np.int32)
+    matches = pa.StructArray.from_arrays(list(fields.values()), list(fields))
+    starts = run_starts(doc_ids := found["doc_id"][firsts])
+    lists = pa.ListArray.from_arrays(np.append(starts, len(firsts)).astype(np.int32), matches)
+    return pa.table({"doc_id": doc_ids[starts], "matches": lists})
+
 
 @dataclass(frozen=True)
 class Seeding:

@@ -12,6 +12,7 @@ from tests.support import tuples
 
 RUNS = st.builds(Run, st.integers(0, 80), st.integers(0, 80), st.integers(1, 12))
 WORDS = st.lists(st.integers(0, 2), max_size=10)
+COUNTS = ("doc_id", "n_removed")
 
 
 def gaps(first, second):
@@ -27,6 +28,28 @@ def edit_distance(ours, theirs):
     return row[-1]
 
 
+def with_edits(words, edits, draw):
+    """A made-up copy of equal length, corrupted anywhere but in its first and last five words."""
+    copy = list(words)
+    while edits:
+        place, other = draw.sample(range(5, len(words) - 5), 2)
+        moved = edits > 1 and draw.random() < 0.3
+        del copy[place]
+        copy.insert(other if moved else place, f"x{draw.random()}")
+        edits -= 1 + moved
+    return copy
+
+
+def with_every(step, words):
+    """A made-up copy in which the last of every ``step`` words is changed."""
+    return [f"x{own}" if place % step == step - 1 else own for place, own in enumerate(words)]
+
+
+def removed_words(spark, texts):
+    docs = documents(spark, [(doc_id, " ".join(words)) for doc_id, words in enumerate(texts)])
+    return [count for _, count in sorted(tuples(remove_repeated_passages(docs), *COUNTS))]
+
+
 @given(st.lists(RUNS, min_size=1, max_size=14, unique=True))
 @settings(deadline=None)
 def test_the_best_chain_scores_as_with_trying_every_predecessor(runs):
@@ -98,6 +121,17 @@ def test_planted_passages_are_found_to_the_word(spark, large_scale):
     ]
 
 
+def test_edited_copies_are_found_as_by_aligning_whole_texts(spark):
+    draw = random.Random(0)
+    sources = [prose(draw.randint(50, 100), seed).split() for seed in range(400)]
+    copies = [with_edits(own, len(own) * (n % 4 + 1) // 20, draw) for n, own in enumerate(sources)]
+    for step in (5, 8, 10):
+        sources.append(prose(79, -step).split())
+        copies.append(with_every(step, sources[-1]))
+    assert all(5 * edit_distance(copy, own) <= len(copy) for copy, own in zip(copies, sources))
+    assert removed_words(spark, sources + copies) == [0] * len(sources) + list(map(len, copies))
+
+
 @pytest.mark.parametrize("copies", [0, 300])
 def test_a_common_passage_is_matched_only_with_its_first_occurrence(spark, copies):
     texts = {n: f"{prose(n % 40, n)} own{n} {prose(50, -5)}" for n in range(copies)}
