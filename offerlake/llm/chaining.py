@@ -1,8 +1,9 @@
 """From the seeds that two texts share to aligned passages: collinear chaining, then alignment."""
 
 from bisect import bisect_left, bisect_right
-from collections.abc import Iterator, Sequence
-from itertools import accumulate, pairwise
+from collections.abc import Callable, Iterator, Sequence
+from itertools import accumulate, groupby, pairwise
+from operator import itemgetter
 from typing import NamedTuple
 
 # What a chain pays for each word that it skips in either text; a matched word earns 1.
@@ -139,10 +140,85 @@ def align_chain(
     found: list[Alignment] = []
     for stretch in _stretches(pieces, words, source, identity):
         if not found or found[-1].end < stretch.end:
-            found.append(forwards(backwards(stretch)))
+            stretch = stretch if stretch.start == pieces[0].start else backwards(stretch)
+            found.append(stretch if stretch.end == pieces[-1].end else forwards(stretch))
     return found
 
 
+def align_region(
+    corners: Sequence[Run],
+    words: Words,
+    source: Words,
+    align: Callable[[Sequence[Run]], list[Alignment]],
+    seed_words: int,
+) -> Iterator[Alignment]:
+    """What ``align`` makes of the chains of all seeds that two texts share between two corners.
+
+    Words that repeat match in very many ways, so what is covered once is not aligned again.
+    """
+    (start, source_start, _), (end, source_end, _) = corners
+    shared = _shared_runs(list(words[start:end]), list(source[source_start:source_end]), seed_words)
+    runs = [Run(start + ours, source_start + theirs, size) for ours, theirs, size in shared]
+    covered = bytearray(len(words))
+    for chain in collinear_chains(runs):
+        if any(0 in covered[run.start : run.start + run.length] for run in chain):
+            for found in align(chain):
+                if 0 in covered[found.start : found.end]:
+                    covered[found.start : found.end] = b"\1" * (found.end - found.start)
+                    yield found
+
+
+def _shared_runs(words: Words, source: Words, seed_words: int) -> list[Run]:
+    """The runs of ``seed_words`` or more equal words that cannot be made longer.
+
+    Words said over and over in both texts match at every shift. Just enough of those runs are kept
+    to cover the same words on both sides.
+    """
+    starts = sorted((theirs - ours, ours) for ours, theirs in _openings(words, source, seed_words))
+    ends = sorted(
+        (len(source) - theirs - len(words) + ours, len(words) - ours)
+        for ours, theirs in _openings(words[::-1], source[::-1], seed_words)
+    )
+    runs = sorted((end - ours, ours, ours + shift) for (shift, ours), (_, end) in zip(starts, ends))
+    # Each turn swaps the sides. Of runs that end together here and begin together there, the
+    # longest holds the others.
+    for _ in range(2):
+        longest = {(ours + size, theirs): size for size, ours, theirs in runs}
+        runs = sorted((size, theirs, end - size) for (end, theirs), size in longest.items())
+    for _ in range(2):
+        runs = sorted(
+            (size, theirs, ours)
+            for (size, ours), equal in groupby(runs, itemgetter(0, 1))
+            for theirs in _covering([run[2] for run in equal], size)
+        )
+    return [Run(ours, theirs, size) for size, ours, theirs in runs]
+
+
+def _openings(words: Words, source: Words, seed_words: int) -> Iterator[tuple[int, int]]:
+    """The places in both texts of equal seeds that do not follow equal words."""
+
+    def seeds(own: Words, edge: str) -> Iterator[tuple[int, tuple]]:
+        return enumerate(zip(zip(*(own[shift:] for shift in range(seed_words))), [edge, *own]))
+
+    index: dict[tuple, dict] = {}
+    for place, (seed, before) in seeds(source, "source"):
+        index.setdefault(seed, {}).setdefault(before, []).append(place)
+    for place, (seed, before) in seeds(words, "words"):
+        if seed in index:
+            for other, places in index[seed].items():
+                if other != before:
+                    yield from ((place, theirs) for theirs in places)
+
+
+def _covering(starts: list[int], length: int) -> Iterator[int]:
+    """Just enough of these ascending starts of runs to cover the words that all of them do."""
+    covered_to = -1
+    for start, following in pairwise([*starts, float("inf")]):
+        if following > covered_to:
+            covered_to = start + length
+            yield start
+
+
 def _stretches(
     pieces: list[Alignment], words: Words, source: Words, identity: float
 ) -> Iterator[Alignment]:

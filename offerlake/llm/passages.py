@@ -6,7 +6,7 @@
 3. The matches of two documents are chained where they advance in both.
 4. The words around each chain are fetched and aligned, which settles where the passage ends.
    More are fetched for as long as an alignment reaches their edge.
-5. An exact check of what is left makes sure that no word of an exact repeat is missed.
+5. What is left, and could be a passage by its seeds, is aligned with their other occurrences.
 """
 
 from collections.abc import Iterator
@@ -21,34 +21,37 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from offerlake.llm.arrays import owners_of, run_starts, to_binary
-from offerlake.llm.chaining import ExcerptTooShort, Run, align_chain, collinear_chains
+from offerlake.llm.chaining import (
+    Alignment,
+    ExcerptTooShort,
+    Run,
+    align_chain,
+    align_region,
+    collinear_chains,
+)
 from offerlake.llm.corpus import id_and_text, stage, unique_documents
-from offerlake.llm.exact_repeats import overlooked_repeats
 from offerlake.llm.key_filter import KeyFilter
-from offerlake.llm.seeds import Seeding, earlier_matches, first_matches, seed_words_for
+from offerlake.llm.other_sources import may_cover_more, with_other_sources
+from offerlake.llm.seeds import first_matches, seed_words_for
 from offerlake.llm.texts import Texts, document_chunks, utf8_of
 from offerlake.operators.joins import join_skewed
+from offerlake.session import shuffle_partitions
 from offerlake.workspace import self_cleaning
 
 _WORD_BYTES = 4
 # Every fetch scans the texts, so an excerpt that was too short grows by much.
-_MARGIN_GROWTH = 8
+_MARGIN_GROWTH = 128
 _SPAN = ("doc_id", "start", "end")
 _SOURCE = ("source_id", "source_start", "source_end", "edits")
 _PASSAGE = _SPAN + _SOURCE
-_CHAINS = pa.schema(
-    {"doc_id": pa.int64(), "source_id": pa.int64(), "runs": pa.list_(pa.list_(pa.int32()))}
-)
+# A row with spans is a region whose seeds are yet to be matched, and its runs are the corners.
+_LISTS = {"runs": pa.list_(pa.list_(pa.int32())), "spans": pa.list_(pa.list_(pa.int64()))}
+_CHAINS = pa.schema({"doc_id": pa.int64(), "source_id": pa.int64()} | _LISTS)
 
 
 @self_cleaning
 def find_repeated_passages(
-    docs: DataFrame,
-    *,
-    min_words: int = 50,
-    identity: float = 0.8,
-    seed_words: int = 8,
-    seed_window: int = 12,
+    docs: DataFrame, *, min_words: int = 50, identity: float = 0.8
 ) -> DataFrame:
     """One row for each passage of a ``doc_id`` that repeats one of a ``source_id`` with a lower id.
 
@@ -61,20 +64,18 @@ def find_repeated_passages(
     Null and empty texts have no passages, and a repeat within one document is none. Rows are taken
     as ``unique_documents`` says, other columns are ignored, and an empty table gives an empty one.
     """
-    seeding = Seeding(seed_words, seed_window)
-    if min_words < seeding.sure_words:
-        raise ValueError(f"These seeds cannot find passages of under {seeding.sure_words} words.")
+    if min_words < 1 or not 0 < identity <= 1:
+        raise ValueError("A passage needs a word at least, and an identity above 0 and up to 1.")
     docs = unique_documents(id_and_text(docs))
-    seeds = stage(seeding.seeds(docs))
-    matches = stage(earlier_matches(seeds))
-    width = seed_words_for(min_words, identity)
-    chains = stage(_chains(first_matches(docs, width), width, min_words))
-    aligned = _aligned(chains, docs, min_words, identity)
-    by_span = aligned.where(F.col("end") - F.col("start") >= min_words).groupBy(*_SPAN)
-    earliest = F.min(F.struct(*_SOURCE)).alias("source")
-    passages = stage(by_span.agg(earliest).select(*_SPAN, "source.*"))
-    rest = overlooked_repeats(docs, seeds, matches, passages, seeding, min_words)
-    return passages.unionByName(rest)
+
+    def search(chains: DataFrame) -> DataFrame:
+        return _aligned(chains, docs, min_words, identity)
+
+    seed_words = seed_words_for(min_words, identity)
+    matches = first_matches(docs, seed_words)
+    passages = search(stage(_chains(matches, seed_words, min_words)))
+    by_span = with_other_sources(passages, matches, search, min_words, identity).groupBy(*_SPAN)
+    return by_span.agg(F.min(F.struct(*_SOURCE)).alias("source")).select(*_SPAN, "source.*")
 
 
 def remove_repeated_passages(docs: DataFrame, **options: float) -> DataFrame:
@@ -129,7 +130,7 @@ def _chains(matches: DataFrame, seed_words: int, min_words: int) -> DataFrame:
             ]
             yield pa.RecordBatch.from_pylist(chains, _CHAINS)
 
-    return matches.mapInArrow(chain, "doc_id bigint, source_id bigint, runs array<array<int>>")
+    return matches.mapInArrow(chain, from_arrow_schema(_CHAINS))
 
 
 def _with_words(chains: DataFrame, docs: DataFrame, margin: int) -> DataFrame:
@@ -159,18 +160,19 @@ def _with_words(chains: DataFrame, docs: DataFrame, margin: int) -> DataFrame:
     excerpts = F.collect_list(F.struct(*fields))
     return (
         join_skewed(requests, hashed, ["owner"], "inner", spread_by="doc_id")
-        .groupBy("doc_id", "source_id", "runs")
+        .repartition(shuffle_partitions(docs.sparkSession), "doc_id", "source_id")
+        .groupBy(*_CHAINS.names)
         .agg(F.sort_array(excerpts).alias("excerpts"))
     )
 
 
-def _aligned(chains: DataFrame, docs: DataFrame, margin: int, identity: float) -> DataFrame:
-    """The alignments of all chains. One that outgrows its ``margin`` is given a wider one."""
-    schema = pa.schema(dict.fromkeys(_PASSAGE, pa.int64())).append(_CHAINS.field("runs"))
+def _aligned(chains: DataFrame, docs: DataFrame, min_words: int, identity: float) -> DataFrame:
+    """The passages of all chains. One that outgrows the margin around it is given a wider one."""
+    schema = pa.schema(dict.fromkeys(_PASSAGE, pa.int64()) | _LISTS)
 
     def rows_of(chain: dict) -> list[dict]:
         try:
-            return [dict(zip(_PASSAGE, row)) for row in _passages_of(chain, identity)]
+            return [dict(zip(_PASSAGE, row)) for row in _passages_of(chain, min_words, identity)]
         except ExcerptTooShort:
             return [chain]
 
@@ -179,7 +181,7 @@ def _aligned(chains: DataFrame, docs: DataFrame, margin: int, identity: float) -
             rows = [row for chain in batch.to_pylist() for row in rows_of(chain)]
             yield pa.RecordBatch.from_pylist(rows, schema)
 
-    settled = []
+    settled, margin = [], 4 * min_words
     while not settled or not chains.isEmpty():
         rows = stage(_with_words(chains, docs, margin).mapInArrow(align, from_arrow_schema(schema)))
         settled.append(rows.where("runs IS NULL").select(*_PASSAGE))
@@ -188,7 +190,7 @@ def _aligned(chains: DataFrame, docs: DataFrame, margin: int, identity: float) -
     return reduce(DataFrame.unionByName, settled)
 
 
-def _passages_of(chain: dict, identity: float) -> Iterator[tuple[int, ...]]:
+def _passages_of(chain: dict, min_words: int, identity: float) -> Iterator[tuple[int, ...]]:
     skipped, source_skipped = (excerpt["skipped"] for excerpt in chain["excerpts"])
     # Views, because aligning takes many long slices and reads only the beginning of most.
     words, source = (memoryview(own["words"]).cast("I") for own in chain["excerpts"])
@@ -198,7 +200,23 @@ def _passages_of(chain: dict, identity: float) -> Iterator[tuple[int, ...]]:
     ]
     cut_before = skipped > 0, source_skipped > 0
     cut_after = tuple(excerpt["goes_on"] for excerpt in chain["excerpts"])
-    for found in align_chain(runs, words, source, identity, cut_before, cut_after):
+
+    def align(own: list[Run]) -> list[Alignment]:
+        alignments = align_chain(own, words, source, identity, cut_before, cut_after)
+        return [found for found in alignments if found.end - found.start >= min_words]
+
+    if chain["spans"] is None:
+        passages = align(runs)
+    else:
+        covered = np.zeros(len(words), bool)
+        for start, end in chain["spans"]:
+            covered[max(start - skipped, 0) : end - skipped] = True
+        here, there, _ = map(slice, *runs)
+        if not may_cover_more(words[here], source[there], covered[here], min_words, identity):
+            return
+        aligned = align_region(runs, words, source, align, seed_words_for(min_words, identity))
+        passages = [found for found in aligned if not covered[found.start : found.end].all()]
+    for found in passages:
         ours = found.start + skipped, found.end + skipped
         theirs = found.source_start + source_skipped, found.source_end + source_skipped
         yield chain["doc_id"], *ours, chain["source_id"], *theirs, found.edits

@@ -1,7 +1,6 @@
 """Seeds: hashed runs of words by which documents that share a passage find each other."""
 
 from collections.abc import Iterator
-from dataclasses import dataclass
 from functools import reduce
 
 import numpy as np
@@ -9,17 +8,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from offerlake.llm.arrays import mix, owners_of, ranges, run_starts
+from offerlake.llm.arrays import mix, owners_of, run_starts
 from offerlake.llm.chaining import ROUNDING
 from offerlake.llm.corpus import parts_for, stage
 from offerlake.llm.parcels import PARCELS, from_parcels, to_parcels
 from offerlake.llm.texts import document_chunks
-from offerlake.operators.joins import join_skewed
 from offerlake.workspace import self_cleaning
 
-# A seed that is chosen again and again, in words that repeat, stands for so many further positions.
-_SEEDS = "doc_id bigint, position int, further int, seed bigint"
-
 # Longer seeds take more time to hash and are hardly rarer.
 _LONGEST_SEED = 8
 # The seeds are larger than the texts, so only a share of them is shuffled at a time.
@@ -100,89 +95,3 @@ def _by_document(parcels: pa.Table) -> pa.Table:
     starts = run_starts(doc_ids := found["doc_id"][firsts])
     lists = pa.ListArray.from_arrays(np.append(starts, len(firsts)).astype(np.int32), matches)
     return pa.table({"doc_id": doc_ids[starts], "matches": lists})
-
-
-@dataclass(frozen=True)
-class Seeding:
-    """Of every ``window`` consecutive runs of so many ``words``, the lowest hash is a seed."""
-
-    words: int
-    window: int
-
-    @property
-    def sure_words(self) -> int:
-        """How many equal words in a row are sure to share a seed."""
-        return self.words + self.window - 1
-
-    def seeds(self, docs: DataFrame) -> DataFrame:
-        """The seeds of every document."""
-
-        def winnow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for rows, texts in document_chunks(batches):
-                hashes, offsets = texts.words().shingles(self.words)
-                ranked = hashes >> 32 << 32 | np.arange(len(hashes), dtype=np.uint64)
-                lowest = ranked.copy()
-                for shift in range(1, self.window):
-                    np.minimum(lowest[:-shift], ranked[shift:], out=lowest[:-shift])
-                windows = np.maximum(np.diff(offsets) - self.window + 1, 0)
-                lowest = lowest[ranges(offsets[:-1], windows)]
-                places = (lowest[run_starts(lowest)] & 0xFFFFFFFF).view(np.int64)
-                yield _as_seeds(rows, hashes, offsets, places, reach=self.window)
-
-        return docs.mapInArrow(winnow, _SEEDS)
-
-    def lengthened(self, seeds: DataFrame, docs: DataFrame, words: int) -> DataFrame:
-        """As seeds, all runs of so many ``words`` whose first window has one of these seeds."""
-        first = F.greatest(F.col("position") - self.window + 1, F.lit(0))
-        starts = F.sequence(first, F.col("position") + F.col("further"))
-        wanted = seeds.groupBy("doc_id").agg(F.flatten(F.collect_list(starts)).alias("starts"))
-
-        def lengthen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for rows, texts in document_chunks(batches):
-                hashes, offsets = (own := texts.words()).shingles(words)
-                starts = rows["starts"].flatten().to_numpy()
-                owners = owners_of(rows["starts"].value_lengths().to_numpy())
-                fits = starts + words <= np.diff(own.offsets)[owners]
-                places = np.sort((offsets[owners] + starts)[fits])
-                yield _as_seeds(rows, hashes, offsets, places[run_starts(places)], reach=1)
-
-        return docs.join(wanted.hint("shuffle_hash"), "doc_id").mapInArrow(lengthen, _SEEDS)
-
-
-def earlier_matches(seeds: DataFrame) -> DataFrame:
-    """Per ``doc_id``, its seeds that an earlier document has, each with its first occurrence.
-
-    The ``matches`` are sorted by ``source_id``, by ``diagonal``, which is the position there less
-    the one here, and by ``position``.
-    """
-    firsts = (
-        seeds.groupBy("seed")
-        .agg(F.min(F.struct("doc_id", "position")).alias("first"), F.max("doc_id").alias("last"))
-        .where("first.doc_id < last")
-    )
-    joined = join_skewed(seeds, firsts.drop("last"), ["seed"], "inner", spread_by="doc_id")
-    match = F.struct(
-        F.col("first.doc_id").alias("source_id"),
-        (F.col("first.position") - F.col("position")).alias("diagonal"),
-        "position",
-        "further",
-        "seed",
-    )
-    later = joined.where("first.doc_id < doc_id")
-    return later.groupBy("doc_id").agg(F.sort_array(F.collect_list(match)).alias("matches"))
-
-
-def _as_seeds(
-    rows: pa.RecordBatch, hashes: np.ndarray, offsets: np.ndarray, places: np.ndarray, reach: int
-) -> pa.RecordBatch:
-    """The hashes at ascending ``places``. Equal neighbours within ``reach`` are one seed."""
-    owners = np.searchsorted(offsets, places, "right") - 1
-    firsts = run_starts(owners, hashes[places], np.cumsum(np.diff(places, prepend=0) > reach))
-    return pa.record_batch(
-        {
-            "doc_id": rows["doc_id"].to_numpy()[owners[firsts]],
-            "position": (places - offsets[owners])[firsts].astype(np.int32),
-            "further": (np.maximum.reduceat(places, firsts) - places[firsts]).astype(np.int32),
-            "seed": hashes[places[firsts]].view(np.int64),
-        }
-    )

@@ -102,8 +102,8 @@ def test_an_alignment_goes_on_beyond_the_words_first_fetched(spark):
     # Made up for the test: a copy with every eighth word changed, but for those in its middle.
     copy = [f"x{n}" if n % 8 == 7 and not 490 < n < 520 else own for n, own in enumerate(source)]
     docs = documents(spark, {1: " ".join(source), 2: " ".join(copy)}).select("doc_id", "text")
-    schema = "doc_id bigint, source_id bigint, runs array<array<int>>"
-    chains = spark.createDataFrame([(2, 1, [[495, 495, 20]])], schema)
+    schema = "doc_id bigint, source_id bigint, runs array<array<int>>, spans array<array<bigint>>"
+    chains = spark.createDataFrame([(2, 1, [[495, 495, 20]], None)], schema)
     assert tuples(_aligned(chains, docs, 50, 0.8)) == [(2, 0, 1007, 1, 0, 1007, 121)]
 
 
@@ -158,6 +158,23 @@ def test_every_exact_repeat_is_covered_whoever_had_its_parts_first(spark):
         assert texts[doc_id].split()[start:end] == texts[source_id].split()[source_start:source_end]
 
 
+def test_an_edited_copy_is_removed_whoever_had_its_parts_first(spark):
+    texts, expected = [], []
+    for step in (40, 7):
+        passage = prose(130, step).split()
+        texts += [passage[start : start + 30] for start in range(0, 110, 5)]
+        texts += [passage, with_every(step, passage)]
+        expected += [0] * 23 + [130]
+    assert removed_words(spark, texts) == expected
+
+
+def test_a_source_is_found_behind_many_texts_that_have_the_same_seeds(spark):
+    passage = prose(60, 0).split()
+    others = [[*passage[:14], *prose(32, seed).split(), *passage[46:]] for seed in range(1, 140)]
+    copy = [*passage[:11], *with_every(4, passage[11:47]), *passage[47:]]
+    assert removed_words(spark, [*others, passage, copy]) == [0] * 140 + [60]
+
+
 def test_passages_are_cut_from_odd_documents(spark):
     docs = documents(spark, [*ODD_ROWS, (8, f"Größe\n{LONG_TEXT}\nthe end")])
     expected = {doc_id: (text, 0) for doc_id, text in ODD_TEXTS.items()}
