@@ -29,8 +29,9 @@ _PAGES_PER_PRUNING = 16
 def infer_wrappers(pages: DataFrame, *, most_terms: int = 1000) -> DataFrame:
     """Each ``host`` with its ``n_pages``, its ``wrapper`` as JSON and that wrapper's ``pattern``.
 
-    All pages that have a host and HTML are aligned. A wrapper keeps its ``most_terms`` most common
-    terms; the rarer parts of a page are still extracted, judged by that page alone.
+    All pages that have a host and HTML are aligned. A wrapper keeps every term that is on half or
+    more of the pages since it entered, and the ``most_terms`` most common of the others. The rarer
+    parts of a page are still extracted, judged by that page alone.
     """
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -24,7 +24,7 @@ class Wrapper:
 
     ``loops`` are the keys of the first and last of the ``terms`` in each repeated group. ``digest``
     identifies the text that every page had here, and ``page_digest`` all the prose of those pages.
-    Either is None once two pages differ in it.
+    Either is None once two pages differ in it. ``missed`` pages were taken in before this term was.
     """
 
     key: str
@@ -37,6 +37,7 @@ class Wrapper:
     link_chars: int = 0
     digest: int | None = 0
     page_digest: int | None = 0
+    missed: int = 0
 
     @classmethod
     def of(cls, page: Node) -> "Wrapper":
@@ -59,10 +60,42 @@ class Wrapper:
 
     def absorb(self, other: "Wrapper") -> None:
         """Generalise this wrapper until it also accepts every page that ``other`` accepts."""
+        self._absorb(other, self.pages)
+
+    def prune(self, most_terms: int) -> None:
+        """Forget the rare terms, but for the ``most_terms`` of them that the most pages have.
+
+        A term is rare if it, and every term in it, is on under half of the pages since it entered.
+        """
+        shares: dict[int, float] = {}
+
+        def share_of(term: Wrapper) -> float:
+            own = term.pages / max(self.pages - term.missed, 1)
+            shares[id(term)] = max([own, *map(share_of, term.terms)])
+            return shares[id(term)]
+
+        share_of(self)
+        rare = [term for term in self._descendants() if shares[id(term)] < 0.5]
+        if len(rare) > most_terms:
+            rare.sort(key=lambda term: (term.pages, shares[id(term)]), reverse=True)
+            self._forget(set(map(id, rare[most_terms:])))
+
+    def pattern(self) -> str:
+        """The expression over tags, with ``#text`` for constant text and ``#slot`` for the rest."""
+        if self.key == TEXT:
+            return "#slot" if self.digest is None else TEXT
+        parts = [f"({term.pattern()})?" if term.optional else term.pattern() for term in self.terms]
+        for first, last in self._loop_spans():
+            parts[first] = f"({parts[first]}"
+            parts[last] = f"{parts[last]})+"
+        return f"<{self.key}>{''.join(parts)}</{self.key}>"
+
+    def _absorb(self, other: "Wrapper", pages_before: int) -> None:
         keys = [theirs.key for theirs in other.terms]
         for ours, theirs in zip(self._align(keys), other.terms):
             ours.optional |= theirs.optional
-            ours.absorb(theirs)
+            ours.missed = (ours.missed if ours.pages else pages_before) + theirs.missed
+            ours._absorb(theirs, pages_before)
         for loop in other.loops:
             if loop not in self.loops:
                 self._move(self._index(loop[1]) + 1, self._index(loop[0]))
@@ -74,22 +107,6 @@ class Wrapper:
         self.chars += other.chars
         self.link_chars += other.link_chars
 
-    def prune(self, most_terms: int) -> None:
-        """Forget the terms that the fewest pages have, until ``most_terms`` at most are left."""
-        support = sorted((term.pages for term in self._descendants()), reverse=True)
-        if len(support) > most_terms:
-            self._keep_above(support[most_terms])
-
-    def pattern(self) -> str:
-        """The expression over tags, with ``#text`` for constant text and ``#slot`` for the rest."""
-        if self.key == TEXT:
-            return "#slot" if self.digest is None else TEXT
-        parts = [f"({term.pattern()})?" if term.optional else term.pattern() for term in self.terms]
-        for first, last in self._loop_spans():
-            parts[first] = f"({parts[first]}"
-            parts[last] = f"{parts[last]})+"
-        return f"<{self.key}>{''.join(parts)}</{self.key}>"
-
     def _match(self, node: Node, page_digest: int) -> None:
         """Take in one more occurrence on the same page."""
         if node.text:
@@ -152,12 +169,12 @@ class Wrapper:
             yield term
             yield from term._descendants()
 
-    def _keep_above(self, pages: int) -> None:
-        self.terms = [term for term in self.terms if term.pages > pages]
+    def _forget(self, ids: set[int]) -> None:
+        self.terms = [term for term in self.terms if id(term) not in ids]
         kept = {term.key for term in self.terms}
         self.loops = [loop for loop in self.loops if kept.issuperset(loop)]
         for term in self.terms:
-            term._keep_above(pages)
+            term._forget(ids)
 
 
 def _prose_digest(node: Node, digest: int = 0) -> int:

@@ -208,6 +208,25 @@ def test_a_pruned_wrapper_still_extracts_whole_pages():
     assert main_text(parse(sources[0]), wrapper) == "a\n\na!"
 
 
+def test_a_template_of_over_a_thousand_terms_is_kept_whole(spark):
+    layout = "<p>label</p>"
+    for _ in range(5):
+        layout = "".join(f"<div class={name}>{layout}</div>" for name in "wxyz")
+    articles = [prose(60, seed) for seed in range(20)]
+    site = [f"<nav>{layout}</nav><article><p>{own}<p class=q>Read us daily." for own in articles]
+    rows = pages(spark, [(n, f"https://site.example/{n}", page) for n, page in enumerate(site)])
+    assert tuples(extract_main_text(rows), "page_id", "text") == list(enumerate(articles))
+
+
+def test_a_later_layout_enters_a_full_wrapper():
+    wrapper = wrapper_of(*(f"<div><h2>{n}</h2><p>{n}" for n in range(20)))
+    for number in range(30):
+        page = f"<article><p>{prose(60, number)}<p class=q>Read us daily."
+        wrapper.absorb(Wrapper.of(parse(page)))
+        wrapper.prune(5)
+    assert main_text(parse(page), wrapper) == prose(60, number)
+
+
 def test_the_anchors_of_headings_are_neither_template_nor_furniture():
     topics = ["social-history", "related-work", "methods"]
     site = [f"<article><h2 id={topic}>{topic}</h2><p>On {topic}" for topic in topics]
