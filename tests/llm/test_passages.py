@@ -1,12 +1,17 @@
+import os
 import random
 from itertools import pairwise
+from urllib.parse import urlparse
 
+import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from offerlake.llm.chaining import Run, align_chain, collinear_chains
+from offerlake.llm.key_filter import HashFilter
 from offerlake.llm.passages import _aligned, find_repeated_passages, remove_repeated_passages
+from offerlake.workspace import materialize_as_table
 from tests.llm.support import LONG_TEXT, ODD_ROWS, ODD_TEXTS, documents, prose, shingles_of
 from tests.support import tuples
 
@@ -175,6 +180,53 @@ def test_a_source_is_found_behind_many_texts_that_have_the_same_seeds(spark):
     assert removed_words(spark, [*others, passage, copy]) == [0] * 140 + [60]
 
 
+def test_texts_with_a_common_header_and_footer_are_not_all_compared(spark, monkeypatch):
+    compared = []
+
+    def counting(chains, *rest):
+        compared.append(chains.count())
+        return _aligned(chains, *rest)
+
+    monkeypatch.setattr("offerlake.llm.passages._aligned", counting)
+    header, footer = prose(13, -1).split(), prose(13, -2).split()
+    texts = [[*header, *(f"w{n}.{place}" for place in range(40)), *footer] for n in range(100)]
+    assert removed_words(spark, texts) == [0] * 100
+    assert sum(compared) <= 5 * len(texts)
+
+
+def test_sources_are_found_in_every_block_of_a_common_pair(spark, monkeypatch):
+    monkeypatch.setattr("offerlake.llm.common_pairs._HOLDERS_PER_BLOCK", 7)
+    header, footer = prose(13, -1).split(), prose(13, -2).split()
+    middles = [[f"w{n}.{place}" for place in range(33)] for n in range(30)]
+    middles += [with_every(4, own) for own in middles]
+    texts = [[*header, *own, *footer] for own in middles]
+    for number, own in enumerate(texts):
+        own[13] = own[-14] = f"own{number}"
+    assert removed_words(spark, texts) == [0] * 30 + [59] * 30
+
+
+def test_copies_are_matched_in_less_storage_than_their_words_take(spark, monkeypatch):
+    sizes = []
+
+    def measuring(rows):
+        table = materialize_as_table(rows)
+        sizes.extend(os.path.getsize(urlparse(file).path) for file in table.inputFiles())
+        return table
+
+    monkeypatch.setattr("offerlake.llm.corpus.materialize_as_table", measuring)
+    texts = [[f"w{n % 20}.{place}" for place in range(2000)] for n in range(100)]
+    assert removed_words(spark, texts) == [0] * 20 + [2000] * 80
+    assert sum(sizes) < 3 * sum(map(len, texts))
+
+
+def test_a_hash_filter_holds_its_hashes_and_few_others(spark):
+    hashes = spark.range(20_000).selectExpr("xxhash64(id)")
+    held = HashFilter.of(hashes)
+    assert held.may_hold(hashes.toArrow()[0].to_numpy()).all()
+    others = np.random.default_rng(0).integers(-(1 << 63), 1 << 63, 100_000)
+    assert held.may_hold(others).mean() < 0.002
+
+
 def test_passages_are_cut_from_odd_documents(spark):
     docs = documents(spark, [*ODD_ROWS, (8, f"Größe\n{LONG_TEXT}\nthe end")])
     expected = {doc_id: (text, 0) for doc_id, text in ODD_TEXTS.items()}
