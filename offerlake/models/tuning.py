@@ -30,7 +30,7 @@ from offerlake.sources.lake import read_table, replace_table, table_path
 from offerlake.targeting.campaigns import project_campaigns, target_pairs
 from offerlake.targeting.inputs import read_eligible_events
 from offerlake.targeting.rules import RULE_INPUTS, SERVICE_DIVISOR, Rulebook, within_age_band
-from offerlake.workspace import materialize, materialize_as_table, output_folder
+from offerlake.workspace import materialize_as_table, output_folder
 
 logger = logging.getLogger(__name__)
 
@@ -39,8 +39,6 @@ _RADIUS_FACTORS = (2.0, 1.0, 1 / 2, 1 / 4, 1 / 16, 1 / 64)
 _YEARS_WIDER = (20, 10, 5, 0, -5, -10, -20)
 _LARGEST_RADIUS = 5.0
 _ADULT_AGE = 18
-# A domain that only one visitor browses says nothing about any other.
-_LEAST_DOMAIN_VISITORS = 2
 
 
 @dataclass(frozen=True)
@@ -79,17 +77,19 @@ class Search:
                 return settings
 
     @cached_property
-    def _hot_subscribers(self) -> HotKeys:
-        return HotKeys.of(self.events, ["msisdn"])
-
-    @cached_property
-    def _worths(self) -> DataFrame:
+    def _valued_events(self) -> DataFrame:
+        """The events, those of likely visitors with a ``visitor`` number and their ``worths``."""
         worths = F.map_from_entries(F.collect_list(F.struct("store_id", "worth")))
-        return materialize_as_table(self.visitors.groupBy("msisdn").agg(worths.alias("worths")))
+        visitors = self.visitors.groupBy("msisdn").agg(worths.alias("worths"))
+        visitors = visitors.withColumn("visitor", F.monotonically_increasing_id())
+        hot = HotKeys.of(self.events, ["msisdn"])
+        valued = hot.join(self.events, materialize_as_table(visitors), "left", "event_id")
+        return materialize_as_table(valued.select(*RULE_INPUTS, "visitor", "worths"))
 
-    def _with_worths(self, events: DataFrame) -> DataFrame:
-        """Add the map from stores to the subscriber's worth, which ``_worth_to`` reads."""
-        return self._hot_subscribers.join(events, self._worths, "left", "event_id")
+    @cached_property
+    def _domains_of_minors(self) -> DataFrame:
+        of_minors = self.events.where(F.col("age") < _ADULT_AGE)
+        return materialize_as_table(of_minors.select("domain").distinct())
 
     def _worth_to(self, store: str) -> Column:
         worth = F.zeroifnull(F.try_element_at("worths", F.col(store))) - self.voucher_cost
@@ -97,9 +97,9 @@ class Search:
 
     def _outcome(self, settings: Settings) -> DataFrame:
         """The events with their ``winner`` and their ``winner_worth``."""
-        decided = self._with_worths(settings.rules.decide(self.events))
+        decided = settings.rules.decide(self._valued_events)
         winner = F.col("slot").alias("winner"), self._worth_to("slot").alias("winner_worth")
-        return materialize_as_table(decided.select(*self.events.columns, *winner))
+        return materialize_as_table(decided.select(*self._valued_events.columns, *winner))
 
     def _total(self, outcome: DataFrame) -> float:
         return outcome.agg(F.sum("winner_worth")).first()[0] or 0.0
@@ -118,15 +118,16 @@ class Search:
         """
         slot, winner = F.col("slot"), F.col("winner")
         passed_on = settings.rules.decide(outcome, among=lambda later: later > winner)
-        events = self._with_worths(passed_on.select(*outcome.columns, slot.alias("second")))
+        events = passed_on.select(*outcome.columns, slot.alias("second"))
         widest = _moved(settings.stores, _RADIUS_FACTORS[0], _YEARS_WIDER[0], _YEARS_WIDER[0])
-        chances = Rulebook.of(widest, settings.targets).all_matches(events)
+        chances = Rulebook.of(widest, settings.targets).all_matches(
+            events, among=lambda own: winner.isNull() | (own <= winner)
+        )
         second_worth = F.when(slot == winner, self._worth_to("second"))
         otherwise = second_worth.otherwise(F.col("winner_worth"))
         listed = settings.targets.withColumn("listed", F.col("domain"))
         return materialize_as_table(
-            chances.where(slot <= F.coalesce(winner, slot))
-            .join(broadcast_if_small(settings.stores), "slot")
+            chances.join(broadcast_if_small(settings.stores), "slot")
             .join(broadcast_if_small(listed), ["store_id", "domain"], "left")
             .withColumn("distance", store_distance_km() / SERVICE_DIVISOR)
             .groupBy("store_id", F.col("listed").alias("domain"), *_margins())
@@ -139,17 +140,14 @@ class Search:
         The domain rule ignores age, so a domain that minors browse is never proposed.
         """
         browsed = outcome.where(is_filled("domain"))
-        of_minors = browsed.where(F.col("age") < _ADULT_AGE).select("domain").distinct()
-        visits = browsed.groupBy("msisdn", "domain", "winner").count()
+        # A domain that only one visitor browses says nothing about any other.
+        several_visitors = (F.min("visitor") < F.max("visitor")).alias("several_visitors")
         won = (
-            self._hot_subscribers.join(visits, self.visitors, "inner", "domain")
-            .where(F.isnull("winner") | (F.col("store_id") < F.col("winner")))
-            .groupBy("store_id", "domain")
-            .agg(
-                F.sum(F.col("count") * F.col("worth")).alias("won"),
-                F.count_distinct("msisdn").alias("visitors"),
-            )
-            .where(F.col("visitors") >= _LEAST_DOMAIN_VISITORS)
+            browsed.select("domain", "winner", "visitor", F.explode("worths"))
+            .where(F.isnull("winner") | (F.col("key") < F.col("winner")))
+            .groupBy(F.col("key").alias("store_id"), "domain")
+            .agg(F.sum("value").alias("won"), several_visitors)
+            .where("several_visitors")
         )
         prices = browsed.groupBy("domain", F.col("winner").alias("store_id")).agg(
             F.sum(F.col("winner_worth") + self.voucher_cost).alias("price")
@@ -160,7 +158,7 @@ class Search:
         gain = F.col("won") - F.sum("price").over(later)
         gains = won.unionByName(prices, allowMissingColumns=True).withColumn("gain", gain)
         helpful = gains.where("gain > 0").select("store_id", "domain")
-        return helpful.join(of_minors, "domain", "left_anti")
+        return helpful.join(self._domains_of_minors, "domain", "left_anti")
 
 
 def tune_campaign_settings(
@@ -182,12 +180,13 @@ def tune_campaign_settings(
     targets = target_pairs(read_table(spark, data_dir, "store_target_domains"))
     today = Settings(project_campaigns(campaigns), targets)
     events = read_eligible_events(spark, data_dir).select(*RULE_INPUTS, "msisdn", "received_at")
-    events = materialize(events.repartition(shuffle_partitions(spark), "event_id"))
-    sightings = materialize(store_sightings(read_table(spark, data_dir, "dpi_events"), campaigns))
+    events = materialize_as_table(events.repartition(shuffle_partitions(spark), "event_id"))
+    sightings = store_sightings(read_table(spark, data_dir, "dpi_events"), campaigns)
+    sightings = materialize_as_table(sightings)
     log = read_table(spark, data_dir, "log_voucher").where(F.col("created_at") < hold_out_from)
 
     past = F.col("received_at") < hold_out_from
-    visitors = materialize(_likely_visitors(sightings.where(past), log))
+    visitors = materialize_as_table(_likely_visitors(sightings.where(past), log))
     tuned = Search(events.where(past), visitors, voucher_cost).run(today, tolerance)
 
     domains = F.sort_array(F.collect_list("domain")).alias("domains")

@@ -128,7 +128,7 @@ class Rulebook:
 
         def first(candidates: str, holds: Callable[[Column], Column]) -> Column:
             def keep_first(found: Column, store: Column) -> Column:
-                wins = holds(store) & among(store["slot"]) if among else holds(store)
+                wins = among(store["slot"]) & holds(store) if among else holds(store)
                 return F.coalesce(found, F.when(wins, store["slot"]))
 
             stores = candidates if among else f"{candidates}_contenders"
@@ -166,22 +166,24 @@ class Rulebook:
         slots = F.sort_array(F.array_distinct(slots))
         return with_costly_columns(self._with_candidates(events), slots=slots).drop(*_LOOKED_UP)
 
-    def all_matches(self, events: DataFrame) -> DataFrame:
-        """One row per event and matching store, with that store's ``slot`` and ``type_ad``."""
+    def all_matches(self, events: DataFrame, among: SlotFilter | None = None) -> DataFrame:
+        """One row per event and matching store, with that store's ``slot`` and ``type_ad``.
+
+        With ``among``, stores whose slot fails that test are dropped before any rule is tried.
+        """
         store = F.col("candidate")
         by_location = F.coalesce(self._location_holds(store), F.lit(False))
         by_domain = F.array_contains(F.col("targeting")["slot"], store["slot"])
         by_category_alone = within_age_band(store) & ~F.coalesce(by_domain, F.lit(False))
-        is_first_rule = (
-            F.when(store["rule"] == LOCATION, by_location)
-            .when(store["rule"] == DOMAIN, ~by_location)
-            .otherwise(by_category_alone & ~by_location)
+        # The distance stands here once: the JVM does not compile very long generated methods.
+        is_first_rule = (by_location == (store["rule"] == LOCATION)) & (
+            (store["rule"] != CATEGORY) | by_category_alone
         )
         return (
             self._with_candidates(events)
             .withColumn("candidates", F.explode(F.array(*_LISTS)))
             .withColumn("candidate", F.explode("candidates"))
-            .where(is_first_rule)
+            .where(among(store["slot"]) & is_first_rule if among else is_first_rule)
             .withColumns({"slot": store["slot"], "type_ad": store["rule"]})
             .drop("candidates", "candidate", *_LOOKED_UP)
         )

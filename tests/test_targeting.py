@@ -108,6 +108,14 @@ def test_appending_continues_the_ids_and_keeps_stored_rows(spark, cases, tmp_pat
     assert tuples(read_table(spark, str(tmp_path), "log_voucher"), "id", "msisdn") == first + second
 
 
+def test_all_matches_can_be_limited_to_some_stores(spark, cases):
+    rules, events = read_rulebook(spark, cases), read_eligible_events(spark, cases)
+    columns = ("slot", "event_id", "type_ad")
+    every = tuples(rules.all_matches(events), *columns)
+    later = tuples(rules.all_matches(events, among=lambda slot: slot > 1), *columns)
+    assert later == [row for row in every if row[0] > 1] and 0 < len(later) < len(every)
+
+
 def test_all_matches_give_each_store_once_with_its_first_rule(spark, awkward):
     matches = read_rulebook(spark, awkward).all_matches(read_eligible_events(spark, awkward))
     sql = f"WITH {WINNERS} SELECT event_id, slot, type_ad FROM matches"
