@@ -8,6 +8,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from offerlake.llm import other_sources
 from offerlake.llm.chaining import Run, align_chain, collinear_chains
 from offerlake.llm.key_filter import HashFilter
 from offerlake.llm.passages import _aligned, find_repeated_passages, remove_repeated_passages
@@ -219,6 +220,64 @@ def test_copies_are_matched_in_less_storage_than_their_words_take(spark, monkeyp
     assert sum(sizes) < 3 * sum(map(len, texts))
 
 
+def test_copies_of_a_text_that_loops_are_compared_with_one_source(spark, monkeypatch):
+    compared = []
+
+    def counting(chains, *rest):
+        compared.append(chains.count())
+        return _aligned(chains, *rest)
+
+    monkeypatch.setattr("offerlake.llm.passages._aligned", counting)
+    source = prose(30, 0).split() * 10
+    # Made up for the test: copies that each have another word changed.
+    copies = [[*source[: 100 + n], f"x{n}", *source[101 + n :]] for n in range(20)]
+    assert removed_words(spark, [source, *copies]) == [0] + [300] * 20
+    assert compared == [20]
+
+
+def test_doubts_about_a_text_that_loops_take_little_storage(spark, monkeypatch):
+    sizes = []
+
+    def measuring(rows):
+        table = materialize_as_table(rows)
+        if "stretches" in table.columns:
+            sizes.extend(len(row.stretches) for row in table.collect())
+        return table
+
+    monkeypatch.setattr("offerlake.llm.corpus.materialize_as_table", measuring)
+    loop = ["tick", "tock"]
+    fragments = [[*loop * 3, *prose(44, seed).split(), *loop * 3] for seed in range(5)]
+    texts = [loop * 2, *fragments, loop * 700, loop * 700]
+    assert removed_words(spark, texts) == [0] * 7 + [1400]
+    assert 0 < sum(sizes) < 100 * sum(map(len, texts))
+
+
+def test_a_pair_that_only_its_doubter_has_gets_no_holders(spark, monkeypatch):
+    counts, holders = [], other_sources._holders
+
+    def counting(held, *rest):
+        counts.append(held.count())
+        return holders(held, *rest)
+
+    monkeypatch.setattr(other_sources, "_holders", counting)
+    passage = prose(200, 0).split()
+    texts = [*(passage[start : start + 10] for start in range(0, 200, 10)), passage]
+    assert removed_words(spark, texts) == [0] * 21
+    assert counts == [0]
+
+
+@given(st.lists(st.integers(0, 3), min_size=1, max_size=40), st.integers(0, 12), st.integers(0, 20))
+@settings(deadline=None)
+def test_a_holder_pairs_a_phrase_with_the_nearest_and_farthest_of_each(phrases, near, far):
+    starts = np.arange(len(phrases))
+    own = {"phrase": np.array(phrases), "start": starts, "end": starts + 4, "limit": len(phrases)}
+    limits, closing = (starts + near, starts + far), {}
+    for first, last in zip(*next(other_sources._pairs(own, *limits))):
+        closing.setdefault((first, phrases[last]), []).append(last)
+    expected = {(first, end(lasts)) for (first, _), lasts in closing.items() for end in (min, max)}
+    assert sorted(zip(*next(other_sources._outer_pairs(own, *limits)))) == sorted(expected)
+
+
 def test_a_hash_filter_holds_its_hashes_and_few_others(spark):
     hashes = spark.range(20_000).selectExpr("xxhash64(id)")
     held = HashFilter.of(hashes)
