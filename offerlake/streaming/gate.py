@@ -3,7 +3,7 @@
 from collections.abc import Callable
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -22,6 +22,7 @@ class Gate(StreamJob):
     """Stores each event either among the ``admitted`` or, with a ``reason``, in a side table.
 
     An event is out of order if an earlier micro-batch had one that arrived over ``disorder`` later.
+    A batch is read once, and a second time only if it has events to set aside.
     """
 
     def __init__(
@@ -36,14 +37,24 @@ class Gate(StreamJob):
         self.admitted.create()
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        newest = self.newest.left_by(batch_id - 1)
-        behind = newest.select(F.unix_micros("received_at")).scalar() - F.unix_micros("received_at")
-        out_of_order = F.when(behind > micros(self.disorder), "out_of_order")
+        arrival = F.unix_micros("received_at")
+        saved = self.newest.left_by(batch_id - 1).select(arrival).first()
+        earlier = F.lit(saved[0] if saved else None).cast("bigint")
+        out_of_order = F.when(earlier - arrival > micros(self.disorder), "out_of_order")
         judged = batch.withColumn("reason", F.coalesce(self.fault(), out_of_order))
-        self.refused.write(judged.where(F.isnotnull("reason")), batch_id)
-        self.admitted.write_once(judged.where(F.isnull("reason")), batch_id)
-        arrivals = newest.union(self.admitted.read_version(batch_id).select("received_at"))
-        self.newest.save(arrivals.agg(F.max("received_at").alias("received_at")), batch_id)
+        usable = F.isnull("reason")
+
+        totals = F.count("reason").alias("refused"), F.max(F.when(usable, arrival)).alias("newest")
+        seen = Observation()
+        written = self.admitted.write_once(judged.observe(seen, *totals).where(usable), batch_id)
+        # A repeated batch is not written again, which leaves nothing to observe.
+        found = seen.get if written else judged.agg(*totals).first()
+        if found["refused"]:
+            self.refused.write(judged.where(~usable), batch_id)
+
+        newest = F.timestamp_micros(F.greatest(earlier, F.lit(found["newest"])))
+        one_row = self.spark.range(1, numPartitions=1)
+        self.newest.save(one_row.withColumn("received_at", newest), batch_id)
 
     def read(self) -> DataFrame:
         return self.refused.history().drop("batch_id")

@@ -223,6 +223,57 @@ def test_events_far_out_of_order_are_set_aside(spark, tmp_path, view):
     assert tuples(job.set_aside.read(), "event_id", "reason") == [(2, "out_of_order")]
 
 
+def test_the_gate_reads_an_orderly_batch_once(spark, tmp_path):
+    gate = ResendFilter(spark, str(tmp_path)).set_aside
+    events = late_events(spark, tmp_path, [(0, 0), (1, 1), (2, 2)])
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    gate.write_batch(events.where("event_id = 0"), 0)
+    gate.write_batch(events.where("event_id > 0").mapInArrow(counted, events.schema), 1)
+    assert rows_read.value == 2
+    assert tuples(gate.admitted.history(), "event_id") == [(0,), (1,), (2,)]
+    assert tuples(gate.newest.left_by(1)) == [(at(minutes=2),)]
+
+
+def test_only_admitted_arrivals_move_the_gate(spark, tmp_path):
+    rows = [
+        {"event_id": 0, "event_time": at(hours=1), "received_at": at(hours=1)},
+        {"event_id": 1, "received_at": at(hours=9)},
+        {"event_id": 2, "event_time": at()},
+        *[{"event_id": 3, "event_time": at(), "received_at": at(minutes=50)}] * 2,
+        *[{"event_id": 4, "event_time": at(), "received_at": at(minutes=49)}] * 2,
+    ]
+    events = table_of(spark, tmp_path, "dpi_events", rows)
+    gate = TrafficWindows(spark, str(tmp_path)).set_aside
+    for batch_id, ids in enumerate([[], [0], [1], [2], [], [3, 4]]):
+        gate.write_batch(events.where(F.col("event_id").isin(ids)), batch_id)
+    assert tuples(gate.admitted.history(), "event_id") == [(0,), (2,), (3,), (3,)]
+    refused = [(1, "missing_event_time"), (4, "out_of_order"), (4, "out_of_order")]
+    assert tuples(gate.read(), "event_id", "reason") == refused
+    assert tuples(gate.newest.left_by(5)) == [(at(hours=1),)]
+
+
+def test_the_gate_finishes_a_batch_that_failed_between_its_tables(spark, tmp_path):
+    def fail(rows, version):
+        raise OSError("power cut")
+
+    events = late_events(spark, tmp_path, [(0, 0), (0, 500)])
+    crashing = TrafficWindows(spark, str(tmp_path)).set_aside
+    crashing.refused.write = fail
+    with pytest.raises(OSError, match="power cut"):
+        crashing.write_batch(events, 0)
+    gate = TrafficWindows(spark, str(tmp_path)).set_aside
+    gate.write_batch(events, 0)
+    assert tuples(gate.admitted.history(), "event_id") == [(0,)]
+    assert tuples(gate.read(), "event_id") == [(1,)]
+    assert tuples(gate.newest.left_by(0)) == [(at(),)]
+
+
 @pytest.fixture
 def one_store(tmp_path):
     """Six messages and two events that all earn a voucher, and a log with the ids 2 and 9."""
