campaign_win_rates: interpret less when listing an event's stores

Symptom: The report took 928 CPU seconds a GB on 1.5 million events.
Evidence: The stage that lists each event's matching stores took 27 of 43 JVM seconds. Spark interpreted all of that expression: a haversine for every circle that crosses the event's cell, and the merging and sorting of the lists.
Fix: Rulebook.matching_slots leaves less to the interpreter. A dot product settles a crossing circle, the haversine decides only on its rim or off the map, and the lists are merged in generated code.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 743 -> 540 s, shuffle 1.85 -> 1.24 GB, spill 0.00 -> 0.00 GB, read 0.58 -> 0.88 GB, longest task 30 -> 24 s, peak JVM execution memory of a task 638 -> 354 MB; at 6 GB of input CPU 4455 -> 2005 s, shuffle 11.06 -> 9.47 GB, spill 3.56 -> 0.00 GB, read 3.28 -> 4.85 GB, longest task 153 -> 25 s, peak JVM execution memory of a task 2852 -> 574 MB; with hot keys, at 1 GB of input CPU 839 -> 603 s, shuffle 1.83 -> 1.23 GB, spill 0.00 -> 0.00 GB, read 0.57 -> 0.87 GB, longest task 39 -> 29 s, peak JVM execution memory of a task 638 -> 387 MB.

@@ -16,7 +16,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from offerlake.functions.geo import haversine_km
+from offerlake.functions.geo import chord, haversine_km, on_the_map, unit_vector
 from offerlake.functions.text import blank_to_null
 from offerlake.operators.costly import with_costly_columns
 from offerlake.operators.joins import HotKeys, fits_broadcast, row_bytes
@@ -37,9 +37,14 @@ RULE_INPUTS = ("event_id", "age", "lat", "lon", "domain", "new_category")
 
 SlotFilter = Callable[[Column], Column]
 
-_CANDIDATE = ("slot", "min_age", "max_age", "store_lat", "store_lon", "target_radius")
+_BAND = ("slot", "min_age", "max_age")
+_CANDIDATE = (*_BAND, "store_lat", "store_lon", "target_radius")
 _CANDIDATE_BYTES = 96
 
+_AXES = ("_x", "_y", "_z")
+# Cosines that differ by more than this do not differ by floating-point error alone.
+_COSINE_SLACK = 1e-12
+
 # The candidates of a cell, a domain and a category. Beside each list, its "contenders" leave out
 # the stores that can never be the first match.
 _LISTS = ("nearby", "targeting", "interested")
@@ -157,14 +162,18 @@ class Rulebook:
 
     def matching_slots(self, events: DataFrame) -> DataFrame:
         """Add ``slots``, the ascending array of all stores that match the event."""
+        listed = replace(self, by_cell=self._split_by_cover())._with_candidates(events)
+        placed = with_costly_columns(listed, **_direction("lat", "lon"))
         lists = [
-            F.filter("nearby", self._location_holds),
+            F.filter("covering", lambda store: within_age_band(store)),
+            F.filter("crossing", self._crossing_holds),
             F.col("targeting"),
             F.filter("interested", lambda store: within_age_band(store)),
         ]
         slots = F.concat(*(F.coalesce(stores["slot"], F.array()) for stores in lists))
-        slots = F.sort_array(F.array_distinct(slots))
-        return with_costly_columns(self._with_candidates(events), slots=slots).drop(*_LOOKED_UP)
+        # In a plain column Spark interprets only the filters, and compiles the merging.
+        matched = placed.withColumn("slots", F.sort_array(F.array_distinct(slots)))
+        return matched.drop("covering", "crossing", *_AXES, *_LOOKED_UP)
 
     def all_matches(self, events: DataFrame, among: SlotFilter | None = None) -> DataFrame:
         """One row per event and matching store, with that store's ``slot`` and ``type_ad``.
@@ -208,6 +217,33 @@ class Rulebook:
         in_radius = distance / self.distance_divisor <= store["target_radius"]
         return within_age_band(store) & (store["covers_cell"] | in_radius)
 
+    def _split_by_cover(self) -> DataFrame:
+        """For each cell, the stores whose circle is ``covering`` it and those only ``crossing``."""
+
+        def band(store: Column) -> Column:
+            return F.struct(*(store[name].alias(name) for name in _BAND))
+
+        def circle(store: Column) -> Column:
+            rim_cosine = 1 - F.pow(chord(store["target_radius"] * self.distance_divisor), 2) / 2
+            fields = {name: store[name] for name in (*_CANDIDATE, "covers_cell")}
+            fields |= _direction(store["store_lat"], store["store_lon"])
+            fields |= {"outside": rim_cosine - _COSINE_SLACK, "inside": rim_cosine + _COSINE_SLACK}
+            return F.struct(*(value.alias(name) for name, value in fields.items()))
+
+        covering = F.transform(F.filter("nearby", lambda store: store["covers_cell"]), band)
+        crossing = F.transform(F.filter("nearby", lambda store: ~store["covers_cell"]), circle)
+        return self.by_cell.select("cell", covering.alias("covering"), crossing.alias("crossing"))
+
+    def _crossing_holds(self, store: Column) -> Column:
+        """The location rule by a dot product. Only the rim and odd positions take the distance."""
+        x, y, z = (F.col(axis) * store[axis] for axis in _AXES)
+        cosine = x + y + z
+        return within_age_band(store) & (
+            F.when(cosine > store["inside"], True)
+            .when(cosine < store["outside"], False)
+            .otherwise(self._location_holds(store))
+        )
+
 
 def voucher_record(winners: DataFrame) -> DataFrame:
     """Winning events as rows of the voucher log, under the event's id and arrival time.
@@ -223,6 +259,12 @@ def voucher_record(winners: DataFrame) -> DataFrame:
     )
 
 
+def _direction(latitude: Column | str, longitude: Column | str) -> dict[str, Column]:
+    """A position's unit vector by axis. Off the map it is null, as huge angles round too much."""
+    is_placed = on_the_map(latitude, longitude)
+    return dict(zip(_AXES, (F.when(is_placed, part) for part in unit_vector(latitude, longitude))))
+
+
 def _index(stores: DataFrame, key: str, rule: int, name: str) -> DataFrame:
     """For each key, its stores in slot order, and those of them that can be the first match."""
     covers_cell = F.col("covers_cell") if rule == LOCATION else F.lit(False)

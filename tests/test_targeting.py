@@ -160,6 +160,38 @@ def test_the_rules_of_five_thousand_stores_are_still_broadcast(spark, sample, tm
     assert "Exchange hash" not in plan and "dpi_events" in plan
 
 
+def test_matching_stores_are_merged_outside_the_interpreted_generator(spark, cases):
+    matched = read_rulebook(spark, cases).matching_slots(read_eligible_events(spark, cases))
+    (merging,) = (step for step in plan_of(matched).splitlines() if "array_distinct" in step)
+    assert "Generate" not in merging
+
+
+def test_matching_stores_follow_the_exact_distance_on_the_rim(spark, any_scale, tmp_path):
+    radii = [2.0, 0.0, 0.01, -1.0, math.nan, None]
+    stores = [(n, 10, 100, radius, 18, 60) for n, radius in enumerate(radii)]
+    stores += [stores[0], (None, 11, 100, 0.5, 18, 60), (9, 370, 460, 2.0, 18, 60)]
+    rims = [10 + math.degrees(km / 6371) for km in (0, 1, 200)]
+    steps = [0, *(sign * 10.0**-digits for digits in range(1, 16) for sign in (1, -1))]
+    latitudes = [rim + turns * 360 + step for rim in rims for turns in (0, 1e9) for step in steps]
+    folder = write_tables(
+        tmp_path,
+        ads_config=[{"target_category": "Music", **dict(zip(STORE_FIELDS, own))} for own in stores],
+        crm_data=[{"msisdn": "01", "age": 30}],
+        dpi_events=[
+            {"event_id": n, "msisdn": "01", "latitude": str(latitude), "longitude": "100"}
+            for n, latitude in enumerate([math.nan, *latitudes])
+        ],
+    )
+    rules, events = read_rulebook(spark, folder), read_eligible_events(spark, folder)
+    expected = {n: [] for n in range(len(latitudes) + 1)}
+    for event, slot in dict.fromkeys(tuples(rules.all_matches(events), "event_id", "slot")):
+        expected[event].append(slot)
+    matched = rules.matching_slots(events)
+    assert set(matched.columns) == {*events.columns, "slots"}
+    assert dict(tuples(matched, "event_id", "slots")) == expected
+    assert (expected[0], expected[1]) == ([], [0, 1, 2, 9])
+
+
 def test_the_last_store_of_a_kind_stands_in_for_the_first(spark, tmp_path):
     stores = [(1, 10, 100, 1.0, 18, 60), (2, 20, 110, 2.0, 18, 60), (3, 20, 110, 1.0, 18, 60)]
     places = [("10", "100"), ("20", "110"), ("21.5", "110")]
