campaign_win_rates: merge a subscriber's stores before counting them

Symptom: The report still took 822 CPU seconds a GB on 1.5 million events.
Evidence: Counting audiences expanded every list of matching stores and shuffled 6.1 million pairs of store and subscriber. That took 10 of 38 JVM seconds and the most memory of any task.
Fix: A subscriber's lists are merged first, so each pair is made once and simply counted. Shared lines, whose lists reach the hot-key threshold, are never collected and keep the distinct count.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 743 -> 540 s, shuffle 1.85 -> 1.24 GB, spill 0.00 -> 0.00 GB, read 0.58 -> 0.88 GB, longest task 30 -> 24 s, peak JVM execution memory of a task 638 -> 354 MB; at 6 GB of input CPU 4455 -> 2005 s, shuffle 11.06 -> 9.47 GB, spill 3.56 -> 0.00 GB, read 3.28 -> 4.85 GB, longest task 153 -> 25 s, peak JVM execution memory of a task 2852 -> 574 MB; with hot keys, at 1 GB of input CPU 839 -> 603 s, shuffle 1.83 -> 1.23 GB, spill 0.00 -> 0.00 GB, read 0.57 -> 0.87 GB, longest task 39 -> 29 s, peak JVM execution memory of a task 638 -> 387 MB.

@@ -7,12 +7,13 @@ from offerlake.functions.clock import utc_date
 from offerlake.functions.text import blank_to_null
 from offerlake.operators.joins import broadcast_if_small, join_skewed
 from offerlake.operators.spatial import with_position
+from offerlake.session import HOT_KEY_ROWS, setting
 from offerlake.sources.lake import read_table
 from offerlake.targeting.campaigns import target_pairs
 from offerlake.targeting.eligibility import position_is_readable
 from offerlake.targeting.inputs import read_eligible_events, read_events, read_rulebook
 from offerlake.targeting.rules import CATEGORY, DOMAIN, LOCATION, within_age_band
-from offerlake.workspace import materialize_as_table
+from offerlake.workspace import materialize, materialize_as_table
 
 
 def targeting_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,16 +62,11 @@ def campaign_win_rates(spark: SparkSession, data_dir: str) -> DataFrame:
             F.min_by(winner, F.when(winner != store, F.struct(-events, winner))).alias("top_rival"),
         )
     )
-    audiences = (
-        fields.select("msisdn", entrants)
-        .groupBy(store)
-        .agg(F.count_distinct("msisdn").alias("audience"))
-    )
     counts = ["matched", "audience", "won"]
     return (
         read_table(spark, data_dir, "ads_config")
         .join(contests, "store_id", "left")
-        .join(audiences, "store_id", "left")
+        .join(_audiences(fields), "store_id", "left")
         .select("store_id", *counts, "top_rival")
         .fillna(0, counts)
     )
@@ -124,3 +120,25 @@ def audit_voucher_log(spark: SparkSession, data_dir: str) -> DataFrame:
         .select("id", "store_id", "type_ad", finding.alias("finding"))
         .where(F.col("finding").isNotNull())
     )
+
+
+def _audiences(fields: DataFrame) -> DataFrame:
+    """Per store, the number of subscribers that have it in any of their fields.
+
+    A subscriber's fields mostly repeat the same stores, so they are merged before being expanded.
+    Those of a shared line are too many to collect, and are expanded in the tasks that read them.
+    """
+    sizes = fields.groupBy("msisdn").agg(F.sum(F.size("slots")).alias("entries"))
+    is_hot = F.col("entries") >= setting(fields.sparkSession, HOT_KEY_ROWS)
+    shared_lines = broadcast_if_small(materialize(sizes.where(is_hot).select("msisdn")))
+    entrants = F.explode("slots").alias("store_id")
+    crowded = fields.join(shared_lines, "msisdn", "left_semi").select("msisdn", entrants).distinct()
+    return (
+        fields.join(shared_lines, "msisdn", "left_anti")
+        .groupBy("msisdn")
+        .agg(F.array_distinct(F.flatten(F.collect_list("slots"))).alias("slots"))
+        .select("msisdn", entrants)
+        .union(crowded)
+        .groupBy("store_id")
+        .agg(F.count("msisdn").alias("audience"))
+    )

@@ -3,7 +3,7 @@
 from datetime import date
 
 from offerlake.plans import diagnostics, quality, rankings
-from tests.support import at, tuples, write_tables
+from tests.support import at, plan_of, tuples, write_tables
 
 
 def numbered(key, rows):
@@ -87,3 +87,35 @@ def test_win_rates_name_the_store_that_takes_the_rest(spark, tmp_path):
         (3, 4, 3, 1, 2),
         (4, 0, 0, 0, None),
     ]
+
+
+def test_an_audience_counts_each_subscriber_once(spark, any_scale, tmp_path):
+    stores = [(1, "Music"), (2, "News"), (2, "News"), (3, None), (4, "Cars")]
+    seen = [("01", "Music"), ("01", "News"), ("01", "News"), ("01", None), ("02", "News")]
+    seen += [("03", ""), (None, "Music"), ("", "Music")]
+    here = {"latitude": "0", "longitude": "0"}
+    visits = [{"msisdn": who, "new_category": what, "domain": who, **here} for who, what in seen]
+    adults = {"min_age": 18, "max_age": 60}
+    folder = write_tables(
+        tmp_path,
+        ads_config=[{"store_id": n, "target_category": what, **adults} for n, what in stores],
+        store_target_domains=numbered("id", [{"store_id": 2, "domain": "01"}] * 2),
+        crm_data=[{"msisdn": who, "age": 30} for who in ("01", "02", "02", "03", "", None)],
+        dpi_events=numbered("event_id", visits),
+    )
+    rates = diagnostics.campaign_win_rates(spark, folder)
+    assert tuples(rates, "store_id", "matched", "audience") == [
+        (1, 2, 2),
+        (2, 6, 2),
+        (2, 6, 2),
+        (3, 1, 1),
+        (4, 0, 0),
+    ]
+
+
+def test_win_rates_shuffle_no_pairs_of_store_and_ordinary_subscriber(spark, sample):
+    rates = diagnostics.campaign_win_rates(spark, sample)
+    rates.collect()
+    executed, _, _ = plan_of(rates).partition("Initial Plan")
+    shuffles = [step for step in executed.splitlines() if "Exchange hashpartitioning" in step]
+    assert shuffles and not any("msisdn" in step and "store_id" in step for step in shuffles)
