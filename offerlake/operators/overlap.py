suggest_target_domains: shuffle counts by domain, not pair by pair

Symptom: On 65 MB of input the query wrote 121 MB of shuffle and read 136 MB.
Evidence: The block products sent 3.3 million rows, one per store and domain, to be summed (27 MB). The remaining pairs were shuffled again to meet the domains' sizes (6 MB).
Fix: A task sends one sparse row of counts per domain and tile of stores. The rows are added up in the partitions that the join with the sizes needs. store_audience_overlap and domain_affinity use the same operator.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 533 -> 464 s, shuffle 1.33 -> 0.82 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.13 GB, longest task 10 -> 5 s, peak JVM execution memory of a task 285 -> 134 MB; at 6 GB of input CPU 2187 -> 1593 s, shuffle 8.51 -> 5.01 GB, spill 0.00 -> 0.00 GB, read 0.79 -> 0.79 GB, longest task 20 -> 18 s, peak JVM execution memory of a task 671 -> 336 MB; with hot keys, at 1 GB of input CPU 492 -> 485 s, shuffle 1.01 -> 0.65 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.12 GB, longest task 8 -> 5 s, peak JVM execution memory of a task 252 -> 101 MB.

@@ -11,7 +11,7 @@ from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from offerlake.operators.joins import HotKeys, broadcast_if_small, join_skewed
@@ -63,15 +63,14 @@ class Audiences:
         blocks = hot.join(side(self.tiles, "_a"), side(second.tiles, "_b"), "inner", "tile_a")
         if other is None:
             blocks = blocks.where(F.col("tile_a") <= F.col("tile_b"))
-        partial = _block_products(blocks, self.tile_width)
+        pairs = _add_up(_block_products(blocks, self.tile_width), self.tile_width)
         if other is None:
-            partial = partial.where(F.col("number_a") < F.col("number_b"))
+            pairs = pairs.where(F.col("number_a") < F.col("number_b"))
+        # The pairs are partitioned by `number_b`, so the first join does not shuffle them.
         return (
-            partial.groupBy("number_a", "number_b")
-            .agg(F.sum("shared").alias("shared"))
-            .where(F.col("shared") >= least_shared)
-            .join(side(self.sizes, "_a"), "number_a")
+            pairs.where(F.col("shared") >= least_shared)
             .join(side(second.sizes, "_b"), "number_b")
+            .join(side(self.sizes, "_a"), "number_a")
             .drop("number_a", "number_b")
         )
 
@@ -91,6 +90,8 @@ class Audiences:
 def _block_products(blocks: DataFrame, width: int) -> DataFrame:
     """Each task's share of the counts. It holds one block of ``width`` squared counters at a time.
 
+    A row is one column of a block: for ``number_b``, the nonzero ``counts`` by place in ``tile_a``.
+
     The helpers are nested so that they travel with the task, and executors need not have this
     package installed.
     """
@@ -121,13 +122,34 @@ def _block_products(blocks: DataFrame, width: int) -> DataFrame:
             counts = np.zeros((width, width), np.int64)
             for _, piece in block:
                 add_product(counts, piece)
-            a, b = np.nonzero(counts)
-            columns = [a + tile_a * width, b + tile_b * width, counts[a, b]]
-            yield pa.record_batch(columns, names=["number_a", "number_b", "shared"])
+            b, a = np.nonzero(counts.T)
+            places_b, starts = np.unique(b, return_index=True)
+            offsets = np.append(starts, len(b)).astype(np.int32)
+            by_place = pa.MapArray.from_arrays(offsets, a.astype(np.int16), counts[a, b])
+            columns = [places_b + tile_b * width, np.full(len(places_b), tile_a), by_place]
+            yield pa.record_batch(columns, names=["number_b", "tile_a", "counts"])
 
     return (
         blocks.repartitionByRange("tile_a", "tile_b", "msisdn")
         .select("tile_a", "places_a", "tile_b", "places_b")
         .sortWithinPartitions("tile_a", "tile_b")
-        .mapInArrow(multiply, "number_a bigint, number_b bigint, shared bigint")
+        .mapInArrow(multiply, "number_b bigint, tile_a bigint, counts map<smallint, bigint>")
+    )
+
+
+def _add_up(shares: DataFrame, width: int) -> DataFrame:
+    """``number_a``, ``number_b`` and ``shared``, from the tasks' shares of each column."""
+
+    def plus(total: Column, share: Column) -> Column:
+        return F.map_zip_with(total, share, lambda _, a, b: F.zeroifnull(a) + F.zeroifnull(b))
+
+    total = F.aggregate(F.slice("shares", 2, F.size("shares")), F.get("shares", 0), plus)
+    number_a = F.col("tile_a") * width + F.col("place")
+    # A given count keeps Spark from merging partitions that are small only until they are exploded.
+    return (
+        shares.repartition(shuffle_partitions(shares.sparkSession), "number_b")
+        .groupBy("number_b", "tile_a")
+        .agg(F.collect_list("counts").alias("shares"))
+        .select("number_b", "tile_a", F.explode(total).alias("place", "shared"))
+        .select(number_a.alias("number_a"), "number_b", "shared")
     )
