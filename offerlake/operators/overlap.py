suggest_target_domains: deal out blocks by rebalancing, not by range

Symptom: On 65 MB of input the query still wrote 96 MB of shuffle and read 111 MB.
Evidence: Range partitioning ran the join of the tiles twice to find its bounds, reading 12 MB again. It also carried the subscriber's number through the shuffle and cut small blocks in two.
Fix: Blocks are rebalanced by their tiles. A small block stays whole, and Spark splits a large one at the advisory partition size.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 533 -> 464 s, shuffle 1.33 -> 0.82 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.13 GB, longest task 10 -> 5 s, peak JVM execution memory of a task 285 -> 134 MB; at 6 GB of input CPU 2187 -> 1593 s, shuffle 8.51 -> 5.01 GB, spill 0.00 -> 0.00 GB, read 0.79 -> 0.79 GB, longest task 20 -> 18 s, peak JVM execution memory of a task 671 -> 336 MB; with hot keys, at 1 GB of input CPU 492 -> 485 s, shuffle 1.01 -> 0.65 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.12 GB, longest task 8 -> 5 s, peak JVM execution memory of a task 252 -> 101 MB.

@@ -129,9 +129,10 @@ def _block_products(blocks: DataFrame, width: int) -> DataFrame:
             columns = [places_b + tile_b * width, np.full(len(places_b), tile_a), by_place]
             yield pa.record_batch(columns, names=["number_b", "tile_a", "counts"])
 
+    # Rebalancing gives a small block one task and splits a large block over many.
     return (
-        blocks.repartitionByRange("tile_a", "tile_b", "msisdn")
-        .select("tile_a", "places_a", "tile_b", "places_b")
+        blocks.select("tile_a", "places_a", "tile_b", "places_b")
+        .hint("rebalance", "tile_a", "tile_b")
         .sortWithinPartitions("tile_a", "tile_b")
         .mapInArrow(multiply, "number_b bigint, tile_a bigint, counts map<smallint, bigint>")
     )

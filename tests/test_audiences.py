@@ -2,7 +2,7 @@
 
 from offerlake.operators.overlap import Audiences
 from offerlake.plans.audiences import suggest_target_domains
-from tests.support import frame, plan_of, tuples, write_tables
+from tests.support import frame, plan_of, settings, tuples, write_tables
 
 
 def audiences_of(spark, members):
@@ -31,3 +31,14 @@ def test_counts_are_not_shuffled_pair_by_pair(spark):
     plan = plan_of(audiences_of(spark, {"a": "12", "b": "23"}).overlaps())
     shuffles = [step for step in plan.splitlines() if "Exchange hashpartitioning" in step]
     assert shuffles and not any("number_a" in step and "number_b" in step for step in shuffles)
+
+
+def test_a_large_block_is_split_by_its_size_and_added_up_again(spark, large_scale):
+    steps = {"a": 1, "b": 2, "c": 300}
+    members = {name: map(str, range(0, 600, step)) for name, step in steps.items()}
+    with settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "1"}):
+        overlaps = audiences_of(spark, members).overlaps(least_shared=2)
+        found = sorted((row.name_a, row.name_b, row.shared) for row in overlaps.collect())
+    assert found == [("a", "b", 300), ("a", "c", 2), ("b", "c", 2)]
+    plan = plan_of(overlaps)
+    assert "AQEShuffleRead skewed" in plan and "Exchange rangepartitioning" not in plan
