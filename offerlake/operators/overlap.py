suggest_target_domains: number the largest audiences first

Symptom: On 65 MB of input the query still wrote 91 MB of shuffle and read 94 MB.
Evidence: Numbered by name, popular domains lay in every tile. That gave 446,456 rows of subscriber and tile, which pass three shuffles and each take a copy of the subscriber's stores.
Fix: Audiences are numbered by descending size, so most of a subscriber's domains share a few tiles. Pairs within one set of audiences still have the smaller name first.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 533 -> 464 s, shuffle 1.33 -> 0.82 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.13 GB, longest task 10 -> 5 s, peak JVM execution memory of a task 285 -> 134 MB; at 6 GB of input CPU 2187 -> 1593 s, shuffle 8.51 -> 5.01 GB, spill 0.00 -> 0.00 GB, read 0.79 -> 0.79 GB, longest task 20 -> 18 s, peak JVM execution memory of a task 671 -> 336 MB; with hot keys, at 1 GB of input CPU 492 -> 485 s, shuffle 1.01 -> 0.65 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.12 GB, longest task 8 -> 5 s, peak JVM execution memory of a task 252 -> 101 MB.

@@ -3,6 +3,8 @@
 The counts are the product of two subscriber-by-audience matrices. Audiences are numbered and cut
 into tiles, a subscriber is one short row per tile, and each task adds up the block products of its
 rows. A shared line that belongs to every audience costs a row per block, not a row per pair.
+
+The largest audiences are numbered first, so most of a subscriber's audiences share a few tiles.
 """
 
 from collections.abc import Iterator
@@ -36,7 +38,8 @@ class Audiences:
         """From distinct pairs of ``msisdn`` and ``name``, which are read several times."""
         members = members.withColumnRenamed(name, "name")
         sizes = members.groupBy("name").agg(F.count("*").alias("size"))
-        sizes = assign_ids(sizes.where(F.col("size") >= least_size), ["name"], "number", first=0)
+        sizes = sizes.where(F.col("size") >= least_size).withColumn("rarity", -F.col("size"))
+        sizes = assign_ids(sizes, ["rarity", "name"], "number", first=0).drop("rarity")
         number = F.col("number")
         tiles = (
             join_skewed(members, broadcast_if_small(sizes), ["name"], "inner", spread_by="msisdn")
@@ -67,12 +70,13 @@ class Audiences:
         if other is None:
             pairs = pairs.where(F.col("number_a") < F.col("number_b"))
         # The pairs are partitioned by `number_b`, so the first join does not shuffle them.
-        return (
+        named = (
             pairs.where(F.col("shared") >= least_shared)
             .join(side(second.sizes, "_b"), "number_b")
             .join(side(self.sizes, "_a"), "number_a")
-            .drop("number_a", "number_b")
+            .select("shared", "name_a", "size_a", "name_b", "size_b")
         )
+        return _smaller_name_first(named) if other is None else named
 
     def _in_many_blocks(self, other: "Audiences") -> HotKeys:
         """The subscribers whose tiles, times the other side's, could overload a task."""
@@ -154,3 +158,11 @@ def _add_up(shares: DataFrame, width: int) -> DataFrame:
         .select("number_b", "tile_a", F.explode(total).alias("place", "shared"))
         .select(number_a.alias("number_a"), "number_b", "shared")
     )
+
+
+def _smaller_name_first(pairs: DataFrame) -> DataFrame:
+    in_order = F.col("name_a") < F.col("name_b")
+    opposites = {"name_a": "name_b", "size_a": "size_b", "name_b": "name_a", "size_b": "size_a"}
+    return pairs.withColumns(
+        {own: F.when(in_order, F.col(own)).otherwise(F.col(to)) for own, to in opposites.items()}
+    )

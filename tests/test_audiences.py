@@ -42,3 +42,10 @@ def test_a_large_block_is_split_by_its_size_and_added_up_again(spark, large_scal
     assert found == [("a", "b", 300), ("a", "c", 2), ("b", "c", 2)]
     plan = plan_of(overlaps)
     assert "AQEShuffleRead skewed" in plan and "Exchange rangepartitioning" not in plan
+
+
+def test_large_audiences_share_a_tile_and_pairs_keep_their_order(spark):
+    audiences = audiences_of(spark, {"a": "123", "b": "4", "c": "5", "d": "1234"})
+    rows = [("1", 0), ("2", 0), ("3", 0), ("4", 0), ("4", 1), ("5", 1)]
+    assert tuples(audiences.tiles, "msisdn", "tile") == rows
+    assert tuples(audiences.overlaps()) == [(1, "b", 1, "d", 4), (3, "a", 3, "d", 4)]
